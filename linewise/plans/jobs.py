@@ -116,3 +116,121 @@ def pooled_system_oee(spark, tables_dir) -> DataFrame:
 def shift_seasonality(spark, tables_dir) -> DataFrame:
     """Box-plot figures of shift OEE factors per shift label."""
     return oee_ops.shift_seasonality(oee_ops.oee_net_of_maintenance(_factors(_plant(spark, tables_dir))))
+
+
+# ----------------------------------------------------------------------------- downtime
+
+from linewise.operators import downtime as dt_ops
+from linewise.operators import trends as tr_ops
+
+
+def pareto_by_component(spark, tables_dir) -> DataFrame:
+    """Downtime Pareto of assets with vital-few class."""
+    return dt_ops.pareto_by_component(_plant(spark, tables_dir).valid_stoppages)
+
+
+def pareto_by_cause(spark, tables_dir) -> DataFrame:
+    """Downtime Pareto of the stoppage categories."""
+    return dt_ops.pareto_by_cause(_plant(spark, tables_dir).valid_stoppages)
+
+
+def pareto_by_failure_mode(spark, tables_dir) -> DataFrame:
+    """Downtime Pareto of recorded failure modes."""
+    return dt_ops.pareto_by_failure_mode(_plant(spark, tables_dir).valid_stoppages)
+
+
+def pareto_by_shift(spark, tables_dir) -> DataFrame:
+    """Downtime per shift label with availability and running share."""
+    return dt_ops.pareto_by_shift(_factors(_plant(spark, tables_dir)))
+
+
+def cause_matrix(spark, tables_dir) -> DataFrame:
+    """Asset by category minutes with share of all unplanned minutes."""
+    return dt_ops.cause_matrix(_plant(spark, tables_dir).valid_stoppages)
+
+
+def planned_vs_unplanned(spark, tables_dir) -> DataFrame:
+    """Planned and unplanned shares of each asset's downtime."""
+    return dt_ops.planned_vs_unplanned(_plant(spark, tables_dir).valid_stoppages)
+
+
+def cascade_attribution(spark, tables_dir) -> DataFrame:
+    """Cascade stoppages each root-cause asset caused, and its multiplier."""
+    return dt_ops.cascade_attribution(_plant(spark, tables_dir).valid_stoppages)
+
+
+def root_cause_downtime(spark, tables_dir) -> DataFrame:
+    """Minutes each asset caused as root cause with running share."""
+    p = _plant(spark, tables_dir)
+    return dt_ops.root_cause_downtime(p.valid_stoppages, p.assets)
+
+
+def upstream_defects(spark, tables_dir) -> DataFrame:
+    """Defective units by the asset blamed for them, with running share."""
+    p = _plant(spark, tables_dir)
+    return dt_ops.upstream_defects(p.valid_counts, p.assets)
+
+
+def loss_measures(spark, tables_dir) -> DataFrame:
+    """Breakdown, setup and minor-stop minutes per asset and the largest."""
+    return dt_ops.loss_measures(_plant(spark, tables_dir).valid_stoppages)
+
+
+def weekly_downtime(spark, tables_dir) -> DataFrame:
+    """Weekly downtime by cause with rolling means and trend label."""
+    return tr_ops.weekly_downtime(_factors(_plant(spark, tables_dir)))
+
+
+def weekly_downtime_rate(spark, tables_dir) -> DataFrame:
+    """Weekly share of planned time lost to downtime."""
+    return tr_ops.weekly_downtime_rate(_factors(_plant(spark, tables_dir)))
+
+
+def failure_intensity(spark, tables_dir) -> DataFrame:
+    """Weekly count and severity of unplanned failure stops with a control band."""
+    p = _plant(spark, tables_dir)
+    return tr_ops.failure_intensity(p.valid_stoppages, p.shifts)
+
+
+def monthly_downtime(spark, tables_dir) -> DataFrame:
+    """Monthly downtime per asset with share, change and rank."""
+    p = _plant(spark, tables_dir)
+    return tr_ops.monthly_downtime(p.valid_stoppages, p.shifts)
+
+
+def month_over_month(spark, tables_dir) -> DataFrame:
+    """Monthly downtime change per asset with trend label."""
+    p = _plant(spark, tables_dir)
+    return tr_ops.month_over_month(tr_ops.monthly_downtime(p.valid_stoppages, p.shifts))
+
+
+def weekly_by_category(spark, tables_dir) -> DataFrame:
+    """Week by category grid of downtime, zero-filled."""
+    p = _plant(spark, tables_dir)
+    return tr_ops.weekly_by_category(p.valid_stoppages, p.shifts)
+
+
+def weekly_by_component(spark, tables_dir) -> DataFrame:
+    """Weekly downtime per asset with rolling mean, change and rank."""
+    p = _plant(spark, tables_dir)
+    return tr_ops.weekly_by_component(p.valid_stoppages, p.shifts)
+
+
+def daily_downtime(spark, tables_dir) -> DataFrame:
+    """Minutes per date and category with a failure marker."""
+    return tr_ops.daily_downtime(_factors(_plant(spark, tables_dir)))
+
+
+def downtime_rolling(spark, tables_dir) -> DataFrame:
+    """Per asset and shift downtime with 7- and 30-shift rolling means."""
+    return tr_ops.downtime_rolling(_factors(_plant(spark, tables_dir)))
+
+
+def downtime_cumulative(spark, tables_dir) -> DataFrame:
+    """Per asset running totals of failure, cascade and idle minutes."""
+    return tr_ops.downtime_cumulative(_factors(_plant(spark, tables_dir)))
+
+
+def calendar_days(spark, tables_dir) -> DataFrame:
+    """Calendar dimension over the span of planned shifts."""
+    return tr_ops.calendar_days(_plant(spark, tables_dir).shifts)
