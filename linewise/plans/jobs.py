@@ -234,3 +234,108 @@ def downtime_cumulative(spark, tables_dir) -> DataFrame:
 def calendar_days(spark, tables_dir) -> DataFrame:
     """Calendar dimension over the span of planned shifts."""
     return tr_ops.calendar_days(_plant(spark, tables_dir).shifts)
+
+
+# ----------------------------------------------------------------------------- reliability
+
+from linewise.operators import reliability as rel_ops
+
+
+def _timeline(p: Plant) -> DataFrame:
+    return rel_ops.failure_timeline(p.failures, p.assets)
+
+
+def failure_rate(spark, tables_dir) -> DataFrame:
+    """Per asset observed hours, failure rate and risk class."""
+    p = _plant(spark, tables_dir)
+    return rel_ops.failure_rate(p.readings, p.failures, p.assets)
+
+
+def mtbf_summary(spark, tables_dir) -> DataFrame:
+    """Observed against nominal and derated Weibull mean life per parameter set."""
+    return rel_ops.mtbf_summary(_plant(spark, tables_dir).failures).select(
+        "component_id", "beta_mid", "eta_nominal_h", "eta_effective_h", "failures", "mean_ttf", "sd_ttf", "cov",
+        "af", "nominal_mtbf", "derated_mtbf", "observed_ratio")
+
+
+def reliability_snapshot(spark, tables_dir) -> DataFrame:
+    """Weibull reliability, hazard and mean life of each asset at 2,920 hours."""
+    return rel_ops.reliability_snapshot(_plant(spark, tables_dir).assets).select(
+        "component_id", "age_h", "reliability", "unreliability", "hazard", "mtbf")
+
+
+def series_reliability(spark, tables_dir) -> DataFrame:
+    """Series-system reliability of each line at 2,920 hours and its weakest asset."""
+    return rel_ops.series_reliability(rel_ops.reliability_snapshot(_plant(spark, tables_dir).assets))
+
+
+def mtbf_from_history(spark, tables_dir) -> DataFrame:
+    """Mean time between failures from failure timestamps."""
+    return rel_ops.mtbf_from_history(_plant(spark, tables_dir).failures)
+
+
+def repair_summary(spark, tables_dir) -> DataFrame:
+    """MTTR, repair totals and inherent availability per asset."""
+    return rel_ops.repair_summary(_plant(spark, tables_dir).failures)
+
+
+def derate_life(spark, tables_dir) -> DataFrame:
+    """Arrhenius acceleration factor and derated life per asset."""
+    return rel_ops.derate_life(_plant(spark, tables_dir).assets)
+
+
+def health_scoring(spark, tables_dir) -> DataFrame:
+    """Nominal and derated reliability and health of each reading at its cycle age."""
+    p = _plant(spark, tables_dir)
+    return rel_ops.health_scoring(p.readings, _timeline(p), p.assets)
+
+
+def weibull_points(spark, tables_dir) -> DataFrame:
+    """Median-rank probability plot points per asset type."""
+    p = _plant(spark, tables_dir)
+    return rel_ops.weibull_points(p.failures, p.assets)
+
+
+def weibull_fit(spark, tables_dir) -> DataFrame:
+    """Least-squares Weibull shape and scale per asset type with fit grade."""
+    p = _plant(spark, tables_dir)
+    return rel_ops.weibull_fit(rel_ops.weibull_points(p.failures, p.assets))
+
+
+def wear_phase(spark, tables_dir) -> DataFrame:
+    """Wear progress of each reading within its life cycle."""
+    p = _plant(spark, tables_dir)
+    return rel_ops.wear_phase(p.readings, p.failures, _timeline(p))
+
+
+def mtbf_model_gap(spark, tables_dir) -> DataFrame:
+    """Observed mean life less the modelled Weibull mean life per asset."""
+    p = _plant(spark, tables_dir)
+    return rel_ops.mtbf_model_gap(p.failures, p.assets)
+
+
+def mtbf_sequence(spark, tables_dir) -> DataFrame:
+    """Time to failure by cycle with running mean and ratio to Weibull mean life."""
+    p = _plant(spark, tables_dir)
+    return rel_ops.mtbf_sequence(p.failures, p.assets)
+
+
+def mttr_sequence(spark, tables_dir) -> DataFrame:
+    """Repair time by cycle with running MTTR and availability."""
+    return rel_ops.mttr_sequence(_plant(spark, tables_dir).failures)
+
+
+def mtbf_ranking(spark, tables_dir) -> DataFrame:
+    """Assets ranked by mean life and spread into a maintenance priority."""
+    return rel_ops.mtbf_ranking(_plant(spark, tables_dir).failures)
+
+
+def failure_timeline(spark, tables_dir) -> DataFrame:
+    """Absolute start and end of each failure outage."""
+    return _timeline(_plant(spark, tables_dir))
+
+
+def maintenance_measures(spark, tables_dir) -> DataFrame:
+    """Failures, MTBF, MTTR and availability per asset and month of failure."""
+    p = _plant(spark, tables_dir)
+    return rel_ops.maintenance_measures(p.failures, _timeline(p))
