@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 __all__ = [
     "col_or_lit", "ratio", "cap1", "clamp01", "oee_tier", "gamma_fn", "monday_week",
     "year_month", "share_pct", "pareto_class", "min_cap", "max_floor", "null_safe_product",
-    "first_by_order", "sorted_ids", "shift_code", "utc_date", "running",
+    "first_by_order", "sorted_ids", "shift_code", "utc_date", "running", "join_null_safe",
 ]
 
 # OEE tier thresholds: world class, acceptable, alert (fractions of 1).
@@ -139,6 +139,18 @@ def shift_code(label) -> Column:
     return F.when(label == "DAY", 0).when(label == "SWING", 1).when(label == "NIGHT", 2)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL as equal to NULL (a group key may be NULL, such as an overall row)."""
+    keys = list(keys)
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                     *[F.col(c) for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def running(partition, order, lo=Window.unboundedPreceding, hi=0):
     w = Window.partitionBy(*partition) if partition else Window
     return w.orderBy(*order).rowsBetween(lo, hi)

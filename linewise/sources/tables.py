@@ -109,3 +109,17 @@ class Plant:
         """Completed life cycles, one per (component_id, cycle_number)."""
         from linewise.operators.reliability import failure_history
         return failure_history(self.ttf)
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        """Distinct links per line without self-links, with mean correlation ``r``."""
+        from linewise.operators.graph import distinct_edges
+        return distinct_edges(self.links)
+
+    @cached_property
+    def paths(self) -> DataFrame:
+        """Shortest-path table (line_id, s, t, d, sigma) of the dependency graphs."""
+        from linewise.operators.graph import shortest_paths
+        from linewise.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(self.spark)
+        return shortest_paths(self.edges)
