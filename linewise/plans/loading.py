@@ -22,13 +22,13 @@ from linewise.streaming.readings import read_readings, start_readings_stream
 
 def _store(spark: SparkSession, tables_dir: str, name: str) -> str:
     ensure_checkpoint_dir(spark)
-    return state_root(spark, "store", source_tag(tables_dir), name)
+    return state_root(spark, "store", source_tag(tables_dir, spark), name)
 
 
 def telemetry_ingest(spark, tables_dir) -> DataFrame:
     """Validate, classify and load telemetry once per (sensor_id, ts) into a date-partitioned table."""
     p = Plant(spark, tables_dir)
-    target = _store(spark, tables_dir, "readings")
+    target = p.store("readings")
     loads.load_readings(p.telemetry, p.channels, target, batch="batch")
     return read_readings(spark, target)
 

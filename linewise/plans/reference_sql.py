@@ -1,0 +1,167 @@
+"""Plain SQL statements of what some jobs return, over the plant tables as views.
+
+They restate a job's result in set-based SQL (written for DuckDB) so a test
+can compare the Spark plan with an independent formulation on the same
+tables.  Each constant is named for what it computes.
+"""
+
+# Validated, classified readings: one per (sensor_id, ts), earliest arrival then smaller value wins.
+CLEAN_READINGS_SQL = r"""
+WITH p AS (
+  SELECT t.*,
+         CASE WHEN regexp_matches(trim(ts), '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$')
+              THEN date_trunc('second', try_cast(CASE WHEN regexp_matches(trim(ts), '(Z|[+-]\d{2}:\d{2})$')
+                                                      THEN trim(ts) ELSE trim(ts) || 'Z' END AS TIMESTAMPTZ))
+         END AS ts_utc
+  FROM telemetry t
+), v AS (
+  SELECT p.*, c.sensor_id, c.iso_alarm_threshold AS alarm
+  FROM p JOIN channels c ON c.component_id = p.component_id AND c.sensor_type = p.sensor_type
+  WHERE p.ts IS NOT NULL AND p.value IS NOT NULL AND NOT isnan(p.value) AND p.cycle_number IS NOT NULL
+    AND p.sensor_type IN ('vibration', 'temperature', 'rpm', 'load', 'oil_debris') AND p.value >= 0
+    AND p.is_failure_event IN (0, 1) AND p.cascade_flag IN (0, 1)
+    AND (p.r_derated IS NULL OR p.r_derated BETWEEN 0 AND 1)
+    AND (p.health_score IS NULL OR p.health_score BETWEEN 0 AND 100)
+    AND p.ts_utc IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id, ts_utc ORDER BY received_ts, value) AS rn FROM v
+)
+SELECT sensor_id, timezone('UTC', ts_utc) AS ts, component_id, value,
+       CASE WHEN alarm IS NOT NULL AND value >= alarm THEN 1 ELSE 0 END AS is_anomaly,
+       CASE WHEN sensor_type = 'vibration' THEN
+            CASE WHEN value < 2.3 THEN 'A' WHEN value < 4.5 THEN 'B' WHEN value < 7.1 THEN 'C' ELSE 'D' END END AS iso_zone,
+       is_failure_event, NULLIF(failure_mode, '') AS failure_mode, r_derated, af AS arrhenius_factor, cascade_flag,
+       cycle_number, health_score, rpm_rated
+FROM r WHERE rn = 1
+"""
+
+_VALID_STOPPAGES = """
+  SELECT * FROM stoppages
+  WHERE downtime_category IN ('unplanned_failure', 'planned_maintenance', 'changeover', 'idle', 'cascade_upstream')
+    AND duration_min > 0
+    AND (downtime_category <> 'cascade_upstream'
+         OR (root_cause_component_id IS NOT NULL AND root_cause_component_id <> component_id))
+"""
+
+# Availability per planned shift from valid stoppages other than planned maintenance.
+SHIFT_AVAILABILITY_SQL = f"""
+WITH s AS ({_VALID_STOPPAGES}),
+d AS (SELECT shift_id, sum(duration_min) AS m FROM s WHERE downtime_category <> 'planned_maintenance' GROUP BY shift_id)
+SELECT p.shift_id, p.component_id, p.shift_date, p.shift_label, p.planned_duration_min,
+       coalesce(d.m, 0.0) AS downtime_min,
+       p.planned_duration_min - coalesce(d.m, 0.0) AS run_min,
+       CASE WHEN p.planned_duration_min <> 0 THEN (p.planned_duration_min - coalesce(d.m, 0.0)) / p.planned_duration_min END AS availability,
+       CASE WHEN (p.planned_duration_min - coalesce(d.m, 0.0)) / p.planned_duration_min >= 0.85 THEN 'WORLD_CLASS'
+            WHEN (p.planned_duration_min - coalesce(d.m, 0.0)) / p.planned_duration_min >= 0.75 THEN 'ACCEPTABLE'
+            WHEN (p.planned_duration_min - coalesce(d.m, 0.0)) / p.planned_duration_min >= 0.65 THEN 'ALERT'
+            ELSE 'CRITICAL' END AS tier
+FROM prod_shifts p LEFT JOIN d ON d.shift_id = p.shift_id
+"""
+
+# Pareto of stoppage categories with rounded shares and their running sum.
+PARETO_BY_CAUSE_SQL = f"""
+WITH s AS ({_VALID_STOPPAGES}),
+g AS (SELECT downtime_category, sum(duration_min) AS total_min, count(*) AS events,
+             count(DISTINCT component_id) AS components FROM s GROUP BY downtime_category),
+t AS (SELECT sum(total_min) AS grand FROM g),
+r AS (SELECT g.*, total_min / events AS mean_min,
+             CAST(rank() OVER (ORDER BY total_min DESC) AS INTEGER) AS pareto_rank,
+             round(CAST(100.0 * total_min / grand AS DECIMAL(38, 10)), 2) AS share_dec
+      FROM g, t)
+SELECT downtime_category, total_min, events, components, mean_min, pareto_rank, CAST(share_dec AS DOUBLE) AS share_pct,
+       CAST(sum(share_dec) OVER (ORDER BY total_min DESC, downtime_category ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS cum_share_pct,
+       CASE WHEN sum(share_dec) OVER (ORDER BY total_min DESC, downtime_category ROWS UNBOUNDED PRECEDING) <= 80
+            THEN 'VITAL_FEW' ELSE 'USEFUL_MANY' END AS class
+FROM r
+"""
+
+# Per asset counts over the cleaned readings.
+COMPONENT_SUMMARY_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL})
+SELECT component_id, count(*) AS readings, count(*) FILTER (WHERE is_anomaly = 1) AS anomalies,
+       count(*) FILTER (WHERE is_anomaly = 1) / count(*) AS anomaly_rate,
+       count(*) FILTER (WHERE is_failure_event = 1) AS failure_events, avg(health_score) AS mean_health
+FROM r GROUP BY component_id
+"""
+
+# One-row profile of raw telemetry and failure history.
+PREFLIGHT_PROFILE_SQL = """
+SELECT * FROM
+  (SELECT count(*) AS telemetry_rows, count(*) FILTER (WHERE value IS NULL) AS null_values,
+          count(*) FILTER (WHERE value < 0) AS negative_values,
+          count(*) FILTER (WHERE is_failure_event = 1) AS failure_rows,
+          count(*) FILTER (WHERE cascade_flag = 1) AS cascade_rows,
+          count(DISTINCT component_id) AS components FROM telemetry),
+  (SELECT count(*) AS ttf_rows, count(DISTINCT component_id) AS ttf_components FROM ttf_records)
+"""
+
+# Per telemetry file: rows, rule violations other than time and channel, missing health, grade.
+TELEMETRY_FILE_AUDIT_SQL = """
+WITH f AS (
+  SELECT file_name,
+         (component_id IS NULL OR sensor_type IS NULL OR ts IS NULL OR value IS NULL OR isnan(value)
+          OR is_failure_event IS NULL OR cascade_flag IS NULL OR cycle_number IS NULL
+          OR sensor_type NOT IN ('vibration', 'temperature', 'rpm', 'load', 'oil_debris') OR value < 0
+          OR is_failure_event NOT IN (0, 1) OR cascade_flag NOT IN (0, 1)
+          OR (r_derated IS NOT NULL AND (r_derated < 0 OR r_derated > 1))
+          OR (health_score IS NOT NULL AND (health_score < 0 OR health_score > 100))
+          OR cycle_number < 1 OR af <= 0) AS bad,
+         health_score IS NULL AS no_health
+  FROM telemetry)
+SELECT file_name, count(*) AS rows, count(*) FILTER (WHERE bad) AS violations,
+       count(*) FILTER (WHERE no_health) AS null_health,
+       CASE WHEN count(*) FILTER (WHERE bad) > 0 THEN 'FAIL'
+            WHEN count(*) FILTER (WHERE no_health) > 0 THEN 'WARN' ELSE 'PASS' END AS status
+FROM f GROUP BY file_name
+"""
+
+# Weekly share of planned time lost to valid stoppages.
+WEEKLY_DOWNTIME_RATE_SQL = f"""
+WITH s AS ({_VALID_STOPPAGES}),
+d AS (SELECT shift_id, sum(duration_min) AS m FROM s GROUP BY shift_id),
+w AS (SELECT CAST(year(p.shift_date) AS INTEGER) AS year, CAST(strftime(p.shift_date, '%W') AS INTEGER) AS week,
+             sum(p.planned_duration_min) AS planned_min, sum(coalesce(d.m, 0.0)) AS downtime_min
+      FROM prod_shifts p LEFT JOIN d ON d.shift_id = p.shift_id GROUP BY 1, 2)
+SELECT year, week, planned_min, downtime_min, downtime_min / planned_min AS rate, 1 - downtime_min / planned_min AS uptime,
+       avg(downtime_min / planned_min) OVER (ORDER BY year, week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS rate_mean_4,
+       downtime_min / planned_min - lag(downtime_min / planned_min) OVER (ORDER BY year, week) AS change,
+       CASE WHEN downtime_min / planned_min > 0.10 THEN 'AVAILABILITY_ALERT' ELSE 'OK' END AS alert
+FROM w
+"""
+
+# Observed against Weibull mean life per asset and parameter set, over distinct failure records.
+MTBF_SUMMARY_SQL = """
+WITH f AS (SELECT DISTINCT ON (component_id, cycle_number) * FROM ttf_records),
+g AS (SELECT component_id, beta_mid, eta_nominal_h, eta_eff AS eta_effective_h, count(*) AS failures,
+             avg(ttf_hours) AS mean_ttf, stddev_pop(ttf_hours) AS sd_ttf
+      FROM f GROUP BY component_id, beta_mid, eta_nominal_h, eta_eff)
+SELECT component_id, beta_mid, eta_nominal_h, eta_effective_h, failures, mean_ttf, sd_ttf,
+       CASE WHEN mean_ttf <> 0 THEN sd_ttf / mean_ttf END AS cov,
+       CASE WHEN eta_effective_h <> 0 THEN eta_nominal_h / eta_effective_h END AS af,
+       eta_nominal_h * gamma(1 + 1 / beta_mid) AS nominal_mtbf,
+       eta_effective_h * gamma(1 + 1 / beta_mid) AS derated_mtbf,
+       CASE WHEN eta_effective_h * gamma(1 + 1 / beta_mid) <> 0
+            THEN mean_ttf / (eta_effective_h * gamma(1 + 1 / beta_mid)) END AS observed_ratio
+FROM g
+"""
+
+# Valid/invalid verdict per stoppage with the number of overlapping valid stoppages of the same asset.
+DOWNTIME_VERDICT_SQL = f"""
+WITH v AS ({_VALID_STOPPAGES}),
+t AS (
+  SELECT s.*, CASE
+      WHEN s.downtime_category IS NULL OR s.downtime_category NOT IN
+           ('unplanned_failure', 'planned_maintenance', 'changeover', 'idle', 'cascade_upstream') THEN 'category'
+      WHEN s.duration_min IS NULL OR s.duration_min <= 0 THEN 'duration'
+      WHEN s.downtime_category = 'cascade_upstream'
+           AND (s.root_cause_component_id IS NULL OR s.root_cause_component_id = s.component_id) THEN 'root_cause'
+    END AS reason
+  FROM stoppages s),
+o AS (
+  SELECT t.downtime_id, count(v.downtime_id) AS overlaps
+  FROM t LEFT JOIN v ON v.component_id = t.component_id AND v.downtime_id <> t.downtime_id
+                    AND v.start_ts < t.end_ts AND t.start_ts < v.end_ts
+  GROUP BY t.downtime_id)
+SELECT t.downtime_id, CAST(CASE WHEN t.reason IS NULL THEN 1 ELSE 0 END AS INTEGER) AS valid, t.reason, o.overlaps
+FROM t JOIN o ON o.downtime_id = t.downtime_id
+"""

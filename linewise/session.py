@@ -63,6 +63,23 @@ def state_root(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base.rstrip("/"), "linewise", *parts)
 
 
-def source_tag(path: str) -> str:
-    """Short stable tag of an input folder, for naming derived stores."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+def source_tag(path: str, spark: SparkSession | None = None) -> str:
+    """Short stable tag of an input folder, for naming derived stores.
+
+    With a session, the tag also covers the names, sizes and modification
+    times of the files under ``path``, so a changed input gets a new store.
+    """
+    digest = hashlib.sha1(os.path.abspath(path).encode() if "://" not in path else path.encode())
+    if spark is not None:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hpath):
+            files = fs.listFiles(hpath, True)
+            entries = []
+            while files.hasNext():
+                st = files.next()
+                entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+            for e in sorted(entries):
+                digest.update(e.encode())
+    return digest.hexdigest()[:12]

@@ -21,22 +21,28 @@ from linewise.operators.reliability import FAILURE_COLUMNS, failure_history
 from linewise.sources.store import append_new, write_quarantine
 
 
+# Stored layout of the readings table (partitioned by ``date``, the UTC date of ts).
+READINGS_TABLE_COLUMNS = READING_COLUMNS + ["sensor_type"]
+
+
 @dataclass
 class LoadReport:
     rows_added: int
     quarantined: bool = False
 
 
-def load_readings(telemetry: DataFrame, channels: DataFrame, target: str, batch: str) -> LoadReport:
+def load_readings(telemetry: DataFrame, channels: DataFrame, target: str, batch: str,
+                  files_per_partition: int = 1) -> LoadReport:
     """Validate and classify raw telemetry and append new (sensor_id, ts) readings.
 
     The readings table is partitioned by UTC date.  Rejected raw rows go to
     ``<target>_rejects`` under ``batch``.  Raises ValueError when a required
     column is missing.
     """
-    readings = clean_readings(telemetry, channels, keep_type=False).select(
-        *READING_COLUMNS, F.to_date("ts").alias("date"))
-    added = append_new(readings, target, ["date", "sensor_id", "ts"], partition_by="date")
+    readings = clean_readings(telemetry, channels, keep_type=True).select(
+        *READINGS_TABLE_COLUMNS, F.to_date("ts").alias("date"))
+    added = append_new(readings, target, ["date", "sensor_id", "ts"], partition_by="date",
+                       files_per_partition=files_per_partition)
     q = write_quarantine(telemetry_rejects(telemetry, channels), target.rstrip("/") + "_rejects", batch)
     return LoadReport(added, q)
 

@@ -88,11 +88,29 @@ class Plant:
 
     # Shared derived inputs -------------------------------------------------
 
+    def store(self, name: str) -> str:
+        """Folder of a table derived from this folder's telemetry and registers."""
+        from linewise.session import ensure_checkpoint_dir, source_tag, state_root
+        ensure_checkpoint_dir(self.spark)
+        tag = source_tag(table_path(self.folder, "telemetry"), self.spark) + source_tag(
+            table_path(self.folder, "channels"), self.spark)
+        return state_root(self.spark, "store", tag, name)
+
     @cached_property
     def readings(self) -> DataFrame:
-        """Validated, classified readings, one per (sensor_id, ts)."""
-        from linewise.operators.quality import clean_readings
-        return clean_readings(self.telemetry, self.channels)
+        """Validated, classified readings, one per (sensor_id, ts), with the channel's sensor_type.
+
+        This is the ingested readings table: loaded once per input (see
+        ``linewise.sources.loads.load_readings``) and read back, so every
+        analysis of readings scans the date-partitioned table instead of
+        re-validating raw telemetry.
+        """
+        from linewise.sources.loads import READINGS_TABLE_COLUMNS, load_readings
+        from linewise.sources.store import table_exists
+        target = self.store("readings")
+        if not table_exists(self.spark, target):
+            load_readings(self.telemetry, self.channels, target, batch="batch")
+        return self.spark.read.parquet(target).select(*READINGS_TABLE_COLUMNS)
 
     @cached_property
     def valid_stoppages(self) -> DataFrame:
@@ -118,8 +136,17 @@ class Plant:
 
     @cached_property
     def paths(self) -> DataFrame:
-        """Shortest-path table (line_id, s, t, d, sigma) of the dependency graphs."""
+        """Shortest-path table (line_id, s, t, d, sigma) of the dependency graphs.
+
+        Built once per links table (an iterative job) and stored; later
+        analyses read the stored table.
+        """
         from linewise.operators.graph import shortest_paths
-        from linewise.session import ensure_checkpoint_dir
+        from linewise.session import ensure_checkpoint_dir, source_tag, state_root
+        from linewise.sources.store import table_exists
         ensure_checkpoint_dir(self.spark)
-        return shortest_paths(self.edges)
+        target = state_root(self.spark, "store", source_tag(table_path(self.folder, "asset_links"), self.spark),
+                            "paths")
+        if not table_exists(self.spark, target):
+            shortest_paths(self.edges).write.mode("errorifexists").parquet(target)
+        return self.spark.read.parquet(target)

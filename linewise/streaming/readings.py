@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators.quality import READING_COLUMNS, clean_readings, telemetry_rejects
+from linewise.sources.loads import READINGS_TABLE_COLUMNS
 from linewise.sources.store import append_new, write_quarantine
 
 
@@ -25,8 +26,8 @@ def readings_batch_writer(channels: DataFrame, target: str, tag: str):
     """foreachBatch function appending one micro-batch of raw telemetry to ``target``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        readings = clean_readings(batch, channels, keep_type=False).select(
-            *READING_COLUMNS, F.to_date("ts").alias("date"))
+        readings = clean_readings(batch, channels, keep_type=True).select(
+            *READINGS_TABLE_COLUMNS, F.to_date("ts").alias("date"))
         append_new(readings, target, ["date", "sensor_id", "ts"], partition_by="date")
         write_quarantine(telemetry_rejects(batch, channels), target.rstrip("/") + "_rejects", f"{tag}-{batch_id}")
         batch.unpersist()
