@@ -1,0 +1,54 @@
+"""Jobs against independent SQL statements of the same result, run by DuckDB on the same tables."""
+
+import pytest
+from pyspark.sql import functions as F
+
+import sqlcompare
+from linewise.operators.quality import validate_stoppages
+from linewise.plans import jobs, loading, monitoring
+from linewise.plans import reference_sql as R
+from linewise.sources.tables import Plant
+
+
+def _readings(spark, d):
+    return Plant(spark, d).readings.drop("sensor_type")
+
+
+def _verdict(spark, d):
+    return validate_stoppages(Plant(spark, d).stoppages).select(
+        "downtime_id", F.col("valid").cast("int"), "reason", "overlaps")
+
+
+CASES = {
+    "clean_readings": (_readings, R.CLEAN_READINGS_SQL, ["sensor_id", "ts"]),
+    "shift_availability": (jobs.shift_availability, R.SHIFT_AVAILABILITY_SQL, ["shift_id"]),
+    "pareto_by_cause": (jobs.pareto_by_cause, R.PARETO_BY_CAUSE_SQL, ["downtime_category"]),
+    "component_summary": (monitoring.component_summary, R.COMPONENT_SUMMARY_SQL, ["component_id"]),
+    "preflight_profile": (loading.preflight_profile, R.PREFLIGHT_PROFILE_SQL, ["telemetry_rows"]),
+    "telemetry_file_audit": (loading.telemetry_file_audit, R.TELEMETRY_FILE_AUDIT_SQL, ["file_name"]),
+    "weekly_downtime_rate": (jobs.weekly_downtime_rate, R.WEEKLY_DOWNTIME_RATE_SQL, ["year", "week"]),
+    "mtbf_summary": (jobs.mtbf_summary, R.MTBF_SUMMARY_SQL,
+                     ["component_id", "beta_mid", "eta_nominal_h", "eta_effective_h"]),
+    "downtime_verdict": (_verdict, R.DOWNTIME_VERDICT_SQL, ["downtime_id"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql(spark, sf001, name):
+    job, sql, key = CASES[name]
+    got = job(spark, sf001).toPandas()
+    want = sqlcompare.duckdb_frame(sf001, sql)
+    assert sqlcompare.mismatches(got, want, key) == []
+
+
+@pytest.mark.parametrize("name", ["shift_availability", "pareto_by_cause", "telemetry_file_audit"])
+def test_matches_sql_on_odd_rows(spark, data_root, name):
+    """The small table copy with nulls, repeated rows and repeated keys."""
+    import os
+    odd = os.path.join(data_root, "odd")
+    if not os.path.exists(os.path.join(odd, "stoppages.parquet")):
+        odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    job, sql, key = CASES[name]
+    got = job(spark, odd).toPandas()
+    want = sqlcompare.duckdb_frame(odd, sql)
+    assert sqlcompare.mismatches(got, want, key) == []
