@@ -1,4 +1,4 @@
-"""Jobs against independent SQL statements of the same result, run by DuckDB on the same tables."""
+"""Jobs against equivalent SQL statements of the same result, run by DuckDB on the same tables."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import sqlcompare
 from linewise.operators.quality import validate_stoppages
 from linewise.plans import jobs, loading, monitoring
-from linewise.plans import reference_sql as R
+from linewise.plans import equivalent_sql as R
 from linewise.sources.tables import Plant
 
 
