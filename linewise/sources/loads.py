@@ -31,6 +31,14 @@ class LoadReport:
     quarantined: bool = False
 
 
+def readings_table(telemetry: DataFrame, channels: DataFrame, files_per_partition: int = 1) -> DataFrame:
+    """Clean readings in the stored layout, clustered by date for a date-partitioned write."""
+    readings = clean_readings(telemetry, channels, keep_type=True).select(
+        *READINGS_TABLE_COLUMNS, F.to_date("ts").alias("date"))
+    spread = F.pmod(F.xxhash64("sensor_id", "ts"), F.lit(int(files_per_partition)))
+    return readings.repartition(F.col("date"), spread)
+
+
 def load_readings(telemetry: DataFrame, channels: DataFrame, target: str, batch: str,
                   files_per_partition: int = 1) -> LoadReport:
     """Validate and classify raw telemetry and append new (sensor_id, ts) readings.

@@ -79,3 +79,26 @@ def write_run_table(df: DataFrame, root: str) -> DataFrame:
     path = os.path.join(root, f"run-{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize_once(build, target: str, spark: SparkSession, partition_by: str | None = None) -> DataFrame:
+    """Read the table at ``target``, writing it from ``build()`` first if it does not exist.
+
+    ``build`` is only called when the table is missing.  The table is written
+    to a private sibling folder and renamed into place, so concurrent callers
+    never see a half-written table and never append to each other's output; a
+    caller that loses the race removes its own copy.
+    """
+    if not table_exists(spark, target):
+        staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+        writer = build().write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(staging)
+        jvm = spark.sparkContext._jvm
+        src, dst = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(target)
+        fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.mkdirs(dst.getParent())
+        if not fs.rename(src, dst):
+            fs.delete(src, True)
+    return spark.read.parquet(target)

@@ -105,12 +105,11 @@ class Plant:
         analysis of readings scans the date-partitioned table instead of
         re-validating raw telemetry.
         """
-        from linewise.sources.loads import READINGS_TABLE_COLUMNS, load_readings
-        from linewise.sources.store import table_exists
+        from linewise.sources.loads import READINGS_TABLE_COLUMNS, readings_table
+        from linewise.sources.store import materialize_once
         target = self.store("readings")
-        if not table_exists(self.spark, target):
-            load_readings(self.telemetry, self.channels, target, batch="batch")
-        return self.spark.read.parquet(target).select(*READINGS_TABLE_COLUMNS)
+        return materialize_once(lambda: readings_table(self.telemetry, self.channels), target, self.spark,
+                                partition_by="date").select(*READINGS_TABLE_COLUMNS)
 
     @cached_property
     def valid_stoppages(self) -> DataFrame:
@@ -143,10 +142,8 @@ class Plant:
         """
         from linewise.operators.graph import shortest_paths
         from linewise.session import ensure_checkpoint_dir, source_tag, state_root
-        from linewise.sources.store import table_exists
+        from linewise.sources.store import materialize_once
         ensure_checkpoint_dir(self.spark)
         target = state_root(self.spark, "store", source_tag(table_path(self.folder, "asset_links"), self.spark),
                             "paths")
-        if not table_exists(self.spark, target):
-            shortest_paths(self.edges).write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+        return materialize_once(lambda: shortest_paths(self.edges), target, self.spark)
