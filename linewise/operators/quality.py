@@ -339,36 +339,33 @@ def constraint_check(t: dict[str, DataFrame]) -> DataFrame:
              "unit_counts"]
     for name in order:
         df = t[name]
-        rows = []
-        if name in pk:
-            keys = pk[name]
-            dup = df.groupBy(*keys).agg(F.count("*").alias("_n")).filter("_n > 1")
-            rows.append(dup.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
-                        .select(F.lit("pk").alias("rule"), "violations"))
+        rules = []
         if name in fk_component or name in fk_shift:
             # a row is one violation even when several of its references are missing
             cond = F.lit(False)
-            joined = df
             for i, c in enumerate(fk_component.get(name, [])):
                 ref = asset_ids.select(F.col("_ref").alias(f"_r{i}"), F.lit(True).alias(f"_ok{i}"))
-                joined = joined.join(ref, F.col(c) == F.col(f"_r{i}"), "left")
+                df = df.join(ref, F.col(c) == F.col(f"_r{i}"), "left")
                 cond = cond | (F.col(c).isNotNull() & F.col(f"_ok{i}").isNull())
             if name in fk_shift:
                 ref = shift_ids.select(F.col("_ref").alias("_rs"), F.lit(True).alias("_oks"))
-                joined = joined.join(ref, F.col("shift_id") == F.col("_rs"), "left")
+                df = df.join(ref, F.col("shift_id") == F.col("_rs"), "left")
                 cond = cond | (F.col("shift_id").isNotNull() & F.col("_oks").isNull())
-            rows.append(joined.agg(F.count_if(cond).cast("bigint").alias("violations"))
-                        .select(F.lit("fk").alias("rule"), "violations"))
+            rules.append(("fk", cond))
         nn = F.lit(False)
         for c in not_null.get(name, []):
             nn = nn | F.col(c).isNull()
-        rows.append(df.agg(F.count_if(nn).cast("bigint").alias("violations"))
-                    .select(F.lit("not_null").alias("rule"), "violations"))
+        rules.append(("not_null", nn))
         if name in checks:
-            rows.append(df.agg(F.count_if(checks[name]).cast("bigint").alias("violations"))
-                        .select(F.lit("check").alias("rule"), "violations"))
-        for r in rows:
-            parts.append(r.select(F.lit(name).alias("table_name"), "rule", "violations"))
+            rules.append(("check", checks[name]))
+        # one pass over the table for every row-level rule
+        counts = df.agg(*[F.count_if(cond).cast("bigint").alias(rule) for rule, cond in rules])
+        parts.append(counts.unpivot([], [rule for rule, _ in rules], "rule", "violations")
+                     .select(F.lit(name).alias("table_name"), "rule", "violations"))
+        if name in pk:
+            dup = t[name].groupBy(*pk[name]).agg(F.count("*").alias("_n")).filter("_n > 1")
+            parts.append(dup.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
+                         .select(F.lit(name).alias("table_name"), F.lit("pk").alias("rule"), "violations"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
