@@ -109,3 +109,24 @@ def table_export(spark, tables_dir) -> DataFrame:
     names = ["assets", "channels", "stoppages", "unit_counts", "prod_shifts"]
     folder = _store(spark, tables_dir, "export")
     return loads.export_tables({n: p.table(n) for n in names}, os.path.join(folder))
+
+
+def run_etl(spark, tables_dir) -> DataFrame:
+    """Validate, normalise, classify and load every plant table; rows added per table.
+
+    Runs the registers, readings, failure history, stoppage and count loads in
+    turn against this source's store; a second run adds nothing.
+    """
+    p = Plant(spark, tables_dir)
+    added = [
+        ("assets", loads.load_register(p.assets, "component_id", _store(spark, tables_dir, "assets")).rows_added),
+        ("channels", loads.load_register(p.channels, "sensor_id", _store(spark, tables_dir, "channels")).rows_added),
+        ("readings", loads.load_readings(p.telemetry, p.channels, p.store("readings"), batch="batch").rows_added),
+        ("failures", loads.load_failures(p.ttf, _store(spark, tables_dir, "failures")).rows_added),
+    ]
+    for name, load, frame in [("downtime", loads.load_downtime, p.stoppages), ("counts", loads.load_counts, p.counts)]:
+        target = _store(spark, tables_dir, name)
+        before = spark.read.parquet(target).count() if loads.table_exists(spark, target) else 0
+        load(frame, target, batch="batch")
+        added.append((name, spark.read.parquet(target).count() - before))
+    return spark.createDataFrame(added, "table_name string, rows_added bigint")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linewise.operators.quality import (READING_COLUMNS, clean_readings, telemetry_rejects, validate_counts,
                                         validate_stoppages)
 from linewise.operators.reliability import FAILURE_COLUMNS, failure_history
-from linewise.sources.store import append_new, write_quarantine
+from linewise.sources.store import append_new, table_exists, write_quarantine
 
 
 # Stored layout of the readings table (partitioned by ``date``, the UTC date of ts).

@@ -80,3 +80,12 @@ def test_derived_downtime_keys_unique_and_cascades_have_roots(spark, sf001):
     cas = d.filter(F.col("downtime_category") == "cascade_upstream")
     assert cas.filter(F.col("root_cause_component_id").isNull()).count() == 0
     assert d.filter(F.col("duration_min") < 1).count() == 0
+
+
+def test_run_etl_second_run_adds_nothing(spark, data_root):
+    from linewise.plans import loading
+    folder = os.path.join(data_root, "sf0.001")
+    loading.run_etl(spark, folder).collect()
+    again = {r.table_name: r.rows_added for r in loading.run_etl(spark, folder).collect()}
+    assert set(again) == {"assets", "channels", "readings", "failures", "downtime", "counts"}
+    assert all(v == 0 for v in again.values())

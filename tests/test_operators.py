@@ -216,3 +216,14 @@ def test_criticality_weights_must_sum_to_one(spark):
     a = spark.createDataFrame([(1,)], "component_id bigint")
     with pytest.raises(ValueError):
         gr.criticality_index(a, a, a, a, {"structural": 0.5, "unreliability": 0.35, "breach": 0.25})
+
+
+def test_week_of_year_with_first_january_in_week_one(spark):
+    from linewise.operators.enrich import week_of_year_monday
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(0, 800, 3)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = [r[0] for r in df.select(week_of_year_monday(F.col("d"))).collect()]
+    for d, w in zip(days, got):
+        jan1 = dt.date(d.year, 1, 1)
+        first_monday_week_start = jan1 - dt.timedelta(days=jan1.weekday())
+        assert w == (d - first_monday_week_start).days // 7 + 1
