@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,10 @@ def append_new(df: DataFrame, target: str, keys, partition_by: str | None = None
     """
     spark = df.sparkSession
     keys = list(keys)
+    cached = partition_by is not None and table_exists(spark, target)
+    if cached:
+        # the batch is read twice (touched partitions, then the write): keep it rather than recompute it
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     new = df
     if table_exists(spark, target):
         existing = spark.read.parquet(target)
@@ -54,6 +59,8 @@ def append_new(df: DataFrame, target: str, keys, partition_by: str | None = None
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(target)
+    if cached:
+        df.unpersist()
     return int(obs.get.get("rows", 0) or 0)
 
 
