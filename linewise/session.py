@@ -14,6 +14,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Layout version of the derived tables this library writes; bumped when a stored layout changes.
+STORE_LAYOUT = "v1"
+
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -60,7 +63,7 @@ def state_root(spark: SparkSession, *parts: str) -> str:
     inputs apart.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    return os.path.join(base.rstrip("/"), "linewise", *parts)
+    return os.path.join(base.rstrip("/"), "linewise", STORE_LAYOUT, *parts)
 
 
 def source_tag(path: str, spark: SparkSession | None = None) -> str:
