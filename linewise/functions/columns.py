@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 __all__ = [
     "col_or_lit", "ratio", "cap1", "clamp01", "oee_tier", "gamma_fn", "monday_week",
     "year_month", "share_pct", "pareto_class", "min_cap", "max_floor", "null_safe_product",
-    "first_by_order", "sorted_ids", "shift_code", "utc_date", "running", "join_null_safe",
+    "first_by_order", "sorted_ids", "shift_code", "utc_date", "running", "join_null_safe", "round_half_away",
 ]
 
 # OEE tier thresholds: world class, acceptable, alert (fractions of 1).
@@ -105,8 +105,18 @@ def utc_date(ts) -> Column:
     return F.to_date(col_or_lit(ts))
 
 
+def round_half_away(x, places: int) -> Column:
+    """Round to ``places`` decimals, halves away from zero, as decimal arithmetic would.
+
+    The value is first snapped to 12 decimals, which absorbs the last-bit noise
+    of floating sums and ratios (0.96424999999999994 becomes 0.96425), then
+    rounded; the result is a double.
+    """
+    return F.round(col_or_lit(x).cast("decimal(38,12)"), places).cast("double")
+
+
 def share_pct(part, total) -> Column:
-    return F.round(F.lit(100.0) * ratio(part, total), 2)
+    return round_half_away(F.lit(100.0) * ratio(part, total), 2)
 
 
 def pareto_class(cum_share) -> Column:

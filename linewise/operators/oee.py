@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.columns import (cap1, clamp01, first_by_order, null_safe_product, oee_tier,
-                                        ratio, year_month)
+                                        ratio, round_half_away, year_month)
 from linewise.operators.quality import latest_count_per_shift
 
 SHIFT_ORDER = ["shift_date", "shift_label"]   # label order puts NIGHT before SWING
@@ -188,9 +188,9 @@ def clamped_oee(raw_factors: DataFrame) -> DataFrame:
                            a.alias("a"), p.alias("p"), q.alias("q"))
     oee = F.col("a") * F.col("p") * F.col("q")
     return f.select("shift_id", "component_id", "shift_date", "shift_label", "planned_start_ts",
-                    F.round("a", 4).alias("availability"), F.round("p", 4).alias("performance"),
-                    F.round("q", 4).alias("quality"), F.round(oee, 4).alias("oee"),
-                    F.round(F.greatest(F.lit(0.0), F.lit(0.85) - oee), 4).alias("gap_to_world_class"))
+                    round_half_away("a", 4).alias("availability"), round_half_away("p", 4).alias("performance"),
+                    round_half_away("q", 4).alias("quality"), round_half_away(oee, 4).alias("oee"),
+                    round_half_away(F.greatest(F.lit(0.0), F.lit(0.85) - oee), 4).alias("gap_to_world_class"))
 
 
 def series_oee_rollup(clamped: DataFrame, assets: DataFrame, by=("line_id", "shift_date")) -> DataFrame:

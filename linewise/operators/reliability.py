@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.functions.columns import first_by_order, gamma_fn, null_safe_product, ratio, year_month
+from linewise.functions.columns import first_by_order, gamma_fn, null_safe_product, ratio, round_half_away, year_month
 
 # Boltzmann constant in eV/K and the offset from Celsius to kelvin.
 BOLTZMANN_EV = 8.617e-5
@@ -201,7 +201,7 @@ def mtbf_ranking(failures: DataFrame) -> DataFrame:
         F.count("*").alias("failures"), F.avg("ttf_hours").alias("mean_ttf"), F.min("ttf_hours").alias("min_ttf"),
         F.max("ttf_hours").alias("max_ttf"), F.stddev_pop("ttf_hours").alias("_sd"))
     g = g.withColumns({"cov": ratio("_sd", "mean_ttf"), "failures_per_1000h": ratio(F.lit(1000.0), "mean_ttf")})
-    m, r, c = F.round("mean_ttf", 2), F.round("failures_per_1000h", 2), F.round("cov", 2)
+    m, r, c = round_half_away("mean_ttf", 2), round_half_away("failures_per_1000h", 2), round_half_away("cov", 2)
     return g.select("component_id", "failures", "mean_ttf", "min_ttf", "max_ttf", "cov", "failures_per_1000h",
                     F.rank().over(Window.orderBy(m.desc())).alias("reliability_rank"),
                     F.rank().over(Window.orderBy(r.desc())).alias("risk_rank"),

@@ -66,7 +66,7 @@ g AS (SELECT downtime_category, sum(duration_min) AS total_min, count(*) AS even
 t AS (SELECT sum(total_min) AS grand FROM g),
 r AS (SELECT g.*, total_min / events AS mean_min,
              CAST(rank() OVER (ORDER BY total_min DESC) AS INTEGER) AS pareto_rank,
-             round(CAST(100.0 * total_min / grand AS DECIMAL(38, 10)), 2) AS share_dec
+             round(CAST(100.0 * total_min / grand AS DECIMAL(38, 12)), 2) AS share_dec
       FROM g, t)
 SELECT downtime_category, total_min, events, components, mean_min, pareto_rank, CAST(share_dec AS DOUBLE) AS share_pct,
        CAST(sum(share_dec) OVER (ORDER BY total_min DESC, downtime_category ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS cum_share_pct,
@@ -165,3 +165,202 @@ o AS (
 SELECT t.downtime_id, CAST(CASE WHEN t.reason IS NULL THEN 1 ELSE 0 END AS INTEGER) AS valid, t.reason, o.overlaps
 FROM t JOIN o ON o.downtime_id = t.downtime_id
 """
+
+# Valid count rows, the one with the highest count_id chosen per shift.
+_CHOSEN_COUNTS = """
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY shift_id ORDER BY count_id DESC) AS rn FROM unit_counts
+    WHERE good_units + defective_units + rework_units = total_units AND total_units > 0 AND ideal_cycle_time_min > 0)
+  WHERE rn = 1
+"""
+
+# Per-shift minutes by category from valid stoppages.
+_SHIFT_MINUTES = f"""
+  SELECT shift_id,
+         sum(duration_min) FILTER (WHERE downtime_category = 'unplanned_failure') AS failure_min,
+         sum(duration_min) FILTER (WHERE downtime_category = 'cascade_upstream') AS cascade_min,
+         sum(duration_min) FILTER (WHERE downtime_category = 'planned_maintenance') AS planned_min,
+         sum(duration_min) FILTER (WHERE downtime_category = 'changeover') AS changeover_min,
+         sum(duration_min) FILTER (WHERE downtime_category = 'idle') AS idle_min,
+         sum(duration_min) AS all_min, count(*) AS events
+  FROM ({_VALID_STOPPAGES}) GROUP BY shift_id
+"""
+
+# Quality per shift that has a chosen count row, with loss share and defect origin.
+SHIFT_QUALITY_SQL = f"""
+WITH c AS ({_CHOSEN_COUNTS})
+SELECT p.shift_id, p.component_id, c.total_units, c.good_units, c.good_units / c.total_units AS quality,
+       (c.defective_units + c.rework_units) / c.total_units AS loss_share,
+       CASE WHEN c.good_units / c.total_units >= 0.85 THEN 'WORLD_CLASS'
+            WHEN c.good_units / c.total_units >= 0.75 THEN 'ACCEPTABLE'
+            WHEN c.good_units / c.total_units >= 0.65 THEN 'ALERT' ELSE 'CRITICAL' END AS tier,
+       CASE WHEN c.defect_source_component_id IS NOT NULL AND c.defect_source_component_id <> p.component_id
+            THEN 'cascade_from_upstream' ELSE 'self_caused' END AS defect_origin,
+       a.component_name AS defect_source_name
+FROM prod_shifts p JOIN c ON c.shift_id = p.shift_id
+LEFT JOIN assets a ON a.component_id = c.defect_source_component_id
+"""
+
+# Six big losses per shift with waterfall OEE and the dominant loss.
+SIX_BIG_LOSSES_SQL = f"""
+WITH m AS ({_SHIFT_MINUTES}), c AS ({_CHOSEN_COUNTS}),
+b AS (
+  SELECT p.shift_id, p.component_id, p.planned_duration_min AS planned,
+         coalesce(m.failure_min, 0) AS breakdown_min, coalesce(m.changeover_min, 0) AS setup_min,
+         coalesce(m.idle_min, 0) + coalesce(m.cascade_min, 0) AS minor_stop_min,
+         CASE WHEN c.shift_id IS NULL THEN 0.0 ELSE greatest(0.0,
+              p.planned_duration_min - (coalesce(m.all_min, 0) - coalesce(m.planned_min, 0))
+              - c.ideal_cycle_time_min * c.total_units) END AS speed_min,
+         coalesce(c.defective_units, 0) * coalesce(c.ideal_cycle_time_min, 0) AS defect_min,
+         coalesce(c.rework_units, 0) * coalesce(c.ideal_cycle_time_min, 0) AS rework_min,
+         coalesce(c.good_units, 0) * coalesce(c.ideal_cycle_time_min, 0) AS valuable_min
+  FROM prod_shifts p LEFT JOIN m ON m.shift_id = p.shift_id LEFT JOIN c ON c.shift_id = p.shift_id),
+g AS (SELECT *, greatest(breakdown_min, setup_min, minor_stop_min, defect_min, rework_min) AS top FROM b)
+SELECT shift_id, component_id, breakdown_min, setup_min, minor_stop_min, speed_min, defect_min, rework_min,
+       breakdown_min + setup_min + minor_stop_min + defect_min + rework_min + speed_min AS total_loss_min,
+       valuable_min, CASE WHEN planned <> 0 THEN valuable_min / planned END AS waterfall_oee,
+       CASE WHEN top > 0 AND breakdown_min = top THEN 'breakdown'
+            WHEN top > 0 AND setup_min = top THEN 'setup'
+            WHEN top > 0 AND minor_stop_min = top THEN 'minor_stop'
+            WHEN top > 0 AND defect_min = top THEN 'defect'
+            WHEN top > 0 AND rework_min = top THEN 'rework'
+            WHEN speed_min > 0 THEN 'speed' ELSE 'none' END AS dominant_loss
+FROM g
+"""
+
+# Shift OEE with every stoppage counted, factors clamped and rounded half away from zero.
+CLAMPED_OEE_SQL = """
+WITH d AS (SELECT shift_id, sum(duration_min) AS m FROM stoppages GROUP BY shift_id),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY shift_id ORDER BY count_id DESC) AS rn
+                     FROM unit_counts) WHERE rn = 1),
+f AS (
+  SELECT p.shift_id, p.planned_duration_min - coalesce(d.m, 0) AS run, p.planned_duration_min AS planned,
+         c.shift_id IS NOT NULL AS has, c.ideal_cycle_time_min AS ict, c.total_units AS total, c.good_units AS good
+  FROM prod_shifts p LEFT JOIN d ON d.shift_id = p.shift_id LEFT JOIN c ON c.shift_id = p.shift_id),
+k AS (
+  SELECT shift_id,
+         CASE WHEN planned = 0 THEN 0.0 ELSE least(1.0, greatest(0.0, run / planned)) END AS a,
+         CASE WHEN NOT has THEN NULL WHEN run <= 0 THEN 0.0 ELSE least(1.0, greatest(0.0, ict * total / run)) END AS p,
+         CASE WHEN NOT has THEN NULL WHEN total = 0 THEN 0.0 ELSE least(1.0, greatest(0.0, good / total)) END AS q
+  FROM f)
+SELECT shift_id, CAST(round(CAST(a AS DECIMAL(38, 12)), 4) AS DOUBLE) AS availability,
+       CAST(round(CAST(p AS DECIMAL(38, 12)), 4) AS DOUBLE) AS performance,
+       CAST(round(CAST(q AS DECIMAL(38, 12)), 4) AS DOUBLE) AS quality,
+       CAST(round(CAST(a * p * q AS DECIMAL(38, 12)), 4) AS DOUBLE) AS oee,
+       CAST(round(CAST(greatest(0.0, 0.85 - a * p * q) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS gap_to_world_class
+FROM k
+"""
+
+# Pareto of assets over valid stoppages.
+PARETO_BY_COMPONENT_SQL = f"""
+WITH s AS ({_VALID_STOPPAGES}),
+g AS (SELECT component_id, sum(duration_min) AS total_min, count(*) AS events,
+             coalesce(sum(duration_min) FILTER (WHERE downtime_category IN ('unplanned_failure', 'cascade_upstream')), 0) AS unplanned_min,
+             coalesce(sum(duration_min) FILTER (WHERE downtime_category = 'planned_maintenance'), 0) AS planned_min,
+             coalesce(sum(duration_min) FILTER (WHERE downtime_category = 'cascade_upstream'), 0) AS cascade_min
+      FROM s GROUP BY component_id),
+t AS (SELECT sum(total_min) AS grand FROM g),
+r AS (SELECT g.*, round(CAST(100.0 * total_min / grand AS DECIMAL(38, 12)), 2) AS share_dec FROM g, t)
+SELECT component_id, total_min, events, unplanned_min, planned_min, cascade_min, total_min / events AS mean_min,
+       unplanned_min / total_min AS unplanned_share,
+       CAST(rank() OVER (ORDER BY total_min DESC) AS INTEGER) AS pareto_rank, CAST(share_dec AS DOUBLE) AS share_pct,
+       CAST(sum(share_dec) OVER (ORDER BY total_min DESC, component_id ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS cum_share_pct,
+       CASE WHEN sum(share_dec) OVER (ORDER BY total_min DESC, component_id ROWS UNBOUNDED PRECEDING) <= 80
+            THEN 'VITAL_FEW' ELSE 'USEFUL_MANY' END AS class
+FROM r
+"""
+
+# Cascade stoppages per root-cause asset with its multiplier on its own failure minutes.
+CASCADE_ATTRIBUTION_SQL = f"""
+WITH s AS ({_VALID_STOPPAGES}),
+c AS (SELECT * FROM s WHERE downtime_category = 'cascade_upstream'),
+g AS (SELECT root_cause_component_id, count(*) AS events, count(DISTINCT component_id) AS victims,
+             sum(duration_min) AS caused_min FROM c GROUP BY root_cause_component_id),
+own AS (SELECT component_id, sum(duration_min) AS own_min FROM s WHERE downtime_category = 'unplanned_failure'
+        GROUP BY component_id),
+t AS (SELECT sum(duration_min) AS total FROM c)
+SELECT g.root_cause_component_id, events, victims, caused_min, caused_min / events AS mean_min,
+       CAST(round(CAST(100.0 * caused_min / total AS DECIMAL(38, 12)), 2) AS DOUBLE) AS share_pct,
+       CAST(rank() OVER (ORDER BY caused_min DESC) AS INTEGER) AS cause_rank,
+       coalesce(own.own_min, 0.0) AS own_min,
+       CASE WHEN coalesce(own.own_min, 0) <> 0 THEN caused_min / own.own_min END AS multiplier
+FROM g CROSS JOIN t LEFT JOIN own ON own.component_id = g.root_cause_component_id
+"""
+
+# Monthly downtime per asset by the month of each stoppage's shift.
+MONTHLY_DOWNTIME_SQL = f"""
+WITH s AS ({_VALID_STOPPAGES}),
+g AS (SELECT strftime(p.shift_date, '%Y-%m') AS month, s.component_id, sum(s.duration_min) AS total_min,
+             count(*) AS events
+      FROM s JOIN prod_shifts p ON p.shift_id = s.shift_id GROUP BY 1, 2)
+SELECT month, component_id, total_min, events, total_min / sum(total_min) OVER (PARTITION BY month) AS month_share,
+       total_min - lag(total_min) OVER (PARTITION BY component_id ORDER BY month) AS change,
+       CAST(rank() OVER (PARTITION BY month ORDER BY total_min DESC) AS INTEGER) AS month_rank
+FROM g
+"""
+
+# Weekly downtime by cause with rolling means, running total and trend label.
+WEEKLY_DOWNTIME_SQL = f"""
+WITH m AS ({_SHIFT_MINUTES}),
+w AS (SELECT CAST(year(p.shift_date) AS INTEGER) AS year, CAST(strftime(p.shift_date, '%W') AS INTEGER) AS week,
+             coalesce(sum(m.failure_min), 0.0) AS failure_min, coalesce(sum(m.cascade_min), 0.0) AS cascade_min,
+             coalesce(sum(m.planned_min), 0.0) AS planned_min,
+             coalesce(sum(m.changeover_min), 0.0) + coalesce(sum(m.idle_min), 0.0) AS other_min,
+             sum(m.all_min) AS total_min
+      FROM prod_shifts p LEFT JOIN m ON m.shift_id = p.shift_id GROUP BY 1, 2),
+r AS (SELECT *, avg(total_min) OVER (ORDER BY year, week ROWS BETWEEN 1 PRECEDING AND CURRENT ROW) AS mean_2,
+             avg(total_min) OVER (ORDER BY year, week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS mean_4,
+             sum(total_min) OVER (ORDER BY year, week ROWS UNBOUNDED PRECEDING) AS running_total,
+             total_min - lag(total_min) OVER (ORDER BY year, week) AS change
+      FROM w)
+SELECT year, week, failure_min, cascade_min, planned_min, other_min, total_min, mean_2, mean_4, running_total, change,
+       CASE WHEN mean_4 > 1.05 * lag(mean_4, 4) OVER (ORDER BY year, week) THEN 'DETERIORATING'
+            WHEN mean_4 < 0.95 * lag(mean_4, 4) OVER (ORDER BY year, week) THEN 'IMPROVING' ELSE 'STABLE' END AS trend
+FROM r
+"""
+
+# Failure history once per component and cycle, with gamma factor and hours from 2025-11-01 to the failure.
+FAILURE_HISTORY_SQL = """
+WITH f AS (SELECT DISTINCT ON (component_id, cycle_number) * FROM ttf_records)
+SELECT component_id, cycle_number, ttf_hours, repair_hours, beta_mid, eta_nominal_h, eta_eff AS eta_effective_h, ea_ev,
+       gamma(1 + 1 / beta_mid) AS gamma_factor, strategy,
+       coalesce(sum(ttf_hours + coalesce(repair_hours, 0)) OVER (PARTITION BY component_id ORDER BY cycle_number
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + ttf_hours AS t_failure_abs
+FROM f
+"""
+
+# Per channel anomaly and danger rates over the cleaned readings.
+ANOMALY_RATE_BY_SENSOR_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL}),
+j AS (SELECT r.*, c.iso_alarm_threshold AS alarm, c.iso_danger_threshold AS danger FROM r JOIN channels c USING (sensor_id)),
+g AS (SELECT sensor_id, count(*) AS readings, count(*) FILTER (WHERE is_anomaly = 1) AS anomalies,
+             count(*) FILTER (WHERE danger IS NOT NULL AND value >= danger) AS dangers,
+             avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value,
+             count(iso_zone) AS zoned, count(*) FILTER (WHERE iso_zone = 'C') AS zc,
+             count(*) FILTER (WHERE iso_zone = 'D') AS zd,
+             count(*) FILTER (WHERE is_anomaly = 1 AND cascade_flag = 1) AS cascade_anomalies,
+             count(*) FILTER (WHERE is_anomaly = 1 AND cascade_flag = 0) AS intrinsic_anomalies,
+             bool_or(alarm IS NOT NULL) AS has_alarm
+      FROM j GROUP BY sensor_id)
+SELECT sensor_id, readings, anomalies, anomalies / readings AS anomaly_rate, dangers, dangers / readings AS danger_rate,
+       mean_value, min_value, max_value, CASE WHEN zoned > 0 THEN zc / zoned END AS zone_c_share,
+       CASE WHEN zoned > 0 THEN zd / zoned END AS zone_d_share, cascade_anomalies, intrinsic_anomalies,
+       CASE WHEN NOT has_alarm THEN 'NO_THRESHOLD' WHEN anomalies / readings >= 0.20 THEN 'HIGH_RISK'
+            WHEN anomalies / readings >= 0.10 THEN 'ELEVATED' WHEN anomalies / readings >= 0.05 THEN 'MODERATE'
+            WHEN anomalies / readings > 0 THEN 'LOW' ELSE 'NOMINAL' END AS risk
+FROM g
+"""
+
+# Descriptive statistics of valid stoppage duration in four strata.
+DESCRIBE_DOWNTIME_SQL = f"""
+WITH s AS ({_VALID_STOPPAGES}),
+l AS (SELECT 'all' AS stratum, CAST(NULL AS VARCHAR) AS group_value, duration_min AS x FROM s
+      UNION ALL SELECT 'category', downtime_category, duration_min FROM s
+      UNION ALL SELECT 'component', CAST(component_id AS VARCHAR), duration_min FROM s
+      UNION ALL SELECT 'category_component', downtime_category || '|' || CAST(component_id AS VARCHAR), duration_min FROM s)
+SELECT stratum, group_value, count(x) AS n, avg(x) AS mean, quantile_cont(x, 0.5) AS median, stddev_samp(x) AS sd,
+       CASE WHEN count(x) < 3 THEN NULL WHEN var_pop(x) = 0 THEN 0.0 ELSE skewness(x) END AS skewness,
+       CASE WHEN count(x) < 4 THEN NULL WHEN var_pop(x) = 0 THEN 0.0 ELSE kurtosis(x) END AS kurtosis,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.95) AS p95
+FROM l GROUP BY stratum, group_value
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import sqlcompare
 from linewise.operators.quality import validate_stoppages
-from linewise.plans import jobs, loading, monitoring
+from linewise.plans import jobs, loading, monitoring, statistics
 from linewise.plans import equivalent_sql as R
 from linewise.sources.tables import Plant
 
@@ -30,6 +30,16 @@ CASES = {
     "mtbf_summary": (jobs.mtbf_summary, R.MTBF_SUMMARY_SQL,
                      ["component_id", "beta_mid", "eta_nominal_h", "eta_effective_h"]),
     "downtime_verdict": (_verdict, R.DOWNTIME_VERDICT_SQL, ["downtime_id"]),
+    "shift_quality": (jobs.shift_quality, R.SHIFT_QUALITY_SQL, ["shift_id"]),
+    "six_big_losses": (jobs.six_big_losses, R.SIX_BIG_LOSSES_SQL, ["shift_id"]),
+    "clamped_oee": (jobs.clamped_oee, R.CLAMPED_OEE_SQL, ["shift_id"]),
+    "pareto_by_component": (jobs.pareto_by_component, R.PARETO_BY_COMPONENT_SQL, ["component_id"]),
+    "cascade_attribution": (jobs.cascade_attribution, R.CASCADE_ATTRIBUTION_SQL, ["root_cause_component_id"]),
+    "monthly_downtime": (jobs.monthly_downtime, R.MONTHLY_DOWNTIME_SQL, ["month", "component_id"]),
+    "weekly_downtime": (jobs.weekly_downtime, R.WEEKLY_DOWNTIME_SQL, ["year", "week"]),
+    "failure_history_load": (loading.failure_history_load, R.FAILURE_HISTORY_SQL, ["component_id", "cycle_number"]),
+    "anomaly_rate_by_sensor": (monitoring.anomaly_rate_by_sensor, R.ANOMALY_RATE_BY_SENSOR_SQL, ["sensor_id"]),
+    "describe_downtime": (statistics.describe_downtime, R.DESCRIBE_DOWNTIME_SQL, ["stratum", "group_value"]),
 }
 
 
