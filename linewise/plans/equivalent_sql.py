@@ -364,3 +364,364 @@ SELECT stratum, group_value, count(x) AS n, avg(x) AS mean, quantile_cont(x, 0.5
        quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.95) AS p95
 FROM l GROUP BY stratum, group_value
 """
+
+# Per-shift factors shared by the window analyses: valid stoppages, chosen count row.
+_SHIFT_FACTORS = f"""
+  SELECT p.*, coalesce(m.failure_min, 0.0) AS failure_min, coalesce(m.cascade_min, 0.0) AS cascade_min,
+         coalesce(m.planned_min, 0.0) AS planned_min, coalesce(m.changeover_min, 0.0) AS changeover_min,
+         coalesce(m.idle_min, 0.0) AS idle_min, coalesce(m.all_min, 0.0) AS all_min,
+         coalesce(m.all_min, 0.0) - coalesce(m.planned_min, 0.0) AS downtime_min,
+         p.planned_duration_min - (coalesce(m.all_min, 0.0) - coalesce(m.planned_min, 0.0)) AS run_min,
+         c.count_id IS NOT NULL AS has_count, c.total_units, c.good_units, c.defective_units, c.rework_units,
+         c.ideal_cycle_time_min AS ict
+  FROM prod_shifts p LEFT JOIN ({_SHIFT_MINUTES}) m ON m.shift_id = p.shift_id
+  LEFT JOIN ({_CHOSEN_COUNTS}) c ON c.shift_id = p.shift_id
+"""
+
+# Shift OEE with performance from unit counts only, rolling means, trend and rank among assets.
+OEE_TREND_SQL = f"""
+WITH f AS ({_SHIFT_FACTORS}),
+o AS (SELECT shift_id, component_id, shift_date, shift_label,
+             CASE WHEN planned_duration_min <> 0 THEN run_min / planned_duration_min END
+             * CASE WHEN run_min > 0 AND has_count THEN least(1.0, ict * total_units / run_min) END
+             * CASE WHEN has_count THEN good_units / total_units END AS oee
+      FROM f)
+SELECT shift_id, component_id, oee,
+       avg(oee) OVER (PARTITION BY component_id ORDER BY shift_date, shift_label, shift_id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS mean_7,
+       avg(oee) OVER (PARTITION BY component_id ORDER BY shift_date, shift_label, shift_id ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS mean_30,
+       oee - lag(oee, 7) OVER (PARTITION BY component_id ORDER BY shift_date, shift_label, shift_id) AS trend_7,
+       CAST(rank() OVER (PARTITION BY shift_date, shift_label ORDER BY oee DESC NULLS LAST) AS INTEGER) AS shift_rank,
+       CASE WHEN oee IS NULL THEN 'NO_DATA' WHEN oee >= 0.85 THEN 'WORLD_CLASS' WHEN oee >= 0.75 THEN 'ACCEPTABLE'
+            WHEN oee >= 0.65 THEN 'ALERT' ELSE 'CRITICAL' END AS tier
+FROM o
+"""
+
+# Quartile and percentile of each producing shift's OEE within its asset.
+OEE_QUARTILES_SQL = f"""
+WITH f AS ({_SHIFT_FACTORS}),
+o AS (SELECT shift_id, component_id, shift_date, shift_label,
+             CASE WHEN planned_duration_min <> 0 THEN run_min / planned_duration_min END
+             * CASE WHEN run_min > 0 THEN least(1.0, ict * total_units / run_min) END
+             * (good_units / total_units) AS oee
+      FROM f WHERE has_count)
+SELECT shift_id, component_id, oee,
+       CAST(ntile(4) OVER (PARTITION BY component_id ORDER BY oee DESC NULLS LAST, shift_id) AS INTEGER) AS quartile,
+       row_number() OVER (PARTITION BY component_id ORDER BY oee ASC NULLS FIRST, shift_id)
+         / count(*) OVER (PARTITION BY component_id) AS percentile,
+       CAST(row_number() OVER (PARTITION BY component_id ORDER BY shift_date, shift_label, shift_id) AS INTEGER) AS shift_seq,
+       CASE WHEN oee >= 0.85 THEN 'WORLD_CLASS' WHEN oee >= 0.75 THEN 'ACCEPTABLE' WHEN oee >= 0.65 THEN 'ALERT'
+            ELSE 'CRITICAL' END AS tier
+FROM o
+"""
+
+# Per asset and shift: downtime by cause with rolling means, running total, trend and availability.
+DOWNTIME_ROLLING_SQL = f"""
+WITH f AS ({_SHIFT_FACTORS}),
+r AS (SELECT shift_id, component_id, failure_min, cascade_min, changeover_min + idle_min AS other_min,
+             downtime_min AS total_min, planned_duration_min, shift_date, shift_label,
+             avg(downtime_min) OVER w7 AS mean_7, avg(downtime_min) OVER w30 AS mean_30,
+             sum(downtime_min) OVER wall AS running_total
+      FROM f
+      WINDOW w7 AS (PARTITION BY component_id ORDER BY shift_date, shift_label, shift_id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+             w30 AS (PARTITION BY component_id ORDER BY shift_date, shift_label, shift_id ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
+             wall AS (PARTITION BY component_id ORDER BY shift_date, shift_label, shift_id ROWS UNBOUNDED PRECEDING))
+SELECT shift_id, component_id, failure_min, cascade_min, other_min, total_min, mean_7, mean_30, running_total,
+       mean_7 - lag(mean_7, 7) OVER (PARTITION BY component_id ORDER BY shift_date, shift_label, shift_id) AS trend_7,
+       CASE WHEN planned_duration_min <> 0 THEN (planned_duration_min - total_min) / planned_duration_min END AS availability
+FROM r
+"""
+
+# Per asset running totals of failure, cascade and idle minutes with share of each shift.
+DOWNTIME_CUMULATIVE_SQL = f"""
+WITH f AS ({_SHIFT_FACTORS})
+SELECT shift_id, failure_min, cascade_min, changeover_min, idle_min,
+       sum(failure_min) OVER w AS cum_failure, sum(cascade_min) OVER w AS cum_cascade,
+       sum(failure_min + cascade_min + idle_min) OVER w AS cum_unplanned,
+       CASE WHEN planned_duration_min <> 0 THEN (failure_min + cascade_min + idle_min) / planned_duration_min END AS shift_share
+FROM f
+WINDOW w AS (PARTITION BY component_id ORDER BY shift_date, shift_label, shift_id ROWS UNBOUNDED PRECEDING)
+"""
+
+# Minutes per shift date and category with a failure marker.
+DAILY_DOWNTIME_SQL = f"""
+WITH f AS ({_SHIFT_FACTORS})
+SELECT shift_date, sum(failure_min) AS unplanned_failure, sum(planned_min) AS planned_maintenance,
+       sum(changeover_min) AS changeover, sum(idle_min) AS idle, sum(cascade_min) AS cascade_upstream,
+       sum(failure_min) + sum(planned_min) + sum(changeover_min) + sum(idle_min) + sum(cascade_min) AS total_min,
+       CASE WHEN sum(failure_min) > 0 THEN 1 ELSE 0 END AS had_failure
+FROM f GROUP BY shift_date
+"""
+
+# Downtime per shift label with availability and running share.
+PARETO_BY_SHIFT_SQL = f"""
+WITH f AS ({_SHIFT_FACTORS}),
+g AS (SELECT shift_label, count(*) AS shifts, sum(
+        (SELECT count(*) FROM ({_VALID_STOPPAGES}) s WHERE s.shift_id = f.shift_id)) AS events,
+             sum(all_min) AS total_min, sum(planned_duration_min) AS planned FROM f GROUP BY shift_label),
+t AS (SELECT sum(total_min) AS grand FROM g),
+r AS (SELECT g.*, round(CAST(100.0 * total_min / grand AS DECIMAL(38, 12)), 2) AS share_dec FROM g, t)
+SELECT shift_label, shifts, events, total_min, total_min / shifts AS min_per_shift, 1 - total_min / planned AS availability,
+       CAST(share_dec AS DOUBLE) AS share_pct,
+       CAST(sum(share_dec) OVER (ORDER BY total_min DESC, shift_label ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS cum_share_pct
+FROM r
+"""
+
+# Asset by category minutes with row total and share of all unplanned minutes.
+CAUSE_MATRIX_SQL = f"""
+WITH s AS ({_VALID_STOPPAGES}),
+g AS (SELECT component_id,
+             coalesce(sum(duration_min) FILTER (WHERE downtime_category = 'unplanned_failure'), 0.0) AS unplanned_failure,
+             coalesce(sum(duration_min) FILTER (WHERE downtime_category = 'planned_maintenance'), 0.0) AS planned_maintenance,
+             coalesce(sum(duration_min) FILTER (WHERE downtime_category = 'changeover'), 0.0) AS changeover,
+             coalesce(sum(duration_min) FILTER (WHERE downtime_category = 'idle'), 0.0) AS idle,
+             coalesce(sum(duration_min) FILTER (WHERE downtime_category = 'cascade_upstream'), 0.0) AS cascade_upstream
+      FROM s GROUP BY component_id),
+t AS (SELECT sum(unplanned_failure + cascade_upstream) AS u FROM g)
+SELECT component_id, unplanned_failure, planned_maintenance, changeover, idle, cascade_upstream,
+       unplanned_failure + planned_maintenance + changeover + idle + cascade_upstream AS row_total,
+       CASE WHEN u <> 0 THEN (unplanned_failure + cascade_upstream) / u END AS unplanned_share
+FROM g, t
+"""
+
+# Planned and unplanned shares of each asset's downtime with flags.
+PLANNED_VS_UNPLANNED_SQL = f"""
+WITH s AS ({_VALID_STOPPAGES}),
+g AS (SELECT component_id,
+             coalesce(sum(duration_min) FILTER (WHERE downtime_category IN ('planned_maintenance', 'changeover')), 0.0) AS planned_min,
+             coalesce(sum(duration_min) FILTER (WHERE downtime_category IN ('unplanned_failure', 'cascade_upstream', 'idle')), 0.0) AS unplanned_min
+      FROM s GROUP BY component_id)
+SELECT component_id, planned_min, unplanned_min,
+       CASE WHEN planned_min + unplanned_min <> 0 THEN unplanned_min / (planned_min + unplanned_min) END AS unplanned_share,
+       CASE WHEN unplanned_min / (planned_min + unplanned_min) > 0.5 THEN 'UNPLANNED_DOMINANT'
+            WHEN unplanned_min / (planned_min + unplanned_min) > 0.3 THEN 'BELOW_BENCHMARK' ELSE 'OK' END AS flag
+FROM g
+"""
+
+# Pareto of failure modes recorded on valid stoppages, text taken as stored.
+PARETO_BY_FAILURE_MODE_SQL = f"""
+WITH s AS (SELECT * FROM ({_VALID_STOPPAGES}) WHERE failure_mode IS NOT NULL AND failure_mode <> ''),
+g AS (SELECT failure_mode, sum(duration_min) AS total_min, count(*) AS events, count(DISTINCT component_id) AS components,
+             min(duration_min) AS min_min, max(duration_min) AS max_min FROM s GROUP BY failure_mode),
+t AS (SELECT sum(total_min) AS grand FROM g),
+r AS (SELECT g.*, round(CAST(100.0 * total_min / grand AS DECIMAL(38, 12)), 2) AS share_dec FROM g, t)
+SELECT failure_mode, total_min, events, components, total_min / events AS mean_min, min_min, max_min,
+       CAST(rank() OVER (ORDER BY total_min DESC) AS INTEGER) AS pareto_rank, CAST(share_dec AS DOUBLE) AS share_pct,
+       CAST(sum(share_dec) OVER (ORDER BY total_min DESC, failure_mode ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS cum_share_pct,
+       CASE WHEN sum(share_dec) OVER (ORDER BY total_min DESC, failure_mode ROWS UNBOUNDED PRECEDING) <= 80
+            THEN 'VITAL_FEW' ELSE 'USEFUL_MANY' END AS class
+FROM r
+"""
+
+# Minutes each asset caused as root cause, running share and ratio to its own downtime.
+ROOT_CAUSE_DOWNTIME_SQL = f"""
+WITH s AS ({_VALID_STOPPAGES}),
+g AS (SELECT root_cause_component_id, sum(duration_min) AS caused_min FROM s
+      WHERE root_cause_component_id IS NOT NULL GROUP BY root_cause_component_id),
+own AS (SELECT component_id, sum(duration_min) AS own_min FROM s WHERE downtime_category <> 'planned_maintenance'
+        GROUP BY component_id)
+SELECT g.root_cause_component_id, caused_min,
+       sum(caused_min) OVER (ORDER BY caused_min DESC, a.component_name NULLS LAST, g.root_cause_component_id
+                             ROWS UNBOUNDED PRECEDING) / sum(caused_min) OVER () AS cum_share,
+       coalesce(own.own_min, 0.0) AS own_min,
+       CASE WHEN coalesce(own.own_min, 0) <> 0 THEN caused_min / own.own_min END AS ratio
+FROM g LEFT JOIN assets a ON a.component_id = g.root_cause_component_id
+LEFT JOIN own ON own.component_id = g.root_cause_component_id
+"""
+
+# Defective units of valid count rows by the asset recorded as their source, with running share.
+UPSTREAM_DEFECTS_SQL = """
+WITH c AS (SELECT * FROM unit_counts WHERE good_units + defective_units + rework_units = total_units
+           AND total_units > 0 AND ideal_cycle_time_min > 0 AND defect_source_component_id IS NOT NULL),
+g AS (SELECT defect_source_component_id, CAST(sum(defective_units) AS BIGINT) AS defective_units FROM c
+      GROUP BY defect_source_component_id)
+SELECT g.defect_source_component_id, defective_units,
+       sum(defective_units) OVER (ORDER BY defective_units DESC, a.component_name NULLS LAST, g.defect_source_component_id
+                                  ROWS UNBOUNDED PRECEDING) / sum(defective_units) OVER () AS cum_share
+FROM g LEFT JOIN assets a ON a.component_id = g.defect_source_component_id
+"""
+
+# Breakdown, setup and minor-stop minutes per asset with the largest named.
+LOSS_MEASURES_SQL = f"""
+WITH s AS ({_VALID_STOPPAGES}),
+g AS (SELECT component_id,
+             coalesce(sum(duration_min) FILTER (WHERE downtime_category = 'unplanned_failure'), 0.0) AS breakdown_min,
+             coalesce(sum(duration_min) FILTER (WHERE downtime_category = 'changeover'), 0.0) AS setup_min,
+             coalesce(sum(duration_min) FILTER (WHERE downtime_category IN ('idle', 'cascade_upstream')), 0.0) AS minor_min
+      FROM s GROUP BY component_id),
+m AS (SELECT *, greatest(breakdown_min, setup_min, minor_min) AS top FROM g)
+SELECT component_id, breakdown_min, setup_min, minor_min,
+       CASE WHEN top = 0 THEN NULL
+            WHEN (breakdown_min = top)::INT + (setup_min = top)::INT + (minor_min = top)::INT > 1 THEN 'Tied'
+            WHEN breakdown_min = top THEN 'breakdown' WHEN setup_min = top THEN 'setup' ELSE 'minor' END AS largest
+FROM m
+"""
+
+# Weekly count and severity of unplanned failure stops with a control band.
+FAILURE_INTENSITY_SQL = f"""
+WITH s AS (SELECT s.*, p.shift_date FROM ({_VALID_STOPPAGES}) s JOIN prod_shifts p ON p.shift_id = s.shift_id
+           WHERE s.downtime_category = 'unplanned_failure'),
+g AS (SELECT CAST(year(shift_date) AS INTEGER) AS year, CAST(strftime(shift_date, '%W') AS INTEGER) AS week,
+             count(*) AS stops, avg(duration_min) AS mean_min, max(duration_min) AS max_min FROM s GROUP BY 1, 2),
+c AS (SELECT avg(mean_min) AS centre FROM g)
+SELECT year, week, stops, mean_min, max_min, stops * mean_min AS intensity,
+       avg(stops) OVER (ORDER BY year, week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS stops_mean_4,
+       avg(stops * mean_min) OVER (ORDER BY year, week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS intensity_mean_4,
+       CASE WHEN mean_min > 1.2 * centre THEN 'ABOVE' WHEN mean_min < 0.8 * centre THEN 'BELOW' ELSE 'WITHIN' END AS band
+FROM g, c
+"""
+
+# Weekly downtime per asset with rolling mean, running total, change and rank in the week.
+WEEKLY_BY_COMPONENT_SQL = f"""
+WITH s AS (SELECT s.*, p.shift_date FROM ({_VALID_STOPPAGES}) s JOIN prod_shifts p ON p.shift_id = s.shift_id),
+g AS (SELECT CAST(year(shift_date) AS INTEGER) AS year, CAST(strftime(shift_date, '%W') AS INTEGER) AS week,
+             component_id, sum(duration_min) AS total_min FROM s GROUP BY 1, 2, 3)
+SELECT year, week, component_id, total_min,
+       CAST(row_number() OVER (PARTITION BY component_id ORDER BY year, week) AS INTEGER) AS week_seq,
+       avg(total_min) OVER (PARTITION BY component_id ORDER BY year, week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS mean_4,
+       sum(total_min) OVER (PARTITION BY component_id ORDER BY year, week ROWS UNBOUNDED PRECEDING) AS running_total,
+       total_min - lag(total_min) OVER (PARTITION BY component_id ORDER BY year, week) AS change,
+       CAST(rank() OVER (PARTITION BY year, week ORDER BY total_min DESC) AS INTEGER) AS week_rank
+FROM g
+"""
+
+# Calendar days between the first and last shift date.
+CALENDAR_DAYS_SQL = """
+WITH r AS (SELECT min(shift_date) AS lo, max(shift_date) AS hi FROM prod_shifts),
+d AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date FROM r)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, strftime(date, '%B') AS month_name,
+       strftime(date, '%Y-%m') AS year_month, CAST(strftime(date, '%W') AS INTEGER) AS week,
+       CAST(isodow(date) AS INTEGER) AS iso_weekday
+FROM d
+"""
+
+# Time to failure by cycle with running mean and ratio to the Weibull mean life.
+MTBF_SEQUENCE_SQL = f"""
+WITH f AS ({FAILURE_HISTORY_SQL})
+SELECT f.component_id, cycle_number, ttf_hours,
+       lag(ttf_hours) OVER (PARTITION BY f.component_id ORDER BY cycle_number) AS prev_ttf,
+       ttf_hours - lag(ttf_hours) OVER (PARTITION BY f.component_id ORDER BY cycle_number) AS ttf_change,
+       avg(ttf_hours) OVER (PARTITION BY f.component_id ORDER BY cycle_number ROWS UNBOUNDED PRECEDING) AS running_mtbf,
+       a.weibull_eta_hours * gamma(1 + 1 / a.weibull_beta_mid) AS weibull_mtbf,
+       avg(ttf_hours) OVER (PARTITION BY f.component_id ORDER BY cycle_number ROWS UNBOUNDED PRECEDING)
+         / (a.weibull_eta_hours * gamma(1 + 1 / a.weibull_beta_mid)) AS ratio,
+       CAST(rank() OVER (PARTITION BY cycle_number ORDER BY ttf_hours) AS INTEGER) AS cycle_rank
+FROM f LEFT JOIN assets a ON a.component_id = f.component_id
+"""
+
+# Repair time by cycle with running MTTR and availability, over rows with a repair time.
+MTTR_SEQUENCE_SQL = f"""
+WITH f AS (SELECT * FROM ({FAILURE_HISTORY_SQL}) WHERE repair_hours IS NOT NULL),
+r AS (SELECT *, avg(repair_hours) OVER w AS running_mttr, avg(ttf_hours) OVER w AS running_mtbf FROM f
+      WINDOW w AS (PARTITION BY component_id ORDER BY cycle_number ROWS UNBOUNDED PRECEDING))
+SELECT component_id, cycle_number, repair_hours,
+       lag(repair_hours) OVER (PARTITION BY component_id ORDER BY cycle_number) AS prev_repair,
+       repair_hours - lag(repair_hours) OVER (PARTITION BY component_id ORDER BY cycle_number) AS repair_change,
+       running_mttr, running_mtbf / (running_mtbf + running_mttr) AS running_availability,
+       CAST(rank() OVER (PARTITION BY cycle_number ORDER BY repair_hours DESC) AS INTEGER) AS cycle_rank
+FROM r
+"""
+
+# MTTR, repair totals and inherent availability per asset.
+REPAIR_SUMMARY_SQL = f"""
+WITH f AS ({FAILURE_HISTORY_SQL})
+SELECT component_id, count(repair_hours) AS repairs, sum(repair_hours) AS total_repair_h, avg(repair_hours) AS mttr_h,
+       avg(ttf_hours) AS mtbf_h, avg(ttf_hours) / (avg(ttf_hours) + avg(repair_hours)) AS availability
+FROM f GROUP BY component_id HAVING count(repair_hours) > 0
+"""
+
+# Mean time between failures from failure times, assets with at least two failures.
+MTBF_FROM_HISTORY_SQL = f"""
+WITH f AS ({FAILURE_HISTORY_SQL})
+SELECT component_id, count(*) AS failures, (max(t_failure_abs) - min(t_failure_abs)) / (count(*) - 1) AS mtbf_h
+FROM f GROUP BY component_id HAVING count(*) >= 2
+"""
+
+# Observed mean life less the modelled Weibull mean life per asset.
+MTBF_MODEL_GAP_SQL = f"""
+WITH f AS ({FAILURE_HISTORY_SQL}),
+o AS (SELECT component_id, avg(ttf_hours) AS observed FROM f GROUP BY component_id)
+SELECT a.component_id, o.observed, a.weibull_eta_hours * gamma(1 + 1 / a.weibull_beta_mid) AS modelled,
+       o.observed - a.weibull_eta_hours * gamma(1 + 1 / a.weibull_beta_mid) AS gap,
+       abs(o.observed - a.weibull_eta_hours * gamma(1 + 1 / a.weibull_beta_mid)) AS abs_gap
+FROM assets a LEFT JOIN o ON o.component_id = a.component_id
+"""
+
+# Arrhenius acceleration factor and derated life per asset.
+DERATE_LIFE_SQL = """
+SELECT component_id, af, weibull_eta_hours / af AS eta_effective_h FROM (
+  SELECT component_id, weibull_eta_hours,
+         CASE WHEN activation_energy_ev IS NOT NULL AND rated_temp_c IS NOT NULL AND operating_temp_c IS NOT NULL
+              THEN exp((activation_energy_ev / 8.617e-5) * (1 / (rated_temp_c + 273.15) - 1 / (operating_temp_c + 273.15)))
+              ELSE 1.0 END AS af
+  FROM assets)
+"""
+
+# Count, mean, min and max of reading values per channel type.
+SENSOR_TYPE_SUMMARY_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL})
+SELECT c.sensor_type, count(*) AS readings, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
+FROM r JOIN channels c USING (sensor_id) GROUP BY c.sensor_type
+"""
+
+# Share of each asset's readings strictly above the alarm, over channels with one.
+BREACH_RATE_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL}),
+g AS (SELECT c.component_id, count(*) AS readings, count(*) FILTER (WHERE r.value > c.iso_alarm_threshold) AS breaches
+      FROM r JOIN channels c USING (sensor_id) WHERE c.iso_alarm_threshold IS NOT NULL GROUP BY c.component_id)
+SELECT a.component_id, coalesce(g.readings, 0) AS readings, coalesce(g.breaches, 0) AS breaches,
+       coalesce(g.breaches / g.readings, 0.0) AS breach_rate
+FROM (SELECT DISTINCT component_id FROM channels) a LEFT JOIN g USING (component_id)
+"""
+
+# Share of reporting days with an anomaly per asset, banded.
+VIOLATION_RATE_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL}),
+d AS (SELECT component_id, CAST(ts AS DATE) AS day, max(is_anomaly) AS any_anomaly FROM r GROUP BY 1, 2),
+g AS (SELECT component_id, count(*) AS days, count(*) FILTER (WHERE any_anomaly = 1) AS anomaly_days FROM d GROUP BY 1)
+SELECT component_id, days, anomaly_days, anomaly_days / days AS rate,
+       CASE WHEN anomaly_days = 0 THEN 'none' WHEN anomaly_days / days <= 0.10 THEN 'low'
+            WHEN anomaly_days / days <= 0.30 THEN 'medium' WHEN anomaly_days / days <= 0.60 THEN 'high' ELSE 'severe' END AS band
+FROM g
+"""
+
+# Health, reliability and event measures per asset and month of the reading.
+HEALTH_MEASURES_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL})
+SELECT component_id, strftime(ts, '%Y-%m') AS month, avg(health_score) AS mean_health, min(health_score) AS min_health,
+       stddev_pop(health_score) AS sd_health, avg(r_derated) AS mean_r, avg(arrhenius_factor) AS mean_af,
+       count(*) FILTER (WHERE is_failure_event = 1) AS failure_events, avg(cascade_flag) AS cascade_rate,
+       max(CASE WHEN is_failure_event = 1 THEN 1 ELSE 0 END) AS has_failure,
+       max(CASE WHEN is_anomaly = 1 THEN 1 ELSE 0 END) AS has_anomaly
+FROM r GROUP BY 1, 2
+"""
+
+# Readings strictly above alarm and danger limits per asset with a status.
+BREACH_MEASURES_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL}),
+g AS (SELECT r.component_id, count(*) FILTER (WHERE r.value > c.iso_alarm_threshold) AS alarm_breaches,
+             count(*) FILTER (WHERE r.value > c.iso_danger_threshold) AS danger_breaches
+      FROM r JOIN channels c USING (sensor_id) GROUP BY r.component_id)
+SELECT component_id, alarm_breaches, danger_breaches,
+       CASE WHEN danger_breaches > 0 THEN 'Critical' WHEN alarm_breaches > 5 THEN 'Warning'
+            WHEN alarm_breaches > 0 THEN 'Caution' ELSE 'Normal' END AS status
+FROM g
+"""
+
+# Affected shifts: failure, else cascade, with run time floored at 0.
+AFFECTED_SHIFTS_SQL = f"""
+WITH f AS ({_SHIFT_FACTORS})
+SELECT shift_id, CASE WHEN failure_min > 0 THEN 'failure' WHEN cascade_min > 0 THEN 'cascade' ELSE 'none' END AS impact,
+       greatest(0.0, planned_duration_min - failure_min - cascade_min) AS run_min
+FROM f
+"""
+
+# Planned maintenance every 30 days at the start of the DAY shift, 120 minutes capped at the shift end.
+MAINTENANCE_WINDOWS_SQL = """
+WITH f AS (SELECT min(shift_date) AS first FROM prod_shifts),
+s AS (SELECT p.* FROM prod_shifts p, f WHERE p.shift_label = 'DAY' AND date_diff('day', f.first, p.shift_date) > 0
+      AND date_diff('day', f.first, p.shift_date) % 30 = 0)
+SELECT shift_id, component_id, planned_start_ts AS start_ts,
+       least(planned_end_ts, planned_start_ts + INTERVAL 120 MINUTE) AS end_ts,
+       date_diff('microsecond', planned_start_ts, least(planned_end_ts, planned_start_ts + INTERVAL 120 MINUTE)) / 6e7 AS duration_min
+FROM s
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import sqlcompare
 from linewise.operators.quality import validate_stoppages
-from linewise.plans import jobs, loading, monitoring, statistics
+from linewise.plans import jobs, loading, monitoring, statistics, structure
 from linewise.plans import equivalent_sql as R
 from linewise.sources.tables import Plant
 
@@ -40,6 +40,34 @@ CASES = {
     "failure_history_load": (loading.failure_history_load, R.FAILURE_HISTORY_SQL, ["component_id", "cycle_number"]),
     "anomaly_rate_by_sensor": (monitoring.anomaly_rate_by_sensor, R.ANOMALY_RATE_BY_SENSOR_SQL, ["sensor_id"]),
     "describe_downtime": (statistics.describe_downtime, R.DESCRIBE_DOWNTIME_SQL, ["stratum", "group_value"]),
+    "oee_trend": (jobs.oee_trend, R.OEE_TREND_SQL, ["shift_id"]),
+    "oee_quartiles": (jobs.oee_quartiles, R.OEE_QUARTILES_SQL, ["shift_id"]),
+    "downtime_rolling": (jobs.downtime_rolling, R.DOWNTIME_ROLLING_SQL, ["shift_id"]),
+    "downtime_cumulative": (jobs.downtime_cumulative, R.DOWNTIME_CUMULATIVE_SQL, ["shift_id"]),
+    "daily_downtime": (jobs.daily_downtime, R.DAILY_DOWNTIME_SQL, ["shift_date"]),
+    "pareto_by_shift": (jobs.pareto_by_shift, R.PARETO_BY_SHIFT_SQL, ["shift_label"]),
+    "cause_matrix": (jobs.cause_matrix, R.CAUSE_MATRIX_SQL, ["component_id"]),
+    "planned_vs_unplanned": (jobs.planned_vs_unplanned, R.PLANNED_VS_UNPLANNED_SQL, ["component_id"]),
+    "pareto_by_failure_mode": (jobs.pareto_by_failure_mode, R.PARETO_BY_FAILURE_MODE_SQL, ["failure_mode"]),
+    "root_cause_downtime": (jobs.root_cause_downtime, R.ROOT_CAUSE_DOWNTIME_SQL, ["root_cause_component_id"]),
+    "upstream_defects": (jobs.upstream_defects, R.UPSTREAM_DEFECTS_SQL, ["defect_source_component_id"]),
+    "loss_measures": (jobs.loss_measures, R.LOSS_MEASURES_SQL, ["component_id"]),
+    "failure_intensity": (jobs.failure_intensity, R.FAILURE_INTENSITY_SQL, ["year", "week"]),
+    "weekly_by_component": (jobs.weekly_by_component, R.WEEKLY_BY_COMPONENT_SQL, ["year", "week", "component_id"]),
+    "calendar_days": (jobs.calendar_days, R.CALENDAR_DAYS_SQL, ["date"]),
+    "mtbf_sequence": (jobs.mtbf_sequence, R.MTBF_SEQUENCE_SQL, ["component_id", "cycle_number"]),
+    "mttr_sequence": (jobs.mttr_sequence, R.MTTR_SEQUENCE_SQL, ["component_id", "cycle_number"]),
+    "repair_summary": (jobs.repair_summary, R.REPAIR_SUMMARY_SQL, ["component_id"]),
+    "mtbf_from_history": (jobs.mtbf_from_history, R.MTBF_FROM_HISTORY_SQL, ["component_id"]),
+    "mtbf_model_gap": (jobs.mtbf_model_gap, R.MTBF_MODEL_GAP_SQL, ["component_id"]),
+    "derate_life": (jobs.derate_life, R.DERATE_LIFE_SQL, ["component_id"]),
+    "sensor_type_summary": (monitoring.sensor_type_summary, R.SENSOR_TYPE_SUMMARY_SQL, ["sensor_type"]),
+    "breach_rate": (monitoring.breach_rate, R.BREACH_RATE_SQL, ["component_id"]),
+    "violation_rate": (monitoring.violation_rate, R.VIOLATION_RATE_SQL, ["component_id"]),
+    "health_measures": (monitoring.health_measures, R.HEALTH_MEASURES_SQL, ["component_id", "month"]),
+    "breach_measures": (monitoring.breach_measures, R.BREACH_MEASURES_SQL, ["component_id"]),
+    "affected_shifts": (structure.affected_shifts, R.AFFECTED_SHIFTS_SQL, ["shift_id"]),
+    "maintenance_windows": (structure.maintenance_windows, R.MAINTENANCE_WINDOWS_SQL, ["shift_id"]),
 }
 
 
