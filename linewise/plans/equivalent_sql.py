@@ -725,3 +725,392 @@ SELECT shift_id, component_id, planned_start_ts AS start_ts,
        date_diff('microsecond', planned_start_ts, least(planned_end_ts, planned_start_ts + INTERVAL 120 MINUTE)) / 6e7 AS duration_min
 FROM s
 """
+
+# Performance per shift: unit counts, else the rpm ratio of the shift's readings, else unavailable.
+SHIFT_PERFORMANCE_SQL = f"""
+WITH f AS ({_SHIFT_FACTORS}),
+r AS (SELECT * FROM ({CLEAN_READINGS_SQL}) JOIN channels USING (sensor_id) WHERE channels.sensor_type = 'rpm'),
+rp AS (SELECT f.shift_id, avg(r.value) AS v, avg(r.rpm_rated) AS rated, count(r.value) AS k
+       FROM f JOIN r ON r.component_id = f.component_id
+                    AND timezone('UTC', r.ts) >= f.planned_start_ts AND timezone('UTC', r.ts) <= f.planned_end_ts
+       WHERE NOT (f.run_min > 0 AND f.has_count) GROUP BY f.shift_id)
+SELECT f.shift_id, f.component_id, f.run_min,
+       CASE WHEN f.run_min > 0 AND f.has_count THEN least(1.0, f.ict * f.total_units / f.run_min)
+            WHEN coalesce(rp.k, 0) > 0 THEN least(1.0, CASE WHEN rp.rated <> 0 THEN rp.v / rp.rated END) END AS performance,
+       CASE WHEN f.run_min > 0 AND f.has_count THEN 'unit_count' WHEN coalesce(rp.k, 0) > 0 THEN 'rpm_proxy'
+            ELSE 'unavailable' END AS method
+FROM f LEFT JOIN rp ON rp.shift_id = f.shift_id
+"""
+
+# Shift OEE with loss points and tier.
+SHIFT_OEE_SQL = f"""
+WITH f AS ({_SHIFT_FACTORS}), p AS ({SHIFT_PERFORMANCE_SQL}),
+o AS (SELECT f.shift_id, f.component_id, f.shift_date, f.shift_label,
+             CASE WHEN f.planned_duration_min <> 0 THEN f.run_min / f.planned_duration_min END AS a,
+             p.performance AS pf, CASE WHEN f.has_count THEN f.good_units / f.total_units END AS q
+      FROM f JOIN p ON p.shift_id = f.shift_id)
+SELECT shift_id, component_id, shift_date, shift_label, a AS availability, pf AS performance, q AS quality,
+       a * pf * q AS oee,
+       CASE WHEN a * pf * q IS NULL THEN 'NO_DATA' WHEN a * pf * q >= 0.85 THEN 'WORLD_CLASS'
+            WHEN a * pf * q >= 0.75 THEN 'ACCEPTABLE' WHEN a * pf * q >= 0.65 THEN 'ALERT' ELSE 'CRITICAL' END AS tier,
+       100 * (1 - a) AS availability_loss, 100 * a * (1 - pf) AS performance_loss, 100 * a * pf * (1 - q) AS quality_loss
+FROM o
+"""
+
+# Daily series-system OEE per line with bottleneck assets.
+SYSTEM_OEE_DAILY_SQL = f"""
+WITH o AS ({SHIFT_OEE_SQL}),
+j AS (SELECT o.*, a.line_id, a.position_in_chain FROM o JOIN assets a USING (component_id)),
+g AS (SELECT line_id, shift_date, min(availability) AS system_a, min(performance) AS system_p,
+             product(quality) AS system_q,
+             count(DISTINCT component_id) FILTER (WHERE availability IS NOT NULL OR performance IS NOT NULL
+                                                 OR quality IS NOT NULL) AS components,
+             arg_min(component_id, (availability, position_in_chain, component_id)) FILTER (WHERE availability IS NOT NULL) AS a_bottleneck,
+             arg_min(component_id, (performance, position_in_chain, component_id)) FILTER (WHERE performance IS NOT NULL) AS p_bottleneck
+      FROM j GROUP BY line_id, shift_date)
+SELECT line_id, shift_date, system_a, system_p, system_q, system_a * system_p * system_q AS system_oee, components,
+       CASE WHEN system_a * system_p * system_q IS NULL THEN 'NO_DATA' WHEN system_a * system_p * system_q >= 0.85 THEN 'WORLD_CLASS'
+            WHEN system_a * system_p * system_q >= 0.75 THEN 'ACCEPTABLE' WHEN system_a * system_p * system_q >= 0.65 THEN 'ALERT'
+            ELSE 'CRITICAL' END AS tier, a_bottleneck, p_bottleneck
+FROM g
+"""
+
+# Shift OEE with planned maintenance taken out of planned time first.
+OEE_NET_OF_MAINTENANCE_SQL = f"""
+WITH f AS ({_SHIFT_FACTORS}),
+k AS (SELECT shift_id, shift_label, planned_duration_min - planned_min AS avail,
+             planned_duration_min - planned_min - downtime_min AS run, has_count, ict, total_units, good_units FROM f)
+SELECT shift_id, shift_label,
+       CASE WHEN avail > 0 THEN least(1.0, greatest(0.0, run / avail)) END AS availability,
+       CASE WHEN has_count AND run > 0 THEN least(1.0, greatest(0.0, ict * total_units / run)) END AS performance,
+       CASE WHEN has_count AND total_units > 0 THEN least(1.0, greatest(0.0, good_units / total_units)) END AS quality,
+       CASE WHEN avail > 0 THEN least(1.0, greatest(0.0, run / avail)) END
+       * CASE WHEN has_count AND run > 0 THEN least(1.0, greatest(0.0, ict * total_units / run)) END
+       * CASE WHEN has_count AND total_units > 0 THEN least(1.0, greatest(0.0, good_units / total_units)) END AS oee
+FROM k
+"""
+
+# Unweighted fleet means of shift OEE factors with unit totals.
+OEE_SUMMARY_SQL = f"""
+WITH f AS ({_SHIFT_FACTORS}),
+k AS (SELECT run_min / planned_duration_min AS a,
+             coalesce(ict, 0) * coalesce(total_units, 0) / greatest(run_min, 1.0) AS p,
+             coalesce(good_units, 0) / greatest(coalesce(total_units, 0), 1) AS q,
+             coalesce(total_units, 0) AS t, coalesce(good_units, 0) AS g, planned_duration_min,
+             coalesce(ict, 0) * coalesce(total_units, 0) AS ideal FROM f)
+SELECT avg(a) AS mean_availability, avg(p) AS mean_performance, avg(q) AS mean_quality, avg(a * p * q) AS mean_oee,
+       CAST(sum(t) AS BIGINT) AS total_units, CAST(sum(g) AS BIGINT) AS good_units,
+       avg(planned_duration_min) AS mean_planned_min, avg(ideal) AS mean_ideal_min,
+       avg(q) FILTER (WHERE t > 0) AS mean_quality_producing
+FROM k
+"""
+
+_CLAMPED_FACTORS = """
+  SELECT p.shift_id, p.component_id, p.shift_date, p.planned_start_ts,
+         CASE WHEN p.planned_duration_min = 0 THEN 0.0
+              ELSE least(1.0, greatest(0.0, (p.planned_duration_min - coalesce(d.m, 0)) / p.planned_duration_min)) END AS a,
+         CASE WHEN c.shift_id IS NULL THEN NULL WHEN p.planned_duration_min - coalesce(d.m, 0) <= 0 THEN 0.0
+              ELSE least(1.0, greatest(0.0, c.ideal_cycle_time_min * c.total_units / (p.planned_duration_min - coalesce(d.m, 0)))) END AS p,
+         CASE WHEN c.shift_id IS NULL THEN NULL WHEN c.total_units = 0 THEN 0.0
+              ELSE least(1.0, greatest(0.0, c.good_units / c.total_units)) END AS q
+  FROM prod_shifts p
+  LEFT JOIN (SELECT shift_id, sum(duration_min) AS m FROM stoppages GROUP BY shift_id) d ON d.shift_id = p.shift_id
+  LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY shift_id ORDER BY count_id DESC) AS rn
+                            FROM unit_counts) WHERE rn = 1) c ON c.shift_id = p.shift_id
+"""
+
+# Seven-shift trailing mean of clamped shift OEE per asset.
+ROLLING_OEE_SQL = f"""
+WITH k AS ({_CLAMPED_FACTORS}),
+r AS (SELECT shift_id, component_id, planned_start_ts,
+             CAST(round(CAST(a * p * q AS DECIMAL(38, 12)), 4) AS DOUBLE) AS oee FROM k)
+SELECT shift_id, component_id, oee,
+       avg(oee) OVER (PARTITION BY component_id ORDER BY planned_start_ts, shift_id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_oee
+FROM r
+"""
+
+# Clamped shift OEE rolled up to line and date as a series system.
+SERIES_OEE_ROLLUP_SQL = f"""
+WITH k AS ({_CLAMPED_FACTORS}),
+r AS (SELECT k.shift_id, k.component_id, k.shift_date,
+             CAST(round(CAST(a AS DECIMAL(38, 12)), 4) AS DOUBLE) AS availability,
+             CAST(round(CAST(p AS DECIMAL(38, 12)), 4) AS DOUBLE) AS performance,
+             CAST(round(CAST(q AS DECIMAL(38, 12)), 4) AS DOUBLE) AS quality, s.line_id, s.position_in_chain
+      FROM k JOIN assets s USING (component_id)),
+g AS (SELECT line_id, shift_date, min(availability) AS a, min(performance) AS p, product(quality) AS q,
+             arg_min(component_id, (availability, position_in_chain, component_id)) FILTER (WHERE availability IS NOT NULL) AS a_bottleneck,
+             arg_min(component_id, (performance, position_in_chain, component_id)) FILTER (WHERE performance IS NOT NULL) AS p_bottleneck
+      FROM r GROUP BY line_id, shift_date)
+SELECT line_id, shift_date, a, p, q, a * p * q AS oee, a_bottleneck, p_bottleneck FROM g
+"""
+
+# OEE as ratios of sums per asset and month of the shift date.
+POOLED_OEE_SQL = f"""
+WITH s AS (SELECT shift_id, component_id, strftime(shift_date, '%Y-%m') AS month, planned_duration_min FROM prod_shifts),
+pl AS (SELECT component_id, month, sum(planned_duration_min) AS planned FROM s GROUP BY 1, 2),
+dn AS (SELECT s.component_id, s.month, sum(v.duration_min) AS down FROM ({_VALID_STOPPAGES}) v
+       JOIN s ON s.shift_id = v.shift_id WHERE v.downtime_category <> 'planned_maintenance' GROUP BY 1, 2),
+ct AS (SELECT s.component_id, s.month, sum(c.ideal_cycle_time_min * c.total_units) AS ideal, sum(c.good_units) AS good,
+              sum(c.total_units) AS total FROM ({_CHOSEN_COUNTS}) c JOIN s ON s.shift_id = c.shift_id GROUP BY 1, 2),
+j AS (SELECT pl.component_id, pl.month, pl.planned, greatest(0.0, pl.planned - coalesce(dn.down, 0.0)) AS run,
+             ct.ideal, ct.good, ct.total
+      FROM pl LEFT JOIN dn USING (component_id, month) LEFT JOIN ct USING (component_id, month)),
+f AS (SELECT component_id, month, CASE WHEN planned <> 0 THEN run / planned END AS availability,
+             least(1.0, CASE WHEN run <> 0 THEN ideal / run END) AS performance,
+             CASE WHEN total <> 0 THEN good / total END AS quality FROM j)
+SELECT component_id, month, availability, performance, quality, availability * performance * quality AS oee,
+       CASE WHEN availability * performance * quality IS NULL THEN 'NO_DATA'
+            WHEN availability * performance * quality >= 0.85 THEN 'WORLD_CLASS'
+            WHEN availability * performance * quality >= 0.75 THEN 'ACCEPTABLE'
+            WHEN availability * performance * quality >= 0.65 THEN 'ALERT' ELSE 'CRITICAL' END AS tier,
+       100 * (1 - availability) AS availability_loss, 100 * (1 - performance) AS performance_loss,
+       100 * (1 - quality) AS quality_loss
+FROM f
+"""
+
+# Line OEE per month from pooled asset factors; any missing quality makes the product missing.
+POOLED_SYSTEM_OEE_SQL = f"""
+WITH p AS ({POOLED_OEE_SQL}),
+g AS (SELECT a.line_id, p.month, min(availability) AS system_a, min(performance) AS system_p,
+             CASE WHEN bool_or(quality IS NULL) THEN NULL ELSE product(quality) END AS system_q
+      FROM p JOIN assets a USING (component_id) GROUP BY 1, 2)
+SELECT line_id, month, system_a, system_p, system_q, system_a * system_p * system_q AS system_oee FROM g
+"""
+
+# Box-plot figures of net-of-maintenance shift OEE factors per shift label.
+SHIFT_SEASONALITY_SQL = f"""
+WITH n AS ({OEE_NET_OF_MAINTENANCE_SQL}),
+l AS (UNPIVOT n ON availability, performance, quality, oee INTO NAME metric VALUE value),
+q AS (SELECT shift_label, metric, count(value) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM l WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT q.shift_label, q.metric, q.n, q1, median, q3, q3 - q1 AS iqr,
+       min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN l USING (shift_label, metric) WHERE value IS NOT NULL
+GROUP BY q.shift_label, q.metric, q.n, q1, median, q3
+"""
+
+# Week by category grid of valid stoppage minutes, zero-filled, with share and running total.
+WEEKLY_BY_CATEGORY_SQL = f"""
+WITH s AS (SELECT s.*, p.shift_date FROM ({_VALID_STOPPAGES}) s JOIN prod_shifts p ON p.shift_id = s.shift_id),
+g AS (SELECT CAST(year(shift_date) AS INTEGER) AS year, CAST(strftime(shift_date, '%W') AS INTEGER) AS week,
+             downtime_category, sum(duration_min) AS minutes FROM s GROUP BY 1, 2, 3),
+grid AS (SELECT w.year, w.week, c.downtime_category FROM (SELECT DISTINCT year, week FROM g) w,
+         (SELECT DISTINCT downtime_category FROM g) c),
+f AS (SELECT grid.*, coalesce(g.minutes, 0.0) AS minutes FROM grid LEFT JOIN g USING (year, week, downtime_category))
+SELECT year, week, downtime_category, minutes,
+       CASE WHEN sum(minutes) OVER (PARTITION BY year, week) <> 0 THEN minutes / sum(minutes) OVER (PARTITION BY year, week) END AS week_share,
+       sum(minutes) OVER (PARTITION BY downtime_category ORDER BY year, week ROWS UNBOUNDED PRECEDING) AS running_total
+FROM f
+"""
+
+# Monthly downtime change per asset with trend label.
+MONTH_OVER_MONTH_SQL = f"""
+WITH m AS ({MONTHLY_DOWNTIME_SQL}),
+k AS (SELECT *, lag(total_min) OVER (PARTITION BY component_id ORDER BY month) AS prev_min FROM m)
+SELECT month, component_id, total_min, prev_min, change,
+       CASE WHEN prev_min <> 0 THEN (total_min - prev_min) / prev_min END AS pct_change,
+       CASE WHEN prev_min IS NULL THEN 'BASELINE_MONTH'
+            WHEN (total_min - prev_min) / prev_min > 0.10 THEN 'WORSENING'
+            WHEN (total_min - prev_min) / prev_min < -0.10 THEN 'IMPROVING' ELSE 'STABLE' END AS trend,
+       month_rank
+FROM k
+"""
+
+# Per asset observed hours, failure rate and risk class.
+FAILURE_RATE_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL}),
+span AS (SELECT component_id, date_diff('microsecond', min(ts), max(ts)) / 3.6e9 AS observed_h FROM r GROUP BY 1),
+f AS (SELECT component_id, count(*) AS failures, avg(ttf_hours) AS mean_ttf, min(ttf_hours) AS min_ttf,
+             max(ttf_hours) AS max_ttf, avg(eta_effective_h) AS eta_eff FROM ({FAILURE_HISTORY_SQL}) GROUP BY 1),
+j AS (SELECT a.component_id, a.weibull_eta_hours, span.observed_h, coalesce(f.failures, 0) AS failures, f.mean_ttf,
+             f.min_ttf, f.max_ttf, f.eta_eff
+      FROM assets a LEFT JOIN span USING (component_id) LEFT JOIN f USING (component_id)),
+k AS (SELECT *, CASE WHEN observed_h <> 0 THEN failures / observed_h END AS per_h FROM j)
+SELECT component_id, observed_h, failures, per_h AS failures_per_h, 1000 * per_h AS per_1000h,
+       CASE WHEN failures <> 0 THEN observed_h / failures END AS hours_per_failure, mean_ttf, min_ttf, max_ttf,
+       CASE WHEN eta_eff <> 0 THEN weibull_eta_hours / eta_eff END AS af,
+       CASE WHEN failures = 0 THEN 'NO_FAILURES' WHEN 1000 * per_h >= 1 THEN 'HIGH_RISK' WHEN 1000 * per_h >= 0.5 THEN 'ELEVATED'
+            WHEN 1000 * per_h >= 0.2 THEN 'MODERATE' ELSE 'LOW' END AS risk
+FROM k
+"""
+
+# Assets ranked by mean life and spread into a maintenance priority.
+MTBF_RANKING_SQL = f"""
+WITH f AS ({FAILURE_HISTORY_SQL}),
+g AS (SELECT component_id, count(*) AS failures, avg(ttf_hours) AS mean_ttf, min(ttf_hours) AS min_ttf,
+             max(ttf_hours) AS max_ttf, stddev_pop(ttf_hours) / avg(ttf_hours) AS cov, 1000 / avg(ttf_hours) AS failures_per_1000h
+      FROM f GROUP BY 1),
+r AS (SELECT *, round(CAST(mean_ttf AS DECIMAL(38, 12)), 2) AS m, round(CAST(failures_per_1000h AS DECIMAL(38, 12)), 2) AS fr,
+             round(CAST(cov AS DECIMAL(38, 12)), 2) AS c FROM g)
+SELECT component_id, failures, mean_ttf, min_ttf, max_ttf, cov, failures_per_1000h,
+       CAST(rank() OVER (ORDER BY m DESC) AS INTEGER) AS reliability_rank,
+       CAST(rank() OVER (ORDER BY fr DESC) AS INTEGER) AS risk_rank,
+       CAST(rank() OVER (ORDER BY c ASC) AS INTEGER) AS predictability_rank,
+       CAST(rank() OVER (ORDER BY m ASC) + rank() OVER (ORDER BY c DESC) AS INTEGER) AS priority
+FROM r
+"""
+
+# Weibull reliability, hazard and mean life of each asset at 2,920 hours.
+RELIABILITY_SNAPSHOT_SQL = """
+SELECT component_id, 2920.0 AS age_h, exp(-pow(2920.0 / weibull_eta_hours, weibull_beta_mid)) AS reliability,
+       1 - exp(-pow(2920.0 / weibull_eta_hours, weibull_beta_mid)) AS unreliability,
+       (weibull_beta_mid / weibull_eta_hours) * pow(2920.0 / weibull_eta_hours, weibull_beta_mid - 1) AS hazard,
+       weibull_eta_hours * gamma(1 + 1 / weibull_beta_mid) AS mtbf
+FROM assets WHERE weibull_beta_mid > 0 AND weibull_eta_hours > 0
+"""
+
+# Series reliability of each line at 2,920 hours and its weakest asset.
+SERIES_RELIABILITY_SQL = f"""
+WITH s AS ({RELIABILITY_SNAPSHOT_SQL}), j AS (SELECT s.*, a.line_id, a.position_in_chain FROM s JOIN assets a USING (component_id))
+SELECT line_id, product(reliability) AS system_reliability,
+       arg_min(component_id, (reliability, position_in_chain, component_id)) AS weakest, count(*) AS components
+FROM j GROUP BY line_id
+"""
+
+# Absolute start and end of each failure outage; missing repairs take the strategy default.
+FAILURE_TIMELINE_SQL = f"""
+WITH f AS (SELECT *, coalesce(repair_hours, CASE strategy WHEN 'PM' THEN 8.0 WHEN 'CBM' THEN 12.0 WHEN 'PM_CBM' THEN 10.0 END) AS rep
+           FROM ({FAILURE_HISTORY_SQL})),
+h AS (SELECT *, coalesce(sum(ttf_hours + rep) OVER (PARTITION BY component_id ORDER BY cycle_number
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + ttf_hours AS start_h FROM f)
+SELECT h.component_id, cycle_number,
+       TIMESTAMP '2025-11-01 00:00:00' + to_microseconds(CAST(round(start_h * 3.6e9) AS BIGINT)) AS failure_ts,
+       TIMESTAMP '2025-11-01 00:00:00' + to_microseconds(CAST(round((start_h + rep) * 3.6e9) AS BIGINT)) AS restored_ts,
+       rep AS repair_hours, a.failure_mode
+FROM h LEFT JOIN assets a USING (component_id)
+"""
+
+# Failure outages clipped to the same asset's planned shifts.
+SPLIT_BY_SHIFT_SQL = f"""
+WITH t AS ({FAILURE_TIMELINE_SQL}),
+j AS (SELECT t.component_id, t.cycle_number, p.shift_id, greatest(t.failure_ts, p.planned_start_ts) AS start_ts,
+             least(t.restored_ts, p.planned_end_ts) AS end_ts
+      FROM t JOIN prod_shifts p ON p.component_id = t.component_id
+       AND p.planned_start_ts < t.restored_ts AND t.failure_ts < p.planned_end_ts)
+SELECT component_id, cycle_number, shift_id, start_ts, end_ts,
+       CAST(round(CAST(date_diff('microsecond', start_ts, end_ts) / 6e7 AS DECIMAL(38, 12)), 2) AS DOUBLE) AS minutes
+FROM j WHERE round(CAST(date_diff('microsecond', start_ts, end_ts) / 6e7 AS DECIMAL(38, 12)), 2) >= 1
+"""
+
+# Median-rank probability plot points per asset type.
+WEIBULL_POINTS_SQL = f"""
+WITH f AS (SELECT f.component_id, f.cycle_number, f.ttf_hours, a.component_name FROM ({FAILURE_HISTORY_SQL}) f
+           JOIN assets a USING (component_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY component_name ORDER BY ttf_hours, component_id, cycle_number) AS i,
+             count(*) OVER (PARTITION BY component_name) AS n FROM f)
+SELECT component_name, component_id, cycle_number, CAST(i AS INTEGER) AS i, n, (i - 0.3) / (n + 0.4) AS f,
+       ln(ttf_hours) AS x, ln(-ln(1 - (i - 0.3) / (n + 0.4))) AS y
+FROM r WHERE n >= 2
+"""
+
+# Least-squares Weibull shape and scale per asset type with fit grade.
+WEIBULL_FIT_SQL = f"""
+WITH p AS ({WEIBULL_POINTS_SQL}),
+g AS (SELECT component_name, count(*) AS n, regr_slope(y, x) AS b, regr_intercept(y, x) AS a, regr_r2(y, x) AS r2
+      FROM p GROUP BY 1)
+SELECT component_name, n, CASE WHEN n >= 3 THEN b END AS beta, CASE WHEN n >= 3 THEN exp(-a / b) END AS eta,
+       CASE WHEN n >= 3 THEN r2 END AS r2,
+       CASE WHEN n < 3 THEN 'INSUFFICIENT_DATA' WHEN r2 >= 0.95 THEN 'PASS' WHEN r2 >= 0.90 THEN 'WARN' ELSE 'FAIL' END AS grade
+FROM g
+"""
+
+# Mean health per asset and month less that of the previous calendar month.
+HEALTH_MONTH_DELTA_SQL = f"""
+WITH h AS ({HEALTH_MEASURES_SQL})
+SELECT h.component_id, h.month, h.mean_health, h.mean_health - p.mean_health AS delta
+FROM h LEFT JOIN h p ON p.component_id = h.component_id
+ AND p.month = strftime(CAST(h.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+"""
+
+# Green, amber or red zone of mean health per asset and month.
+HEALTH_ZONES_SQL = f"""
+WITH h AS ({HEALTH_MEASURES_SQL})
+SELECT component_id, month, mean_health,
+       CASE WHEN mean_health >= 90 THEN 'green' WHEN mean_health >= 75 THEN 'amber' WHEN mean_health IS NOT NULL THEN 'red' END AS zone
+FROM h
+"""
+
+# Count and share of zoned readings per severity zone.
+ZONE_DISTRIBUTION_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL})
+SELECT iso_zone, count(*) AS readings, count(*) / sum(count(*)) OVER () AS share FROM r WHERE iso_zone IS NOT NULL GROUP BY 1
+"""
+
+# Anomalies overall, per asset and per channel type.
+ANOMALY_BREAKDOWN_SQL = f"""
+WITH r AS (SELECT r.*, c.sensor_type FROM ({CLEAN_READINGS_SQL}) r JOIN channels c USING (sensor_id) WHERE is_anomaly = 1),
+g AS (SELECT 'all' AS level, CAST(NULL AS VARCHAR) AS group_value, count(*) AS anomalies, count(DISTINCT sensor_id) AS sensors,
+             min(ts) AS first_ts, max(ts) AS last_ts FROM r
+      UNION ALL SELECT 'component', CAST(component_id AS VARCHAR), count(*), count(DISTINCT sensor_id), min(ts), max(ts) FROM r GROUP BY 2
+      UNION ALL SELECT 'sensor_type', sensor_type, count(*), count(DISTINCT sensor_id), min(ts), max(ts) FROM r GROUP BY 2)
+SELECT level, group_value, anomalies, sensors, anomalies / (SELECT count(*) FROM r) AS share, first_ts, last_ts FROM g
+"""
+
+# The five newest readings with asset and channel names.
+LATEST_READINGS_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL})
+SELECT r.sensor_id, r.ts, a.component_name, c.sensor_type, r.value
+FROM r JOIN channels c USING (sensor_id) LEFT JOIN assets a ON a.component_id = r.component_id
+ORDER BY r.ts DESC, r.sensor_id ASC LIMIT 5
+"""
+
+# Soft limits of valid stoppage duration per category and each stoppage's cost class.
+PERCENTILE_LIMITS_SQL = f"""
+WITH s AS ({_VALID_STOPPAGES}),
+q AS (SELECT downtime_category, quantile_cont(duration_min, 0.25) AS p25, quantile_cont(duration_min, 0.5) AS p50,
+             quantile_cont(duration_min, 0.75) AS p75, quantile_cont(duration_min, 0.95) AS p95 FROM s GROUP BY 1)
+SELECT s.downtime_id, s.downtime_category, s.duration_min, p25, p50, p75, p95,
+       CASE WHEN s.duration_min > p95 THEN 'FULL_SHIFT_LOSS' WHEN s.duration_min > p75 THEN 'HIGH_COST' ELSE 'NORMAL' END AS cost_class
+FROM s JOIN q USING (downtime_category)
+"""
+
+# Failure records whose copied parameters differ from the register or lack an effective life.
+PARAMETER_DRIFT_SQL = """
+WITH j AS (SELECT t.component_id, t.cycle_number, t.eta_nominal_h, a.weibull_eta_hours,
+                  t.eta_nominal_h IS DISTINCT FROM a.weibull_eta_hours AS e,
+                  t.beta_mid IS DISTINCT FROM a.weibull_beta_mid AS b, t.eta_eff IS NULL AS ne
+           FROM ttf_records t JOIN assets a USING (component_id)),
+g AS (SELECT component_id, cycle_number, bool_or(e) AS e, bool_or(b) AS b, bool_or(ne) AS ne,
+             any_value(eta_nominal_h) AS eta_nominal_h, any_value(weibull_eta_hours) AS weibull_eta_hours
+      FROM j WHERE e OR b OR ne GROUP BY 1, 2)
+SELECT component_id, cycle_number,
+       concat_ws(',', CASE WHEN e THEN 'eta' END, CASE WHEN b THEN 'beta' END, CASE WHEN ne THEN 'no_effective_eta' END) AS issue,
+       eta_nominal_h, weibull_eta_hours
+FROM g
+"""
+
+# Row count of each table against a minimum of one.
+VOLUME_GATE_SQL = """
+SELECT table_name, rows, CAST(1 AS BIGINT) AS minimum, rows >= 1 AS passed FROM (
+  SELECT 'assets' AS table_name, count(*) AS rows FROM assets UNION ALL SELECT 'channels', count(*) FROM channels
+  UNION ALL SELECT 'telemetry', count(*) FROM telemetry UNION ALL SELECT 'ttf_records', count(*) FROM ttf_records
+  UNION ALL SELECT 'prod_shifts', count(*) FROM prod_shifts UNION ALL SELECT 'stoppages', count(*) FROM stoppages
+  UNION ALL SELECT 'unit_counts', count(*) FROM unit_counts)
+"""
+
+_DESCRIBE_COLUMNS = """
+  count(x) AS n, count(*) - count(x) AS missing, avg(x) AS mean, quantile_cont(x, 0.5) AS median, var_samp(x) AS variance,
+  stddev_samp(x) AS sd,
+  CASE WHEN count(x) < 3 THEN NULL WHEN var_pop(x) = 0 THEN 0.0 ELSE skewness(x) END AS skewness,
+  CASE WHEN count(x) < 4 THEN NULL WHEN var_pop(x) = 0 THEN 0.0 ELSE kurtosis(x) END AS kurtosis,
+  min(x) AS min, max(x) AS max, quantile_cont(x, 0.05) AS p05, quantile_cont(x, 0.25) AS p25,
+  quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.95) AS p95
+"""
+
+# Descriptive statistics of valid unit counts, cycle time and yield overall, by asset and by shift label.
+DESCRIBE_PRODUCTION_SQL = f"""
+WITH c AS (SELECT u.*, CAST(u.good_units AS DOUBLE) / u.total_units AS yield, p.shift_label
+           FROM unit_counts u LEFT JOIN prod_shifts p USING (shift_id)
+           WHERE good_units + defective_units + rework_units = total_units AND total_units > 0 AND ideal_cycle_time_min > 0),
+v AS (UNPIVOT (SELECT count_id, component_id, shift_label, CAST(total_units AS DOUBLE) AS total_units,
+                      CAST(good_units AS DOUBLE) AS good_units, CAST(defective_units AS DOUBLE) AS defective_units,
+                      CAST(rework_units AS DOUBLE) AS rework_units, ideal_cycle_time_min, yield FROM c)
+      ON total_units, good_units, defective_units, rework_units, ideal_cycle_time_min, yield INTO NAME variable VALUE x),
+l AS (SELECT variable, 'all' AS stratum, CAST(NULL AS VARCHAR) AS group_value, x FROM v
+      UNION ALL SELECT variable, 'component', CAST(component_id AS VARCHAR), x FROM v
+      UNION ALL SELECT variable, 'shift_label', shift_label, x FROM v),
+d AS (SELECT variable, stratum, group_value, {_DESCRIBE_COLUMNS} FROM l GROUP BY 1, 2, 3)
+SELECT variable, stratum, group_value, n, mean, median, sd, skewness, kurtosis, p25, p75 FROM d
+"""

@@ -68,6 +68,35 @@ CASES = {
     "breach_measures": (monitoring.breach_measures, R.BREACH_MEASURES_SQL, ["component_id"]),
     "affected_shifts": (structure.affected_shifts, R.AFFECTED_SHIFTS_SQL, ["shift_id"]),
     "maintenance_windows": (structure.maintenance_windows, R.MAINTENANCE_WINDOWS_SQL, ["shift_id"]),
+    "shift_performance": (jobs.shift_performance, R.SHIFT_PERFORMANCE_SQL, ["shift_id"]),
+    "shift_oee": (jobs.shift_oee, R.SHIFT_OEE_SQL, ["shift_id"]),
+    "system_oee_daily": (jobs.system_oee_daily, R.SYSTEM_OEE_DAILY_SQL, ["line_id", "shift_date"]),
+    "oee_net_of_maintenance": (jobs.oee_net_of_maintenance, R.OEE_NET_OF_MAINTENANCE_SQL, ["shift_id"]),
+    "oee_summary": (jobs.oee_summary, R.OEE_SUMMARY_SQL, ["total_units"]),
+    "rolling_oee": (jobs.rolling_oee, R.ROLLING_OEE_SQL, ["shift_id"]),
+    "series_oee_rollup": (jobs.series_oee_rollup, R.SERIES_OEE_ROLLUP_SQL, ["line_id", "shift_date"]),
+    "pooled_oee": (jobs.pooled_oee, R.POOLED_OEE_SQL, ["component_id", "month"]),
+    "pooled_system_oee": (jobs.pooled_system_oee, R.POOLED_SYSTEM_OEE_SQL, ["line_id", "month"]),
+    "shift_seasonality": (jobs.shift_seasonality, R.SHIFT_SEASONALITY_SQL, ["shift_label", "metric"]),
+    "weekly_by_category": (jobs.weekly_by_category, R.WEEKLY_BY_CATEGORY_SQL, ["year", "week", "downtime_category"]),
+    "month_over_month": (jobs.month_over_month, R.MONTH_OVER_MONTH_SQL, ["month", "component_id"]),
+    "failure_rate": (jobs.failure_rate, R.FAILURE_RATE_SQL, ["component_id"]),
+    "mtbf_ranking": (jobs.mtbf_ranking, R.MTBF_RANKING_SQL, ["component_id"]),
+    "reliability_snapshot": (jobs.reliability_snapshot, R.RELIABILITY_SNAPSHOT_SQL, ["component_id"]),
+    "series_reliability": (jobs.series_reliability, R.SERIES_RELIABILITY_SQL, ["line_id"]),
+    "failure_timeline": (jobs.failure_timeline, R.FAILURE_TIMELINE_SQL, ["component_id", "cycle_number"]),
+    "split_by_shift": (structure.split_by_shift, R.SPLIT_BY_SHIFT_SQL, ["component_id", "cycle_number", "shift_id"]),
+    "weibull_points": (jobs.weibull_points, R.WEIBULL_POINTS_SQL, ["component_id", "cycle_number"]),
+    "weibull_fit": (jobs.weibull_fit, R.WEIBULL_FIT_SQL, ["component_name"]),
+    "health_month_delta": (monitoring.health_month_delta, R.HEALTH_MONTH_DELTA_SQL, ["component_id", "month"]),
+    "health_zones": (monitoring.health_zones, R.HEALTH_ZONES_SQL, ["component_id", "month"]),
+    "zone_distribution": (monitoring.zone_distribution, R.ZONE_DISTRIBUTION_SQL, ["iso_zone"]),
+    "anomaly_breakdown": (monitoring.anomaly_breakdown, R.ANOMALY_BREAKDOWN_SQL, ["level", "group_value"]),
+    "latest_readings": (monitoring.latest_readings, R.LATEST_READINGS_SQL, ["sensor_id", "ts"]),
+    "percentile_limits": (monitoring.percentile_limits, R.PERCENTILE_LIMITS_SQL, ["downtime_id"]),
+    "parameter_drift": (loading.parameter_drift, R.PARAMETER_DRIFT_SQL, ["component_id", "cycle_number"]),
+    "volume_gate": (loading.volume_gate, R.VOLUME_GATE_SQL, ["table_name"]),
+    "describe_production": (statistics.describe_production, R.DESCRIBE_PRODUCTION_SQL, ["variable", "stratum", "group_value"]),
 }
 
 
