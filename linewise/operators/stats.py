@@ -52,7 +52,8 @@ def describe(long: DataFrame, group=GROUP) -> DataFrame:
         F.var_samp("x").alias("variance"), F.stddev_samp("x").alias("sd"), F.var_pop("x").alias("_vp"),
         F.skewness("x").alias("_g1"), F.kurtosis("x").alias("_g2"), F.min("x").alias("min"), F.max("x").alias("max"))
     n = F.col("n").cast("double")
-    constant = F.col("_vp") == 0
+    # a sum of squared deviations below 1e-14 is floating noise around a constant column
+    constant = F.col("_vp") * n < 1e-14
     skew = (F.when(n < 3, F.lit(None).cast("double")).when(constant, 0.0)
             .otherwise(F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2)))
     kurt = (F.when(n < 4, F.lit(None).cast("double")).when(constant, 0.0)

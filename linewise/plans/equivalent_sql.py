@@ -359,8 +359,8 @@ l AS (SELECT 'all' AS stratum, CAST(NULL AS VARCHAR) AS group_value, duration_mi
       UNION ALL SELECT 'component', CAST(component_id AS VARCHAR), duration_min FROM s
       UNION ALL SELECT 'category_component', downtime_category || '|' || CAST(component_id AS VARCHAR), duration_min FROM s)
 SELECT stratum, group_value, count(x) AS n, avg(x) AS mean, quantile_cont(x, 0.5) AS median, stddev_samp(x) AS sd,
-       CASE WHEN count(x) < 3 THEN NULL WHEN var_pop(x) = 0 THEN 0.0 ELSE skewness(x) END AS skewness,
-       CASE WHEN count(x) < 4 THEN NULL WHEN var_pop(x) = 0 THEN 0.0 ELSE kurtosis(x) END AS kurtosis,
+       CASE WHEN count(x) < 3 THEN NULL WHEN var_pop(x) * count(x) < 1e-14 THEN 0.0 ELSE skewness(x) END AS skewness,
+       CASE WHEN count(x) < 4 THEN NULL WHEN var_pop(x) * count(x) < 1e-14 THEN 0.0 ELSE kurtosis(x) END AS kurtosis,
        quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.95) AS p95
 FROM l GROUP BY stratum, group_value
 """
@@ -1093,8 +1093,8 @@ SELECT table_name, rows, CAST(1 AS BIGINT) AS minimum, rows >= 1 AS passed FROM
 _DESCRIBE_COLUMNS = """
   count(x) AS n, count(*) - count(x) AS missing, avg(x) AS mean, quantile_cont(x, 0.5) AS median, var_samp(x) AS variance,
   stddev_samp(x) AS sd,
-  CASE WHEN count(x) < 3 THEN NULL WHEN var_pop(x) = 0 THEN 0.0 ELSE skewness(x) END AS skewness,
-  CASE WHEN count(x) < 4 THEN NULL WHEN var_pop(x) = 0 THEN 0.0 ELSE kurtosis(x) END AS kurtosis,
+  CASE WHEN count(x) < 3 THEN NULL WHEN var_pop(x) * count(x) < 1e-14 THEN 0.0 ELSE skewness(x) END AS skewness,
+  CASE WHEN count(x) < 4 THEN NULL WHEN var_pop(x) * count(x) < 1e-14 THEN 0.0 ELSE kurtosis(x) END AS kurtosis,
   min(x) AS min, max(x) AS max, quantile_cont(x, 0.05) AS p05, quantile_cont(x, 0.25) AS p25,
   quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.95) AS p95
 """
@@ -1114,3 +1114,226 @@ l AS (SELECT variable, 'all' AS stratum, CAST(NULL AS VARCHAR) AS group_value, x
 d AS (SELECT variable, stratum, group_value, {_DESCRIBE_COLUMNS} FROM l GROUP BY 1, 2, 3)
 SELECT variable, stratum, group_value, n, mean, median, sd, skewness, kurtosis, p25, p75 FROM d
 """
+
+# Descriptive statistics of reading variables overall, by channel type and by asset.
+DESCRIBE_READINGS_SQL = f"""
+WITH r AS (SELECT r.*, c.sensor_type FROM ({CLEAN_READINGS_SQL}) r JOIN channels c USING (sensor_id)),
+v AS (SELECT component_id, sensor_type, 'value' AS variable, value AS x FROM r
+      UNION ALL SELECT component_id, sensor_type, 'r_derated', r_derated FROM r
+      UNION ALL SELECT component_id, sensor_type, 'arrhenius_factor', arrhenius_factor FROM r
+      UNION ALL SELECT component_id, sensor_type, 'health_score', health_score FROM r),
+l AS (SELECT variable, 'all' AS stratum, CAST(NULL AS VARCHAR) AS group_value, x FROM v
+      UNION ALL SELECT variable, 'sensor_type', sensor_type, x FROM v
+      UNION ALL SELECT variable, 'component', CAST(component_id AS VARCHAR), x FROM v),
+d AS (SELECT variable, stratum, group_value, {_DESCRIBE_COLUMNS} FROM l GROUP BY 1, 2, 3)
+SELECT variable, stratum, group_value, n, missing, mean, median, variance, sd, skewness, kurtosis, min, max, p05, p25, p75,
+       p95, p75 - p25 AS iqr, CASE WHEN mean <> 0 THEN 100 * sd / mean END AS cv_pct,
+       CASE WHEN abs(skewness) < 0.5 THEN 'symmetric' WHEN abs(skewness) < 1 THEN 'moderate'
+            WHEN skewness IS NOT NULL THEN 'skewed' END AS shape
+FROM d
+"""
+
+_DISTINCT_LINKS = """
+  SELECT line_id, src, dst, avg(correlation_r) AS r FROM asset_links WHERE src <> dst GROUP BY 1, 2, 3
+"""
+
+# In and out degree per asset with mean adjacent link correlation.
+DEGREE_CENTRALITY_SQL = f"""
+WITH e AS ({_DISTINCT_LINKS}),
+ends AS (SELECT dst AS component_id, 1 AS i, 0 AS o, r FROM e UNION ALL SELECT src, 0, 1, r FROM e),
+g AS (SELECT component_id, sum(i) AS in_degree, sum(o) AS out_degree, avg(r) AS mean_weight FROM ends GROUP BY 1),
+n AS (SELECT line_id, count(*) AS nodes FROM assets GROUP BY 1)
+SELECT a.component_id, CAST(coalesce(in_degree, 0) AS INTEGER) AS in_degree, CAST(coalesce(out_degree, 0) AS INTEGER) AS out_degree,
+       CASE WHEN nodes > 1 THEN coalesce(in_degree, 0) / (nodes - 1) END AS in_centrality,
+       CASE WHEN nodes > 1 THEN coalesce(out_degree, 0) / (nodes - 1) END AS out_centrality,
+       coalesce(mean_weight, 0.0) AS mean_weight
+FROM assets a JOIN n USING (line_id) LEFT JOIN g USING (component_id)
+"""
+
+# Descendants and ancestors of each asset with reach, exposure and centrality (recursive closure).
+REACHABILITY_SQL = f"""
+WITH RECURSIVE e AS ({_DISTINCT_LINKS}),
+reach(line_id, s, t) AS (
+  SELECT line_id, src, dst FROM e
+  UNION
+  SELECT reach.line_id, reach.s, e.dst FROM reach JOIN e ON e.line_id = reach.line_id AND e.src = reach.t),
+p AS (SELECT DISTINCT line_id, s, t FROM reach WHERE s <> t),
+n AS (SELECT line_id, count(*) AS nodes FROM assets GROUP BY 1),
+d AS (SELECT p.s AS component_id, list(p.t ORDER BY a.position_in_chain, p.t) AS descendants
+      FROM p JOIN assets a ON a.component_id = p.t GROUP BY 1),
+u AS (SELECT p.t AS component_id, list(p.s ORDER BY a.position_in_chain, p.s) AS ancestors
+      FROM p JOIN assets a ON a.component_id = p.s GROUP BY 1)
+SELECT a.component_id, a.line_id, coalesce(d.descendants, []) AS descendants, coalesce(u.ancestors, []) AS ancestors,
+       CAST(len(coalesce(d.descendants, [])) AS INTEGER) AS reach, CAST(len(coalesce(u.ancestors, [])) AS INTEGER) AS exposure,
+       CASE WHEN nodes > 1 THEN (len(coalesce(d.descendants, [])) + len(coalesce(u.ancestors, []))) / (nodes - 1) END AS centrality
+FROM assets a JOIN n USING (line_id) LEFT JOIN d USING (component_id) LEFT JOIN u USING (component_id)
+"""
+
+# Planned shifts for every asset over 120 days from 2025-11-01.
+SHIFT_CALENDAR_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2025-11-01', TIMESTAMP '2026-02-28', INTERVAL 1 DAY)) AS DATE) AS shift_date),
+pat AS (SELECT * FROM (VALUES ('DAY', 6), ('SWING', 14), ('NIGHT', 22)) v(shift_label, h))
+SELECT a.component_id, d.shift_date, pat.shift_label,
+       CAST(d.shift_date AS TIMESTAMP) + to_hours(pat.h) AS planned_start_ts,
+       CAST(d.shift_date AS TIMESTAMP) + to_hours(pat.h) + INTERVAL 480 MINUTE AS planned_end_ts,
+       480.0 AS planned_duration_min
+FROM assets a, d, pat
+"""
+
+# Verdict and yield of each count row.
+COUNT_VERDICT_SQL = """
+WITH t AS (SELECT count_id, good_units, total_units, CASE
+    WHEN good_units + defective_units + rework_units <> total_units THEN 'sum'
+    WHEN total_units <= 0 THEN 'total' WHEN ideal_cycle_time_min <= 0 THEN 'cycle_time' END AS reason FROM unit_counts)
+SELECT count_id, CAST(CASE WHEN reason IS NULL THEN 1 ELSE 0 END AS INTEGER) AS valid, reason,
+       CASE WHEN reason IS NULL THEN CAST(good_units AS DOUBLE) / total_units END AS yield
+FROM t
+"""
+
+# Stream-maintained readings hold exactly the batch readings (selected columns).
+STREAM_READINGS_SQL = f"""
+SELECT sensor_id, ts, component_id, value, is_anomaly, iso_zone, cycle_number, health_score FROM ({CLEAN_READINGS_SQL})
+"""
+
+# Per line, the asset with the lowest mean health and its pooled OEE over the whole period.
+BOTTLENECK_WATERFALL_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL}),
+h AS (SELECT r.component_id, a.line_id, avg(health_score) AS mean_health FROM r JOIN assets a USING (component_id)
+      GROUP BY 1, 2 HAVING avg(health_score) IS NOT NULL),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY mean_health, component_id DESC) AS rn FROM h)
+      WHERE rn = 1),
+s AS (SELECT shift_id, component_id, planned_duration_min FROM prod_shifts),
+pl AS (SELECT component_id, sum(planned_duration_min) AS planned FROM s GROUP BY 1),
+dn AS (SELECT s.component_id, sum(v.duration_min) AS down FROM ({_VALID_STOPPAGES}) v JOIN s ON s.shift_id = v.shift_id
+       WHERE v.downtime_category <> 'planned_maintenance' GROUP BY 1),
+ct AS (SELECT s.component_id, sum(c.ideal_cycle_time_min * c.total_units) AS ideal, sum(c.good_units) AS good,
+              sum(c.total_units) AS total FROM ({_CHOSEN_COUNTS}) c JOIN s ON s.shift_id = c.shift_id GROUP BY 1),
+f AS (SELECT pl.component_id, greatest(0.0, planned - coalesce(down, 0.0)) / planned AS a,
+             least(1.0, CASE WHEN greatest(0.0, planned - coalesce(down, 0.0)) <> 0
+                             THEN ideal / greatest(0.0, planned - coalesce(down, 0.0)) END) AS p,
+             CASE WHEN total <> 0 THEN good / total END AS q
+      FROM pl LEFT JOIN dn USING (component_id) LEFT JOIN ct USING (component_id))
+SELECT w.line_id, w.component_id AS bottleneck, w.mean_health, f.a AS availability, f.p AS performance, f.q AS quality,
+       CASE WHEN f.a = 0 THEN 0.0 ELSE f.a * f.p * f.q END AS oee, 100 * (1 - f.a) AS availability_loss,
+       100 * f.a * (1 - f.p) AS performance_loss, 100 * f.a * f.p * (1 - f.q) AS quality_loss
+FROM w LEFT JOIN f ON f.component_id = w.component_id
+"""
+
+# Anomaly and severe-zone counts per line with the asset having the most anomalies.
+ALERT_MEASURES_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL}),
+g AS (SELECT component_id, count(*) FILTER (WHERE is_anomaly = 1) AS anomalies,
+             count(*) FILTER (WHERE iso_zone = 'C') AS zone_c, count(*) FILTER (WHERE iso_zone = 'D') AS zone_d FROM r GROUP BY 1),
+j AS (SELECT g.*, a.line_id, a.component_name FROM g LEFT JOIN assets a USING (component_id))
+SELECT line_id, CAST(sum(anomalies) AS BIGINT) AS anomalies, CAST(sum(zone_c) AS BIGINT) AS zone_c,
+       CAST(sum(zone_d) AS BIGINT) AS zone_d,
+       arg_max(component_id, (anomalies, component_name, component_id)) FILTER (WHERE anomalies > 0) AS top_component
+FROM j GROUP BY line_id
+"""
+
+# Daily mean per channel on the grid of reporting dates with trailing means.
+SENSOR_DAILY_TREND_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL}),
+d AS (SELECT sensor_id, CAST(ts AS DATE) AS date, avg(value) AS daily_mean FROM r GROUP BY 1, 2),
+grid AS (SELECT s.sensor_id, t.date FROM (SELECT DISTINCT sensor_id FROM d) s, (SELECT DISTINCT date FROM d) t),
+g AS (SELECT grid.*, d.daily_mean FROM grid LEFT JOIN d USING (sensor_id, date))
+SELECT sensor_id, date, daily_mean,
+       avg(daily_mean) OVER (PARTITION BY sensor_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS mean_7,
+       avg(daily_mean) OVER (PARTITION BY sensor_id ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS mean_14
+FROM g
+"""
+
+# Runs of three or more consecutive days with the 7-day mean above the alarm.
+SUSTAINED_ALERTS_SQL = f"""
+WITH t AS ({SENSOR_DAILY_TREND_SQL}),
+a AS (SELECT t.*, c.iso_alarm_threshold AS alarm FROM t JOIN channels c USING (sensor_id)
+      WHERE c.iso_alarm_threshold IS NOT NULL AND t.mean_7 > c.iso_alarm_threshold),
+i AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY date) AS INTEGER) AS island FROM a)
+SELECT sensor_id, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS days, max(mean_7) AS peak
+FROM i GROUP BY sensor_id, island HAVING count(*) >= 3
+"""
+
+# Channel days above the alarm with a positive least-squares slope over the last seven days.
+RISING_ALERTS_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL}),
+d AS (SELECT sensor_id, CAST(ts AS DATE) AS date, avg(value) AS daily_mean FROM r GROUP BY 1, 2),
+s AS (SELECT *, regr_slope(daily_mean, date_diff('day', DATE '1970-01-01', date)) OVER w AS slope, count(*) OVER w AS pts
+      FROM d WINDOW w AS (PARTITION BY sensor_id ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))
+SELECT s.sensor_id, date, daily_mean, slope FROM s JOIN channels c USING (sensor_id)
+WHERE c.iso_alarm_threshold IS NOT NULL AND daily_mean > c.iso_alarm_threshold AND pts >= 2 AND slope > 0
+"""
+
+_CYCLE_START = f"""
+  SELECT a.component_id, a.cycle_number, coalesce(t.restored_ts, CASE WHEN a.cycle_number = 1 THEN TIMESTAMP '2025-11-01' END) AS start
+  FROM (SELECT DISTINCT component_id, cycle_number FROM ({CLEAN_READINGS_SQL})) a
+  LEFT JOIN ({FAILURE_TIMELINE_SQL}) t ON t.component_id = a.component_id AND t.cycle_number + 1 = a.cycle_number
+"""
+
+# Nominal and temperature-derated reliability and health of each reading at its cycle age.
+HEALTH_SCORING_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL}), st AS ({_CYCLE_START}),
+a AS (SELECT component_id, weibull_beta_mid AS b, weibull_eta_hours AS e,
+             CASE WHEN activation_energy_ev IS NULL OR rated_temp_c IS NULL OR operating_temp_c IS NULL
+                       OR operating_temp_c <= rated_temp_c THEN 1.0
+                  ELSE exp((activation_energy_ev / 8.617e-5) * (1 / (rated_temp_c + 273.15) - 1 / (operating_temp_c + 273.15))) END AS af
+      FROM assets),
+j AS (SELECT r.sensor_id, r.ts, greatest(0.0, date_diff('microsecond', st.start, timezone('UTC', r.ts)) / 3.6e9) AS age_h,
+             a.af, a.b, a.e
+      FROM r LEFT JOIN st USING (component_id, cycle_number) LEFT JOIN a USING (component_id))
+SELECT sensor_id, ts, age_h, af, exp(-pow(age_h / e, b)) AS r_nominal, exp(-pow(age_h / (e / af), b)) AS r_derated,
+       100 * exp(-pow(age_h / (e / af), b)) AS health
+FROM j
+"""
+
+# Wear progress of readings whose cycle has a failure record.
+WEAR_PHASE_SQL = f"""
+WITH r AS ({CLEAN_READINGS_SQL}), st AS ({_CYCLE_START}),
+f AS (SELECT component_id, cycle_number, ttf_hours AS l FROM ({FAILURE_HISTORY_SQL})),
+j AS (SELECT r.sensor_id, r.ts, f.l, greatest(0.0, date_diff('microsecond', st.start, timezone('UTC', r.ts)) / 3.6e9) AS age_h
+      FROM r JOIN f USING (component_id, cycle_number) LEFT JOIN st USING (component_id, cycle_number))
+SELECT sensor_id, ts, CASE WHEN age_h <= 0.7 * l THEN 0.0 ELSE least(1.0, (age_h - 0.7 * l) / (0.3 * l)) END AS wear FROM j
+"""
+
+# Failures, operating and repair hours, MTBF, MTTR and availability per asset and month of failure.
+MAINTENANCE_MEASURES_SQL = f"""
+WITH f AS ({FAILURE_HISTORY_SQL}), t AS ({FAILURE_TIMELINE_SQL}),
+j AS (SELECT f.*, strftime(t.failure_ts, '%Y-%m') AS month FROM f LEFT JOIN t USING (component_id, cycle_number)),
+g AS (SELECT component_id, month, count(*) AS failures, sum(ttf_hours) AS operating_h,
+             coalesce(sum(repair_hours), 0.0) AS repair_h, avg(repair_hours) AS mttr FROM j GROUP BY 1, 2)
+SELECT component_id, month, failures, operating_h, repair_h, operating_h / failures AS mtbf, mttr,
+       (operating_h / failures) / (operating_h / failures + mttr) AS availability, mttr / (operating_h / failures) AS mttr_ratio
+FROM g
+"""
+
+# Pearson and Spearman (average ranks) between stoppage variables.
+DOWNTIME_CORRELATION_SQL = f"""
+WITH s AS (SELECT v.duration_min AS duration, a.position_in_chain,
+                  CASE WHEN v.downtime_category = 'unplanned_failure' THEN 1 ELSE 0 END AS is_failure,
+                  CASE WHEN v.downtime_category = 'cascade_upstream' THEN 1 ELSE 0 END AS is_cascade,
+                  CASE WHEN v.downtime_category = 'planned_maintenance' THEN 1 ELSE 0 END AS is_planned,
+                  CASE p.shift_label WHEN 'DAY' THEN 0 WHEN 'SWING' THEN 1 WHEN 'NIGHT' THEN 2 END AS shift_code,
+                  CASE v.downtime_category WHEN 'idle' THEN 0 WHEN 'planned_maintenance' THEN 1 WHEN 'cascade_upstream' THEN 2
+                       WHEN 'unplanned_failure' THEN 3 WHEN 'changeover' THEN 4 END AS category_code
+           FROM ({_VALID_STOPPAGES}) v LEFT JOIN assets a USING (component_id) LEFT JOIN prod_shifts p USING (shift_id)),
+l AS (SELECT row_number() OVER () AS rid, * FROM s),
+u AS (UNPIVOT l ON duration, position_in_chain, is_failure, is_cascade, is_planned, shift_code, category_code
+      INTO NAME var VALUE v),
+pr AS (SELECT x.var AS var_a, y.var AS var_b, CAST(x.v AS DOUBLE) AS x, CAST(y.v AS DOUBLE) AS y
+       FROM u x JOIN u y ON x.rid = y.rid AND x.var < y.var WHERE x.v IS NOT NULL AND y.v IS NOT NULL),
+rk AS (SELECT *, rank() OVER (PARTITION BY var_a, var_b ORDER BY x) + (count(*) OVER (PARTITION BY var_a, var_b, x) - 1) / 2.0 AS rx,
+              rank() OVER (PARTITION BY var_a, var_b ORDER BY y) + (count(*) OVER (PARTITION BY var_a, var_b, y) - 1) / 2.0 AS ry
+       FROM pr),
+g AS (SELECT var_a, var_b, count(*) AS n, covar_samp(x, y) AS c, stddev_samp(x) AS sx, stddev_samp(y) AS sy,
+             covar_samp(rx, ry) AS rc, stddev_samp(rx) AS rsx, stddev_samp(ry) AS rsy FROM rk GROUP BY 1, 2)
+SELECT var_a, var_b, n,
+       CASE WHEN n >= 5 AND sx > 0 AND sy > 0 THEN least(1.0, greatest(-1.0, c / (sx * sy))) END AS pearson,
+       CASE WHEN n >= 5 AND rsx > 0 AND rsy > 0 THEN least(1.0, greatest(-1.0, rc / (rsx * rsy))) END AS spearman
+FROM g
+"""
+
+# The five strongest stoppage variable pairs by absolute Pearson r.
+TOP_CORRELATIONS_SQL = f"""
+WITH m AS ({DOWNTIME_CORRELATION_SQL})
+SELECT CAST(row_number() OVER (ORDER BY abs(pearson) DESC, var_a, var_b) AS INTEGER) AS rank, var_a, var_b, pearson
+FROM m WHERE pearson IS NOT NULL ORDER BY rank LIMIT 5
+"""

@@ -97,6 +97,22 @@ CASES = {
     "parameter_drift": (loading.parameter_drift, R.PARAMETER_DRIFT_SQL, ["component_id", "cycle_number"]),
     "volume_gate": (loading.volume_gate, R.VOLUME_GATE_SQL, ["table_name"]),
     "describe_production": (statistics.describe_production, R.DESCRIBE_PRODUCTION_SQL, ["variable", "stratum", "group_value"]),
+    "describe_readings": (statistics.describe_readings, R.DESCRIBE_READINGS_SQL, ["variable", "stratum", "group_value"]),
+    "degree_centrality": (structure.degree_centrality, R.DEGREE_CENTRALITY_SQL, ["component_id"]),
+    "reachability": (structure.reachability, R.REACHABILITY_SQL, ["component_id"]),
+    "shift_calendar": (structure.shift_calendar, R.SHIFT_CALENDAR_SQL, ["component_id", "shift_date", "shift_label"]),
+    "production_count_load": (loading.production_count_load, R.COUNT_VERDICT_SQL, ["count_id"]),
+    "telemetry_stream_ingest": (loading.telemetry_stream_ingest, R.STREAM_READINGS_SQL, ["sensor_id", "ts"]),
+    "bottleneck_waterfall": (monitoring.bottleneck_waterfall, R.BOTTLENECK_WATERFALL_SQL, ["line_id"]),
+    "alert_measures": (monitoring.alert_measures, R.ALERT_MEASURES_SQL, ["line_id"]),
+    "sensor_daily_trend": (monitoring.sensor_daily_trend, R.SENSOR_DAILY_TREND_SQL, ["sensor_id", "date"]),
+    "sustained_alerts": (monitoring.sustained_alerts, R.SUSTAINED_ALERTS_SQL, ["sensor_id", "start_date"]),
+    "rising_alerts": (monitoring.rising_alerts, R.RISING_ALERTS_SQL, ["sensor_id", "date"]),
+    "health_scoring": (jobs.health_scoring, R.HEALTH_SCORING_SQL, ["sensor_id", "ts"]),
+    "wear_phase": (jobs.wear_phase, R.WEAR_PHASE_SQL, ["sensor_id", "ts"]),
+    "maintenance_measures": (jobs.maintenance_measures, R.MAINTENANCE_MEASURES_SQL, ["component_id", "month"]),
+    "downtime_correlation": (statistics.downtime_correlation, R.DOWNTIME_CORRELATION_SQL, ["var_a", "var_b"]),
+    "top_correlations": (statistics.top_correlations, R.TOP_CORRELATIONS_SQL, ["rank"]),
 }
 
 
