@@ -4,8 +4,8 @@ Correlations are computed from a long table of pairs
 ``(group..., var_a, var_b, x, y)`` holding only rows where both values exist.
 Pearson r is the guarded ratio covar_samp / (sd_x sd_y); Spearman is Pearson
 of average ranks, where ranks come from value histograms (value, count) with
-a running count, joined back to the rows, so no window ever sorts a whole
-group's rows.
+running counts taken per value range, joined back to the rows, so no window
+ever sorts a whole group's rows.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from linewise.functions.quantiles import running_counts
+
 # Python workers get this module's functions with the task, so they need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -66,10 +68,9 @@ def _guarded_r(prefix: str, min_periods: int):
 
 
 def average_ranks(pairs: DataFrame, keys, value: str, out: str) -> DataFrame:
-    """Average rank of ``value`` within ``keys``: rows before it plus (ties + 1) / 2."""
+    """Average rank of ``value`` within ``keys``: rows up to and including its ties, less (ties - 1) / 2."""
     h = pairs.groupBy(*keys, value).agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    h = h.withColumn("_cum", F.sum("_c").over(w))
+    h = running_counts(h, keys, value, "_c")
     return h.select(*keys, value, (F.col("_cum") - (F.col("_c") - 1) / 2.0).alias(out))
 
 

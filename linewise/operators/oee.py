@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.columns import (cap1, clamp01, first_by_order, null_safe_product, oee_tier,
                                         ratio, round_half_away, year_month)
+from linewise.functions.quantiles import exact_percentiles
 from linewise.operators.quality import latest_count_per_shift
 
 SHIFT_ORDER = ["shift_date", "shift_label"]   # label order puts NIGHT before SWING
@@ -319,14 +320,12 @@ def pooled_system_oee(pooled: DataFrame, assets: DataFrame, period: str = "month
 def box_plot(values: DataFrame, keys, value: str = "value") -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts of ``value`` per group.
 
-    Quartiles come from one exact percentile aggregate per group; whiskers
-    and outliers from a join back to those figures and a second aggregate.
+    Quartiles are exact (histogram-based, see ``exact_percentiles``);
+    whiskers and outliers come from a join back to those figures and a
+    second aggregate.
     """
-    v = values.filter(F.col(value).isNotNull())
-    q = v.groupBy(*keys).agg(F.count(value).alias("n"),
-                             F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    v = values.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+    q = exact_percentiles(v, keys, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")

@@ -31,16 +31,19 @@ class LoadReport:
     quarantined: bool = False
 
 
-def readings_table(telemetry: DataFrame, channels: DataFrame, files_per_partition: int = 1) -> DataFrame:
-    """Clean readings in the stored layout, clustered by date for a date-partitioned write."""
+def readings_table(telemetry: DataFrame, channels: DataFrame) -> DataFrame:
+    """Clean readings in the stored layout, rebalanced by date for a date-partitioned write.
+
+    The rebalance lets adaptive execution give each date about one
+    advisory-sized task: a large day is split over several tasks (and files),
+    small days are combined, so the file count follows the data volume.
+    """
     readings = clean_readings(telemetry, channels, keep_type=True).select(
         *READINGS_TABLE_COLUMNS, F.to_date("ts").alias("date"))
-    spread = F.pmod(F.xxhash64("sensor_id", "ts"), F.lit(int(files_per_partition)))
-    return readings.repartition(F.col("date"), spread)
+    return readings.hint("rebalance", "date")
 
 
-def load_readings(telemetry: DataFrame, channels: DataFrame, target: str, batch: str,
-                  files_per_partition: int = 1) -> LoadReport:
+def load_readings(telemetry: DataFrame, channels: DataFrame, target: str, batch: str) -> LoadReport:
     """Validate and classify raw telemetry and append new (sensor_id, ts) readings.
 
     The readings table is partitioned by UTC date.  Rejected raw rows go to
@@ -49,8 +52,7 @@ def load_readings(telemetry: DataFrame, channels: DataFrame, target: str, batch:
     """
     readings = clean_readings(telemetry, channels, keep_type=True).select(
         *READINGS_TABLE_COLUMNS, F.to_date("ts").alias("date"))
-    added = append_new(readings, target, ["date", "sensor_id", "ts"], partition_by="date",
-                       files_per_partition=files_per_partition)
+    added = append_new(readings, target, ["date", "sensor_id", "ts"], partition_by="date")
     q = write_quarantine(telemetry_rejects(telemetry, channels), target.rstrip("/") + "_rejects", batch)
     return LoadReport(added, q)
 

@@ -26,16 +26,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
                                   if not s.getPath().getName().startswith(("_", "."))]) > 0)
 
 
-def append_new(df: DataFrame, target: str, keys, partition_by: str | None = None,
-               files_per_partition: int = 1) -> int:
+def append_new(df: DataFrame, target: str, keys, partition_by: str | None = None) -> int:
     """Append the rows of ``df`` whose ``keys`` are not in ``target``; return how many were added.
 
     ``df`` must already hold one row per key.  With ``partition_by`` the
     target is partitioned by that column and only the touched partitions are
-    scanned for existing keys.  Rows are clustered by partition value before
-    writing, spread over ``files_per_partition`` files by a hash of the key
-    (size it to about partition bytes / 256 MB on a cluster), so each
-    partition gets that many files rather than one per writing task.
+    scanned for existing keys.  New rows are rebalanced by partition value
+    before writing, so adaptive execution sizes the tasks (and files) of
+    each partition to the data instead of writing one file per task and
+    partition.
     """
     spark = df.sparkSession
     keys = list(keys)
@@ -53,8 +52,7 @@ def append_new(df: DataFrame, target: str, keys, partition_by: str | None = None
         new = df.join(existing.select(*keys), keys, "left_anti")
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
     if partition_by:
-        spread = F.pmod(F.xxhash64(*keys), F.lit(int(files_per_partition)))
-        new = new.repartition(F.col(partition_by), spread)
+        new = new.hint("rebalance", partition_by)
     writer = new.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)

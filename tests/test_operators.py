@@ -227,3 +227,18 @@ def test_week_of_year_with_first_january_in_week_one(spark):
         jan1 = dt.date(d.year, 1, 1)
         first_monday_week_start = jan1 - dt.timedelta(days=jan1.weekday())
         assert w == (d - first_monday_week_start).days // 7 + 1
+
+
+def test_percentiles_and_ranks_across_many_value_buckets(spark):
+    rng = np.random.default_rng(19)
+    xs = np.concatenate([rng.normal(size=3000), np.round(rng.exponential(size=2000), 1)])
+    ys = xs * 0.5 + rng.normal(size=len(xs))
+    df = spark.createDataFrame([("g", float(x), float(y)) for x, y in zip(xs, ys)], "g string, x double, y double")
+    got = exact_percentiles(df, ["g"], "x", [0.01, 0.37, 0.5, 0.99]).collect()[0]
+    for p in (0.01, 0.37, 0.5, 0.99):
+        assert math.isclose(got[f"p{int(round(p * 100)):02d}"], float(np.percentile(xs, p * 100)), rel_tol=1e-12)
+    overall = exact_percentiles(df.withColumn("g", F.lit(None).cast("string")), ["g"], "x", [0.5]).collect()[0]
+    assert overall.g is None and math.isclose(overall.p50, float(np.median(xs)), rel_tol=1e-12)
+    r = co.correlate(co.fixed_pairs(df, ["g"], ["x", "y"]), ["g"]).collect()[0]
+    pdf = pd.DataFrame({"x": xs, "y": ys}).rank(method="average")
+    assert math.isclose(r.spearman, pdf.x.corr(pdf.y), rel_tol=1e-9)
