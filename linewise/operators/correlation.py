@@ -22,6 +22,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from linewise.functions.quantiles import running_counts
+from linewise.session import ensure_checkpoint_dir
 
 # Python workers get this module's functions with the task, so they need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -74,9 +75,21 @@ def average_ranks(pairs: DataFrame, keys, value: str, out: str) -> DataFrame:
     return h.select(*keys, value, (F.col("_cum") - (F.col("_c") - 1) / 2.0).alias(out))
 
 
+def _snap(c: str):
+    # 12 decimals: equal values computed in different summation orders compare equal
+    return F.col(c).cast("decimal(38,12)").cast("double").alias(c)
+
+
 def correlate(pairs: DataFrame, group, min_periods: int = MIN_PERIODS) -> DataFrame:
-    """n, Pearson and Spearman per (group..., var_a, var_b)."""
+    """n, Pearson and Spearman per (group..., var_a, var_b).
+
+    The pair table is read four times (moments, two rank tables, the join
+    back); it is checkpointed once so every read sees the same values, since
+    averages recomputed after a shuffle may differ in their last bit.
+    """
     keys = list(group) + PAIR
+    ensure_checkpoint_dir(pairs.sparkSession)
+    pairs = pairs.select(*keys, _snap("x"), _snap("y")).checkpoint()
     p = pairs.groupBy(*keys).agg(*_pearson_agg("x", "y", "p"))
     rx = average_ranks(pairs, keys, "x", "_rx")
     ry = average_ranks(pairs, keys, "y", "_ry")

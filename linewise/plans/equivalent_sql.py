@@ -1318,7 +1318,8 @@ WITH s AS (SELECT v.duration_min AS duration, a.position_in_chain,
 l AS (SELECT row_number() OVER () AS rid, * FROM s),
 u AS (UNPIVOT l ON duration, position_in_chain, is_failure, is_cascade, is_planned, shift_code, category_code
       INTO NAME var VALUE v),
-pr AS (SELECT x.var AS var_a, y.var AS var_b, CAST(x.v AS DOUBLE) AS x, CAST(y.v AS DOUBLE) AS y
+pr AS (SELECT x.var AS var_a, y.var AS var_b, CAST(CAST(x.v AS DECIMAL(38, 12)) AS DOUBLE) AS x,
+              CAST(CAST(y.v AS DECIMAL(38, 12)) AS DOUBLE) AS y
        FROM u x JOIN u y ON x.rid = y.rid AND x.var < y.var WHERE x.v IS NOT NULL AND y.v IS NOT NULL),
 rk AS (SELECT *, rank() OVER (PARTITION BY var_a, var_b ORDER BY x) + (count(*) OVER (PARTITION BY var_a, var_b, x) - 1) / 2.0 AS rx,
               rank() OVER (PARTITION BY var_a, var_b ORDER BY y) + (count(*) OVER (PARTITION BY var_a, var_b, y) - 1) / 2.0 AS ry
@@ -1337,3 +1338,197 @@ WITH m AS ({DOWNTIME_CORRELATION_SQL})
 SELECT CAST(row_number() OVER (ORDER BY abs(pearson) DESC, var_a, var_b) AS INTEGER) AS rank, var_a, var_b, pearson
 FROM m WHERE pearson IS NOT NULL ORDER BY rank LIMIT 5
 """
+
+
+def _correlation_from_pairs(pairs: str, group: str) -> str:
+    """Pearson and Spearman (average ranks) per group and pair from rows (group, var_a, var_b, x, y)."""
+    g = f"{group}, " if group else ""
+    return f"""
+WITH pr0 AS ({pairs}),
+pr AS (SELECT * REPLACE (CAST(CAST(x AS DECIMAL(38, 12)) AS DOUBLE) AS x, CAST(CAST(y AS DECIMAL(38, 12)) AS DOUBLE) AS y)
+       FROM pr0),
+rk AS (SELECT *, rank() OVER (PARTITION BY {g}var_a, var_b ORDER BY x)
+                 + (count(*) OVER (PARTITION BY {g}var_a, var_b, x) - 1) / 2.0 AS rx,
+              rank() OVER (PARTITION BY {g}var_a, var_b ORDER BY y)
+                 + (count(*) OVER (PARTITION BY {g}var_a, var_b, y) - 1) / 2.0 AS ry
+       FROM pr WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)),
+s AS (SELECT {g}var_a, var_b, count(*) AS n, covar_samp(x, y) AS c, stddev_samp(x) AS sx, stddev_samp(y) AS sy,
+             covar_samp(rx, ry) AS rc, stddev_samp(rx) AS rsx, stddev_samp(ry) AS rsy FROM rk GROUP BY {g}var_a, var_b)
+SELECT {g}var_a, var_b, n,
+       CASE WHEN n >= 5 AND sx > 0 AND sy > 0 THEN least(1.0, greatest(-1.0, c / (sx * sy))) END AS pearson,
+       CASE WHEN n >= 5 AND rsx > 0 AND rsy > 0 THEN least(1.0, greatest(-1.0, rc / (rsx * rsy))) END AS spearman
+FROM s
+"""
+
+
+# Correlation between channel types of a line on their means per cycle number.
+CROSS_SENSOR_CORRELATION_SQL = _correlation_from_pairs(f"""
+  WITH r AS (SELECT r.*, c.sensor_type, a.line_id, a.position_in_chain FROM ({CLEAN_READINGS_SQL}) r
+             JOIN channels c USING (sensor_id) JOIN assets a ON a.component_id = r.component_id),
+  m AS (SELECT line_id, cycle_number, CAST(position_in_chain AS VARCHAR) || ':' || sensor_type AS variable, avg(value) AS x
+        FROM r GROUP BY 1, 2, 3)
+  SELECT a.line_id, a.variable AS var_a, b.variable AS var_b, a.x, b.x AS y
+  FROM m a JOIN m b ON a.line_id = b.line_id AND a.cycle_number = b.cycle_number AND a.variable < b.variable
+""", "line_id")
+
+# Per asset correlation between channel means, reliability, health and anomaly rate over cycles.
+WITHIN_COMPONENT_CORRELATION_SQL = _correlation_from_pairs(f"""
+  WITH r AS (SELECT r.*, c.sensor_type FROM ({CLEAN_READINGS_SQL}) r JOIN channels c USING (sensor_id)),
+  m AS (SELECT component_id, cycle_number, sensor_type AS variable, avg(value) AS x FROM r GROUP BY 1, 2, 3
+        UNION ALL SELECT component_id, cycle_number, 'r_derated', avg(r_derated) FROM r GROUP BY 1, 2
+        UNION ALL SELECT component_id, cycle_number, 'health_score', avg(health_score) FROM r GROUP BY 1, 2
+        UNION ALL SELECT component_id, cycle_number, 'anomaly_rate', avg(is_anomaly) FROM r GROUP BY 1, 2)
+  SELECT a.component_id, a.variable AS var_a, b.variable AS var_b, a.x, b.x AS y
+  FROM m a JOIN m b ON a.component_id = b.component_id AND a.cycle_number = b.cycle_number AND a.variable < b.variable
+""", "component_id")
+
+_COUNT_VARIABLES = """
+  SELECT u.component_id, CAST(total_units AS DOUBLE) AS total, CAST(good_units AS DOUBLE) AS good,
+         CAST(defective_units AS DOUBLE) AS defective, CAST(rework_units AS DOUBLE) AS rework, ideal_cycle_time_min AS ict,
+         CAST(good_units AS DOUBLE) / total_units AS yield,
+         CAST(CASE p.shift_label WHEN 'DAY' THEN 0 WHEN 'SWING' THEN 1 WHEN 'NIGHT' THEN 2 END AS DOUBLE) AS shift_code
+  FROM unit_counts u LEFT JOIN prod_shifts p USING (shift_id)
+  WHERE good_units + defective_units + rework_units = total_units AND total_units > 0 AND ideal_cycle_time_min > 0
+"""
+
+
+def _fixed_pairs(source: str, group: str, variables) -> str:
+    names = sorted(variables)
+    parts = [f"SELECT {group}, '{a}' AS var_a, '{b}' AS var_b, {a} AS x, {b} AS y FROM src"
+             for i, a in enumerate(names) for b in names[i + 1:]]
+    return f"WITH src AS ({source}) " + " UNION ALL ".join(parts)
+
+
+# Correlation among unit counts, cycle time, yield and shift code per asset, with yield's strongest partner.
+PRODUCTION_CORRELATION_SQL = f"""
+WITH m AS ({_correlation_from_pairs(_fixed_pairs(
+    f"SELECT * FROM ({_COUNT_VARIABLES}) WHERE shift_code IS NOT NULL", "component_id",
+    ["total", "good", "defective", "rework", "ict", "yield", "shift_code"]), "component_id")})
+SELECT *, CASE WHEN (var_a = 'yield' OR var_b = 'yield') AND pearson IS NOT NULL
+                    AND row_number() OVER (PARTITION BY component_id
+                        ORDER BY CASE WHEN (var_a = 'yield' OR var_b = 'yield') AND pearson IS NOT NULL THEN abs(pearson) END
+                                 DESC NULLS LAST, var_a, var_b) = 1 THEN 1 ELSE 0 END AS best_for_yield
+FROM m
+"""
+
+# Daily vibration, temperature, health and anomaly rate against daily output and yield per asset.
+SENSOR_PRODUCTION_CORRELATION_SQL = _correlation_from_pairs(_fixed_pairs(f"""
+  WITH r AS (SELECT r.*, c.sensor_type, CAST(r.ts AS DATE) AS date FROM ({CLEAN_READINGS_SQL}) r JOIN channels c USING (sensor_id)),
+  d AS (SELECT component_id, date, avg(value) FILTER (WHERE sensor_type = 'vibration') AS vibration,
+               avg(value) FILTER (WHERE sensor_type = 'temperature') AS temperature, avg(health_score) AS health,
+               avg(is_anomaly) AS anomaly_rate FROM r GROUP BY 1, 2),
+  o AS (SELECT u.component_id, p.shift_date AS date, CAST(sum(total_units) AS DOUBLE) AS total_units,
+               avg(CAST(good_units AS DOUBLE) / total_units) AS yield
+        FROM unit_counts u JOIN prod_shifts p USING (shift_id)
+        WHERE good_units + defective_units + rework_units = total_units AND total_units > 0 AND ideal_cycle_time_min > 0
+        GROUP BY 1, 2)
+  SELECT * FROM d JOIN o USING (component_id, date)
+  WHERE vibration IS NOT NULL AND temperature IS NOT NULL AND health IS NOT NULL AND anomaly_rate IS NOT NULL
+    AND total_units IS NOT NULL AND yield IS NOT NULL
+""", "component_id", ["vibration", "temperature", "health", "anomaly_rate", "total_units", "yield"]), "component_id")
+
+# Paired channels raised on a line and day where a trigger-type channel breached.
+CO_ALERTS_SQL = f"""
+WITH r AS (SELECT r.*, c.sensor_type, a.line_id, CAST(r.ts AS DATE) AS date FROM ({CLEAN_READINGS_SQL}) r
+           JOIN channels c USING (sensor_id) JOIN assets a ON a.component_id = r.component_id),
+rules AS (SELECT * FROM (VALUES ('temperature', 'vibration'), ('oil_debris', 'vibration')) v(trigger_type, paired_type)),
+t AS (SELECT line_id, date, paired_type, count(*) AS triggers FROM r JOIN rules ON r.sensor_type = rules.trigger_type
+      WHERE is_anomaly = 1 GROUP BY 1, 2, 3),
+p AS (SELECT c.sensor_id, c.sensor_type AS paired_type, a.line_id FROM channels c JOIN assets a USING (component_id)),
+g AS (SELECT sensor_id, date, count(*) AS tagged FROM r WHERE is_anomaly = 1 GROUP BY 1, 2)
+SELECT t.line_id, t.date, p.sensor_id, t.triggers, coalesce(g.tagged, 0) AS tagged
+FROM t JOIN p USING (line_id, paired_type) LEFT JOIN g ON g.sensor_id = p.sensor_id AND g.date = t.date
+"""
+
+_REACH_HOPS = f"""
+  WITH RECURSIVE e AS ({_DISTINCT_LINKS}),
+  walk(s, t, hops) AS (
+    SELECT src, dst, 1 FROM e
+    UNION
+    SELECT walk.s, e.dst, walk.hops + 1 FROM walk JOIN e ON e.src = walk.t
+    WHERE walk.hops < (SELECT count(*) FROM assets))
+  SELECT s, t, min(hops) AS hops FROM walk WHERE s <> t GROUP BY 1, 2
+"""
+
+# Stoppages derived from failure history, the dependency graph and planned maintenance.
+FAILURE_DOWNTIME_DERIVATION_SQL = f"""
+WITH tl AS ({FAILURE_TIMELINE_SQL}), rh AS ({_REACH_HOPS}),
+iv AS (SELECT component_id, CAST(NULL AS BIGINT) AS root, cycle_number, failure_ts, restored_ts, failure_mode,
+              'unplanned_failure' AS downtime_category FROM tl
+       UNION ALL
+       SELECT rh.t, tl.component_id, tl.cycle_number, tl.failure_ts, tl.restored_ts, CAST(NULL AS VARCHAR), 'cascade_upstream'
+       FROM tl JOIN rh ON rh.s = tl.component_id),
+pc AS (SELECT iv.component_id, p.shift_id, iv.root AS root_cause_component_id,
+              greatest(iv.failure_ts, p.planned_start_ts) AS start_ts, least(iv.restored_ts, p.planned_end_ts) AS end_ts,
+              iv.downtime_category, iv.failure_mode
+       FROM iv JOIN prod_shifts p ON p.component_id = iv.component_id
+        AND p.planned_start_ts < iv.restored_ts AND iv.failure_ts < p.planned_end_ts),
+pieces AS (SELECT component_id, shift_id, root_cause_component_id, start_ts, end_ts,
+                  CAST(round(CAST(date_diff('microsecond', start_ts, end_ts) / 6e7 AS DECIMAL(38, 12)), 2) AS DOUBLE) AS duration_min,
+                  downtime_category, failure_mode FROM pc),
+pm AS ({MAINTENANCE_WINDOWS_SQL})
+SELECT * FROM pieces WHERE duration_min >= 1
+UNION ALL
+SELECT component_id, shift_id, CAST(NULL AS BIGINT), start_ts, end_ts, duration_min, 'planned_maintenance', CAST(NULL AS VARCHAR)
+FROM pm
+"""
+
+# Cascade rows of the derivation with the least number of links from root cause to victim.
+CASCADE_PROPAGATION_SQL = f"""
+WITH tl AS ({FAILURE_TIMELINE_SQL}), rh AS ({_REACH_HOPS}),
+iv AS (SELECT tl.component_id AS root, tl.cycle_number, rh.t AS component_id, rh.hops, tl.failure_ts, tl.restored_ts
+       FROM tl JOIN rh ON rh.s = tl.component_id),
+pc AS (SELECT iv.root AS root_cause_component_id, iv.cycle_number, iv.component_id, p.shift_id, CAST(iv.hops AS INTEGER) AS hops,
+              CAST(round(CAST(date_diff('microsecond', greatest(iv.failure_ts, p.planned_start_ts),
+                                        least(iv.restored_ts, p.planned_end_ts)) / 6e7 AS DECIMAL(38, 12)), 2) AS DOUBLE) AS duration_min
+       FROM iv JOIN prod_shifts p ON p.component_id = iv.component_id
+        AND p.planned_start_ts < iv.restored_ts AND iv.failure_ts < p.planned_end_ts)
+SELECT * FROM pc WHERE duration_min >= 1
+"""
+
+# Upstream failures at or before each reading and the vibration cascade flag.
+CASCADE_READING_FLAGS_SQL = f"""
+WITH r AS (SELECT r.*, c.sensor_type FROM ({CLEAN_READINGS_SQL}) r JOIN channels c USING (sensor_id)),
+tl AS ({FAILURE_TIMELINE_SQL}), rh AS ({_REACH_HOPS}),
+ev AS (SELECT rh.t AS component_id, tl.failure_ts FROM tl JOIN rh ON rh.s = tl.component_id),
+n AS (SELECT r.sensor_id, r.ts, count(ev.failure_ts) AS upstream_failures, any_value(r.sensor_type) AS sensor_type
+      FROM r LEFT JOIN ev ON ev.component_id = r.component_id AND ev.failure_ts <= timezone('UTC', r.ts)
+      GROUP BY 1, 2)
+SELECT sensor_id, ts, upstream_failures,
+       CASE WHEN sensor_type = 'vibration' AND upstream_failures > 0 THEN 1 ELSE 0 END AS cascade
+FROM n
+"""
+
+# Valid stoppages with hours, flags and category label.
+ENRICH_DOWNTIME_SQL = f"""
+SELECT *, duration_min / 60.0 AS duration_hours,
+       CASE WHEN downtime_category = 'cascade_upstream' THEN 1 ELSE 0 END AS is_cascade,
+       CASE WHEN downtime_category = 'unplanned_failure' THEN 1 ELSE 0 END AS is_unplanned,
+       CASE downtime_category WHEN 'unplanned_failure' THEN 'Unplanned Failure'
+            WHEN 'planned_maintenance' THEN 'Planned Maintenance' WHEN 'changeover' THEN 'Setup / Changeover'
+            WHEN 'idle' THEN 'Idle / Shortage' WHEN 'cascade_upstream' THEN 'Cascade (Upstream Failure)'
+            ELSE 'Unknown' END AS downtime_category_label
+FROM ({_VALID_STOPPAGES})
+"""
+
+# Shifts with month, week (1 January in week 1, Monday start), quarter, labels and shift number.
+ENRICH_SHIFTS_SQL = """
+SELECT *, CAST(month(shift_date) AS INTEGER) AS shift_month,
+       CAST((dayofyear(shift_date) - 1 + (isodow(make_date(year(shift_date), 1, 1)) - 1)) // 7 + 1 AS INTEGER) AS shift_week,
+       CAST(quarter(shift_date) AS INTEGER) AS shift_quarter, strftime(shift_date, '%b') AS shift_month_name,
+       strftime(shift_date, '%Y-%m-%d') AS shift_date_label,
+       CASE WHEN hour(planned_start_ts) < 8 THEN 1 WHEN hour(planned_start_ts) < 16 THEN 2 ELSE 3 END AS shift_number_in_day
+FROM prod_shifts
+"""
+
+# Asset position, strategy and thermal-model labels with channel types.
+LABEL_ASSETS_SQL = """
+WITH s AS (SELECT component_id, count(*) AS channels, array_to_string(list_sort(list(DISTINCT sensor_type)), ', ') AS sensor_types
+           FROM channels GROUP BY 1)
+SELECT a.component_id, a.line_id, 'Pos ' || CAST(a.position_in_chain AS VARCHAR) || ': ' || a.component_name AS pipeline_label,
+       CASE a.maintenance_strategy WHEN 'PM' THEN 'Preventive Maintenance' WHEN 'CBM' THEN 'Condition-Based Maintenance'
+            WHEN 'PM_CBM' THEN 'Preventive + Condition-Based' ELSE 'Unknown' END AS strategy_label,
+       CASE WHEN a.activation_energy_ev IS NULL THEN 'No (Fatigue-governed)' ELSE 'Yes (Thermal model active)' END AS arrhenius_applicable,
+       coalesce(s.channels, 0) AS channels, s.sensor_types
+FROM assets a LEFT JOIN s USING (component_id)
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import sqlcompare
 from linewise.operators.quality import validate_stoppages
-from linewise.plans import jobs, loading, monitoring, statistics, structure
+from linewise.plans import enrichment, jobs, loading, monitoring, statistics, structure
 from linewise.plans import equivalent_sql as R
 from linewise.sources.tables import Plant
 
@@ -113,6 +113,23 @@ CASES = {
     "maintenance_measures": (jobs.maintenance_measures, R.MAINTENANCE_MEASURES_SQL, ["component_id", "month"]),
     "downtime_correlation": (statistics.downtime_correlation, R.DOWNTIME_CORRELATION_SQL, ["var_a", "var_b"]),
     "top_correlations": (statistics.top_correlations, R.TOP_CORRELATIONS_SQL, ["rank"]),
+    "cross_sensor_correlation": (statistics.cross_sensor_correlation, R.CROSS_SENSOR_CORRELATION_SQL,
+                                 ["line_id", "var_a", "var_b"]),
+    "within_component_correlation": (statistics.within_component_correlation, R.WITHIN_COMPONENT_CORRELATION_SQL,
+                                     ["component_id", "var_a", "var_b"]),
+    "production_correlation": (statistics.production_correlation, R.PRODUCTION_CORRELATION_SQL,
+                               ["component_id", "var_a", "var_b"]),
+    "sensor_production_correlation": (statistics.sensor_production_correlation, R.SENSOR_PRODUCTION_CORRELATION_SQL,
+                                      ["component_id", "var_a", "var_b"]),
+    "co_alerts": (monitoring.co_alerts, R.CO_ALERTS_SQL, ["line_id", "date", "sensor_id"]),
+    "failure_downtime_derivation": (structure.failure_downtime_derivation, R.FAILURE_DOWNTIME_DERIVATION_SQL,
+                                    ["component_id", "shift_id", "start_ts", "downtime_category", "root_cause_component_id"]),
+    "cascade_propagation": (structure.cascade_propagation, R.CASCADE_PROPAGATION_SQL,
+                            ["root_cause_component_id", "cycle_number", "component_id", "shift_id"]),
+    "cascade_reading_flags": (structure.cascade_reading_flags, R.CASCADE_READING_FLAGS_SQL, ["sensor_id", "ts"]),
+    "enrich_downtime": (enrichment.enrich_downtime, R.ENRICH_DOWNTIME_SQL, ["downtime_id"]),
+    "enrich_shifts": (enrichment.enrich_shifts, R.ENRICH_SHIFTS_SQL, ["shift_id"]),
+    "label_assets": (enrichment.label_assets, R.LABEL_ASSETS_SQL, ["component_id"]),
 }
 
 
