@@ -23,10 +23,21 @@ CRITICALITY_WEIGHTS = {"structural": 0.40, "unreliability": 0.35, "breach": 0.25
 STRUCTURAL_WEIGHTS = {"betweenness": 0.5, "reach": 0.3, "exposure": 0.2}
 
 
-def distinct_edges(links: DataFrame) -> DataFrame:
-    """One row per (line_id, src, dst), self-links dropped; r is the mean correlation of repeats."""
-    return links.filter(F.col("src") != F.col("dst")).groupBy("line_id", "src", "dst").agg(
-        F.avg("correlation_r").alias("r"))
+def distinct_edges(links: DataFrame, assets: DataFrame | None = None) -> DataFrame:
+    """One row per (line_id, src, dst), self-links dropped; r is the mean correlation of repeats.
+
+    With ``assets``, a link's line is the line both its ends belong to in the
+    register, so a link repeated under another line id counts once and a
+    link between lines or to an unknown asset is left out.
+    """
+    l = links.filter(F.col("src") != F.col("dst"))
+    if assets is not None:
+        a = assets.select("component_id", "line_id")
+        l = (l.drop("line_id")
+             .join(a.select(F.col("component_id").alias("src"), "line_id"), "src")
+             .join(a.select(F.col("component_id").alias("dst"), F.col("line_id").alias("_dst_line")), "dst")
+             .filter(F.col("line_id") == F.col("_dst_line")))
+    return l.groupBy("line_id", "src", "dst").agg(F.avg("correlation_r").alias("r"))
 
 
 def _line_sizes(assets: DataFrame) -> DataFrame:

@@ -109,6 +109,10 @@ def classify(df: DataFrame, value="value", alarm="_alarm", sensor_type="sensor_t
     })
 
 
+# Fields that order copies of a reading tying on arrival time and value.
+TIE_ORDER = ["is_failure_event", "cascade_flag", "cycle_number", "health_score", "r_derated", "arrhenius_factor",
+             "rpm_rated", "failure_mode"]
+
 READING_COLUMNS = ["sensor_id", "ts", "component_id", "value", "is_anomaly", "iso_zone",
                    "is_failure_event", "failure_mode", "r_derated", "arrhenius_factor",
                    "cascade_flag", "cycle_number", "health_score", "rpm_rated"]
@@ -126,11 +130,14 @@ def shape_readings(valid_rows: DataFrame) -> DataFrame:
 
 
 def first_arrival(df: DataFrame, keys=("sensor_id", "ts")) -> DataFrame:
-    """One row per key: earliest received_ts, then the smaller value."""
-    w = Window.partitionBy(*keys).orderBy(
-        F.col("received_ts").asc_nulls_last(), F.col("value").asc_nulls_last(),
-        F.col("is_failure_event"), F.col("cascade_flag"), F.col("cycle_number"),
-        F.col("health_score").asc_nulls_last(), F.col("r_derated").asc_nulls_last())
+    """One row per key: earliest received_ts, then the smaller value.
+
+    Copies that tie on both are ordered by their remaining fields, non-null
+    values first, so the choice does not depend on row order.
+    """
+    order = [F.col("received_ts").asc_nulls_last(), F.col("value").asc_nulls_last()]
+    order += [F.col(c).asc_nulls_last() for c in TIE_ORDER if c in df.columns]
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 

@@ -24,7 +24,9 @@ WITH p AS (
     AND (p.health_score IS NULL OR p.health_score BETWEEN 0 AND 100)
     AND p.ts_utc IS NOT NULL
 ), r AS (
-  SELECT *, row_number() OVER (PARTITION BY sensor_id, ts_utc ORDER BY received_ts, value) AS rn FROM v
+  SELECT *, row_number() OVER (PARTITION BY sensor_id, ts_utc ORDER BY received_ts NULLS LAST, value NULLS LAST,
+         is_failure_event NULLS LAST, cascade_flag NULLS LAST, cycle_number NULLS LAST, health_score NULLS LAST,
+         r_derated NULLS LAST, af NULLS LAST, rpm_rated NULLS LAST, NULLIF(failure_mode, '') NULLS LAST) AS rn FROM v
 )
 SELECT sensor_id, timezone('UTC', ts_utc) AS ts, component_id, value,
        CASE WHEN alarm IS NOT NULL AND value >= alarm THEN 1 ELSE 0 END AS is_anomaly,
@@ -1134,7 +1136,9 @@ FROM d
 """
 
 _DISTINCT_LINKS = """
-  SELECT line_id, src, dst, avg(correlation_r) AS r FROM asset_links WHERE src <> dst GROUP BY 1, 2, 3
+  SELECT s.line_id, l.src, l.dst, avg(l.correlation_r) AS r
+  FROM asset_links l JOIN assets s ON s.component_id = l.src JOIN assets d ON d.component_id = l.dst
+  WHERE l.src <> l.dst AND s.line_id = d.line_id GROUP BY 1, 2, 3
 """
 
 # In and out degree per asset with mean adjacent link correlation.

@@ -15,7 +15,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Layout version of the derived tables this library writes; bumped when a stored layout changes.
-STORE_LAYOUT = "v1"
+STORE_LAYOUT = "v2"
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",

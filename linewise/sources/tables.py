@@ -129,9 +129,9 @@ class Plant:
 
     @cached_property
     def edges(self) -> DataFrame:
-        """Distinct links per line without self-links, with mean correlation ``r``."""
+        """Distinct links within a line (by the asset register) without self-links, with mean correlation ``r``."""
         from linewise.operators.graph import distinct_edges
-        return distinct_edges(self.links)
+        return distinct_edges(self.links, self.assets)
 
     @cached_property
     def paths(self) -> DataFrame:
@@ -144,6 +144,7 @@ class Plant:
         from linewise.session import ensure_checkpoint_dir, source_tag, state_root
         from linewise.sources.store import materialize_once
         ensure_checkpoint_dir(self.spark)
-        target = state_root(self.spark, "store", source_tag(table_path(self.folder, "asset_links"), self.spark),
-                            "paths")
+        tag = source_tag(table_path(self.folder, "asset_links"), self.spark) + source_tag(
+            table_path(self.folder, "assets"), self.spark)
+        target = state_root(self.spark, "store", tag, "paths")
         return materialize_once(lambda: shortest_paths(self.edges), target, self.spark)
