@@ -100,3 +100,41 @@ def test_graph_jobs_match_brute_force(spark, data_root, which):
         want = (0.5 * (between[v] / mb if mb else 0) + 0.3 * (reach[v].reach / mr if mr else 0)
                 + 0.2 * (reach[v].exposure / me if me else 0))
         assert math.isclose(risk[v], want, abs_tol=1e-12)
+
+
+def test_criticality_composes_its_checked_inputs(spark, sf001):
+    from linewise.plans import jobs, monitoring
+    structural = {r.component_id: r.score for r in structure.structural_risk(spark, sf001).collect()}
+    unrel = {r.component_id: r.unreliability for r in jobs.reliability_snapshot(spark, sf001).collect()}
+    breach = {r.component_id: r.breach_rate for r in monitoring.breach_rate(spark, sf001).collect()}
+    crit = {r.component_id: r for r in structure.criticality_ranking(spark, sf001).collect()}
+    ids = sorted(crit)
+    s = {i: structural.get(i, 0.0) for i in ids}
+    u = {i: unrel.get(i) or 0.0 for i in ids}
+    b = {i: breach.get(i, 0.0) for i in ids}
+    ms, mu, mb = max(s.values()), max(u.values()), max(b.values())
+    index = {}
+    for i in ids:
+        want = (0.40 * (s[i] / ms if ms else 0), 0.35 * (u[i] / mu if mu else 0), 0.25 * (b[i] / mb if mb else 0))
+        got = crit[i]
+        assert math.isclose(got.structural, want[0], abs_tol=1e-12)
+        assert math.isclose(got.unreliability, want[1], abs_tol=1e-12)
+        assert math.isclose(got.breach, want[2], abs_tol=1e-12)
+        index[i] = sum(want)
+        tier = "Critical" if index[i] >= 0.75 else "High" if index[i] >= 0.5 else "Moderate" if index[i] >= 0.25 else "Low"
+        assert got.tier == tier
+    ranked = sorted(ids, key=lambda i: (-index[i], i))
+    assert [crit[i].crit_rank for i in ranked] == list(range(1, len(ids) + 1))
+
+    health = {r.component_id: r.mean_health for r in monitoring.component_summary(spark, sf001).collect()}
+    at_risk = sum(1 for i in ids if index[i] >= 0.5 and health.get(i) is not None and health[i] < 75)
+    assert monitoring.at_risk_components(spark, sf001).collect()[0].at_risk == at_risk
+    profile = monitoring.risk_profile(spark, sf001).collect()
+    assert len(profile) == 4 * len(ids)
+    for r in profile:
+        if r.score == "index":
+            assert math.isclose(r.value, index[r.component_id], abs_tol=1e-12)
+            h = health.get(r.component_id)
+            want = None if h is None else index[r.component_id] * (100 - h) / 100
+            assert (r.health_criticality is None and want is None) or math.isclose(r.health_criticality, want,
+                                                                                  abs_tol=1e-12)
