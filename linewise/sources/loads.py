@@ -101,8 +101,10 @@ def export_tables(tables: dict[str, DataFrame], folder: str) -> DataFrame:
         spark = df.sparkSession
         path = os.path.join(run, name)
         obs = Observation(f"export_{name}_{uuid.uuid4().hex[:6]}")
+        # text is written as it is: the writer would otherwise trim leading and trailing spaces
         (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
          .option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(path))
         written = int(obs.get.get("rows", 0) or 0)
         # free-text fields may hold line breaks, which the writer quotes

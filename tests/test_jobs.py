@@ -89,3 +89,32 @@ def test_run_etl_second_run_adds_nothing(spark, data_root):
     again = {r.table_name: r.rows_added for r in loading.run_etl(spark, folder).collect()}
     assert set(again) == {"assets", "channels", "readings", "failures", "downtime", "counts"}
     assert all(v == 0 for v in again.values())
+
+
+def test_telemetry_csv_round_trip(spark, data_root, scratch_dir):
+    from linewise.sources.csv import read_telemetry_csv
+    folder = os.path.join(data_root, "sf0.001")
+    t = Plant(spark, folder).telemetry
+    per_asset = os.path.join(scratch_dir, "per_asset")
+    (t.write.option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .partitionBy("component_id").csv(per_asset))
+    paths = [os.path.join(per_asset, f) for f in sorted(os.listdir(per_asset)) if f.startswith("component_id=")]
+    got = read_telemetry_csv(spark, paths + [os.path.join(scratch_dir, "missing_asset")])
+    assert got.count() == t.count()
+    assert got.filter(F.col("file_name").isNull() | (F.col("file_name") == "")).count() == 0
+    # the folder name carries component_id, so only the other fields are compared here
+    cols = ["sensor_type", "value", "is_failure_event", "cycle_number"]
+    assert got.select(*cols).exceptAll(t.select(*cols)).count() == 0
+    import pytest
+    with pytest.raises(FileNotFoundError):
+        read_telemetry_csv(spark, [], os.path.join(scratch_dir, "no_such_file.csv"))
+
+
+def test_derive_duration(spark):
+    import datetime as dt
+    from linewise.operators.intervals import derive_duration
+    df = spark.createDataFrame([(dt.datetime(2025, 11, 1, 6, 0), dt.datetime(2025, 11, 1, 6, 30, 30)),
+                                (None, dt.datetime(2025, 11, 1, 7, 0))], "s timestamp, e timestamp")
+    got = [r.duration_min for r in derive_duration(df, "s", "e").collect()]
+    assert got == [30.5, None]
