@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 __all__ = [
     "col_or_lit", "ratio", "cap1", "clamp01", "oee_tier", "gamma_fn", "monday_week",
-    "year_month", "share_pct", "pareto_class", "min_cap", "max_floor", "null_safe_product",
-    "first_by_order", "sorted_ids", "shift_code", "utc_date", "running", "join_null_safe", "round_half_away",
+    "year_month", "share_pct", "pareto_class", "null_safe_product",
+    "first_by_order", "shift_code", "join_null_safe", "round_half_away",
 ]
 
 # OEE tier thresholds: world class, acceptable, alert (fractions of 1).
@@ -51,16 +51,6 @@ def cap1(x) -> Column:
     return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.least(F.lit(1.0), x))
 
 
-def min_cap(x, cap) -> Column:
-    x = col_or_lit(x)
-    return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.least(F.lit(float(cap)), x))
-
-
-def max_floor(x, floor) -> Column:
-    x = col_or_lit(x)
-    return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.greatest(F.lit(float(floor)), x))
-
-
 def clamp01(x) -> Column:
     x = col_or_lit(x)
     return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(
@@ -100,11 +90,6 @@ def year_month(d) -> Column:
     return F.date_format(col_or_lit(d), "yyyy-MM")
 
 
-def utc_date(ts) -> Column:
-    """Calendar date of a timestamp (the session zone is UTC)."""
-    return F.to_date(col_or_lit(ts))
-
-
 def round_half_away(x, places: int) -> Column:
     """Round to ``places`` decimals, halves away from zero, as decimal arithmetic would.
 
@@ -136,13 +121,6 @@ def first_by_order(value, *order) -> Column:
     return F.min(F.when(col_or_lit(order[0]).isNotNull(), key))["__v"]
 
 
-def sorted_ids(df: DataFrame, key_cols, id_col: str, order_cols) -> DataFrame:
-    """Collect ``id_col`` per key into an array sorted by ``order_cols``."""
-    packed = F.struct(*[F.col(c) for c in order_cols], F.col(id_col).alias("__id"))
-    return df.groupBy(*key_cols).agg(F.sort_array(F.collect_list(packed)).alias("__ids")) \
-        .select(*key_cols, F.transform("__ids", lambda s: s["__id"]).alias(id_col))
-
-
 def shift_code(label) -> Column:
     """DAY 0, SWING 1, NIGHT 2."""
     label = col_or_lit(label)
@@ -161,6 +139,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner")
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def running(partition, order, lo=Window.unboundedPreceding, hi=0):
-    w = Window.partitionBy(*partition) if partition else Window
-    return w.orderBy(*order).rowsBetween(lo, hi)

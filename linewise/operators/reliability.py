@@ -38,9 +38,6 @@ def hours_between(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 3.6e9
 
 
-def weibull_mean_life(eta, beta) -> Column:
-    return F.col(eta) * gamma_fn(1 + 1 / F.col(beta)) if isinstance(eta, str) else eta * gamma_fn(1 + 1 / beta)
-
 
 def failure_history(ttf: DataFrame) -> DataFrame:
     """One row per (component_id, cycle_number); the first row in file order wins.

@@ -7,8 +7,6 @@ the source folder, so loading the same source twice adds nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,7 +106,7 @@ def table_export(spark, tables_dir) -> DataFrame:
     p = Plant(spark, tables_dir)
     names = ["assets", "channels", "stoppages", "unit_counts", "prod_shifts"]
     folder = _store(spark, tables_dir, "export")
-    return loads.export_tables({n: p.table(n) for n in names}, os.path.join(folder))
+    return loads.export_tables({n: p.table(n) for n in names}, folder)
 
 
 def run_etl(spark, tables_dir) -> DataFrame:
