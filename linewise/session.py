@@ -67,10 +67,12 @@ def state_root(spark: SparkSession, *parts: str) -> str:
 
 
 def source_tag(path: str, spark: SparkSession | None = None) -> str:
-    """Short stable tag of an input folder, for naming derived stores.
+    """Short stable tag of an input, for naming derived stores.
 
-    With a session, the tag also covers the names, sizes and modification
-    times of the files under ``path``, so a changed input gets a new store.
+    With a session the tag also covers the input's content: a file's size and
+    modification time, or for a folder its total size, file and folder
+    counts and modification time (one summary call, not a listing), so a
+    changed input gets a new store.
     """
     digest = hashlib.sha1(os.path.abspath(path).encode() if "://" not in path else path.encode())
     if spark is not None:
@@ -78,11 +80,10 @@ def source_tag(path: str, spark: SparkSession | None = None) -> str:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if fs.exists(hpath):
-            files = fs.listFiles(hpath, True)
-            entries = []
-            while files.hasNext():
-                st = files.next()
-                entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-            for e in sorted(entries):
-                digest.update(e.encode())
+            status = fs.getFileStatus(hpath)
+            parts = [status.getLen(), status.getModificationTime()]
+            if status.isDirectory():
+                summary = fs.getContentSummary(hpath)
+                parts += [summary.getLength(), summary.getFileCount(), summary.getDirectoryCount()]
+            digest.update("|".join(str(x) for x in parts).encode())
     return digest.hexdigest()[:12]
