@@ -3,6 +3,8 @@
 import math
 import os
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from linewise.operators import quality as qa
@@ -118,3 +120,16 @@ def test_derive_duration(spark):
                                 (None, dt.datetime(2025, 11, 1, 7, 0))], "s timestamp, e timestamp")
     got = [r.duration_min for r in derive_duration(df, "s", "e").collect()]
     assert got == [30.5, None]
+
+
+def test_approximate_quantiles_within_one_percent_of_rank(spark, sf001):
+    from linewise.plans import statistics
+    valid = qa.valid_stoppages(Plant(spark, sf001).stoppages).select("downtime_category", "duration_min").toPandas()
+    for r in statistics.approx_duration_quantiles(spark, sf001).collect():
+        xs = np.sort(valid[valid.downtime_category == r.downtime_category].duration_min.to_numpy())
+        n = len(xs)
+        assert r.n == n
+        for p, v in ((0.5, r.p50), (0.75, r.p75), (0.95, r.p95)):
+            lo, hi = np.searchsorted(xs, v, "left"), np.searchsorted(xs, v, "right") - 1
+            target = p * (n - 1)
+            assert v in set(xs) and lo - 0.01 * n <= target <= hi + 0.01 * n

@@ -257,3 +257,11 @@ def test_running_counts_split_path_matches_whole_path(spark):
     split = {(r.g, r.v): (r._cum, r._n) for r in running_counts(hist, ["g"], "v", "c", buckets=8,
                                                                 max_group_values=10, single_task_bytes=0).collect()}
     assert whole == split and len(whole) == hist.count()
+
+
+@pytest.mark.parametrize("n", [8, 30, 200])
+def test_shapiro_wilk_p_values_are_calibrated(n):
+    rng = np.random.default_rng(n)
+    ps = np.array([st.shapiro_wilk(rng.normal(size=n))[1] for _ in range(1500)])
+    assert 0.03 < np.mean(ps < 0.05) < 0.07
+    assert 0.07 < np.mean(ps < 0.10) < 0.13
