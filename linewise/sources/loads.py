@@ -8,6 +8,7 @@ broke.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from linewise.operators.reliability import FAILURE_COLUMNS, failure_history
 from linewise.sources.store import append_new, table_exists, write_quarantine
 
 
+log = logging.getLogger("linewise.loads")
+
 # Stored layout of the readings table (partitioned by ``date``, the UTC date of ts).
 READINGS_TABLE_COLUMNS = READING_COLUMNS + ["sensor_type"]
 
@@ -54,26 +57,32 @@ def load_readings(telemetry: DataFrame, channels: DataFrame, target: str, batch:
         *READINGS_TABLE_COLUMNS, F.to_date("ts").alias("date"))
     added = append_new(readings, target, ["date", "sensor_id", "ts"], partition_by="date")
     q = write_quarantine(telemetry_rejects(telemetry, channels), target.rstrip("/") + "_rejects", batch)
+    log.info("readings load into %s: %d rows added, rejects %s", target, added,
+             "quarantined" if q else "already quarantined")
     return LoadReport(added, q)
 
 
 def load_failures(ttf: DataFrame, target: str) -> LoadReport:
     """Append completed life cycles once per (component_id, cycle_number), with the gamma factor."""
     f = failure_history(ttf).select(*FAILURE_COLUMNS)
-    return LoadReport(append_new(f, target, ["component_id", "cycle_number"]))
+    added = append_new(f, target, ["component_id", "cycle_number"])
+    log.info("failure history load into %s: %d rows added", target, added)
+    return LoadReport(added)
 
 
 def load_register(df: DataFrame, key: str, target: str) -> LoadReport:
     """Append register rows whose key is not stored yet (stored rows are kept as they are)."""
     one_per_key = df.dropDuplicates([key])
-    return LoadReport(append_new(one_per_key, target, [key]))
+    added = append_new(one_per_key, target, [key])
+    log.info("register load into %s: %d rows added", target, added)
+    return LoadReport(added)
 
 
 def load_downtime(stoppages: DataFrame, target: str, batch: str) -> DataFrame:
     """Validate stoppages, append the valid ones, quarantine the rest; return the verdict per row."""
     tagged = validate_stoppages(stoppages)
     valid = tagged.filter("valid = 1").select(*stoppages.columns)
-    append_new(valid, target, ["downtime_id"])
+    log.info("downtime load into %s: %d rows added", target, append_new(valid, target, ["downtime_id"]))
     write_quarantine(tagged.filter("valid = 0").select(*stoppages.columns, "reason"),
                      target.rstrip("/") + "_rejects", batch)
     return tagged.select("downtime_id", F.col("valid").cast("int"), "reason", "overlaps")
@@ -82,7 +91,8 @@ def load_downtime(stoppages: DataFrame, target: str, batch: str) -> DataFrame:
 def load_counts(counts: DataFrame, target: str, batch: str) -> DataFrame:
     """Validate unit counts, append the valid rows, quarantine the rest; return the verdict per row."""
     tagged = validate_counts(counts)
-    append_new(tagged.filter("valid = 1").select(*counts.columns), target, ["count_id"])
+    log.info("count load into %s: %d rows added", target,
+             append_new(tagged.filter("valid = 1").select(*counts.columns), target, ["count_id"]))
     write_quarantine(tagged.filter("valid = 0").select(*counts.columns, "reason"),
                      target.rstrip("/") + "_rejects", batch)
     return tagged.select("count_id", F.col("valid").cast("int"), "reason", "yield")
