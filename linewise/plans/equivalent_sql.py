@@ -734,7 +734,7 @@ WITH f AS ({_SHIFT_FACTORS}),
 r AS (SELECT * FROM ({CLEAN_READINGS_SQL}) JOIN channels USING (sensor_id) WHERE channels.sensor_type = 'rpm'),
 rp AS (SELECT f.shift_id, avg(r.value) AS v, avg(r.rpm_rated) AS rated, count(r.value) AS k
        FROM f JOIN r ON r.component_id = f.component_id
-                    AND timezone('UTC', r.ts) >= f.planned_start_ts AND timezone('UTC', r.ts) <= f.planned_end_ts
+                    AND r.ts >= f.planned_start_ts AND r.ts <= f.planned_end_ts
        WHERE NOT (f.run_min > 0 AND f.has_count) GROUP BY f.shift_id)
 SELECT f.shift_id, f.component_id, f.run_min,
        CASE WHEN f.run_min > 0 AND f.has_count THEN least(1.0, f.ict * f.total_units / f.run_min)
@@ -1281,7 +1281,7 @@ a AS (SELECT component_id, weibull_beta_mid AS b, weibull_eta_hours AS e,
                        OR operating_temp_c <= rated_temp_c THEN 1.0
                   ELSE exp((activation_energy_ev / 8.617e-5) * (1 / (rated_temp_c + 273.15) - 1 / (operating_temp_c + 273.15))) END AS af
       FROM assets),
-j AS (SELECT r.sensor_id, r.ts, greatest(0.0, date_diff('microsecond', st.start, timezone('UTC', r.ts)) / 3.6e9) AS age_h,
+j AS (SELECT r.sensor_id, r.ts, greatest(0.0, date_diff('microsecond', st.start, r.ts) / 3.6e9) AS age_h,
              a.af, a.b, a.e
       FROM r LEFT JOIN st USING (component_id, cycle_number) LEFT JOIN a USING (component_id))
 SELECT sensor_id, ts, age_h, af, exp(-pow(age_h / e, b)) AS r_nominal, exp(-pow(age_h / (e / af), b)) AS r_derated,
@@ -1293,7 +1293,7 @@ FROM j
 WEAR_PHASE_SQL = f"""
 WITH r AS ({CLEAN_READINGS_SQL}), st AS ({_CYCLE_START}),
 f AS (SELECT component_id, cycle_number, ttf_hours AS l FROM ({FAILURE_HISTORY_SQL})),
-j AS (SELECT r.sensor_id, r.ts, f.l, greatest(0.0, date_diff('microsecond', st.start, timezone('UTC', r.ts)) / 3.6e9) AS age_h
+j AS (SELECT r.sensor_id, r.ts, f.l, greatest(0.0, date_diff('microsecond', st.start, r.ts) / 3.6e9) AS age_h
       FROM r JOIN f USING (component_id, cycle_number) LEFT JOIN st USING (component_id, cycle_number))
 SELECT sensor_id, ts, CASE WHEN age_h <= 0.7 * l THEN 0.0 ELSE least(1.0, (age_h - 0.7 * l) / (0.3 * l)) END AS wear FROM j
 """
@@ -1496,7 +1496,7 @@ WITH r AS (SELECT r.*, c.sensor_type FROM ({CLEAN_READINGS_SQL}) r JOIN channels
 tl AS ({FAILURE_TIMELINE_SQL}), rh AS ({_REACH_HOPS}),
 ev AS (SELECT rh.t AS component_id, tl.failure_ts FROM tl JOIN rh ON rh.s = tl.component_id),
 n AS (SELECT r.sensor_id, r.ts, count(ev.failure_ts) AS upstream_failures, any_value(r.sensor_type) AS sensor_type
-      FROM r LEFT JOIN ev ON ev.component_id = r.component_id AND ev.failure_ts <= timezone('UTC', r.ts)
+      FROM r LEFT JOIN ev ON ev.component_id = r.component_id AND ev.failure_ts <= r.ts
       GROUP BY 1, 2)
 SELECT sensor_id, ts, upstream_failures,
        CASE WHEN sensor_type = 'vibration' AND upstream_failures > 0 THEN 1 ELSE 0 END AS cascade

@@ -15,7 +15,8 @@ PLANT_TABLES = ("assets", "asset_links", "channels", "telemetry", "ttf_records",
 
 def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # any session zone must do: the statements work on UTC wall-clock timestamps
+    con.execute(f"SET TimeZone = '{os.environ.get('SQL_CHECK_TIMEZONE', 'UTC')}'")
     for t in PLANT_TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
