@@ -133,3 +133,14 @@ def test_approximate_quantiles_within_one_percent_of_rank(spark, sf001):
             lo, hi = np.searchsorted(xs, v, "left"), np.searchsorted(xs, v, "right") - 1
             target = p * (n - 1)
             assert v in set(xs) and lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_jobs_use_utc_whatever_the_session_zone(spark, sf001):
+    from linewise.plans import monitoring
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        months = {r.month for r in monitoring.health_measures(spark, sf001).collect()}
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert months == {"2025-11", "2025-12", "2026-01", "2026-02"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
