@@ -3,11 +3,12 @@
 1. Each text becomes its set of word shingles and a signature of that set.
    Texts with equal sets are one node from here on, so exact copies cost nothing.
 2. Nodes that agree in a whole band of their signatures share a bucket.  Each
-   node is compared with the least node of its buckets, on full sets.
+   node is compared with the least and the greatest node of its buckets, on full sets.
 3. Buckets that still hold several groups are searched for further pairs between
-   groups, by signature first and then on full sets.
+   groups, by signature first and then on full sets: first the nearest of each node,
+   which joins most of what belongs together, then all that are left.
 
-No step makes all pairs of a bucket: the first comparison is one per node, and the
+No step makes all pairs of a bucket: the first comparisons are two per node, and the
 search returns only pairs of different groups that look similar.
 """
 
@@ -26,9 +27,9 @@ from linewise.llm.sketches import band_keys, shingle_sets, signatures
 from linewise.llm.storage import saved
 
 SLOTS, BAND_ROWS = 96, 4
-#: A pair is confirmed on full sets if its signatures agree this much less often than the sets must.
-#: Five standard deviations of the estimate.
-SLACK = 0.2
+#: A pair is compared on full sets if its signatures agree at most this much less often than the sets must:
+#: three and a half standard deviations of the estimate.
+SLACK = 0.12
 #: Members of a bucket that are compared in one task; larger buckets are split into blocks.
 BLOCK = 2048
 
@@ -55,10 +56,12 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     named = nodes.filter("node is not null")
 
     members = named.select("node", "signature").mapInArrow(_bands, "bucket long, node long")
-    sizes = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
+    sizes = members.groupBy("bucket").agg(
+        F.min("node").alias("hub"), F.max("node").alias("other_hub"), F.count("*").alias("members"))
     members = saved(members.join(sizes.filter("members > 1"), "bucket"))
-    nearest = members.filter("node != hub").groupBy("node").agg(F.min("hub").alias("hub"))
-    pairs = saved(nearest.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    hubs = members.groupBy("node").agg(F.min("hub").alias("low"), F.max("other_hub").alias("high"))
+    pairs = saved(hubs.select("node", F.explode(F.array("low", "high")).alias("hub")).filter("node != hub").select(
+        F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct())
 
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
     sets = saved(docs.join(wanted, "doc_id", "left_semi").mapInArrow(
@@ -66,10 +69,13 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     links = saved(_confirmed(pairs, sets, percent))
     groups = components(links)
 
-    more = _between_groups(members, named, groups, percent / 100 - SLACK).join(pairs, ["a", "b"], "left_anti")
-    more = saved(_confirmed(more, sets, percent))
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    for only_nearest in (True, False):
+        more = _between_groups(members, named, groups, percent / 100 - SLACK, only_nearest)
+        more = saved(more.join(pairs, ["a", "b"], "left_anti"))
+        pairs, found = pairs.union(more), saved(_confirmed(more, sets, percent))
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = components(links)
 
     roots = nodes.join(groups, "node", "left").select(
         "set_a", "set_b", F.coalesce("root", "node").alias("component_id"))
@@ -87,8 +93,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         lambda batches: _alike(batches, percent), "a long, b long").distinct()
 
 
-def _between_groups(members: DataFrame, nodes: DataFrame, groups: DataFrame, agreement: float) -> DataFrame:
-    """Pairs of one bucket that lie in different groups and whose signatures agree.
+def _between_groups(members: DataFrame, nodes: DataFrame, groups: DataFrame, agreement: float,
+                    only_nearest: bool) -> DataFrame:
+    """Pairs of one bucket that lie in different groups and whose signatures agree, or the nearest of each node.
 
     Within a bucket, the nodes outside its main group (that of its hub) are
     compared with all its nodes.  Both sides are dealt into blocks, so neither a
@@ -111,7 +118,7 @@ def _between_groups(members: DataFrame, nodes: DataFrame, groups: DataFrame, agr
         "j": spread(F.col("outer_blocks"))})
     cells = inner.unionByName(outer).select("bucket", "i", "j", "outer", "node", "root", "signature")
     return cells.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInArrow(
-        lambda batches: _similar(batches, agreement), "a long, b long").distinct()
+        lambda batches: _similar(batches, agreement, only_nearest), "a long, b long").distinct()
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -171,7 +178,7 @@ def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _similar(batches: Iterator[pa.RecordBatch], agreement: float) -> Iterator[pa.RecordBatch]:
+def _similar(batches: Iterator[pa.RecordBatch], agreement: float, only_nearest: bool) -> Iterator[pa.RecordBatch]:
     """Compare the outer with the inner nodes of each cell; the rows of a cell follow each other."""
     for cell in _runs(batches, ["bucket", "i", "j"]):
         outer = cell.column("outer").to_numpy(zero_copy_only=False)
@@ -180,7 +187,10 @@ def _similar(batches: Iterator[pa.RecordBatch], agreement: float) -> Iterator[pa
         inner_node, inner_root, inner_sign = node[~outer], root[~outer], sign[~outer]
         found = []
         for one, its_root, its_sign in zip(node[outer], root[outer], sign[outer], strict=True):
-            close = ((inner_sign == its_sign).sum(axis=1) >= agreement * SLOTS) & (inner_root != its_root)
+            equal = np.where(inner_root != its_root, (inner_sign == its_sign).sum(axis=1), 0)
+            close = np.flatnonzero(equal >= agreement * SLOTS)
+            if only_nearest and len(close):
+                close = close[[equal[close].argmax()]]
             found += [(max(one, x), min(one, x)) for x in inner_node[close]]
         if found:
             a, b = np.array(found, dtype=np.int64).T
