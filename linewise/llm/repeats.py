@@ -30,6 +30,8 @@ COLUMNS = PLACES - 1 + LENGTH
 #: Pieces sorted together, about.
 TASK_PIECES = 150_000
 NO_DOC = np.iinfo(np.int64).max
+#: From its ``at``-th passage on, a piece belongs to ``doc``.
+RUN = np.dtype([("at", "u1"), ("doc", "<i8")])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -49,20 +51,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn(
         "version", F.xxhash64("text"))
     marks = docs.filter("doc_id is not null").mapInArrow(
-        lambda b: _marks(b, 4 * partitions), "bucket int, marks binary, owners binary, docs binary, versions binary")
-    shared = marks.repartition(partitions, "bucket").mapInArrow(_shared, "doc_id long, version long, anchors binary")
-    shared = shared.groupBy("doc_id", "version").agg(F.collect_list("anchors").alias("anchors"))
-    opened = saved(docs.join(shared, ["doc_id", "version"], "left").mapInArrow(
+        lambda b: _marks(b, partitions), "bucket int, marks binary, docs binary, sizes binary")
+    shared = marks.repartition(partitions, "bucket").mapInArrow(_shared, "doc_id long, anchors binary")
+    shared = shared.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
+    opened = saved(docs.join(shared, "doc_id", "left").mapInArrow(
         _opened, "doc_id long, version long, n_bytes long, sha256 string, text binary, anchors binary, n_anchors long"))
 
     candidates = opened.filter("n_anchors > 0")
     tasks = max(partitions, -(-(candidates.agg(F.sum("n_anchors")).first()[0] or 0) // TASK_PIECES))
     cut = candidates.select("doc_id", "text", "anchors").mapInArrow(
-        _cut, "piece_a long, piece_b long, anchor long, shift int, bytes binary, doc_id long")
-    distinct_pieces = cut.groupBy("piece_a", "piece_b", "anchor", "shift").agg(
-        F.first("bytes").alias("bytes"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    owners = saved(distinct_pieces.repartition(tasks, "anchor").mapInArrow(
-        _sorted_columns, "piece_a long, piece_b long, owners binary"))
+        _cut, "piece_a long, piece_b long, anchor long, shift int, bytes binary, least long, most long")
+    distinct_pieces = cut.repartition(tasks, "anchor").groupBy("piece_a", "piece_b", "anchor", "shift").agg(
+        F.first("bytes").alias("bytes"), F.min("least").alias("least"), F.max("most").alias("most"))
+    owners = saved(distinct_pieces.mapInArrow(_sorted_columns, "piece_a long, piece_b long, owners binary"))
 
     places = candidates.select("doc_id", "version", "text", "anchors").mapInArrow(
         _places, "piece_a long, piece_b long, doc_id long, version long, start long")
@@ -86,10 +87,10 @@ def _marks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
     """The distinct anchors of each text as 32-bit marks, dealt into buckets."""
     for batch in batches:
         data, offsets = text_buffer(batch.column("text"))
-        doc, version = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy()
+        doc = batch.column("doc_id").to_numpy()
         for part, at, row, _ in parts(data, offsets):
             *_, anchor, text = pieces(part, at)
-            order = np.lexsort((text, anchor))
+            order = np.lexsort((anchor, text))
             anchor, text = anchor[order], text[order]
             new = np.ones(len(anchor), dtype=bool)
             new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
@@ -100,43 +101,42 @@ def _marks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
             edges = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]]) if len(bucket) else [0]
             rows = []
             for a, b in zip(edges[:-1], edges[1:]):
-                own, owner = np.unique(text[a:b], return_inverse=True)
-                rows.append((int(bucket[a]), mark[a:b].tobytes(), owner.astype(np.uint32).tobytes(),
-                             doc[row + own].tobytes(), version[row + own].tobytes()))
+                first = np.flatnonzero(np.concatenate([[True], text[a + 1:b] != text[a:b - 1]]))
+                own = doc[row + text[a:b][first]]
+                # differences of ids are small, so they compress
+                rows.append((int(bucket[a]), mark[a:b].tobytes(), np.diff(own, prepend=0).tobytes(),
+                             np.diff(first, append=b - a).astype(np.uint32).tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + 4 * [pa.binary()])],
-                    names=["bucket", "marks", "owners", "docs", "versions"])
+                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + 3 * [pa.binary()])],
+                    names=["bucket", "marks", "docs", "sizes"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of the marks in a partition, those of several texts, by text."""
-    marks, docs, versions = [], [], []
+    marks, docs = [], []
     for batch in batches:
-        for row in range(len(batch)):
-            mark, owner = (np.frombuffer(batch.column(c)[row].as_buffer(), np.uint32) for c in ("marks", "owners"))
-            doc, version = (np.frombuffer(batch.column(c)[row].as_buffer(), np.int64) for c in ("docs", "versions"))
-            marks.append(mark.astype(np.uint64) | np.uint64(batch.column("bucket")[row].as_py()) << np.uint64(32))
-            docs.append(doc[owner])
-            versions.append(version[owner])
+        for bucket, mark, doc, size in zip(*(batch.column(c) for c in ("bucket", "marks", "docs", "sizes"))):
+            mark, size = (np.frombuffer(x.as_buffer(), np.uint32) for x in (mark, size))
+            marks.append(mark.astype(np.uint64) | np.uint64(bucket.as_py()) << np.uint64(32))
+            docs.append(np.repeat(np.cumsum(np.frombuffer(doc.as_buffer(), np.int64)), size))
     if not marks:
         return
-    mark, doc, version = map(np.concatenate, (marks, docs, versions))
+    mark, doc = np.concatenate(marks), np.concatenate(docs)
     order = np.argsort(mark, kind="stable")
     near = mark[order][1:] == mark[order][:-1]
     several = np.zeros(len(mark), dtype=bool)
     several[order[1:][near]] = several[order[:-1][near]] = True
-    mark, doc, version = mark[several].astype(np.uint32), doc[several], version[several]
-    order = np.lexsort((version, doc))
-    mark, doc, version = mark[order], doc[order], version[order]
-    new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])])) if len(doc) else []
+    mark, doc = mark[several].astype(np.uint32), doc[several]
+    order = np.argsort(doc, kind="stable")
+    mark, doc = mark[order], doc[order]
+    new = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.zeros(0, int)
+    stop = np.append(new[1:], len(doc))
     for low in range(0, len(new), 10_000):
-        first = new[low:low + 10_000]
-        stop = np.append(new[low + 1:low + 10_001], len(doc))[:len(first)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[first]), pa.array(version[first]),
-             pa.array([mark[a:b].tobytes() for a, b in zip(first, stop)], pa.binary())],
-            names=["doc_id", "version", "anchors"])
+            [pa.array(doc[new[low:low + 10_000]]),
+             pa.array([mark[a:b].tobytes() for a, b in zip(new[low:low + 10_000], stop[low:low + 10_000])], pa.binary())],
+            names=["doc_id", "anchors"])
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,14 +173,24 @@ def _shared_pieces(batch: pa.RecordBatch):
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces at shared anchors with the least and greatest document that has them, once for each part of a batch."""
     for batch in batches:
         doc = batch.column("doc_id").to_numpy()
         for part, first, last, shift, anchor, one, two, row, _ in _shared_pieces(batch):
             raw = part.tobytes()
+            order = np.lexsort((two, one))
+            new = np.flatnonzero(np.concatenate([[True], (one[order][1:] != one[order][:-1]) | (
+                two[order][1:] != two[order][:-1])])) if len(one) else np.zeros(0, int)
+            if not len(new):
+                continue
+            least, most = (f.reduceat(doc[row[order]], new) for f in (np.minimum, np.maximum))
+            own = order[new]
             yield pa.RecordBatch.from_arrays([
-                pa.array(one), pa.array(two), pa.array(anchor.view(np.int64)), pa.array(shift.astype(np.int32)),
-                pa.array([raw[a:b] for a, b in zip(first.tolist(), (last + LENGTH).tolist())], pa.binary()),
-                pa.array(doc[row])], names=["piece_a", "piece_b", "anchor", "shift", "bytes", "doc_id"])
+                pa.array(one[own]), pa.array(two[own]), pa.array(anchor[own].view(np.int64)),
+                pa.array(shift[own].astype(np.int32)),
+                pa.array([raw[a:b] for a, b in zip(first[own].tolist(), (last[own] + LENGTH).tolist())], pa.binary()),
+                pa.array(least), pa.array(most)],
+                names=["piece_a", "piece_b", "anchor", "shift", "bytes", "least", "most"])
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,9 +218,17 @@ def _sorted_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     given = np.flatnonzero(((owners < most) & (owners != NO_DOC)).any(axis=0))
     for low in range(0, len(given), 10_000):
         rows = given[low:low + 10_000]
+        own = owners[:, rows].T
+        # where the owner changes, from the first passage to one past the last
+        change = np.column_stack([own[:, :1] != NO_DOC, own[:, 1:] != own[:, :-1], own[:, -1:] != NO_DOC])
+        row, column = np.nonzero(change)
+        runs = np.zeros(len(row), dtype=RUN)
+        runs["at"] = column - shift[rows][row]
+        runs["doc"] = np.column_stack([own, np.full(len(own), NO_DOC)])[row, column]
+        edges = np.searchsorted(row, np.arange(len(rows) + 1))
         yield pa.RecordBatch.from_arrays(
             [*(table.column(c).combine_chunks().take(pa.array(rows)) for c in ("piece_a", "piece_b")),
-             pa.array([owners[shift[k]:shift[k] + size[k] - LENGTH + 1, k].tobytes() for k in rows], pa.binary())],
+             pa.array([runs[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())],
             names=["piece_a", "piece_b", "owners"])
 
 
@@ -243,17 +261,24 @@ def first_owners(symbols: np.ndarray, first: np.ndarray, last: np.ndarray, doc:
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of starts whose passage belongs to an earlier document, as pairs of first start and end of the last string."""
+    """Per text, the bytes of passages that belong to an earlier document, as pairs of start and end."""
     for batch in batches:
-        doc, start = batch.column("doc_id").to_numpy(), batch.column("start").to_numpy()
-        runs = []
-        for k, owners in enumerate(batch.column("owners")):
-            taken = np.concatenate([[False], np.frombuffer(owners.as_buffer(), np.int64) < doc[k], [False]])
-            edges = np.flatnonzero(np.diff(taken.view(np.int8))).reshape(-1, 2)
-            runs.append((edges + start[k] + [0, LENGTH - 1]).astype(np.int64).tobytes())
-        keep = pa.array([bool(x) for x in runs], pa.bool_())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(runs, pa.binary())],
-                                         names=["doc_id", "version", "runs"]).filter(keep)
+        doc, version, start = (batch.column(c).to_numpy() for c in ("doc_id", "version", "start"))
+        data, offsets = text_buffer(batch.column("owners"))
+        runs = data[offsets[0]:offsets[-1]].view(RUN)
+        row = np.repeat(np.arange(len(doc)), np.diff(offsets) // RUN.itemsize)
+        taken = np.flatnonzero(runs["doc"] < doc[row])  # the last run of a piece has NO_DOC, so another one follows
+        row = row[taken]
+        spans = np.column_stack([start[row] + runs["at"][taken], start[row] + runs["at"][taken + 1] + LENGTH - 1]) \
+            if len(taken) else np.zeros((0, 2), np.int64)
+        order = np.lexsort((version[row], doc[row]))
+        row, spans = row[order], spans[order].astype(np.int64)
+        new = np.flatnonzero(np.concatenate([[True], (doc[row][1:] != doc[row][:-1]) | (
+            version[row][1:] != version[row][:-1])])) if len(row) else np.zeros(0, int)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc[row[new]]), pa.array(version[row[new]]),
+             pa.array([spans[a:b].tobytes() for a, b in zip(new, np.append(new[1:], len(row)))], pa.binary())],
+            names=["doc_id", "version", "runs"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
