@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 from linewise.operators.reliability import hours_after
 
 # Time-of-day periods of a reading: label by hour range [start, end).
-READING_PERIODS = [(0, 8, "Night  (00-08)"), (8, 16, "Day    (08-16)"), (16, 24, "Evening (16-24)")]
+READING_PERIODS = [(0, 8, "before 8 am"), (8, 16, "8 am to 4 pm"), (16, 24, "after 4 pm")]
 # Vibration severity zone labels.
-ZONE_LABELS = {"A": "A - New / Acceptable", "B": "B - Long-term OK", "C": "C - Alarm", "D": "D - Danger"}
+ZONE_LABELS = {"A": "as after installation", "B": "fit for continuous running", "C": "repair soon", "D": "stop the machine"}
 # Stoppage category labels.
 CATEGORY_LABELS = {
-    "unplanned_failure": "Unplanned Failure",
-    "planned_maintenance": "Planned Maintenance",
-    "changeover": "Setup / Changeover",
-    "idle": "Idle / Shortage",
-    "cascade_upstream": "Cascade (Upstream Failure)",
+    "unplanned_failure": "breakdown",
+    "planned_maintenance": "scheduled service",
+    "changeover": "retooling",
+    "idle": "waiting for work",
+    "cascade_upstream": "stopped by another asset",
 }
 # Maintenance strategy labels.
-STRATEGY_LABELS = {"PM": "Preventive Maintenance", "CBM": "Condition-Based Maintenance",
-                   "PM_CBM": "Preventive + Condition-Based"}
+STRATEGY_LABELS = {"PM": "serviced by calendar", "CBM": "serviced by measured wear",
+                   "PM_CBM": "serviced by calendar and wear"}
 
 
 def _lookup(col: Column, mapping: dict, default=None) -> Column:
@@ -52,11 +52,11 @@ def enrich_readings(readings: DataFrame) -> DataFrame:
         cond = (hour >= lo) & (hour < hi)
         period = F.when(cond, label) if period is None else period.when(cond, label)
     return readings.withColumns({
-        "health_score_calc": F.col("r_derated") * 100,
-        "date_key": F.to_date("ts"),
-        "shift_hour": hour,
-        "shift_period": period,
-        "iso_zone_label": _lookup(F.col("iso_zone"), ZONE_LABELS),
+        "health_percent": F.col("r_derated") * 100,
+        "reading_date": F.to_date("ts"),
+        "reading_hour": hour,
+        "time_of_day": period,
+        "zone_advice": _lookup(F.col("iso_zone"), ZONE_LABELS),
     })
 
 
@@ -80,7 +80,7 @@ def enrich_downtime(stoppages: DataFrame) -> DataFrame:
         "duration_hours": F.col("duration_min") / 60.0,
         "is_cascade": F.when(cat == "cascade_upstream", 1).otherwise(0),
         "is_unplanned": F.when(cat == "unplanned_failure", 1).otherwise(0),
-        "downtime_category_label": _lookup(cat, CATEGORY_LABELS, "Unknown"),
+        "downtime_reason": _lookup(cat, CATEGORY_LABELS, "not stated"),
     })
 
 
@@ -101,9 +101,8 @@ def label_assets(assets: DataFrame, channels: DataFrame) -> DataFrame:
     j = a.join(sensors, "component_id", "left")
     return j.select(
         "component_id", "line_id",
-        F.concat(F.lit("Pos "), F.col("position_in_chain").cast("string"), F.lit(": "), F.col("component_name"))
-        .alias("pipeline_label"),
-        _lookup(F.col("maintenance_strategy"), STRATEGY_LABELS, "Unknown").alias("strategy_label"),
-        F.when(F.col("activation_energy_ev").isNull(), "No (Fatigue-governed)")
-        .otherwise("Yes (Thermal model active)").alias("arrhenius_applicable"),
+        F.concat("component_name", F.lit(" (asset "), F.col("position_in_chain").cast("string"), F.lit(" of its line)"))
+        .alias("place_in_line"),
+        _lookup(F.col("maintenance_strategy"), STRATEGY_LABELS, "not stated").alias("service_plan"),
+        F.when(F.col("activation_energy_ev").isNull(), "load cycles").otherwise("temperature").alias("ages_with"),
         F.coalesce("channels", F.lit(0)).cast("bigint").alias("channels"), "sensor_types")

@@ -105,12 +105,12 @@ def reliability_snapshot(assets: DataFrame, ages=(DEFAULT_AGE_H,)) -> DataFrame:
 
 
 def series_reliability(snapshot: DataFrame) -> DataFrame:
-    """Product of reliability over each line and its weakest asset."""
-    g = snapshot.groupBy("line_id").agg(
+    """Product of reliability over each line and its weakest asset, for each age of the snapshot."""
+    g = snapshot.groupBy("line_id", "age_h").agg(
         null_safe_product("reliability").alias("system_reliability"),
         first_by_order("component_id", "reliability", "position_in_chain", "component_id").alias("weakest"),
         F.count("*").alias("components"))
-    return g
+    return g.drop("age_h")
 
 
 def failure_rate(readings: DataFrame, failures: DataFrame, assets: DataFrame) -> DataFrame:
@@ -239,12 +239,12 @@ def cycle_starts(timeline: DataFrame, epoch: _dt.datetime | None = None) -> Data
 
 
 def reading_age(readings: DataFrame, timeline: DataFrame, epoch: _dt.datetime | None = None) -> DataFrame:
-    """Readings with age_h: hours since the start of their cycle, floored at 0."""
+    """Readings with age_h: hours since the start of their cycle, at least 0; null if that start is unknown."""
     starts = cycle_starts(timeline, epoch)
     j = readings.join(starts, ["component_id", "cycle_number"], "left")
     start = F.when(F.col("cycle_number") == 1, F.timestamp_micros(F.lit(epoch_micros(epoch)))).otherwise(
         F.col("cycle_start"))
-    return j.withColumn("age_h", F.greatest(F.lit(0.0), hours_between(start, F.col("ts"))))
+    return j.withColumn("age_h", F.when(start.isNotNull(), F.greatest(F.lit(0.0), hours_between(start, F.col("ts")))))
 
 
 def health_scoring(readings: DataFrame, timeline: DataFrame, assets: DataFrame,

@@ -1281,7 +1281,7 @@ a AS (SELECT component_id, weibull_beta_mid AS b, weibull_eta_hours AS e,
                        OR operating_temp_c <= rated_temp_c THEN 1.0
                   ELSE exp((activation_energy_ev / 8.617e-5) * (1 / (rated_temp_c + 273.15) - 1 / (operating_temp_c + 273.15))) END AS af
       FROM assets),
-j AS (SELECT r.sensor_id, r.ts, greatest(0.0, date_diff('microsecond', st.start, r.ts) / 3.6e9) AS age_h,
+j AS (SELECT r.sensor_id, r.ts, CASE WHEN st.start IS NOT NULL THEN greatest(0.0, date_diff('microsecond', st.start, r.ts) / 3.6e9) END AS age_h,
              a.af, a.b, a.e
       FROM r LEFT JOIN st USING (component_id, cycle_number) LEFT JOIN a USING (component_id))
 SELECT sensor_id, ts, age_h, af, exp(-pow(age_h / e, b)) AS r_nominal, exp(-pow(age_h / (e / af), b)) AS r_derated,
@@ -1293,7 +1293,7 @@ FROM j
 WEAR_PHASE_SQL = f"""
 WITH r AS ({CLEAN_READINGS_SQL}), st AS ({_CYCLE_START}),
 f AS (SELECT component_id, cycle_number, ttf_hours AS l FROM ({FAILURE_HISTORY_SQL})),
-j AS (SELECT r.sensor_id, r.ts, f.l, greatest(0.0, date_diff('microsecond', st.start, r.ts) / 3.6e9) AS age_h
+j AS (SELECT r.sensor_id, r.ts, f.l, CASE WHEN st.start IS NOT NULL THEN greatest(0.0, date_diff('microsecond', st.start, r.ts) / 3.6e9) END AS age_h
       FROM r JOIN f USING (component_id, cycle_number) LEFT JOIN st USING (component_id, cycle_number))
 SELECT sensor_id, ts, CASE WHEN age_h <= 0.7 * l THEN 0.0 ELSE least(1.0, (age_h - 0.7 * l) / (0.3 * l)) END AS wear FROM j
 """
@@ -1508,10 +1508,10 @@ ENRICH_DOWNTIME_SQL = f"""
 SELECT *, duration_min / 60.0 AS duration_hours,
        CASE WHEN downtime_category = 'cascade_upstream' THEN 1 ELSE 0 END AS is_cascade,
        CASE WHEN downtime_category = 'unplanned_failure' THEN 1 ELSE 0 END AS is_unplanned,
-       CASE downtime_category WHEN 'unplanned_failure' THEN 'Unplanned Failure'
-            WHEN 'planned_maintenance' THEN 'Planned Maintenance' WHEN 'changeover' THEN 'Setup / Changeover'
-            WHEN 'idle' THEN 'Idle / Shortage' WHEN 'cascade_upstream' THEN 'Cascade (Upstream Failure)'
-            ELSE 'Unknown' END AS downtime_category_label
+       CASE downtime_category WHEN 'unplanned_failure' THEN 'breakdown'
+            WHEN 'planned_maintenance' THEN 'scheduled service' WHEN 'changeover' THEN 'retooling'
+            WHEN 'idle' THEN 'waiting for work' WHEN 'cascade_upstream' THEN 'stopped by another asset'
+            ELSE 'not stated' END AS downtime_reason
 FROM ({_VALID_STOPPAGES})
 """
 
@@ -1529,10 +1529,10 @@ FROM prod_shifts
 LABEL_ASSETS_SQL = """
 WITH s AS (SELECT component_id, count(*) AS channels, array_to_string(list_sort(list(DISTINCT sensor_type)), ', ') AS sensor_types
            FROM channels GROUP BY 1)
-SELECT a.component_id, a.line_id, 'Pos ' || CAST(a.position_in_chain AS VARCHAR) || ': ' || a.component_name AS pipeline_label,
-       CASE a.maintenance_strategy WHEN 'PM' THEN 'Preventive Maintenance' WHEN 'CBM' THEN 'Condition-Based Maintenance'
-            WHEN 'PM_CBM' THEN 'Preventive + Condition-Based' ELSE 'Unknown' END AS strategy_label,
-       CASE WHEN a.activation_energy_ev IS NULL THEN 'No (Fatigue-governed)' ELSE 'Yes (Thermal model active)' END AS arrhenius_applicable,
+SELECT a.component_id, a.line_id, a.component_name || ' (asset ' || CAST(a.position_in_chain AS VARCHAR) || ' of its line)' AS place_in_line,
+       CASE a.maintenance_strategy WHEN 'PM' THEN 'serviced by calendar' WHEN 'CBM' THEN 'serviced by measured wear'
+            WHEN 'PM_CBM' THEN 'serviced by calendar and wear' ELSE 'not stated' END AS service_plan,
+       CASE WHEN a.activation_energy_ev IS NULL THEN 'load cycles' ELSE 'temperature' END AS ages_with,
        coalesce(s.channels, 0) AS channels, s.sensor_types
 FROM assets a LEFT JOIN s USING (component_id)
 """

@@ -14,6 +14,7 @@ from linewise.operators import downtime as dt_ops
 from linewise.operators import oee as oee_ops
 from linewise.operators import reliability as rel_ops
 from linewise.operators import trends as tr_ops
+from linewise.sources.store import write_run_table
 from linewise.sources.tables import Plant
 
 
@@ -46,9 +47,9 @@ def shift_quality(spark, tables_dir) -> DataFrame:
 
 
 def shift_oee(spark, tables_dir) -> DataFrame:
-    """OEE of each asset in each shift with its three loss shares and tier."""
+    """OEE of each asset in each shift with its three loss shares and tier, written as a table and read back."""
     p = _plant(spark, tables_dir)
-    return oee_ops.shift_oee(_factors(p), p.readings)
+    return write_run_table(oee_ops.shift_oee(_factors(p), p.readings), p.store("shift_oee"))
 
 
 def system_oee_daily(spark, tables_dir) -> DataFrame:
