@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linewise.llm.storage import saved
 
 #: Documents in one key range, about.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 SPACE = " \t\n\x0b\f\r"
 
 
