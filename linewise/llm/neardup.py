@@ -4,12 +4,12 @@
    Texts with equal sets are one node from here on, so exact copies cost nothing.
 2. Nodes that agree in a whole band of their signatures share a bucket.  Each
    node is compared with the least and the greatest node of its buckets, on full sets.
-3. Buckets that still hold several groups are searched for further pairs between
-   groups, by signature first and then on full sets: first the nearest of each node,
-   which joins most of what belongs together, then all that are left.
+3. Buckets that still hold several groups are searched for links between groups: nodes
+   with a similar signature in another group are found first, and their full sets are
+   then compared side by side.
 
 No step makes all pairs of a bucket: the first comparisons are two per node, and the
-search returns only pairs of different groups that look similar.
+search returns the links that join groups, fewer than there are groups.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ SLOTS, BAND_ROWS = 96, 4
 #: A pair is compared on full sets if its signatures agree at most this much less often than the sets must:
 #: three and a half standard deviations of the estimate.
 SLACK = 0.12
-#: Members of a bucket that are compared in one task; larger buckets are split into blocks.
-BLOCK = 2048
+#: Members of a bucket that are compared in one task, and shingles they may have; larger buckets are split into blocks.
+BLOCK, BLOCK_SHINGLES = 2048, 4_000_000
 
 
 def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataFrame:
@@ -52,7 +52,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
         lambda batches: _sketches(batches, width),
         "doc_id long, n_shingles long, set_a long, set_b long, signature binary"))
     nodes = saved(sketches.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
     named = nodes.filter("node is not null")
 
     members = named.select("node", "signature").mapInArrow(_bands, "bucket long, node long")
@@ -69,13 +69,9 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 80) -> DataF
     links = saved(_confirmed(pairs, sets, percent))
     groups = components(links)
 
-    for only_nearest in (True, False):
-        more = _between_groups(members, named, groups, percent / 100 - SLACK, only_nearest)
-        more = saved(more.join(pairs, ["a", "b"], "left_anti"))
-        pairs, found = pairs.union(more), saved(_confirmed(more, sets, percent))
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = components(links)
+    found = saved(_between_groups(members, named, groups, sets, percent))
+    if not found.isEmpty():
+        groups = components(links.union(found))
 
     roots = nodes.join(groups, "node", "left").select(
         "set_a", "set_b", F.coalesce("root", "node").alias("component_id"))
@@ -93,22 +89,28 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         lambda batches: _alike(batches, percent), "a long, b long").distinct()
 
 
-def _between_groups(members: DataFrame, nodes: DataFrame, groups: DataFrame, agreement: float,
-                    only_nearest: bool) -> DataFrame:
-    """Pairs of one bucket that lie in different groups and whose signatures agree, or the nearest of each node.
+def _between_groups(members: DataFrame, nodes: DataFrame, groups: DataFrame, sets: DataFrame,
+                    percent: int) -> DataFrame:
+    """Links (a, b) that join different groups of one bucket.
 
     Within a bucket, the nodes outside its main group (that of its hub) are
     compared with all its nodes.  Both sides are dealt into blocks, so neither a
     large group nor many small ones meet in one task.
     """
     rooted = members.join(groups, "node", "left").select(
-        "bucket", "node", "hub", F.coalesce("root", "node").alias("root"))
-    main = rooted.filter("node = hub").select("bucket", F.col("root").alias("main"))
-    rooted = rooted.join(main, "bucket").withColumn("outside", F.col("root") != F.col("main"))
-    blocks = rooted.groupBy("bucket").agg(
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
-        F.ceil(F.count_if("outside") / BLOCK).cast("int").alias("outer_blocks")).filter("outer_blocks > 0")
-    open_members = rooted.join(blocks, "bucket").join(nodes.select("node", "signature"), "node")
+        "bucket", "node", F.coalesce("root", "node").alias("root"))
+    main = rooted.groupBy("bucket").agg(
+        F.min_by("root", "node").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+    rooted = rooted.join(main.filter("low != high"), "bucket").join(nodes.select("node", "n_shingles", "signature"), "node")
+    rooted = saved(rooted.select("bucket", "node", "root", "n_shingles", "signature",
+                                 (F.col("root") != F.col("main")).alias("outside")))
+
+    def blocks(which):
+        return F.ceil(F.greatest(F.count_if(which) / BLOCK, F.sum(F.when(which, F.col("n_shingles"))) / BLOCK_SHINGLES)).cast("int")
+
+    dealt = rooted.groupBy("bucket").agg(
+        blocks(F.lit(True)).alias("blocks"), blocks(F.col("outside")).alias("outer_blocks"))
+    open_members = rooted.join(dealt, "bucket")
     spread = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
     inner = open_members.withColumns({
         "outer": F.lit(False), "i": spread(F.col("blocks")),
@@ -116,9 +118,12 @@ def _between_groups(members: DataFrame, nodes: DataFrame, groups: DataFrame, agr
     outer = open_members.filter("outside").withColumns({
         "outer": F.lit(True), "i": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)),
         "j": spread(F.col("outer_blocks"))})
-    cells = inner.unionByName(outer).select("bucket", "i", "j", "outer", "node", "root", "signature")
-    return cells.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInArrow(
-        lambda batches: _similar(batches, agreement, only_nearest), "a long, b long").distinct()
+    cell = ["bucket", "i", "j"]
+    similar = inner.unionByName(outer).select(*cell, "outer", "node", "root", "signature").repartition(
+        *cell).sortWithinPartitions(*cell).mapInArrow(
+        lambda batches: _similar(batches, percent / 100 - SLACK), "bucket long, i int, j int, outer boolean, node long, root long")
+    return saved(similar).join(sets, "node").repartition(*cell).sortWithinPartitions(*cell, "node").mapInArrow(
+        lambda batches: _joining_links(batches, percent), "a long, b long").distinct()
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -178,20 +183,45 @@ def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _similar(batches: Iterator[pa.RecordBatch], agreement: float, only_nearest: bool) -> Iterator[pa.RecordBatch]:
-    """Compare the outer with the inner nodes of each cell; the rows of a cell follow each other."""
+def _similar(batches: Iterator[pa.RecordBatch], agreement: float) -> Iterator[pa.RecordBatch]:
+    """The rows of each cell that have a similar signature on its other side, in another group."""
     for cell in _runs(batches, ["bucket", "i", "j"]):
-        outer = cell.column("outer").to_numpy(zero_copy_only=False)
-        node, root = cell.column("node").to_numpy(), cell.column("root").to_numpy()
+        outer, root = cell.column("outer").to_numpy(), cell.column("root").to_numpy()
         sign = _signature_matrix(cell.column("signature"))
-        inner_node, inner_root, inner_sign = node[~outer], root[~outer], sign[~outer]
+        inner = np.flatnonzero(~outer)
+        inner_root, inner_sign = root[inner], sign[inner]
+        wanted = np.zeros(len(outer), dtype=bool)
+        for k in np.flatnonzero(outer):
+            close = ((inner_sign == sign[k]).sum(axis=1) >= agreement * SLOTS) & (inner_root != root[k])
+            wanted[inner[close]] = True
+            wanted[k] = close.any()
+        yield from cell.drop_columns("signature").filter(pa.array(wanted)).to_batches()
+
+
+def _joining_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Compare the full sets of the outer with the inner nodes of each cell; return one link for each two groups joined."""
+    for cell in _runs(batches, ["bucket", "i", "j"]):
+        outer, node, group = (cell.column(c).to_numpy().copy() for c in ("outer", "node", "root"))
+        inner = np.flatnonzero(~outer)
+        if len(inner) in (0, len(outer)):
+            continue
+        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in cell.column("shingles")]
+        size = np.array([len(x) for x in sets])
+        _, number = np.unique(np.concatenate(sets), return_inverse=True)
+        numbers = np.split(number, np.cumsum(size)[:-1])
+        inner_numbers = np.concatenate([numbers[k] for k in inner])
+        starts = np.cumsum(size[inner]) - size[inner]
+        present = np.zeros(number.max() + 1, dtype=np.int64)
         found = []
-        for one, its_root, its_sign in zip(node[outer], root[outer], sign[outer], strict=True):
-            equal = np.where(inner_root != its_root, (inner_sign == its_sign).sum(axis=1), 0)
-            close = np.flatnonzero(equal >= agreement * SLOTS)
-            if only_nearest and len(close):
-                close = close[[equal[close].argmax()]]
-            found += [(max(one, x), min(one, x)) for x in inner_node[close]]
+        for k in np.flatnonzero(outer):
+            present[numbers[k]] = 1
+            both = np.add.reduceat(present[inner_numbers], starts)
+            present[numbers[k]] = 0
+            linked = 100 * both >= percent * (size[k] + size[inner] - both)
+            linked = inner[linked & (group[inner] != group[k])]
+            joined, first = np.unique(group[linked], return_index=True)
+            found += [(max(node[k], x), min(node[k], x)) for x in node[linked[first]]]
+            group[np.isin(group, joined)] = group[k]
         if found:
             a, b = np.array(found, dtype=np.int64).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])

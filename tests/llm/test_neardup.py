@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from linewise.llm import neardup
 from linewise.llm.neardup import near_duplicates
 from linewise.llm.sketches import signatures
 
@@ -67,6 +68,21 @@ def test_groups_equal_brute_force(spark, width, percent):
     assert found == brute_force(rows, width, percent)
 
 
+def test_groups_are_the_same_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 5)
+    rng = random.Random(3)
+    words = [f"w{k}" for k in range(400)]
+    text = rng.choices(words, k=100)
+    rows = []
+    for k in range(80):  # copies whose similarity lies around the limit
+        copy = list(text)
+        for at in rng.sample(range(100), 2 + k % 3):
+            copy[at] = rng.choice(words)
+        rows.append((k, " ".join(copy)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_force(rows, 4, 80)
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, "a b c d e"), (1, "a b c d e"), (None, "a b c d e"), (None, "q r s t"), (2, None), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
