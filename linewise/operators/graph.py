@@ -94,18 +94,26 @@ def reachability(assets: DataFrame, paths: DataFrame) -> DataFrame:
                     F.when(F.col("n_nodes") > 1, (reach + exposure) / (F.col("n_nodes") - 1)).alias("centrality"))
 
 
-def longest_levels(assets: DataFrame, edges: DataFrame, on_cycle: DataFrame) -> DataFrame:
-    """Longest number of links from any source to each asset, ignoring assets on a cycle.
+def _without_closing_links(assets: DataFrame, edges: DataFrame, paths: DataFrame) -> DataFrame:
+    """Links but for those that close a cycle: they lead back up the chain, to an asset from which they can be reached."""
+    place = F.struct("position_in_chain", "component_id")
+    ends = (edges.join(assets.select(F.col("component_id").alias("src"), place.alias("_from")), "src")
+            .join(assets.select(F.col("component_id").alias("dst"), place.alias("_to")), "dst"))
+    closing = ends.filter(F.col("_to") <= F.col("_from")).join(
+        paths.select("line_id", F.col("s").alias("dst"), F.col("t").alias("src")), ["line_id", "src", "dst"], "left_semi")
+    return edges.join(closing.select("line_id", "src", "dst"), ["line_id", "src", "dst"], "left_anti")
+
+
+def longest_levels(assets: DataFrame, edges: DataFrame, paths: DataFrame) -> DataFrame:
+    """Longest number of links from any source to each asset, ignoring links that close a cycle.
 
     Iterative relaxation: level(v) = max(level(u) + 1) over links u -> v, at
-    most one step per node of the longest line; NULL for assets on a cycle.
+    most one step per node of the longest line.
     """
-    cyc = on_cycle.select(F.col("node").alias("component_id"), F.lit(True).alias("_cyc"))
-    nodes = assets.select("component_id", "line_id").join(cyc, "component_id", "left").filter(
-        F.col("_cyc").isNull()).select("component_id", "line_id")
-    e = edges.select("line_id", F.col("src").alias("component_id"), F.col("dst").alias("_v"))
-    e = e.join(nodes, ["line_id", "component_id"], "left_semi").join(
-        nodes.select("line_id", F.col("component_id").alias("_v")), ["line_id", "_v"], "left_semi")
+    nodes = assets.select("component_id", "line_id")
+    e = _without_closing_links(assets, edges, paths).select(
+        "line_id", F.col("src").alias("component_id"), F.col("dst").alias("_v"))
+    e = e.join(nodes.select("line_id", F.col("component_id").alias("_v")), ["line_id", "_v"], "left_semi").checkpoint()
     levels = nodes.withColumn("level", F.lit(0)).checkpoint()
     while True:
         cand = levels.join(e, ["line_id", "component_id"]).select(
@@ -120,8 +128,12 @@ def longest_levels(assets: DataFrame, edges: DataFrame, on_cycle: DataFrame) ->
 
 
 def topology_order(assets: DataFrame, edges: DataFrame, paths: DataFrame) -> DataFrame:
-    """Assets in dependency order per line, with sorted direct upstream and downstream neighbours."""
-    levels = longest_levels(assets, edges, cycle_nodes(edges, paths))
+    """Assets in dependency order per line, with sorted direct upstream and downstream neighbours.
+
+    An asset on a cycle has no level; one behind a cycle counts the links through it.
+    """
+    on_cycle = cycle_nodes(edges, paths).withColumnRenamed("node", "component_id")
+    levels = longest_levels(assets, edges, paths).join(on_cycle, ["line_id", "component_id"], "left_anti")
     a = assets.select("component_id", "line_id", "position_in_chain").join(
         levels.select("component_id", "level"), "component_id", "left")
     order = Window.partitionBy("line_id").orderBy(F.col("level").asc_nulls_last(), "position_in_chain",
@@ -214,7 +226,7 @@ def graph_summary(assets: DataFrame, edges: DataFrame, paths: DataFrame) -> Data
     """Per line: size, links, acyclicity, density, longest simple path and link tiers."""
     cyc = cycle_nodes(edges, paths)
     cyclic_lines = cyc.select("line_id").distinct()
-    levels = longest_levels(assets, edges, cyc)
+    levels = longest_levels(assets, edges, paths)
     acyclic_longest = levels.groupBy("line_id").agg(F.max("level").alias("_lvl"))
     cyclic_longest = simple_path_lengths(edges, cyclic_lines)
     links = edges.groupBy("line_id").agg(

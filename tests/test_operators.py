@@ -130,7 +130,7 @@ def test_graph_against_brute_force(spark):
     assert not summary[2].acyclic and summary[2].longest_path == 3
     order = {r.component_id: r for r in gr.topology_order(adf, edges, paths).collect()}
     assert order[4].level == 3 and order[1].level == 0 and order[10].level is None
-    assert order[13].level == 0
+    assert order[13].level == 3   # 10 -> 11 -> 12 -> 13; the link from 12 back to 10 closes the cycle
 
 
 def test_split_by_shift_conserves_minutes(spark):
