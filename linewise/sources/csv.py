@@ -38,6 +38,7 @@ def read_telemetry_csv(spark: SparkSession, component_paths=(), combined_path: s
 
     Columns are taken by header name and typed as ``TELEMETRY_TYPES``; a
     column absent from the files is NULL.  ``file_name`` is the source file.
+    Fields must not hold line breaks, so a large file is read by several tasks.
     """
     paths = existing_paths(spark, list(component_paths))
     if combined_path is not None:
@@ -46,7 +47,7 @@ def read_telemetry_csv(spark: SparkSession, component_paths=(), combined_path: s
         paths.append(combined_path)
     if not paths:
         raise FileNotFoundError("no telemetry file found")
-    raw = (spark.read.option("header", True).option("multiLine", True).option("inferSchema", False)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(paths))
     raw = raw.select("*", F.col("_metadata.file_path").alias("_file"))
     present = set(raw.columns)
