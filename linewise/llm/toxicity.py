@@ -3,8 +3,9 @@
 Both models spell words letter by letter: the next byte given all bytes of the
 word so far.  Each class discounts its own counts and gives the rest to backoff
 counts that both classes share, taken from all texts.  So a rare form of a known
-expression is judged by the stem that it shares with others, and an unknown word
-weighs nothing.
+expression is judged by the stem that it shares with others.  A spelling that
+neither class has more often than the discount follows from its stem alone, so the
+models are complete without storing it.
 
 A text is scored by the log-likelihood ratio of its expressions, normalised by
 their number: a few toxic words in a long text must not drown among ordinary
@@ -27,13 +28,9 @@ from linewise.llm.storage import saved
 #: Bytes of a word that are modelled; the rest of a longer word follows from them.
 DEPTH = 8
 DISCOUNT = 2.5
-#: A spelling belongs to the models if it makes up this share of all words, so they hold at most DEPTH / SHARE spellings.
-SHARE = 2.0**-20
 #: Expressions whose mean ratio scores a text.
 EXPRESSIONS = 2
-#: Labelled texts that the class counts come from; the shared counts cover all texts.
-LABELLED_ROWS = 50_000
-#: Those of them, about, on which the scale of the score is fitted.
+#: Labelled texts, about, on which the scale of the score is fitted; the models learn from all.
 CALIBRATION_ROWS = 10_000
 
 IS_GAP = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
@@ -41,22 +38,29 @@ _END = np.uint64(0x5DEECE66D)
 
 
 class Ratios:
-    """Log-likelihood ratio (toxic over ordinary) of words by their longest modelled spelling."""
+    """Log-likelihood ratio (toxic over ordinary) of words by their longest stored spelling.
 
-    def __init__(self, keys: np.ndarray, ratios: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.ratios = keys[order], ratios[order]
+    ``keys`` are sorted; ``others`` has the ratio of words that go on from a spelling in a way that is not stored.
+    """
+
+    def __init__(self, keys: np.ndarray, ratios: np.ndarray, others: np.ndarray):
+        self.keys, self.ratios, self.others = keys, ratios, others
 
     def of(self, spellings: np.ndarray) -> np.ndarray:
         """``spellings`` has the hashes of each word's prefixes by length; 0 stands for none."""
         out = np.zeros(len(spellings))
         if len(self.keys):
             open_words = np.arange(len(spellings))
-            for column in spellings.T:  # a spelling is only modelled if its prefixes are
+            last = np.zeros(len(spellings), dtype=np.int64)
+            for k, column in enumerate(spellings.T):  # a spelling is only stored if its prefixes are
                 wanted = column[open_words]
                 at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
                 known = (self.keys[at] == wanted) & (wanted != 0)
+                if k:
+                    left = open_words[~known & (wanted != 0)]
+                    out[left] = self.others[last[left]]
                 open_words = open_words[known]
+                last[open_words] = at[known]
                 out[open_words] = self.ratios[at[known]]
         return out
 
@@ -96,7 +100,10 @@ def evidence(data: np.ndarray, offsets: np.ndarray, ratios: Ratios) -> np.ndarra
 
 
 def fit_ratios(counts: dict[str, np.ndarray]) -> Ratios:
-    """Both models from arrays of equal length: key, parent (the spelling one byte shorter), toxic, ordinary, shared."""
+    """Both models from arrays of equal length: key, parent (the spelling one byte shorter), toxic, ordinary, shared.
+
+    Needed are all first letters, and the spellings that a class has more often than DISCOUNT.
+    """
     order = np.argsort(counts["key"])
     key, parent = counts["key"][order], counts["parent"][order]
     own = {c: counts[c][order].astype(np.float64) for c in ("toxic", "ordinary", "shared")}
@@ -105,10 +112,11 @@ def fit_ratios(counts: dict[str, np.ndarray]) -> Ratios:
     root = up == len(key)
     above = {c: np.append(n, max(n[root].sum(), 1.0))[up] for c, n in own.items()}
     shared = own["shared"] / np.maximum(above["shared"], own["shared"])
-    log = {}
+    log, left = {}, {}
     for c in ("toxic", "ordinary"):
-        kept = np.bincount(up, np.maximum(own[c] - DISCOUNT, 0), len(key) + 1)[up]
-        rest = np.maximum(above[c] - kept, 0)
+        kept = np.bincount(up, np.maximum(own[c] - DISCOUNT, 0), len(key) + 1)
+        left[c] = np.log(np.where(own[c] > 0, np.maximum(1 - kept[:-1] / np.maximum(own[c], 1), 1e-12), 1))
+        rest = np.maximum(above[c] - kept[up], 0)
         chance = (np.maximum(own[c] - DISCOUNT, 0) + rest * shared) / np.maximum(above[c], 1)
         log[c] = np.log(np.where(above[c] > 0, np.maximum(chance, 1e-12), shared))
     step = np.append(log["toxic"] - log["ordinary"], 0.0)
@@ -116,29 +124,26 @@ def fit_ratios(counts: dict[str, np.ndarray]) -> Ratios:
     total = step.copy()
     for _ in range(DEPTH):
         total = step + total[up]
-    return Ratios(key, total[:-1])
+    return Ratios(key, total[:-1], total[:-1] + left["toxic"] - left["ordinary"])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``score`` (0 to 1, higher: more likely toxic) and ``predicted`` (1 from 0.5 on) to ``docs`` (doc_id, text).
 
-    ``labels`` (doc_id, toxic) marks the texts to learn from, LABELLED_ROWS of them
-    chosen by a hash of the id if there are more; others only add to the shared
-    counts.  Rows with a null doc_id or label teach nothing, and if a
+    ``labels`` (doc_id, toxic) marks the texts to learn from; others only add to the
+    shared counts.  Rows with a null doc_id or label teach nothing, and if a
     doc_id repeats in ``labels`` its text counts as toxic if any row says so.  The
     score itself depends on the text alone; empty and null texts have the
     score of a text without toxic expressions.  Without labels of both kinds every
     score is 0.
     """
-    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("_toxic")).dropna()
-    labels = saved(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS))
+    labels = saved(labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("_toxic")).dropna())
     texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text"))
-    labelled = texts.join(F.broadcast(labels), "doc_id", "left")  # LABELLED_ROWS pairs of numbers at most
+    labelled = texts.join(labels, "doc_id", "left")
     counted = labelled.select("text", F.coalesce("_toxic", F.lit(-1)).alias("toxic"))
-    counts = saved(counted.mapInArrow(_spellings, "key long, parent long, toxic long, ordinary long, shared long").groupBy(
-        "key", "parent").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "shared")]))
-    words = counts.filter("parent = 0").agg(F.sum("shared")).first()[0] or 0
-    kept = counts.filter(F.col("shared") >= max(2, words * SHARE)).toPandas()
+    counts = counted.mapInArrow(_spellings, "key long, parent long, toxic long, ordinary long, shared long").groupBy(
+        "key", "parent").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "shared")])
+    kept = counts.filter((F.greatest("toxic", "ordinary") > DISCOUNT) | (F.col("parent") == 0)).toPandas()
     ratios = fit_ratios({c: kept[c].to_numpy().view(np.uint64) if c in ("key", "parent") else kept[c].to_numpy()
                          for c in kept.columns})
 

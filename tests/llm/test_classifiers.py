@@ -47,3 +47,13 @@ def test_toxicity_of_held_out_texts(spark):
     odd = docs.limit(3).union(spark.createDataFrame([(1, None), (None, ""), (7, "!")], docs.schema))
     assert all(r.score is not None and r.predicted == 0 for r in score_toxicity(odd, known.limit(0)).collect())
     assert score_toxicity(docs.limit(0), known).count() == 0
+
+
+def test_a_rare_toxic_word_counts_in_a_large_corpus(spark):
+    # made-up words; the toxic one stands in 4 of 1,800 long texts and shares its stem with an ordinary one
+    filler = " ".join(f"{a}{b}{c}" for a in "bcdfghjklmnprst" for b in "aeiouy" for c in map("".join, zip("kmnprstvwz" * 4, "aeioukmnprst" * 4)))
+    texts = spark.range(1800).selectExpr("id doc_id", f"concat('{filler}', if(id < 4, ' snarkpod', ' snarkle')) text")
+    asked = spark.createDataFrame([(5000, "snarkpod"), (5001, "snarkle")], texts.schema)
+    labels = spark.range(400).selectExpr("id doc_id", "int(id < 4) toxic")
+    found = {r.doc_id: r.score for r in score_toxicity(texts.union(asked), labels).filter("doc_id >= 5000").collect()}
+    assert found[5000] > 2 * found[5001]
