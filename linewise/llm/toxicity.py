@@ -1,7 +1,7 @@
 """Toxic texts by class-conditional Kneser-Ney language models.
 
-Both models spell words letter by letter: the next byte given all bytes of the
-word so far.  Each class discounts its own counts and gives the rest to backoff
+Both models spell words from stem to whole word: the next bytes given all bytes of
+the word so far.  Each class discounts its own counts and gives the rest to backoff
 counts that both classes share, taken from all texts.  So a rare form of a known
 expression is judged by the stem that it shares with others.  A spelling that
 neither class has more often than the discount follows from its stem alone, so the
@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from linewise.llm.buffers import LOWER, SpanHashes, distinct, mix, row_slices, text_buffer, word_spans
 from linewise.llm.storage import saved
 
-#: Bytes of a word that are modelled; the rest of a longer word follows from them.
-DEPTH = 8
+#: Bytes of the stems of a word that are modelled, before the whole word.
+STEMS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 16, 24, 32)
 DISCOUNT = 2.5
 #: Expressions whose mean ratio scores a text.
 EXPRESSIONS = 2
@@ -66,13 +67,13 @@ class Ratios:
 
 
 def spelling_hashes(hashes: SpanHashes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the first 1 .. DEPTH bytes of each word; one more after a short word stands for its end."""
-    out = np.zeros((len(starts), DEPTH + 1), dtype=np.uint64)
-    for k in range(1, DEPTH + 1):
-        stop = np.minimum(starts + k, ends)
-        own = hashes(starts, stop)
-        out[:, k - 1] = np.where(starts + k <= ends, own, np.where(starts + k == ends + 1, mix(own ^ _END), 0))
-    return out[:, :DEPTH]
+    """Hashes of the stems of each word, then of the whole word, then 0; the top byte depends on the first letter only."""
+    size = ends - starts
+    out = np.zeros((len(starts), len(STEMS) + 1), dtype=np.uint64)
+    for k, (shorter, length) in enumerate(zip((0, *STEMS), (*STEMS, np.iinfo(np.int64).max))):
+        own = hashes(starts, starts + np.minimum(size, length))
+        out[:, k] = np.where(size >= length, own, np.where(size >= shorter, mix(own ^ _END), 0))
+    return np.where(out != 0, out[:, :1] >> np.uint64(56) << np.uint64(56) | out >> np.uint64(8), 0)
 
 
 def distinct_words(data: np.ndarray, offsets: np.ndarray):
@@ -100,9 +101,10 @@ def evidence(data: np.ndarray, offsets: np.ndarray, ratios: Ratios) -> np.ndarra
 
 
 def fit_ratios(counts: dict[str, np.ndarray]) -> Ratios:
-    """Both models from arrays of equal length: key, parent (the spelling one byte shorter), toxic, ordinary, shared.
+    """Both models from arrays of equal length: key, parent (the next shorter stem), toxic, ordinary, shared.
 
-    Needed are all first letters, and the spellings that a class has more often than DISCOUNT.
+    Needed are all first letters, and the spellings that a class has more often than DISCOUNT.  Only toxic words are
+    evidence, so of stems without any toxic word the longer spellings are left out again.
     """
     order = np.argsort(counts["key"])
     key, parent = counts["key"][order], counts["parent"][order]
@@ -122,9 +124,14 @@ def fit_ratios(counts: dict[str, np.ndarray]) -> Ratios:
     step = np.append(log["toxic"] - log["ordinary"], 0.0)
     up = np.append(up, len(key))
     total = step.copy()
-    for _ in range(DEPTH):
+    for _ in STEMS:
         total = step + total[up]
-    return Ratios(key, total[:-1], total[:-1] + left["toxic"] - left["ordinary"])
+    others = total[:-1] + left["toxic"] - left["ordinary"]
+    needed = np.append((total[:-1] > 0) | (others > 0), True)
+    for _ in STEMS:
+        needed[up[needed]] = True
+    stored = needed[up[:-1]]
+    return Ratios(key[stored], total[:-1][stored], others[stored])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -143,9 +150,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     counted = labelled.select("text", F.coalesce("_toxic", F.lit(-1)).alias("toxic"))
     counts = counted.mapInArrow(_spellings, "key long, parent long, toxic long, ordinary long, shared long").groupBy(
         "key", "parent").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "shared")])
-    kept = counts.filter((F.greatest("toxic", "ordinary") > DISCOUNT) | (F.col("parent") == 0)).toPandas()
-    ratios = fit_ratios({c: kept[c].to_numpy().view(np.uint64) if c in ("key", "parent") else kept[c].to_numpy()
-                         for c in kept.columns})
+    counts = saved(counts.filter((F.greatest("toxic", "ordinary") > DISCOUNT) | (F.col("parent") == 0)))
+    letters = counts.filter("parent = 0").toPandas()  # a row for each byte that a word can begin with
+    fitted = counts.groupBy(F.shiftrightunsigned("key", 56)).applyInPandas(
+        lambda rows: _fitted(rows, letters), "key long, ratio double, other double").toArrow()
+    keys = fitted["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    ratios = Ratios(keys[order], fitted["ratio"].to_numpy()[order], fitted["other"].to_numpy()[order])
 
     known = labelled.filter("_toxic is not null")
     parts = -(-labels.count() // CALIBRATION_ROWS) or 1
@@ -179,6 +190,14 @@ def _spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["key", "parent", "toxic", "ordinary", "shared"])
 
 
+def _fitted(rows: pd.DataFrame, letters: pd.DataFrame) -> pd.DataFrame:
+    """The models of the words in ``rows``, whose first letters are weighed against all ``letters``."""
+    both = pd.concat([rows[rows["parent"] != 0], letters])
+    found = fit_ratios({c: both[c].to_numpy().view(np.uint64) if c in ("key", "parent") else both[c].to_numpy() for c in both})
+    own = np.isin(found.keys, rows["key"].to_numpy().view(np.uint64))
+    return pd.DataFrame({"key": found.keys[own].view(np.int64), "ratio": found.ratios[own], "other": found.others[own]})
+
+
 def _evidence(batches: Iterator[pa.RecordBatch], ratios: Ratios, columns: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_buffer(batch.column("text"))

@@ -57,3 +57,12 @@ def test_a_rare_toxic_word_counts_in_a_large_corpus(spark):
     labels = spark.range(400).selectExpr("id doc_id", "int(id < 4) toxic")
     found = {r.doc_id: r.score for r in score_toxicity(texts.union(asked), labels).filter("doc_id >= 5000").collect()}
     assert found[5000] > 2 * found[5001]
+
+
+def test_words_that_differ_late_are_told_apart(spark):
+    # made-up words; they share their first 8 bytes, and the last two their first 36
+    words = [("снарклед", "снаркопод"), ("ab" * 18 + "x", "ab" * 18 + "y")]
+    rows = [(k, words[k % 2][k % 10 < 2], int(k % 10 < 2)) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.text: r.score for r in score_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).collect()}
+    assert all(found[toxic] > 0.5 > found[ordinary] for ordinary, toxic in words)
