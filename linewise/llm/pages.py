@@ -43,16 +43,21 @@ TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)(?:>|\Z
 
 
 def page_lines(source: str) -> list[tuple[str, bool, bool]]:
-    """The text blocks of a page in order: text, whether it is inside an article, whether markup marks it as frame."""
+    """The text blocks of a page in order: text, whether it is inside an article, whether markup marks it as frame.
+
+    A form or an element with a frame word that holds the article is a layout, not frame.  Of several articles the ones
+    inside the fewest such elements count, so teasers and comments that are articles too stay frame.
+    """
     source = UNSEEN.sub(" ", source)
     lines, text, at = [], [], 0
-    opened: list[tuple[str, bool, bool]] = []  # tag, inside an article, inside a frame element
+    opened: list[tuple[str, bool, frozenset]] = []  # tag, inside an article, frame elements around (0: a certain one)
+    around: list[frozenset] = []  # those of each article
 
     def close_line():
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if line:
-            _, main, frame = opened[-1] if opened else ("", False, False)
+            _, main, frame = opened[-1] if opened else ("", False, frozenset())
             lines.append((line, main, frame))
 
     for tag in TAG.finditer(source):
@@ -72,15 +77,21 @@ def page_lines(source: str) -> list[tuple[str, bool, bool]]:
                 if opened.pop()[0] == name:
                     break
         elif not tag[3].endswith("/"):
-            _, main, frame = opened[-1] if opened else ("", False, False)
+            _, main, frame = opened[-1] if opened else ("", False, frozenset())
             marked = name in FRAME_TAGS and not (name in ("header", "figure") and main) or name not in MAIN_TAGS | {"body"} and any(
                 FRAME_WORDS.search("".join(filter(None, word))) for word in NAMED.findall(tag[3]))
             if marked and name == "span":
                 close_line()
-            opened.append((name, main or name in MAIN_TAGS, frame or marked))
+            if marked:
+                frame |= {0 if name in FRAME_TAGS - {"form"} else at}
+            if name in MAIN_TAGS and not main and 0 not in frame:
+                around.append(frame)
+            opened.append((name, main or name in MAIN_TAGS, frame))
     text.append(source[at:])
     close_line()
-    return lines
+    fewest = min(map(len, around), default=0)
+    layout = frozenset().union(*(frame for frame in around if len(frame) == fewest))
+    return [(line, main, bool(frame - layout)) for line, main, frame in lines]
 
 
 def shared_lines(ours: list, theirs: list) -> list[int]:

@@ -2,7 +2,7 @@
 
 import random
 
-from linewise.llm.pages import main_text, shared_lines, site_and_path
+from linewise.llm.pages import main_text, page_lines, shared_lines, site_and_path
 
 
 def test_text_of_marked_and_unmarked_articles(spark):
@@ -37,3 +37,13 @@ def test_alignment_is_a_longest_common_subsequence():
 def test_paths():
     assert site_and_path("https://www.A.org/b/c.html?q=1#top") == ("a.org", "/b/c")
     assert site_and_path(None) == ("", "")
+
+
+def test_a_layout_around_the_article_is_not_frame():
+    def kept(source):
+        return [line for line, _, frame in page_lines(source) if not frame]
+
+    article, teaser = "<article><p>Text</p></article>", "<div class='related'><article>Teaser</article></div>"
+    assert kept(f"<div class='layout has-sidebar'><p>Lead</p>{article}{teaser}<div class='sidebar'>Side</div></div>") == ["Lead", "Text"]
+    assert kept(f"<form><nav>Menu</nav>{article}<aside><article>Other</article></aside></form>") == ["Text"]
+    assert kept(f"{article}{teaser}") == ["Text"]
