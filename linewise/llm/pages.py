@@ -130,46 +130,54 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by line breaks in page order, with character references
     decoded and white space within a block turned into single spaces.  A page with an
-    article or main element consists of that; of others, what neither markup nor the
-    neighbour rules out stays.  A null or empty page has an empty text; a page
-    without a URL has no neighbour, nor has the only page of a host.  Rows that
-    repeat are treated alike; a column ``text`` of ``pages`` is replaced.
+    article or main element consists of that if it has no neighbour; otherwise what
+    neither markup nor the neighbour rules out stays.  A null or empty page has an
+    empty text; a page without a URL has no neighbour, nor has the only page of a
+    host.  Pages of a host with the same lines are copies, not neighbours: they are
+    compared as one page, at the first of their paths.  Rows that repeat are treated
+    alike; a column ``text`` of ``pages`` is replaced.
     """
     pages = pages.drop("text").withColumn("_key", F.xxhash64(F.col("url").cast("string"), F.col("html").cast("string")))
-    frames = pages.select("_key", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")).mapInArrow(
-        _frames, "_key long, host string, path string, lines binary").dropDuplicates(["_key"])
-    shared = _with_neighbours(frames).mapInArrow(_shared, "_key long, shared binary")
+    frames = saved(pages.select("_key", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")).mapInArrow(
+        _frames, "_key long, copy long, host string, path string, lines binary").dropDuplicates(["_key"]))
+    different = frames.filter("host != ''").groupBy("copy").agg(F.min(F.struct("path", "host", "lines")).alias("page"))
+    shared = _with_neighbours(different.select("copy", "page.*")).mapInArrow(_shared, "copy long, shared binary")
+    shared = frames.select("_key", "copy").join(shared, "copy").drop("copy")
     columns = [c for c in pages.columns if c not in ("_key", "html")]
     schema = pages.select(*columns).withColumn("text", F.lit(None).cast("string")).schema
     return pages.join(shared, "_key", "left").mapInArrow(lambda b: _texts(b, columns), schema)
 
 
-def _with_neighbours(frames: DataFrame) -> DataFrame:
+def _with_neighbours(different: DataFrame) -> DataFrame:
     """Add the lines of the pages before and after each page of a host, by path.
 
     Pages are sorted by ranges; where a range begins or ends, the neighbour is the
     last or first page of the next range, of which there is one row each.
     """
-    ordered = saved(frames.filter("host != ''").repartitionByRange("host", "path", "_key").sortWithinPartitions(
-        "host", "path", "_key").withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    ordered = saved(different.repartitionByRange("host", "path", "copy").sortWithinPartitions(
+        "host", "path", "copy").withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
     page = F.struct("host", "path", "lines")
     edges = ordered.groupBy("part").agg(F.min_by(page, "place").alias("first"), F.max_by(page, "place").alias("last"))
     parts = Window.orderBy("part")
     edges = edges.select("part", F.lag("last").over(parts).alias("_before"), F.lead("first").over(parts).alias("_after"))
     within = Window.partitionBy("part").orderBy("place")
     return ordered.withColumns({"before": F.lag(page).over(within), "after": F.lead(page).over(within)}).join(
-        edges, "part").select("_key", "host", "path", "lines", F.coalesce("before", "_before").alias("before"),
+        edges, "part").select("copy", "host", "path", "lines", F.coalesce("before", "_before").alias("before"),
                               F.coalesce("after", "_after").alias("after"))
 
 
 def _frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         places = [site_and_path(url) for url in batch.column("url").to_pylist()]
-        lines = [np.array([xxhash.xxh64_intdigest(line) for line, main, _ in page_lines(source or "") if not main],
-                          dtype=np.uint64).tobytes() for source in batch.column("html").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("_key"), pa.array([h for h, _ in places], pa.string()),
+        lines, copies = [], []
+        for (host, _), source in zip(places, batch.column("html").to_pylist()):
+            page = page_lines(source or "")
+            lines.append(np.array([xxhash.xxh64_intdigest(line) for line, main, _ in page if not main], np.uint64).tobytes())
+            copies.append(xxhash.xxh64_intdigest("\n".join([host, *(line for line, _, _ in page)])))
+        yield pa.RecordBatch.from_arrays([batch.column("_key"), pa.array(np.array(copies, np.uint64).view(np.int64)),
+                                          pa.array([h for h, _ in places], pa.string()),
                                           pa.array([p for _, p in places], pa.string()), pa.array(lines, pa.binary())],
-                                         names=["_key", "host", "path", "lines"])
+                                         names=["_key", "copy", "host", "path", "lines"])
 
 
 def _common(a: str, b: str) -> int:
@@ -182,9 +190,12 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             near = [page for page in (row["before"], row["after"]) if page and page["host"] == row["host"]]
             nearest = max(near, key=lambda page: _common(page["path"], row["path"]), default=None)
-            ours, theirs = (np.frombuffer(x["lines"], np.uint64).tolist() if x else [] for x in (row, nearest))
+            if nearest is None:
+                out.append(None)
+                continue
+            ours, theirs = (np.frombuffer(x["lines"], np.uint64).tolist() for x in (row, nearest))
             out.append(np.array(shared_lines(ours, theirs), dtype=np.int32).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("_key"), pa.array(out, pa.binary())], names=["_key", "shared"])
+        yield pa.RecordBatch.from_arrays([batch.column("copy"), pa.array(out, pa.binary())], names=["copy", "shared"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +206,7 @@ def _texts(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa
             gone = set(np.frombuffer(shared or b"", np.int32).tolist())
             outside = [k for k, line in enumerate(lines) if not line[1]]
             deleted = {k for place, k in enumerate(outside) if place in gone}
-            marked = any(main for _, main, _ in lines)
+            marked = shared is None and any(main and not frame for _, main, frame in lines)
             texts.append("\n".join(line for k, (line, main, frame) in enumerate(lines)
                                    if not frame and k not in deleted and (main or not marked)))
         yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(texts, pa.string())], names=[*columns, "text"])

@@ -47,3 +47,12 @@ def test_a_layout_around_the_article_is_not_frame():
     assert kept(f"<div class='layout has-sidebar'><p>Lead</p>{article}{teaser}<div class='sidebar'>Side</div></div>") == ["Lead", "Text"]
     assert kept(f"<form><nav>Menu</nav>{article}<aside><article>Other</article></aside></form>") == ["Text"]
     assert kept(f"{article}{teaser}") == ["Text"]
+
+
+def test_neighbours_decide_on_all_pages_and_copies_are_none(spark):
+    frame, article = "<div>Shared frame</div>", "<article>Story</article>"
+    rows = [("https://a.org/x?p=1", f"{frame}<p>Own</p>"), ("https://a.org/x?p=2", f"{frame}<p>Own</p>"),
+            ("https://a.org/y", f"{frame}<p>Byline</p>{article}"), ("https://b.org/1", "<p>All alike</p>"),
+            ("https://b.org/2", "<p>All alike</p>"), ("https://c.org/", f"{frame}{article}")]
+    found = {r.url: r.text for r in main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert list(map(found.get, [url for url, _ in rows])) == ["Own", "Own", "Byline\nStory", "All alike", "All alike", "Story"]
