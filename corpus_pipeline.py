@@ -34,12 +34,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix reads it; the one at a source's cut keeps its first words."""
-    taken = mixing.mix_sources(docs).filter("taken > 0").select("doc_id", "size", "taken")
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))  # ids can repeat or be null
+    taken = mixing.mix_sources(rows, carried=("_row",)).filter("taken > 0").select("_row", "size", "taken")
     whole = F.floor(F.col("taken") / F.col("size")).cast("int")
     rest = (F.col("taken") % F.col("size")).cast("int")
     words = F.explode(F.concat(F.array_repeat(F.col("size").cast("int"), whole),
                                F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>"))))
-    copies = docs.join(taken.select("doc_id", "size", words.alias("words")), "doc_id")
+    copies = rows.join(taken.select("_row", "size", words.alias("words")), "_row")
     text = F.when(F.col("words") < F.col("size"), mixing.first_words(F.col("text"), F.col("words"))).otherwise(F.col("text"))
     return copies.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 

@@ -50,20 +50,21 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], percent: int, mos
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), percent: int = 150, most_epochs: int = 2,
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, carried: tuple[str, ...] = ()) -> DataFrame:
     """How many words of each document of ``docs`` (doc_id, text, source) the mix takes.
 
     Returns a row per document: doc_id, source, size (words), source_size, target
     (of its source, in words) and taken.  ``taken`` counts repeats: a document that
     is read twice counts twice, and the one at the cut counts in part, so a
-    source's sum is its target rounded down.
+    source's sum is its target rounded down.  Columns of ``docs`` named in ``carried``
+    come along, for callers that need to know each row.
 
     The order depends on doc_id, size and seed only, so reruns agree.  A null source
     is a source of its own; null and wordless texts have size 0 and are not taken;
     rows that repeat a doc_id are documents of their own.
     """
     sized = saved(docs.select(
-        F.col("doc_id"), F.col("source"), word_count(F.col("text").cast("string")).alias("size"),
+        *carried, F.col("doc_id"), F.col("source"), word_count(F.col("text").cast("string")).alias("size"),
         F.xxhash64(F.col("doc_id"), F.lit(seed)).alias("key")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(sizes, weights, percent, most_epochs)
@@ -85,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), percent:
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - epochs * F.col("source_size") - F.col("before")
     return ranged.alias("r").join(offsets.alias("o"), same).select("r.*", before.alias("before")).select(
-        "doc_id", "source", "size", "source_size", "target",
+        *carried, "doc_id", "source", "size", "source_size", "target",
         (epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))).cast("long").alias("taken"))
 
 

@@ -20,3 +20,11 @@ def test_stages_apply_their_decisions(spark, data_root):
             assert docs.select("doc_id").distinct().count() == docs.count()
     assert counts[0] > counts[1] > counts[2] >= counts[3] > 0.5 * counts[0]
     assert corpus_pipeline.STAGES[-1][1](spark, docs, tables).count() == counts[-1]
+
+
+def test_rows_without_a_unique_id_are_mixed_on_their_own(spark):
+    rows = [(i, "one two three four", "en", "web", 18) for i in [None] * 3 + [7] * 3 + [8]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    assert sum(len(r.text.split()) for r in mixed) == 42  # 150% of 28 words
+    assert {r.doc_id for r in mixed} == {None, 7, 8}
