@@ -31,11 +31,15 @@ _WIDE_SPACE = re.compile("[\x85\xa0  -     　]")
 
 
 class PieceEncoder:
-    """Ids of whole texts, as the tokenizer in ``file`` gives them without special tokens."""
+    """Ids of whole texts, as the tokenizer in ``file`` gives them without adding special tokens.
+
+    Texts that contain an added token, such as an end mark, go through the tokenizer whole.
+    """
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(added)) if added else None
         line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.line_break = line_break[0] if len(line_break) == 1 else None
         self._clear()
@@ -78,6 +82,9 @@ class PieceEncoder:
                 low, high = offsets[row], offsets[row + 1]
                 if _WIDE_SPACE.search(data[low:high].tobytes().decode()):
                     begins[low:high] = False
+        for found in self.added.finditer(data.tobytes()) if self.added else ():
+            row = np.searchsorted(offsets, found.start(), side="right") - 1
+            begins[offsets[row]:offsets[row + 1]] = False
         begins[offsets] = True
         return np.flatnonzero(begins[:-1])
 
@@ -108,7 +115,7 @@ class PieceEncoder:
         texts = [(raw[a:b] if raw else data[a:b].tobytes()).decode() for a, b in zip(starts.tolist(), ends.tolist())]
         odd = IS_SPACE[data[ends - 1]] | (IS_SPACE[data[starts]] & IS_SPACE[data[np.minimum(starts + 1, ends - 1)]])
         single = [k for k, text in enumerate(texts) if odd[k] or "\n" in text or self.line_break is None
-                  or _WIDE_SPACE.search(text)] if len(texts) else []
+                  or _WIDE_SPACE.search(text) or self.added and self.added.search(text.encode())] if len(texts) else []
         apart = set(single)
         joined = [k for k in range(len(texts)) if k not in apart]
         groups = [joined[k:k + JOINED] for k in range(0, len(joined), JOINED)]

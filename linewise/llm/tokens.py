@@ -37,8 +37,8 @@ FILE_COLUMNS = "part int, doc_id long, n_tokens long, payload binary, checkpoint
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
     """doc_id, n_tokens and ids (little-endian, 4 bytes each) of every text, with ``end_id`` after its last id.
 
-    A null text is empty and has the end id alone.  The strings of special tokens
-    are ordinary text.  The file must hold a byte-level tokenizer whose words may
+    A null text is empty and has the end id alone.  The string of a special
+    token in a text gets that token's id, as the tokenizer does it.  The file must hold a byte-level tokenizer whose words may
     begin with a space but not end with one, and must be readable by every executor.
     """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from linewise.llm import tokens
 from linewise.llm.huffman import STRIDE, Code, code_lengths
+from linewise.llm.pieces import PieceEncoder
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -54,7 +55,6 @@ def test_files_hold_the_tokenizers_ids(spark):
     rng.shuffle(rows)
     found = tokens.encoded_corpus(spark.createDataFrame(rows, "doc_id long, text string, start int"), FILE).collect()
     tokenizer, start = Tokenizer.from_file(FILE), 0
-    tokenizer.encode_special_tokens = True
     found = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in found}
     assert len(found) == len(texts)
     for doc, text in zip(ids, texts):
@@ -68,3 +68,12 @@ def test_odd_rows_have_defined_results(spark):
     found = tokens.encoded_corpus(spark.createDataFrame(rows, "doc_id long, text string"), FILE).orderBy("start").collect()
     assert [(r.doc_id, r.start, r.n_tokens) for r in found] == [(None, 0, 2), (1, 2, 1), (1, 3, 2), (1, 5, 2)]
     assert tokens.encoded_corpus(spark.createDataFrame([], "doc_id long, text string"), FILE).count() == 0
+
+
+def test_added_tokens_in_texts_keep_their_ids():
+    texts = ["a<|endoftext|>b", "x, y", "<|endoftext|>", "one. two<|endoftext|> three"]  # made up for the test
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    ids, begins = PieceEncoder(FILE).encode(data, np.cumsum([0, *map(len, texts)]))
+    tokenizer = Tokenizer.from_file(FILE)
+    assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:])] == [
+        tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
