@@ -82,7 +82,8 @@ def identify_languages(docs: DataFrame, known: DataFrame) -> DataFrame:
     idf = np.log((1 + texts[-1]) / (1 + texts[:-1])).astype(np.float32) + np.float32(0.1)
 
     hashed = known.withColumn("order", F.xxhash64("text"))
-    chosen = saved(_first_by(hashed, "lang", "order", TEXTS_PER_LANGUAGE).select("lang", "text"))
+    first = _first_by(hashed.select("lang", "order").distinct(), "lang", "order", TEXTS_PER_LANGUAGE)  # copies count once
+    chosen = saved(hashed.join(first, ["lang", "order"]).dropDuplicates(["lang", "order"]).select("lang", "text"))
     fitted = chosen.groupBy("lang").applyInPandas(
         lambda rows: _fitted(rows, idf), "lang string, least double, centroid binary").toPandas()
 

@@ -2,6 +2,7 @@
 
 import random
 
+from linewise.llm import langid
 from linewise.llm.langid import identify_languages
 from linewise.llm.toxicity import score_toxicity
 
@@ -66,3 +67,12 @@ def test_words_that_differ_late_are_told_apart(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     found = {r.text: r.score for r in score_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).collect()}
     assert all(found[toxic] > 0.5 > found[ordinary] for ordinary, toxic in words)
+
+
+def test_copies_do_not_crowd_out_other_texts(spark, monkeypatch):
+    monkeypatch.setattr(langid, "TEXTS_PER_LANGUAGE", 20)
+    rng = random.Random(3)
+    texts = [prose(rng, "north", 30) for _ in range(10)] + [prose(rng, "south", 30) for _ in range(10)]
+    known = spark.createDataFrame([(text, "both") for text in texts for _ in range(20)], "text string, lang string")
+    found = identify_languages(spark.createDataFrame([(text,) for text in texts], "text string"), known).collect()
+    assert sum(r.accepted for r in found) >= 19
