@@ -28,8 +28,8 @@ from linewise.llm.storage import saved
 
 SLOTS, BAND_ROWS = 96, 4
 #: A pair is compared on full sets if its signatures agree at most this much less often than the sets must:
-#: three and a half standard deviations of the estimate.
-SLACK = 0.12
+#: about five standard deviations of the estimate.
+SLACK = 0.2
 #: Members of a bucket that are compared in one task, and shingles they may have; larger buckets are split into blocks.
 BLOCK, BLOCK_SHINGLES = 2048, 4_000_000
 

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linewise.llm import neardup
@@ -103,3 +104,11 @@ def test_signatures_estimate_similarity():
         expected = size / (size + 2 * (size // 3))
         assert abs((a == b).mean() - expected) < 0.01
         assert (a < np.uint64(96 << 32)).all()
+
+
+def test_signatures_that_agree_by_chance_too_rarely_are_still_compared():
+    ours = np.arange(neardup.SLOTS, dtype=np.uint32)
+    theirs = np.where(ours < 60, ours, ours + 1000).astype(np.uint32)  # 62.5%, which sets that share 80% can have
+    cell = pa.record_batch({"bucket": [1, 1], "i": [0, 0], "j": [0, 0], "outer": [False, True], "node": [1, 2], "root": [1, 2],
+                            "signature": [ours.tobytes(), theirs.tobytes()]})
+    assert sum(map(len, neardup._similar([cell], 0.8 - neardup.SLACK))) == 2
