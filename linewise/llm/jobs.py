@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm import (contamination, langid, mixing, neardup, pages, quality, repeats, secrets, tokens,
+from linewise.llm import (contamination, langid, mixing, neardup, pages, quality, repeats, secrets, sites, tokens,
                           toxicity)
 
+#: Parts of sites that are known to be good or bad.
+SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
+              "net/fr/": "block"}
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -92,3 +96,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each page."""
     found = pages.main_text(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its URL or else by the links of its host."""
+    return sites.judge_pages(table(spark, tables_dir, "pages"), SITE_RULES)
