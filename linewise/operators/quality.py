@@ -118,26 +118,30 @@ READING_COLUMNS = ["sensor_id", "ts", "component_id", "value", "is_anomaly", "is
                    "cascade_flag", "cycle_number", "health_score", "rpm_rated"]
 
 
-def shape_readings(valid_rows: DataFrame) -> DataFrame:
-    """Valid tagged rows to the readings layout (before de-duplication)."""
+def shape_readings(valid_rows: DataFrame, *more: str) -> DataFrame:
+    """Valid tagged rows to the readings layout (before de-duplication), with the columns ``more`` as they are."""
     out = classify(valid_rows)
     return out.select(
         "sensor_id", F.col("ts_utc").alias("ts"), "component_id", "value", "is_anomaly", "iso_zone",
         "is_failure_event",
         F.when(F.col("failure_mode") != "", F.col("failure_mode")).alias("failure_mode"),
         "r_derated", F.col("af").alias("arrhenius_factor"), "cascade_flag", "cycle_number",
-        "health_score", "rpm_rated", "sensor_type", "received_ts")
+        "health_score", "rpm_rated", "sensor_type", "received_ts", *more)
 
 
-def first_arrival(df: DataFrame, keys=("sensor_id", "ts")) -> DataFrame:
-    """One row per key: earliest received_ts, then the smaller value.
+def arrival_order(columns) -> list[Column]:
+    """Order of copies of a reading: earliest received_ts, then the smaller value.
 
     Copies that tie on both are ordered by their remaining fields, non-null
     values first, so the choice does not depend on row order.
     """
-    order = [F.col("received_ts").asc_nulls_last(), F.col("value").asc_nulls_last()]
-    order += [F.col(c).asc_nulls_last() for c in TIE_ORDER if c in df.columns]
-    w = Window.partitionBy(*keys).orderBy(*order)
+    fields = ["received_ts", "value"] + [c for c in TIE_ORDER if c in columns]
+    return [F.col(c).asc_nulls_last() for c in fields]
+
+
+def first_arrival(df: DataFrame, keys=("sensor_id", "ts")) -> DataFrame:
+    """One row per key, the first copy in arrival order."""
+    w = Window.partitionBy(*keys).orderBy(*arrival_order(df.columns))
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
@@ -156,7 +160,11 @@ def clean_readings(telemetry: DataFrame, channels: DataFrame, keep_type: bool =
 
 def telemetry_rejects(telemetry: DataFrame, channels: DataFrame) -> DataFrame:
     """Raw rows that fail validation, with the first rule broken."""
-    tagged = tag_telemetry(telemetry, channels)
+    return only_rejects(tag_telemetry(telemetry, channels))
+
+
+def only_rejects(tagged: DataFrame) -> DataFrame:
+    """The rejected rows of ``tag_telemetry`` as they came, with their reason."""
     return tagged.filter(F.col("reject_reason").isNotNull()).drop("ts_utc", "_alarm", "sensor_id")
 
 
@@ -253,6 +261,38 @@ def file_audit(telemetry: DataFrame) -> DataFrame:
                           .when(F.col("null_health") > 0, "WARN").otherwise("PASS"))
 
 
+def load_preview(t: dict[str, DataFrame]) -> DataFrame:
+    """What a load of the plant tables in ``t`` into an empty store would add and reject, without loading it.
+
+    Repeated rows are those beyond the first for a reading's (sensor_id, ts) or a
+    life's (component_id, cycle_number).
+    """
+    telemetry = tag_telemetry(t["telemetry"], t["channels"]).select(
+        F.col("reject_reason").alias("reason"), F.struct("sensor_id", "ts_utc").alias("key"))
+    none = F.lit(None).cast("string")
+    sources = {
+        "assets": (t["assets"].select(none.alias("reason")), False),
+        "channels": (t["channels"].select(none.alias("reason")), False),
+        "telemetry": (telemetry, True),
+        "ttf_records": (t["ttf_records"].select(none.alias("reason"), F.struct("component_id", "cycle_number").alias("key")), True),
+        "stoppages": (t["stoppages"].select(stoppage_reject_reason().alias("reason")), False),
+        "unit_counts": (t["unit_counts"].select(count_reject_reason().alias("reason")), False),
+    }
+    parts = []
+    for source, (rows, keyed) in sources.items():
+        accepted = F.col("reason").isNull()
+        # rows of a key are counted before the table is, so no task holds all keys
+        rows = (rows.groupBy("key", "reason").agg(F.count("*").alias("rows")) if keyed
+                else rows.withColumn("rows", F.lit(1)))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+        parts.append(rows.agg(total("rows").alias("received"), total(F.when(~accepted, F.col("rows"))).alias("rejected"),
+                              F.count_if(accepted).alias("would_add")).select(F.lit(source).alias("source"), "*"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.withColumn("repeated", F.col("received") - F.col("rejected") - F.col("would_add"))
+
+
 def preflight_profile(telemetry: DataFrame, ttf: DataFrame) -> DataFrame:
     """Counts over raw telemetry and failure history before a load (one row)."""
     t = telemetry.agg(

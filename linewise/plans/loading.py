@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators import quality as qa
+from linewise.operators.episodes import alarm_episodes
 from linewise.operators.reliability import FAILURE_COLUMNS
 from linewise.session import ensure_checkpoint_dir, source_tag, state_root
 from linewise.sources import loads
-from linewise.sources.tables import PLANT_TABLES, Plant
-from linewise.streaming.readings import read_readings, start_readings_stream
+from linewise.sources.tables import PLANT_TABLES, Plant, table_path
+from linewise.streaming.readings import (episodes_writer, read_readings, readings_writer, series_table,
+                                         start_telemetry_stream, stored_readings)
 
 
 def _store(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -31,15 +33,45 @@ def telemetry_ingest(spark, tables_dir) -> DataFrame:
     return read_readings(spark, target)
 
 
+def _stream_telemetry(spark, tables_dir, writer, checkpoint: str) -> None:
+    source = table_path(tables_dir, "telemetry")
+    start_telemetry_stream(spark, source, writer, _store(spark, tables_dir, checkpoint)).awaitTermination()
+
+
 def telemetry_stream_ingest(spark, tables_dir) -> DataFrame:
     """The telemetry ingest maintained by a restartable stream over the telemetry files."""
+    channels, target = Plant(spark, tables_dir).channels, _store(spark, tables_dir, "stream_readings")
+    _stream_telemetry(spark, tables_dir, readings_writer(channels, target), "stream_readings_checkpoint")
+    return stored_readings(spark, target).select("sensor_id", "ts", "component_id", "value", "is_anomaly", "iso_zone",
+                                                 "cycle_number", "health_score")
+
+
+def alarm_episodes_stream(spark, tables_dir) -> DataFrame:
+    """Alarm episodes of every channel, kept up to date by a restartable stream over the telemetry files."""
+    channels = Plant(spark, tables_dir).channels
+    target, series = (_store(spark, tables_dir, name) for name in ("episode_readings", "alarm_series"))
+    _stream_telemetry(spark, tables_dir, episodes_writer(channels, target, series), "alarm_series_checkpoint")
+    return alarm_episodes(series_table(spark, series).read(), channels)
+
+
+def telemetry_csv_load(spark, tables_dir) -> DataFrame:
+    """Load telemetry delivered as lines of CSV files; one row per reading with the line it came from."""
+    p = Plant(spark, tables_dir)
+    loaded = loads.load_csv_lines(p.table("telemetry_lines"), p.channels, _store(spark, tables_dir, "csv_readings"), "all")
+    return loaded.select("sensor_id", "ts", "line_id", "component_id", "value", "is_anomaly", "iso_zone", "is_failure_event",
+                         "failure_mode", "r_derated", "arrhenius_factor", "cascade_flag", "cycle_number", "health_score")
+
+
+def delivery_load(spark, tables_dir) -> DataFrame:
+    """Load each day's telemetry delivery into one readings table and report what it brought."""
+    p = Plant(spark, tables_dir)
+    return loads.load_deliveries(p.telemetry, p.channels, _store(spark, tables_dir, "delivered_readings"))
+
+
+def load_dry_run(spark, tables_dir) -> DataFrame:
+    """Rows of each source that a load into an empty store would add, reject or find repeated; writes nothing."""
     p = Plant(spark, tables_dir)
-    target = _store(spark, tables_dir, "stream_readings")
-    checkpoint = _store(spark, tables_dir, "stream_readings_checkpoint")
-    query = start_readings_stream(spark, tables_dir, "telemetry*.parquet", p.channels, target, checkpoint)
-    query.awaitTermination()
-    return read_readings(spark, target).select("sensor_id", "ts", "component_id", "value", "is_anomaly",
-                                               "iso_zone", "cycle_number", "health_score")
+    return qa.load_preview({name: p.table(name) for name in PLANT_TABLES})
 
 
 def failure_history_load(spark, tables_dir) -> DataFrame:

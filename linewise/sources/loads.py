@@ -8,6 +8,7 @@ broke.
 
 from __future__ import annotations
 
+import json
 import logging
 import os
 import uuid
@@ -16,9 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linewise.operators.quality import (READING_COLUMNS, clean_readings, telemetry_rejects, validate_counts,
-                                        validate_stoppages)
+from linewise.operators.quality import (READING_COLUMNS, arrival_order, clean_readings, only_rejects, shape_readings,
+                                        tag_telemetry, telemetry_rejects, validate_counts, validate_stoppages)
 from linewise.operators.reliability import FAILURE_COLUMNS, failure_history
+from linewise.sources.csv import tag_csv_lines
+from linewise.sources.dated import DatedTable
 from linewise.sources.store import append_new, table_exists, write_quarantine
 
 
@@ -62,6 +65,89 @@ def load_readings(telemetry: DataFrame, channels: DataFrame, target: str, batch:
     return LoadReport(added, q)
 
 
+# Readings that later copies can replace, and readings that keep the CSV line they came from.
+MERGED_READINGS = (
+    "sensor_id bigint, ts timestamp, component_id bigint, value double, is_anomaly int, iso_zone string, "
+    "is_failure_event int, failure_mode string, r_derated double, arrhenius_factor double, cascade_flag int, "
+    "cycle_number bigint, health_score double, rpm_rated double, sensor_type string, received_ts timestamp, date date")
+CSV_READINGS = MERGED_READINGS.replace("received_ts timestamp", "line_id bigint")
+
+
+def merge_telemetry(telemetry: DataFrame, channels: DataFrame, target: str, batch: str,
+                    notes=None) -> tuple[DatedTable, set]:
+    """Merge raw telemetry into the readings table at ``target``; returns it and the dates of the valid rows.
+
+    Of several copies of a reading the first in arrival order stays, and replaces a stored
+    one.  Rejected rows go to ``<target>_rejects`` under ``batch``.  For ``notes`` see ``DatedTable.merge``.
+    """
+    tagged = tag_telemetry(telemetry, channels).persist()
+    write_quarantine(only_rejects(tagged), target.rstrip("/") + "_rejects", batch)
+    readings = shape_readings(tagged.filter("reject_reason is null")).withColumn("date", F.to_date("ts"))
+    table = DatedTable(telemetry.sparkSession, target, MERGED_READINGS)
+    dates = table.merge(readings, ["sensor_id", "ts"], arrival_order(readings.columns), notes)
+    tagged.unpersist()
+    return table, dates
+
+
+DELIVERY = "delivery_date date, received bigint, rejected bigint, added bigint, repeated bigint, table_rows bigint"
+
+
+def load_deliveries(telemetry: DataFrame, channels: DataFrame, target: str) -> DataFrame:
+    """Load all deliveries in ``telemetry`` that the readings table at ``target`` has not seen yet.
+
+    A delivery is all telemetry received on one UTC date.  Each brings one row of the
+    report: its rows, those rejected, readings added, copies of readings, and readings in the
+    table afterwards.  The report is stored with the table's version, so a load that fails
+    leaves neither.  Several new deliveries are loaded together, with the same result as one
+    by one.  Returns the report on all deliveries loaded so far.
+    """
+    spark = telemetry.sparkSession
+    report = lambda: DatedTable(spark, target, MERGED_READINGS).notes().select(F.from_json("note", DELIVERY).alias("d")).select("d.*")
+    loaded = {r.delivery_date: r.table_rows for r in report().collect()}  # a row per day
+    received = F.to_date("received_ts")
+    new = telemetry.filter(received.isNotNull() & ~received.isin(set(loaded)) if loaded else received.isNotNull())
+    tagged = tag_telemetry(new, channels)
+    counts = {r.day: r for r in tagged.groupBy(received.alias("day")).agg(
+        F.count("*").alias("received"), F.count("reject_reason").alias("rejected")).collect()}
+    if not counts:
+        return report()
+
+    def lines(winners: DataFrame) -> list[str]:
+        added = dict(winners.filter("not replaces").groupBy(received).count().collect())
+        total, out = max(loaded.values(), default=0), []
+        for day, n in sorted(counts.items()):
+            new_rows = added.get(day, 0)
+            total += new_rows
+            out.append(json.dumps({"delivery_date": str(day), "received": n.received, "rejected": n.rejected, "added": new_rows,
+                                   "repeated": n.received - n.rejected - new_rows, "table_rows": total}))
+        return out
+
+    merge_telemetry(new, channels, target, f"{min(counts)}-{max(counts)}", lines)
+    log.info("%d deliveries loaded into %s", len(counts), target)
+    return report()
+
+
+def load_csv_lines(lines: DataFrame, channels: DataFrame, target: str, batch: str) -> DataFrame:
+    """Load telemetry delivered as lines of CSV files into the table at ``target`` and return the table.
+
+    See ``linewise.sources.csv.tag_csv_lines`` for the lines accepted.  Of several lines
+    for one reading that with the least line_id stays.  Rejected lines go to ``<target>_rejects`` with a reason.
+    """
+    parsed = tag_csv_lines(lines).persist()
+    # rows that cannot be read need no check of their values
+    tagged = tag_telemetry(parsed.filter("line_reason is null"), channels).persist()
+    raw = ["line_id", "file_name", "line"]
+    rejects = parsed.filter("line_reason is not null").select(*raw, F.col("line_reason").alias("reject_reason")).union(
+        tagged.filter("reject_reason is not null").select(*raw, "reject_reason"))
+    write_quarantine(rejects, target.rstrip("/") + "_rejects", batch)
+    readings = shape_readings(tagged.filter("reject_reason is null"), "line_id").withColumn("date", F.to_date("ts"))
+    table = DatedTable(lines.sparkSession, target, CSV_READINGS)
+    table.merge(readings, ["sensor_id", "ts"], [F.col("line_id")])
+    tagged.unpersist()
+    parsed.unpersist()
+    return table.read()
+
+
 def load_failures(ttf: DataFrame, target: str) -> LoadReport:
     """Append completed life cycles once per (component_id, cycle_number), with the gamma factor."""
     f = failure_history(ttf).select(*FAILURE_COLUMNS)

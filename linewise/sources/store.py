@@ -26,6 +26,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
                                   if not s.getPath().getName().startswith(("_", "."))]) > 0)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isFile()
+
+
 def append_new(df: DataFrame, target: str, keys, partition_by: str | None = None) -> int:
     """Append the rows of ``df`` whose ``keys`` are not in ``target``; return how many were added.
 

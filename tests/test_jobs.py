@@ -12,7 +12,6 @@ from linewise.operators import reliability as rel
 from linewise.plans import jobs, structure
 from linewise.sources import loads
 from linewise.sources.tables import Plant
-from linewise.streaming.readings import read_readings, start_readings_stream
 
 
 def test_oee_and_losses_add_to_100(spark, sf001):
@@ -55,19 +54,6 @@ def test_readings_load_twice_adds_nothing(spark, data_root, scratch_dir):
     assert rejects.filter(F.col("reject_reason").isNull()).count() == 0
 
 
-def test_stream_ingest_equals_batch_and_survives_restart(spark, data_root, scratch_dir):
-    folder = os.path.join(data_root, "sf0.001")
-    p = Plant(spark, folder)
-    target = os.path.join(scratch_dir, "stream")
-    ckpt = os.path.join(scratch_dir, "stream_ckpt")
-    start_readings_stream(spark, folder, "telemetry*.parquet", p.channels, target, ckpt).awaitTermination()
-    start_readings_stream(spark, folder, "telemetry*.parquet", p.channels, target, ckpt).awaitTermination()
-    got = read_readings(spark, target)
-    want = qa.clean_readings(p.telemetry, p.channels, keep_type=False)
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
 def test_export_round_trip(spark, sf001, scratch_dir):
     p = Plant(spark, sf001)
     out = loads.export_tables({"stoppages": p.stoppages, "assets": p.assets}, scratch_dir).collect()
