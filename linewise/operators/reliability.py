@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,14 +39,24 @@ def hours_between(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 3.6e9
 
 
+def _file_order(df: DataFrame) -> Column:
+    """Sorts rows by the file that they were read from and their place in it."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    try:
+        df.select(place)
+    except AnalysisException:
+        return F.struct(F.monotonically_increasing_id())
+    return place
+
 
 def failure_history(ttf: DataFrame) -> DataFrame:
     """One row per (component_id, cycle_number); the first row in file order wins.
 
-    Adds gamma_factor = Γ(1 + 1/β), eta_effective_h, and t_failure_abs: hours
+    Files follow each other by path, whatever their sizes.  Rows that come from no file
+    are taken in the order of their partitions.  Adds gamma_factor = Γ(1 + 1/β), eta_effective_h, and t_failure_abs: hours
     from the epoch to the failure with missing repairs counted as 0.
     """
-    ordered = ttf.withColumn("_order", F.monotonically_increasing_id())
+    ordered = ttf.select("*", _file_order(ttf).alias("_order"))
     first = Window.partitionBy("component_id", "cycle_number").orderBy("_order")
     f = ordered.withColumn("_rn", F.row_number().over(first)).filter("_rn = 1")
     life = Window.partitionBy("component_id").orderBy("cycle_number").rowsBetween(Window.unboundedPreceding, -1)
