@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from linewise.functions.quantiles import SINGLE_TASK_BYTES, fits_one_task, running_counts
+from linewise.functions.quantiles import running_counts
 from linewise.session import ensure_checkpoint_dir
 
 # Python workers get this module's functions with the task, so they need not import the package.
@@ -68,13 +68,10 @@ def _guarded_r(prefix: str, min_periods: int):
     return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
 
 
-def average_ranks(values: DataFrame, keys, value: str, out: str, **split) -> DataFrame:
-    """Average rank of ``value`` within ``keys``: rows up to and including its ties, less (ties - 1) / 2.
-
-    ``split`` passes sizing limits on to ``running_counts``.
-    """
+def average_ranks(values: DataFrame, keys, value: str, out: str) -> DataFrame:
+    """Average rank of ``value`` within ``keys``: rows up to and including its ties, less (ties - 1) / 2."""
     h = values.groupBy(*keys, value).agg(F.count("*").alias("_c"))
-    h = running_counts(h, keys, value, "_c", **split)
+    h = running_counts(h, keys, value, "_c")
     return h.select(*keys, value, (F.col("_cum") - (F.col("_c") - 1) / 2.0).alias(out))
 
 
@@ -83,34 +80,25 @@ def _snap(c: str):
     return F.col(c).cast("decimal(38,12)").cast("double").alias(c)
 
 
-def correlate(pairs: DataFrame, group, min_periods: int = MIN_PERIODS, single_task_bytes: int = SINGLE_TASK_BYTES,
-              **split) -> DataFrame:
+def correlate(pairs: DataFrame, group, min_periods: int = MIN_PERIODS) -> DataFrame:
     """n, Pearson and Spearman per (group..., var_a, var_b).
 
     Values are snapped to 12 decimals, so equal values computed in different
-    summation orders tie.  Small inputs (by the optimizer's estimate) rank
-    the rows of each pair in one window.  Larger inputs take ranks from one
-    histogram of (pair, side, value) with running counts per value range and
-    join them back on the value; the pair table is checkpointed first so
+    summation orders tie.  Ranks come from one histogram of (pair, side, value)
+    and are joined back on the value; the pair table is checkpointed first so
     every read sees the same values.  One aggregate then gives the moments
     of the values and of their ranks.
     """
     keys = list(group) + PAIR
-    pairs = pairs.select(*keys, _snap("x"), _snap("y"))
-    if fits_one_task(pairs, single_task_bytes):
-        by_pair = Window.partitionBy(*keys)
-        ranked = pairs.withColumns({
-            "_rx": F.rank().over(by_pair.orderBy("x")) + (F.count("*").over(Window.partitionBy(*keys, "x")) - 1) / 2.0,
-            "_ry": F.rank().over(by_pair.orderBy("y")) + (F.count("*").over(Window.partitionBy(*keys, "y")) - 1) / 2.0})
-    else:
-        ensure_checkpoint_dir(pairs.sparkSession)
-        pairs = pairs.checkpoint()
-        sides = pairs.select(*keys, F.lit("x").alias("_side"), F.col("x").alias("_v")).unionByName(
-            pairs.select(*keys, F.lit("y").alias("_side"), F.col("y").alias("_v")))
-        ranks = average_ranks(sides, keys + ["_side"], "_v", "_r", single_task_bytes=single_task_bytes, **split)
-        rx = ranks.filter(F.col("_side") == "x").select(*keys, F.col("_v").alias("x"), F.col("_r").alias("_rx"))
-        ry = ranks.filter(F.col("_side") == "y").select(*keys, F.col("_v").alias("y"), F.col("_r").alias("_ry"))
-        ranked = pairs.join(rx, keys + ["x"]).join(ry, keys + ["y"])
+    ensure_checkpoint_dir(pairs.sparkSession)
+    pairs = pairs.select(*keys, _snap("x"), _snap("y")).checkpoint()
+    sides = pairs.select(*keys, F.explode(F.array(
+        F.struct(F.lit("x").alias("_side"), F.col("x").alias("_v")),
+        F.struct(F.lit("y").alias("_side"), F.col("y").alias("_v")))).alias("_s")).select(*keys, "_s.*")
+    ranks = average_ranks(sides, keys + ["_side"], "_v", "_r")
+    rx = ranks.filter(F.col("_side") == "x").select(*keys, F.col("_v").alias("x"), F.col("_r").alias("_rx"))
+    ry = ranks.filter(F.col("_side") == "y").select(*keys, F.col("_v").alias("y"), F.col("_r").alias("_ry"))
+    ranked = pairs.join(rx, keys + ["x"]).join(ry, keys + ["y"])
     j = ranked.groupBy(*keys).agg(*_pearson_agg("x", "y", "p"), F.covar_samp("_rx", "_ry").alias("s_cov"),
                                   F.stddev_samp("_rx").alias("s_sx"), F.stddev_samp("_ry").alias("s_sy"))
     return j.select(*keys, F.col("n").cast("bigint"), _guarded_r("p", min_periods).alias("pearson"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.columns import ratio
+from linewise.functions.ordering import in_order, over_maximum
 
 # Composite criticality weights: structural risk, Weibull unreliability, alarm breaches.
 CRITICALITY_WEIGHTS = {"structural": 0.40, "unreliability": 0.35, "breach": 0.25}
@@ -178,25 +179,15 @@ def betweenness(assets: DataFrame, paths: DataFrame) -> DataFrame:
         F.coalesce("_b", F.lit(0.0)) / ((n - 1) * (n - 2))).alias("betweenness"))
 
 
-def _scaled(col: str, scope) -> F.Column:
-    w = Window.partitionBy(*scope) if scope else Window.partitionBy()
-    m = F.max(col).over(w)
-    return F.when(m > 0, F.col(col) / m).otherwise(0.0)
-
-
 def structural_risk(between: DataFrame, reach: DataFrame, assets: DataFrame, scope=()) -> DataFrame:
     """0.5 betweenness + 0.3 reach + 0.2 exposure, each over its maximum in the scope; ranked."""
     j = between.join(reach.select("component_id", "reach", "exposure"), "component_id")
     if scope:
         j = j.join(assets.select("component_id", *scope), "component_id")
-    wt = STRUCTURAL_WEIGHTS
-    score = (wt["betweenness"] * _scaled("betweenness", scope) + wt["reach"] * _scaled("reach", scope)
-             + wt["exposure"] * _scaled("exposure", scope))
-    j = j.withColumn("score", score)
-    w = Window.partitionBy(*scope) if scope else Window.partitionBy()
-    return j.select("component_id", "betweenness", "reach", "exposure", "score",
-                    F.row_number().over(w.orderBy(F.col("score").desc(), "component_id")).cast("int")
-                    .alias("risk_rank"))
+    j = over_maximum(j, {f"_{name}": name for name in STRUCTURAL_WEIGHTS}, scope)
+    score = sum(weight * F.col(f"_{name}") for name, weight in STRUCTURAL_WEIGHTS.items())
+    j = in_order(j.withColumn("score", score), -F.col("score"), scope, ties=["component_id"])
+    return j.select("component_id", "betweenness", "reach", "exposure", "score", F.col("_row").cast("int").alias("risk_rank"))
 
 
 def simple_path_lengths(edges: DataFrame, lines: DataFrame) -> DataFrame:
@@ -262,14 +253,13 @@ def criticality_index(structural: DataFrame, snapshot: DataFrame, breach: DataFr
          .join(snapshot.select("component_id", F.col("unreliability").alias("_u")), "component_id", "left")
          .join(breach.select("component_id", F.col("breach_rate").alias("_b")), "component_id", "left")
          .fillna(0.0, subset=["_s", "_u", "_b"]))
-    j = j.withColumns({"structural": w["structural"] * _scaled("_s", ()),
-                       "unreliability": w["unreliability"] * _scaled("_u", ()),
-                       "breach": w["breach"] * _scaled("_b", ())})
+    parts = {"structural": "_s", "unreliability": "_u", "breach": "_b"}
+    j = over_maximum(j, parts).withColumns({name: w[name] * F.col(name) for name in parts})
     j = j.withColumn("index", F.col("structural") + F.col("unreliability") + F.col("breach"))
     tier = (F.when(F.col("index") >= 0.75, "Critical").when(F.col("index") >= 0.50, "High")
             .when(F.col("index") >= 0.25, "Moderate").otherwise("Low"))
-    rank = F.row_number().over(Window.orderBy(F.col("index").desc(), "component_id")).cast("int")
-    return j.select("component_id", "structural", "unreliability", "breach", "index", rank.alias("crit_rank"),
+    j = in_order(j, -F.col("index"), ties=["component_id"])
+    return j.select("component_id", "structural", "unreliability", "breach", "index", F.col("_row").cast("int").alias("crit_rank"),
                     tier.alias("tier"))
 
 
@@ -279,9 +269,9 @@ def risk_profile(criticality: DataFrame, mean_health: DataFrame) -> DataFrame:
     c = c.withColumn("health_criticality", F.col("index") * (100 - F.col("mean_health")) / 100)
     long = c.unpivot(["component_id", "tier", "health_criticality"],
                      ["structural", "unreliability", "breach", "index"], "score", "value")
-    w = Window.partitionBy("score")
-    return long.select("component_id", "score", "value", F.avg("value").over(w).alias("fleet_mean"),
-                       F.dense_rank().over(w.orderBy(F.col("value").desc())).cast("int").alias("dense_rank"),
+    means = long.groupBy("score").agg(F.avg("value").alias("fleet_mean"))
+    long = in_order(long, -F.col("value"), ["score"]).join(means, "score")
+    return long.select("component_id", "score", "value", "fleet_mean", F.col("_dense").cast("int").alias("dense_rank"),
                        F.col("tier").alias("worst_tier"), "health_criticality")
 
 

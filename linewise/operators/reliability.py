@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.columns import first_by_order, gamma_fn, null_safe_product, ratio, round_half_away, year_month
+from linewise.functions.ordering import in_order
 
 # Boltzmann constant in eV/K and the offset from Celsius to kelvin.
 BOLTZMANN_EV = 8.617e-5
@@ -184,10 +185,11 @@ def mtbf_sequence(failures: DataFrame, assets: DataFrame) -> DataFrame:
     f = failures.join(a, "component_id", "left")
     f = f.withColumns({"prev_ttf": F.lag("ttf_hours").over(asset),
                        "running_mtbf": F.avg("ttf_hours").over(asset.rowsBetween(Window.unboundedPreceding, 0))})
+    f = in_order(f, F.col("ttf_hours"), ["cycle_number"])
     return f.select("component_id", "cycle_number", "ttf_hours", "prev_ttf",
                     (F.col("ttf_hours") - F.col("prev_ttf")).alias("ttf_change"), "running_mtbf", "weibull_mtbf",
                     ratio("running_mtbf", "weibull_mtbf").alias("ratio"),
-                    F.rank().over(Window.partitionBy("cycle_number").orderBy("ttf_hours")).alias("cycle_rank"))
+                    F.col("_rank").cast("int").alias("cycle_rank"))
 
 
 def mttr_sequence(failures: DataFrame) -> DataFrame:
@@ -197,11 +199,11 @@ def mttr_sequence(failures: DataFrame) -> DataFrame:
     f = f.withColumns({"prev_repair": F.lag("repair_hours").over(asset),
                        "running_mttr": F.avg("repair_hours").over(upto),
                        "_mtbf": F.avg("ttf_hours").over(upto)})
+    f = in_order(f, -F.col("repair_hours"), ["cycle_number"])
     return f.select("component_id", "cycle_number", "repair_hours", "prev_repair",
                     (F.col("repair_hours") - F.col("prev_repair")).alias("repair_change"), "running_mttr",
                     ratio("_mtbf", F.col("_mtbf") + F.col("running_mttr")).alias("running_availability"),
-                    F.rank().over(Window.partitionBy("cycle_number").orderBy(F.col("repair_hours").desc()))
-                    .alias("cycle_rank"))
+                    F.col("_rank").cast("int").alias("cycle_rank"))
 
 
 def mtbf_ranking(failures: DataFrame) -> DataFrame:
@@ -210,22 +212,24 @@ def mtbf_ranking(failures: DataFrame) -> DataFrame:
         F.max("ttf_hours").alias("max_ttf"), F.stddev_pop("ttf_hours").alias("_sd"))
     g = g.withColumns({"cov": ratio("_sd", "mean_ttf"), "failures_per_1000h": ratio(F.lit(1000.0), "mean_ttf")})
     m, r, c = round_half_away("mean_ttf", 2), round_half_away("failures_per_1000h", 2), round_half_away("cov", 2)
-    return g.select("component_id", "failures", "mean_ttf", "min_ttf", "max_ttf", "cov", "failures_per_1000h",
-                    F.rank().over(Window.orderBy(m.desc())).alias("reliability_rank"),
-                    F.rank().over(Window.orderBy(r.desc())).alias("risk_rank"),
-                    F.rank().over(Window.orderBy(c.asc())).alias("predictability_rank"),
-                    (F.rank().over(Window.orderBy(m.asc())) + F.rank().over(Window.orderBy(c.desc())))
-                    .alias("priority"))
+    first = lambda x: F.coalesce(x, F.lit(float("-inf")))  # ascending ranks begin with unknown values
+    orders = {"reliability_rank": -m, "risk_rank": -r, "predictability_rank": first(c), "by_life": first(m), "by_spread": -c}
+    ranks = g.select("component_id", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("order"), x.alias("x")) for name, x in orders.items()])).alias("o")).select("component_id", "o.*")
+    ranks = in_order(ranks, F.col("x"), ["order"]).groupBy("component_id").pivot("order", list(orders)).agg(
+        F.first("_rank").cast("int"))
+    return g.join(ranks, "component_id").select(
+        "component_id", "failures", "mean_ttf", "min_ttf", "max_ttf", "cov", "failures_per_1000h", "reliability_rank",
+        "risk_rank", "predictability_rank", (F.col("by_life") + F.col("by_spread")).alias("priority"))
 
 
 def weibull_points(failures: DataFrame, assets: DataFrame, by: str = "component_name") -> DataFrame:
     """Median-rank probability plot points per group (groups of at least 2 failures)."""
     names = assets.select("component_id", F.col(by).alias("_group"))
     f = failures.drop(*[c for c in ("component_name",) if by == "component_name"]).join(names, "component_id")
-    grp = Window.partitionBy("_group")
-    f = f.withColumns({"i": F.row_number().over(grp.orderBy("ttf_hours", "component_id", "cycle_number")),
-                       "n": F.count("*").over(grp)})
-    f = f.filter("n >= 2")
+    sizes = f.groupBy("_group").agg(F.count("*").alias("n")).filter("n >= 2")
+    f = in_order(f.join(sizes, "_group"), F.col("ttf_hours"), ["_group"], ties=["component_id", "cycle_number"])
+    f = f.withColumn("i", F.col("_row").cast("int"))
     fr = (F.col("i") - 0.3) / (F.col("n") + 0.4)
     return f.select(F.col("_group").alias(by), "component_id", "cycle_number", "i", "n", fr.alias("f"),
                     F.log("ttf_hours").alias("x"), F.log(-F.log(1 - fr)).alias("y"))

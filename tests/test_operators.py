@@ -234,29 +234,32 @@ def test_percentiles_and_ranks_across_many_value_buckets(spark):
     xs = np.concatenate([rng.normal(size=3000), np.round(rng.exponential(size=2000), 1)])
     ys = xs * 0.5 + rng.normal(size=len(xs))
     df = spark.createDataFrame([("g", float(x), float(y)) for x, y in zip(xs, ys)], "g string, x double, y double")
-    for split in ({}, {"single_task_bytes": 0, "max_group_values": 50, "buckets": 16}):
-        got = exact_percentiles(df, ["g"], "x", [0.01, 0.37, 0.5, 0.99], **split).collect()[0]
+    for ranges in (64, 3):
+        got = exact_percentiles(df, ["g"], "x", [0.01, 0.37, 0.5, 0.99], ranges=ranges).collect()[0]
         for p in (0.01, 0.37, 0.5, 0.99):
             assert math.isclose(got[f"p{int(round(p * 100)):02d}"], float(np.percentile(xs, p * 100)), rel_tol=1e-12)
     overall = exact_percentiles(df.withColumn("g", F.lit(None).cast("string")), ["g"], "x", [0.5]).collect()[0]
     assert overall.g is None and math.isclose(overall.p50, float(np.median(xs)), rel_tol=1e-12)
     pdf = pd.DataFrame({"x": xs, "y": ys}).rank(method="average")
-    whole = co.correlate(co.fixed_pairs(df, ["g"], ["x", "y"]), ["g"]).collect()[0]
-    split = co.correlate(co.fixed_pairs(df, ["g"], ["x", "y"]), ["g"], single_task_bytes=0, buckets=8,
-                         max_group_values=100).collect()[0]
-    for r in (whole, split):
-        assert math.isclose(r.spearman, pdf.x.corr(pdf.y), rel_tol=1e-9)
+    got = co.correlate(co.fixed_pairs(df, ["g"], ["x", "y"]), ["g"]).collect()[0]
+    assert math.isclose(got.spearman, pdf.x.corr(pdf.y), rel_tol=1e-9)
 
 
-def test_running_counts_split_path_matches_whole_path(spark):
-    from linewise.functions.quantiles import running_counts
+@pytest.mark.parametrize("ranges", [64, 2])
+def test_places_and_sums_equal_whole_windows(spark, ranges):
+    from pyspark.sql import Window
+    from linewise.functions.ordering import in_order
     rng = np.random.default_rng(23)
-    vals = [("a", float(v)) for v in np.round(rng.normal(size=3000), 3)] + [(None, float(v)) for v in range(50)]
-    hist = spark.createDataFrame(vals, "g string, v double").groupBy("g", "v").agg(F.count("*").alias("c"))
-    whole = {(r.g, r.v): (r._cum, r._n) for r in running_counts(hist, ["g"], "v", "c").collect()}
-    split = {(r.g, r.v): (r._cum, r._n) for r in running_counts(hist, ["g"], "v", "c", buckets=8,
-                                                                max_group_values=10, single_task_bytes=0).collect()}
-    assert whole == split and len(whole) == hist.count()
+    rows = [("a", float(v)) for v in np.round(rng.normal(size=2000), 2)] + [(None, float(v % 7)) for v in range(50)]
+    rows += [("a", None), (None, None), (None, None), ("one", 4.0)]
+    df = spark.createDataFrame([(k, g, v, k % 5) for k, (g, v) in enumerate(rows)], "k long, g string, v double, n long")
+    for keys in (["g"], []):
+        by = Window.partitionBy(*keys).orderBy(F.col("v").asc_nulls_last())
+        full = Window.partitionBy(*keys).orderBy(F.col("v").asc_nulls_last(), "k")
+        want = df.select("k", F.rank().over(by), F.dense_rank().over(by), F.row_number().over(full),
+                         F.sum("n").over(full.rowsBetween(Window.unboundedPreceding, 0)))
+        got = in_order(df, F.col("v"), keys, ties=["k"], sums=["n"], ranges=ranges)
+        assert sorted(map(tuple, got.select("k", "_rank", "_dense", "_row", "_upto_n").collect())) == sorted(map(tuple, want.collect()))
 
 
 @pytest.mark.parametrize("n", [8, 30, 200])
