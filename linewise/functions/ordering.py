@@ -1,9 +1,9 @@
 """Ranks and running sums over groups of any size.
 
 A window puts each group in order in one task, which a fleet-wide rank makes the whole
-fleet.  Here a group is cut at approximate quantiles into ranges of about equal size.
-Each range is put in order on its own, after the totals of the ranges before it.  The
-result is exact, as equal values always fall into one range.
+fleet.  Here Spark deals all rows into ranges by group and value, so a large group lies in
+several ranges.  Each is put in order on its own, after the totals of the ranges before
+it.  The result is exact, as equal values always fall into one range.
 """
 
 from __future__ import annotations
@@ -14,26 +14,23 @@ from pyspark.sql import functions as F
 from linewise.functions.columns import join_null_safe
 from linewise.session import ensure_checkpoint_dir
 
-RANGES = 64
 
-
-def in_order(df: DataFrame, value: Column, keys=(), ties=(), sums=(), ranges: int = RANGES) -> DataFrame:
+def in_order(df: DataFrame, value: Column, keys=(), ties=(), sums=(), ranges: int | None = None) -> DataFrame:
     """Add the place of each row within its group when ordered by ``value`` (numeric, nulls last) and then ``ties``.
 
     Adds _rank and _dense (equal for equal values), _row (different for all rows) and, for
     each column in ``sums``, _upto_<column>: its sum up to and including the row.  Groups are given by
-    ``keys``, whose values may be null; without keys all rows are one group.
+    ``keys``, whose values may be null; without keys all rows are one group.  Spark chooses the
+    number of ranges by the size of the data unless ``ranges`` does.
 
     ``df`` is checkpointed, so it is computed once and every step sees the same values.
     """
     keys, sums = list(keys), list(sums)
     ensure_checkpoint_dir(df.sparkSession)
-    rows = df.withColumn("_value", value.cast("double")).checkpoint()
-    steps = [k / ranges for k in range(1, ranges)]
-    bounds = rows.groupBy(*keys).agg(F.percentile_approx("_value", steps, 20 * ranges).alias("_bounds"))
-    rows = join_null_safe(rows, bounds, keys) if keys else rows.crossJoin(F.broadcast(bounds))  # one row
-    below = F.size(F.filter("_bounds", lambda b: b < F.col("_value")))
-    rows = rows.withColumn("_range", F.when(F.col("_value").isNull(), ranges).otherwise(below)).drop("_bounds")
+    by = [*keys, F.col("_value").asc_nulls_last()]
+    rows = df.withColumn("_value", value.cast("double"))
+    rows = rows.repartitionByRange(ranges, *by) if ranges else rows.repartitionByRange(*by)
+    rows = rows.withColumn("_range", F.spark_partition_id()).checkpoint()
 
     zero = lambda c: F.coalesce(c, F.lit(0))
     totals = rows.groupBy(*keys, "_range").agg(
@@ -42,8 +39,8 @@ def in_order(df: DataFrame, value: Column, keys=(), ties=(), sums=(), ranges: in
     earlier = totals.select(*keys, "_range", *[zero(F.sum(c).over(before)).alias(c) for c in
                                                ("_rows", "_values", *[f"_all_{c}" for c in sums])])
     rows = join_null_safe(rows, earlier, [*keys, "_range"])
-    in_range = Window.partitionBy(*keys, "_range").orderBy(F.col("_value").asc_nulls_last(), *ties)
     by_value = Window.partitionBy(*keys, "_range").orderBy(F.col("_value").asc_nulls_last())
+    in_range = Window.partitionBy(*keys, "_range").orderBy(F.col("_value").asc_nulls_last(), *ties)
     upto = in_range.rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumns({
         "_rank": F.col("_rows") + F.rank().over(by_value), "_dense": F.col("_values") + F.dense_rank().over(by_value),
