@@ -1,8 +1,4 @@
-"""Display enrichments of readings, shifts, stoppages, failures and assets.
-
-Row-wise derived columns and labels that reports slice by; each is a plain
-projection that stays inside whole-stage code generation.
-"""
+"""Columns that reports slice by, derived row by row from readings, shifts, stoppages, failures and assets."""
 
 from __future__ import annotations
 
@@ -11,31 +7,9 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewise.operators.intervals import derive_duration
 from linewise.operators.reliability import hours_after
 
-# Time-of-day periods of a reading: label by hour range [start, end).
-READING_PERIODS = [(0, 8, "before 8 am"), (8, 16, "8 am to 4 pm"), (16, 24, "after 4 pm")]
-# Vibration severity zone labels.
-ZONE_LABELS = {"A": "as after installation", "B": "fit for continuous running", "C": "repair soon", "D": "stop the machine"}
-# Stoppage category labels.
-CATEGORY_LABELS = {
-    "unplanned_failure": "breakdown",
-    "planned_maintenance": "scheduled service",
-    "changeover": "retooling",
-    "idle": "waiting for work",
-    "cascade_upstream": "stopped by another asset",
-}
-# Maintenance strategy labels.
-STRATEGY_LABELS = {"PM": "serviced by calendar", "CBM": "serviced by measured wear",
-                   "PM_CBM": "serviced by calendar and wear"}
-
-
-def _lookup(col: Column, mapping: dict, default=None) -> Column:
-    out = None
-    for key, label in mapping.items():
-        out = F.when(col == key, label) if out is None else out.when(col == key, label)
-    return out.otherwise(default) if default is not None else out
-
 
 def week_of_year_monday(d: Column) -> Column:
     """Week number where weeks start on Monday and the week holding 1 January is week 1."""
@@ -45,42 +19,37 @@ def week_of_year_monday(d: Column) -> Column:
 
 
 def enrich_readings(readings: DataFrame) -> DataFrame:
-    """Health from reliability, date key, hour, time-of-day period and zone label."""
+    """Add health in percent, date, hour and period: Night before 8, Day before 16, then Evening."""
     hour = F.hour("ts")
-    period = None
-    for lo, hi, label in READING_PERIODS:
-        cond = (hour >= lo) & (hour < hi)
-        period = F.when(cond, label) if period is None else period.when(cond, label)
     return readings.withColumns({
         "health_percent": F.col("r_derated") * 100,
-        "reading_date": F.to_date("ts"),
-        "reading_hour": hour,
-        "time_of_day": period,
-        "zone_advice": _lookup(F.col("iso_zone"), ZONE_LABELS),
+        "date": F.to_date("ts"),
+        "hour": hour,
+        "period": F.when(hour < 8, "Night").when(hour < 16, "Day").when(hour < 24, "Evening"),
     })
 
 
 def enrich_shifts(shifts: DataFrame) -> DataFrame:
-    """Month, Monday week (1 January in week 1), quarter, month name, date label, shift number in day."""
+    """Add month, Monday week (1 January in week 1), quarter and the number of the shift in its day."""
     h = F.hour("planned_start_ts")
     return shifts.withColumns({
-        "shift_month": F.month("shift_date"),
-        "shift_week": week_of_year_monday(F.col("shift_date")),
-        "shift_quarter": F.quarter("shift_date"),
-        "shift_month_name": F.date_format("shift_date", "MMM"),
-        "shift_date_label": F.date_format("shift_date", "yyyy-MM-dd"),
-        "shift_number_in_day": F.when(h < 8, 1).when(h < 16, 2).otherwise(3),
+        "month": F.month("shift_date"),
+        "week": week_of_year_monday(F.col("shift_date")),
+        "quarter": F.quarter("shift_date"),
+        "shift_number": F.when(h < 8, 1).when(h < 16, 2).otherwise(3),
     })
 
 
 def enrich_downtime(stoppages: DataFrame) -> DataFrame:
-    """Duration in hours, cascade and unplanned flags, and a category label."""
-    cat = F.col("downtime_category")
-    return stoppages.withColumns({
-        "duration_hours": F.col("duration_min") / 60.0,
-        "is_cascade": F.when(cat == "cascade_upstream", 1).otherwise(0),
-        "is_unplanned": F.when(cat == "unplanned_failure", 1).otherwise(0),
-        "downtime_reason": _lookup(cat, CATEGORY_LABELS, "not stated"),
+    """Add the minutes from start to end, the recorded duration in hours, and cascade and unplanned flags.
+
+    Recorded durations can differ from the times, so both are given.
+    """
+    category = F.col("downtime_category")
+    return derive_duration(stoppages, "start_ts", "end_ts", "elapsed_min").withColumns({
+        "duration_h": F.col("duration_min") / 60.0,
+        "is_cascade": F.when(category == "cascade_upstream", 1).otherwise(0),
+        "is_unplanned": F.when(category == "unplanned_failure", 1).otherwise(0),
     })
 
 
@@ -92,17 +61,11 @@ def enrich_failures(failures: DataFrame, epoch: _dt.datetime | None = None) -> D
 
 
 def label_assets(assets: DataFrame, channels: DataFrame) -> DataFrame:
-    """Position, strategy and thermal-model labels per asset, with its channel types listed."""
+    """Each asset's place in its line, strategy, whether it has a thermal model, and its sensor types."""
     sensors = channels.groupBy("component_id").agg(
-        F.count("*").alias("channels"),
-        F.array_join(F.sort_array(F.collect_set("sensor_type")), ", ").alias("sensor_types"))
-    a = assets.select("component_id", "line_id", "component_name", "position_in_chain", "maintenance_strategy",
-                      "activation_energy_ev")
-    j = a.join(sensors, "component_id", "left")
-    return j.select(
-        "component_id", "line_id",
-        F.concat("component_name", F.lit(" (asset "), F.col("position_in_chain").cast("string"), F.lit(" of its line)"))
-        .alias("place_in_line"),
-        _lookup(F.col("maintenance_strategy"), STRATEGY_LABELS, "not stated").alias("service_plan"),
-        F.when(F.col("activation_energy_ev").isNull(), "load cycles").otherwise("temperature").alias("ages_with"),
-        F.coalesce("channels", F.lit(0)).cast("bigint").alias("channels"), "sensor_types")
+        F.count("*").alias("channels"), F.sort_array(F.collect_set("sensor_type")).alias("sensor_types"))
+    return assets.join(sensors, "component_id", "left").select(
+        "component_id", "component_name", "line_id", "position_in_chain", "maintenance_strategy",
+        F.col("activation_energy_ev").isNotNull().alias("has_thermal_model"),
+        F.coalesce("channels", F.lit(0)).cast("bigint").alias("channels"),
+        F.coalesce("sensor_types", F.array().cast("array<string>")).alias("sensor_types"))

@@ -139,24 +139,38 @@ def shapiro_wilk(values: np.ndarray) -> tuple[float, float]:
 
 
 def capped_sample(long: DataFrame, group=GROUP, cap: int = SAMPLE_CAP, seed: int = 42) -> DataFrame:
-    """At most ``cap`` non-null values per group, chosen by a seeded hash of the row.
+    """At most ``cap`` non-null values per group, chosen by a seeded hash of value and copy, so reruns agree.
 
     Groups larger than the cap are first thinned with a hash threshold to
     about 1.2 × cap rows, so the final ordering only ever sees a bounded
     number of rows per group.
     """
     group = list(group)
-    v = long.filter(F.col("x").isNotNull() & ~F.isnan("x"))
-    v = v.withColumn("_u", (F.abs(F.xxhash64(*group, "x", F.monotonically_increasing_id(), F.lit(seed)))
-                            % 1_000_000_007) / 1_000_000_007.0)
-    counts = v.groupBy(*group).agg(F.count("*").alias("_n"))
-    v = join_null_safe(v, counts, group).filter(F.col("_u") < F.lit(1.2 * cap) / F.col("_n"))
-    w = Window.partitionBy(*group).orderBy("_u")
-    return v.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= cap).select(*group, "x")
+    v = long.filter(F.col("x").isNotNull() & ~F.isnan("x")).groupBy(*group, "x").agg(F.count("*").alias("_c"))
+    counts = v.groupBy(*group).agg(F.sum("_c").alias("_n"))
+    copies = v.select(*group, "x", F.explode(F.sequence(F.lit(1), F.col("_c").cast("int"))).alias("_copy"))
+    copies = copies.withColumn("_u", F.pmod(F.xxhash64(*group, "x", "_copy", F.lit(seed)), F.lit(1_000_000_007)) / 1_000_000_007.0)
+    thinned = join_null_safe(copies, counts, group).filter(F.col("_u") < F.lit(1.2 * cap) / F.col("_n"))
+    w = Window.partitionBy(*group).orderBy("_u", "x", "_copy")
+    return thinned.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= cap).select(*group, "x")
+
+
+def moment_test(long: DataFrame, group=GROUP) -> DataFrame:
+    """Jarque-Bera test of all values per group: all_n, jarque_bera and jb_p_value.
+
+    The statistic compares skewness and kurtosis with those of a normal distribution and
+    comes from one aggregate, whatever the size.  It is null for fewer than 3 or equal values.
+    """
+    x = F.when(~F.isnan("x"), F.col("x"))
+    m = long.groupBy(*group).agg(F.count(x).alias("all_n"), F.skewness(x).alias("_g1"), F.kurtosis(x).alias("_g2"),
+                                 F.min(x).alias("_lo"), F.max(x).alias("_hi"))
+    jb = F.when((F.col("all_n") >= 3) & (F.col("_lo") < F.col("_hi")),
+                F.col("all_n") / 6 * (F.col("_g1") * F.col("_g1") + F.col("_g2") * F.col("_g2") / 4))
+    return m.withColumn("jarque_bera", jb).select(*group, "all_n", "jarque_bera", F.exp(-F.col("jarque_bera") / 2).alias("jb_p_value"))
 
 
 def normality_test(long: DataFrame, group=GROUP, cap: int = SAMPLE_CAP) -> DataFrame:
-    """Shapiro-Wilk W, p-value and verdict per group on a capped sample; needs 3 values."""
+    """Shapiro-Wilk W, p-value and verdict per group on a capped sample, and a test of all values beside it; needs 3 values."""
     group = list(group)
     sample = capped_sample(long, group, cap)
     schema = ", ".join(f"{g} string" for g in group) + ", n bigint, w double, p_value double, verdict string"
@@ -169,4 +183,4 @@ def normality_test(long: DataFrame, group=GROUP, cap: int = SAMPLE_CAP) -> DataF
         row.update({"n": n, "w": None if n < 3 else w, "p_value": None if n < 3 else p, "verdict": verdict})
         return pd.DataFrame([row])
 
-    return sample.groupBy(*group).applyInPandas(test, schema)
+    return join_null_safe(sample.groupBy(*group).applyInPandas(test, schema), moment_test(long, group), group, "left")

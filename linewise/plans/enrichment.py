@@ -1,4 +1,4 @@
-"""Jobs adding display columns and labels to readings, shifts, stoppages, failures and assets."""
+"""Jobs adding the columns that reports slice by to readings, shifts, stoppages, failures and assets."""
 
 from __future__ import annotations
 
@@ -9,17 +9,17 @@ from linewise.sources.tables import Plant
 
 
 def enrich_readings(spark, tables_dir) -> DataFrame:
-    """Readings with health from reliability, date, hour, time-of-day period and zone label."""
+    """Readings with health from reliability, date, hour and time-of-day period."""
     return enrich.enrich_readings(Plant(spark, tables_dir).readings)
 
 
 def enrich_shifts(spark, tables_dir) -> DataFrame:
-    """Shifts with month, week, quarter, labels and shift number in the day."""
+    """Shifts with month, week, quarter and shift number in the day."""
     return enrich.enrich_shifts(Plant(spark, tables_dir).shifts)
 
 
 def enrich_downtime(spark, tables_dir) -> DataFrame:
-    """Valid stoppages with hours, cascade and unplanned flags and a category label."""
+    """Valid stoppages with elapsed minutes, hours, and cascade and unplanned flags."""
     return enrich.enrich_downtime(Plant(spark, tables_dir).valid_stoppages)
 
 
@@ -29,6 +29,6 @@ def enrich_failures(spark, tables_dir) -> DataFrame:
 
 
 def label_assets(spark, tables_dir) -> DataFrame:
-    """Asset position, strategy and thermal-model labels with their channel types."""
+    """Place, strategy, thermal model and sensor types of each asset."""
     p = Plant(spark, tables_dir)
     return enrich.label_assets(p.assets, p.channels)

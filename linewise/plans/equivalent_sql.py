@@ -1505,34 +1505,27 @@ FROM n
 
 # Valid stoppages with hours, flags and category label.
 ENRICH_DOWNTIME_SQL = f"""
-SELECT *, duration_min / 60.0 AS duration_hours,
+SELECT *, (epoch_us(end_ts) - epoch_us(start_ts)) / 6e7 AS elapsed_min, duration_min / 60.0 AS duration_h,
        CASE WHEN downtime_category = 'cascade_upstream' THEN 1 ELSE 0 END AS is_cascade,
-       CASE WHEN downtime_category = 'unplanned_failure' THEN 1 ELSE 0 END AS is_unplanned,
-       CASE downtime_category WHEN 'unplanned_failure' THEN 'breakdown'
-            WHEN 'planned_maintenance' THEN 'scheduled service' WHEN 'changeover' THEN 'retooling'
-            WHEN 'idle' THEN 'waiting for work' WHEN 'cascade_upstream' THEN 'stopped by another asset'
-            ELSE 'not stated' END AS downtime_reason
+       CASE WHEN downtime_category = 'unplanned_failure' THEN 1 ELSE 0 END AS is_unplanned
 FROM ({_VALID_STOPPAGES})
 """
 
-# Shifts with month, week (1 January in week 1, Monday start), quarter, labels and shift number.
+# Shifts with month, week (1 January in week 1, Monday start), quarter and shift number.
 ENRICH_SHIFTS_SQL = """
-SELECT *, CAST(month(shift_date) AS INTEGER) AS shift_month,
-       CAST((dayofyear(shift_date) - 1 + (isodow(make_date(year(shift_date), 1, 1)) - 1)) // 7 + 1 AS INTEGER) AS shift_week,
-       CAST(quarter(shift_date) AS INTEGER) AS shift_quarter, strftime(shift_date, '%b') AS shift_month_name,
-       strftime(shift_date, '%Y-%m-%d') AS shift_date_label,
-       CASE WHEN hour(planned_start_ts) < 8 THEN 1 WHEN hour(planned_start_ts) < 16 THEN 2 ELSE 3 END AS shift_number_in_day
+SELECT *, CAST(month(shift_date) AS INTEGER) AS month,
+       CAST((dayofyear(shift_date) - 1 + (isodow(make_date(year(shift_date), 1, 1)) - 1)) // 7 + 1 AS INTEGER) AS week,
+       CAST(quarter(shift_date) AS INTEGER) AS quarter,
+       CASE WHEN hour(planned_start_ts) < 8 THEN 1 WHEN hour(planned_start_ts) < 16 THEN 2 ELSE 3 END AS shift_number
 FROM prod_shifts
 """
 
-# Asset position, strategy and thermal-model labels with channel types.
+# Place, strategy, thermal model and sensor types of each asset.
 LABEL_ASSETS_SQL = """
-WITH s AS (SELECT component_id, count(*) AS channels, array_to_string(list_sort(list(DISTINCT sensor_type)), ', ') AS sensor_types
+WITH s AS (SELECT component_id, count(*) AS channels, list_sort(list(DISTINCT sensor_type)) AS sensor_types
            FROM channels GROUP BY 1)
-SELECT a.component_id, a.line_id, a.component_name || ' (asset ' || CAST(a.position_in_chain AS VARCHAR) || ' of its line)' AS place_in_line,
-       CASE a.maintenance_strategy WHEN 'PM' THEN 'serviced by calendar' WHEN 'CBM' THEN 'serviced by measured wear'
-            WHEN 'PM_CBM' THEN 'serviced by calendar and wear' ELSE 'not stated' END AS service_plan,
-       CASE WHEN a.activation_energy_ev IS NULL THEN 'load cycles' ELSE 'temperature' END AS ages_with,
-       coalesce(s.channels, 0) AS channels, s.sensor_types
+SELECT a.component_id, a.component_name, a.line_id, a.position_in_chain, a.maintenance_strategy,
+       a.activation_energy_ev IS NOT NULL AS has_thermal_model, coalesce(s.channels, 0) AS channels,
+       coalesce(s.sensor_types, []) AS sensor_types
 FROM assets a LEFT JOIN s USING (component_id)
 """

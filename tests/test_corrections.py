@@ -43,7 +43,6 @@ def test_shift_oee_is_written(spark, sf001):
 def test_enriched_readings_and_failures(spark):
     reading = spark.createDataFrame([(dt.datetime(2025, 11, 3, 16), 0.5, "C")], "ts timestamp, r_derated double, iso_zone string")
     r = enrich_readings(reading).first()
-    assert (r.health_percent, r.reading_date, r.reading_hour, r.time_of_day, r.zone_advice) == (
-        50.0, dt.date(2025, 11, 3), 16, "after 4 pm", "repair soon")
+    assert (r.health_percent, r.date, r.hour, r.period) == (50.0, dt.date(2025, 11, 3), 16, "Evening")
     r = enrich_failures(spark.createDataFrame([(25.5,)], "t_failure_abs double"), START).first()
     assert (r.failure_ts, r.failure_date, r.failure_month) == (dt.datetime(2025, 11, 2, 1, 30), dt.date(2025, 11, 2), "2025-11")

@@ -268,3 +268,20 @@ def test_shapiro_wilk_p_values_are_calibrated(n):
     ps = np.array([st.shapiro_wilk(rng.normal(size=n))[1] for _ in range(1500)])
     assert 0.03 < np.mean(ps < 0.05) < 0.07
     assert 0.07 < np.mean(ps < 0.10) < 0.13
+
+
+def test_normality_tests_agree_between_runs_and_with_numpy(spark):
+    rng = np.random.default_rng(3)
+    rows = [("normal", None, None, float(x)) for x in rng.normal(size=7000)]
+    rows += [("skewed", None, None, float(x)) for x in np.round(rng.exponential(size=3000), 2)]
+    rows += [("short", None, None, 1.0), ("short", None, None, None), ("short", None, None, float("nan"))]
+    long = spark.createDataFrame(rows, "variable string, stratum string, group_value string, x double")
+    one, two = ({r.variable: r for r in st.normality_test(long.repartition(n)).collect()} for n in (2, 7))
+    assert one.keys() == two.keys() == {"normal", "skewed", "short"}
+    for name, r in one.items():
+        assert (r.n, r.w, r.verdict) == (two[name].n, two[name].w, two[name].verdict)
+    assert one["normal"].n == 5000 and one["normal"].verdict != "non-normal" and one["skewed"].verdict == "non-normal"
+    x = np.array([r[3] for r in rows if r[0] == "skewed"])
+    z = (x - x.mean()) / x.std()
+    assert math.isclose(one["skewed"].jarque_bera, len(x) / 6 * (np.mean(z ** 3) ** 2 + (np.mean(z ** 4) - 3) ** 2 / 4), rel_tol=1e-9)
+    assert one["normal"].all_n == 7000 and one["normal"].jb_p_value > 0.01 and one["short"].jarque_bera is None
