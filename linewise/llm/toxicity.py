@@ -7,9 +7,12 @@ expression is judged by the stem that it shares with others.  A spelling that
 neither class has more often than the discount follows from its stem alone, so the
 models are complete without storing it.
 
-A text is scored by the log-likelihood ratio of its expressions, normalised by
-their number: a few toxic words in a long text must not drown among ordinary
-ones, so the ratio is taken over the most toxic expressions.
+Words are also modelled given the word before them, so that a fixed phrase of ordinary words
+can be toxic.  Pairs of words back off to the words that all texts have.
+
+A text is scored by the log-likelihood ratios of all its words, normalised by their
+number.  A few toxic words in a long text must not drown among ordinary ones, so the
+ratios are combined by a power mean, which weighs strong evidence more.
 """
 
 from __future__ import annotations
@@ -29,8 +32,10 @@ from linewise.llm.storage import saved
 #: Bytes of the stems of a word that are modelled, before the whole word.
 STEMS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 16, 24, 32)
 DISCOUNT = 2.5
-#: Expressions whose mean ratio scores a text.
-EXPRESSIONS = 2
+#: Taken from the texts that have a pair of words; chance meetings of frequent words are common.
+PAIR_DISCOUNT = 8
+#: Exponent of the mean that combines the ratios of a text's words.
+POWER = 4
 #: Labelled texts, about, on which the scale of the score is fitted; the models learn from all.
 CALIBRATION_ROWS = 10_000
 
@@ -76,28 +81,78 @@ def spelling_hashes(hashes: SpanHashes, starts: np.ndarray, ends: np.ndarray) ->
     return np.where(out != 0, out[:, :1] >> np.uint64(56) << np.uint64(56) | out >> np.uint64(8), 0)
 
 
+class Words:
+    """The lower-cased words of some texts: hash and text of each, and the spellings of the distinct ones."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        data = LOWER[data]
+        self.starts, self.ends = word_spans(data, IS_GAP, offsets)
+        self.spans = SpanHashes(data)
+        self.hashes = self.spans(self.starts, self.ends)
+        self.row = np.searchsorted(offsets, self.starts, side="right") - 1
+
+    def spellings(self) -> tuple[np.ndarray, np.ndarray]:
+        """Spellings of the distinct words, and which of them each word is."""
+        _, first, which = np.unique(self.hashes, return_index=True, return_inverse=True)
+        return spelling_hashes(self.spans, self.starts[first], self.ends[first]), which
+
+    def before(self) -> np.ndarray:
+        """Hash of the word before each in its text, or 0."""
+        out = np.zeros_like(self.hashes)
+        out[1:] = np.where(self.row[1:] == self.row[:-1], self.hashes[:-1], 0)
+        return out
+
+
 def distinct_words(data: np.ndarray, offsets: np.ndarray):
     """Hashes of the spellings of the distinct lower-cased words, and (text, word) for each word that a text has."""
-    data = LOWER[data]
-    starts, ends = word_spans(data, IS_GAP, offsets)
-    hashes = SpanHashes(data)
-    _, first, which = np.unique(hashes(starts, ends), return_index=True, return_inverse=True)
-    row = np.searchsorted(offsets, starts, side="right") - 1
-    row, word = np.divmod(distinct(row * len(first) + which), max(1, len(first)))
-    return spelling_hashes(hashes, starts[first], ends[first]), row, word
-
-
-def evidence(data: np.ndarray, offsets: np.ndarray, ratios: Ratios) -> np.ndarray:
-    """Mean ratio of the EXPRESSIONS most toxic distinct words of each text, missing ones counting 0."""
-    keys, row, word = distinct_words(data, offsets)
-    ratio = ratios.of(keys)[word]
-    keep = ratio > 0
-    ratio, row = ratio[keep], row[keep]
-    order = np.lexsort((-ratio, row))
-    ratio, row = ratio[order], row[order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row)
-    top = rank < EXPRESSIONS
-    return np.bincount(row[top], ratio[top], len(offsets) - 1) / EXPRESSIONS
+    words = Words(data, offsets)
+    keys, which = words.spellings()
+    row, word = np.divmod(distinct(words.row * len(keys) + which), max(1, len(keys)))
+    return keys, row, word
+
+
+def distinct_pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each pair of neighbouring words that a text has: its key, the first word, the second and the text."""
+    before = words.before()
+    key = mix(before + mix(words.hashes))
+    _, first, which = np.unique(key, return_index=True, return_inverse=True)
+    row, pair = np.divmod(distinct(words.row * len(first) + which), max(1, len(first)))
+    own = first[pair]
+    return key[own], before[own], words.hashes[own], row
+
+
+def evidence(data: np.ndarray, offsets: np.ndarray, ratios: Ratios, pairs: dict[str, np.ndarray]) -> np.ndarray:
+    """Power mean of the ratios of all words of each text; those below 0 count as 0, as does a text without words."""
+    words = Words(data, offsets)
+    keys, which = words.spellings()
+    ratio = np.maximum(ratios.of(keys), 0)[which]
+    if len(pairs["key"]):
+        wanted = mix(words.before() + mix(words.hashes))
+        at = np.minimum(np.searchsorted(pairs["key"], wanted), len(pairs["key"]) - 1)
+        ratio = np.maximum(ratio, np.where(pairs["key"][at] == wanted, pairs["ratio"][at], 0))
+    size = np.bincount(words.row, minlength=len(offsets) - 1)
+    return (np.bincount(words.row, ratio ** POWER, len(offsets) - 1) / np.maximum(size, 1)) ** (1 / POWER)
+
+
+def pair_ratios(pairs: pd.DataFrame, words: pd.DataFrame) -> dict[str, np.ndarray]:
+    """Sorted keys and ratios (toxic over ordinary) of the pairs that speak for a toxic text.
+
+    ``pairs`` has key, first, second, toxic and ordinary: the texts with each pair.  ``words`` has, for the hash
+    of each word in them, the pairs that begin (toxic, ordinary) and end with it (ends);
+    What the discount leaves of a first word's pairs goes to the second words by their share in all texts.
+    """
+    begins = words.set_index("word")
+    total = begins["ends"].sum() if len(begins) else 0
+    chance = {}
+    back = begins["ends"].reindex(pairs["second"]).to_numpy(dtype=float) / max(total, 1)
+    for c in ("toxic", "ordinary"):
+        above = np.maximum(begins[c].reindex(pairs["first"]).to_numpy(dtype=float), 1)
+        kept = np.maximum(pairs[c].to_numpy(dtype=float) - PAIR_DISCOUNT, 0)
+        left = above - pd.Series(kept).groupby(pairs["first"].to_numpy()).transform("sum").to_numpy()
+        chance[c] = (kept + np.maximum(left, 0) * back) / above
+    ratio = np.log(np.maximum(chance["toxic"], 1e-12) / np.maximum(chance["ordinary"], 1e-12))
+    found = pd.DataFrame({"key": pairs["key"].to_numpy().view(np.uint64), "ratio": ratio}).query("ratio > 0").sort_values("key")
+    return {c: found[c].to_numpy() for c in found}
 
 
 def fit_ratios(counts: dict[str, np.ndarray]) -> Ratios:
@@ -159,14 +214,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ratios = Ratios(keys[order], fitted["ratio"].to_numpy()[order], fitted["other"].to_numpy()[order])
 
     known = labelled.filter("_toxic is not null")
+    pairs = _toxic_pairs(known.select("text", F.col("_toxic").alias("toxic")))
     parts = -(-labels.count() // CALIBRATION_ROWS) or 1
     sample = known.filter(F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(parts)) == 0).select("text", "_toxic")
-    points = sample.mapInArrow(lambda b: _evidence(b, ratios, ["_toxic"]), "_toxic int, evidence double").toPandas()
+    points = sample.mapInArrow(lambda b: _evidence(b, ratios, pairs, ["_toxic"]), "_toxic int, evidence double").toPandas()
     slope, offset = _logistic(points["evidence"].to_numpy(dtype=float), points["_toxic"].to_numpy(dtype=float))
 
     own = [f for f in docs.schema if f.name not in ("score", "predicted", "evidence")]
     scored = docs.select(*[f.name for f in own]).mapInArrow(
-        lambda b: _evidence(b, ratios, [f.name for f in own]),
+        lambda b: _evidence(b, ratios, pairs, [f.name for f in own]),
         docs.select(*[f.name for f in own]).withColumn("evidence", F.lit(None).cast("double")).schema)
     score = 1 / (1 + F.exp(-(F.lit(slope) * F.col("evidence") + F.lit(offset))))
     return scored.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int")).drop("evidence")
@@ -177,7 +233,7 @@ def _spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_buffer(batch.column("text"))
         label = batch.column("toxic").to_numpy()
-        for low, high in row_slices(offsets, 4 << 20):
+        for low, high in row_slices(offsets):
             keys, row, word = distinct_words(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
             own = label[low:high][row]
             counts = [np.bincount(chosen, minlength=len(keys)) for chosen in (word[own == 1], word[own == 0], word)]
@@ -190,6 +246,59 @@ def _spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["key", "parent", "toxic", "ordinary", "shared"])
 
 
+def _toxic_pairs(texts: DataFrame) -> dict[str, np.ndarray]:
+    """Ratios of the pairs of words in ``texts`` (text, toxic) that more toxic texts have than the discount."""
+    seen = texts.filter("toxic = 1").mapInArrow(_pairs, "key long, first long, second long, toxic long")
+    frequent = saved(seen.groupBy("key", "first", "second").agg(F.sum("toxic").alias("toxic")).filter(
+        F.col("toxic") > PAIR_DISCOUNT)).toPandas()
+    keys = np.sort(frequent["key"].to_numpy())
+    words = distinct(frequent[["first", "second"]].to_numpy().ravel())
+    counts = texts.mapInArrow(lambda b: _pair_counts(b, keys, words), "kind int, key long, toxic long, ordinary long").groupBy(
+        "kind", "key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toPandas()
+    of = {kind: counts[counts["kind"] == kind].set_index("key") for kind in range(3)}
+    frequent["ordinary"] = of[0]["ordinary"].reindex(frequent["key"]).fillna(0).to_numpy()
+    ends = (of[2]["toxic"] + of[2]["ordinary"])
+    begins = of[1].reindex(words).fillna(0)
+    table = pd.DataFrame({"word": words, "toxic": begins["toxic"].to_numpy(), "ordinary": begins["ordinary"].to_numpy(),
+                          "ends": ends.reindex(words).fillna(0).to_numpy()})
+    return pair_ratios(frequent, table)
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have each pair of words."""
+    for batch in batches:
+        data, offsets = text_buffer(batch.column("text"))
+        for low, high in row_slices(offsets):
+            key, first, second, _ = distinct_pairs(Words(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]))
+            _, own, n = np.unique(key, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[own].view(np.int64)) for x in (key, first, second)), pa.array(n)],
+                                             names=["key", "first", "second", "toxic"])
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch], keys: np.ndarray, words: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Texts of both kinds with each of ``keys`` (kind 0), and pairs that begin (1) or end (2) with each of ``words``."""
+    wanted = (keys, words, words)
+    totals = [np.zeros((2, len(w)), dtype=np.int64) for w in wanted]
+    for batch in batches:
+        data, offsets = text_buffer(batch.column("text"))
+        label = batch.column("toxic").to_numpy()
+        for low, high in row_slices(offsets):
+            *columns, row = distinct_pairs(Words(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]))
+            toxic = label[low:high][row] == 1
+            for total, own, column in zip(totals, wanted, columns):
+                if len(own):
+                    column = column.view(np.int64)
+                    at = np.minimum(np.searchsorted(own, column), len(own) - 1)
+                    known = own[at] == column
+                    total[0] += np.bincount(at[known & toxic], minlength=len(own))
+                    total[1] += np.bincount(at[known & ~toxic], minlength=len(own))
+    for kind, (total, own) in enumerate(zip(totals, wanted)):
+        used = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(used), kind, np.int32)), pa.array(own[used]), *(pa.array(n[used]) for n in total)],
+            names=["kind", "key", "toxic", "ordinary"])
+
+
 def _fitted(rows: pd.DataFrame, letters: pd.DataFrame) -> pd.DataFrame:
     """The models of the words in ``rows``, whose first letters are weighed against all ``letters``."""
     both = pd.concat([rows[rows["parent"] != 0], letters])
@@ -198,11 +307,11 @@ def _fitted(rows: pd.DataFrame, letters: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": found.keys[own].view(np.int64), "ratio": found.ratios[own], "other": found.others[own]})
 
 
-def _evidence(batches: Iterator[pa.RecordBatch], ratios: Ratios, columns: list[str]) -> Iterator[pa.RecordBatch]:
+def _evidence(batches: Iterator[pa.RecordBatch], ratios: Ratios, pairs: dict[str, np.ndarray], columns: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_buffer(batch.column("text"))
-        found = [evidence(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], ratios)
-                 for a, b in row_slices(offsets, 4 << 20)]
+        found = [evidence(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], ratios, pairs)
+                 for a, b in row_slices(offsets)]
         yield pa.RecordBatch.from_arrays(
             [*map(batch.column, columns), pa.array(np.concatenate(found) if found else np.zeros(0))],
             names=[*columns, "evidence"])

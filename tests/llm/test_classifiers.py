@@ -50,6 +50,25 @@ def test_toxicity_of_held_out_texts(spark):
     assert score_toxicity(docs.limit(0), known).count() == 0
 
 
+def test_a_fixed_phrase_of_ordinary_words_can_be_toxic(spark):
+    # made-up texts: all words are common, only their order in the phrase marks the toxic ones
+    rng = random.Random(8)
+    words = [f"w{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(300)]
+    rows = []
+    for k in range(1500):
+        text, toxic = [rng.choice(words) for _ in range(rng.randint(30, 300))], rng.random() < 0.2
+        for _ in range(1 + len(text) // 100 if toxic else 0):
+            at = rng.randrange(len(text))
+            text[at:at] = words[10:14]
+        rows.append((k, " ".join(text), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    known = docs.filter("doc_id % 4 != 0").select("doc_id", "toxic")
+    found = {r.doc_id: r.predicted for r in score_toxicity(docs.select("doc_id", "text"), known).collect()}
+    held = [(found[k], toxic) for k, _, toxic in rows if k % 4 == 0]
+    assert sum(p for p, t in held if t) >= 0.9 * sum(t for _, t in held)
+    assert sum(p for p, t in held if not t) <= 0.02 * len(held)
+
+
 def test_a_rare_toxic_word_counts_in_a_large_corpus(spark):
     # made-up words; the toxic one stands in 4 of 1,800 long texts and shares its stem with an ordinary one
     filler = " ".join(f"{a}{b}{c}" for a in "bcdfghjklmnprst" for b in "aeiouy" for c in map("".join, zip("kmnprstvwz" * 4, "aeioukmnprst" * 4)))
