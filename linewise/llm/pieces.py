@@ -17,9 +17,9 @@ from tokenizers import Tokenizer
 from linewise.llm.buffers import IS_SPACE, row_slices, span_hashes
 
 #: Slots of the table of known pieces; a later piece takes the slot of an earlier one.
-SLOTS = 1 << 21
+SLOTS = 1 << 20
 #: Ids that the table may refer to before it starts anew.
-POOL_IDS = 6 << 20
+POOL_IDS = 3 << 20
 #: Pieces that go through the tokenizer in one string.
 JOINED = 4096
 

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from linewise.session import state_root
 
 
+#: Bytes of rows that Spark hands to Python at once, about.
+BATCH_BYTES = 4 << 20
+
+
 def saved(df: DataFrame, *partitioned_by: str) -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` and return the table read back.
 
@@ -19,6 +23,8 @@ def saved(df: DataFrame, *partitioned_by: str) -> DataFrame:
     driver has collected its garbage, which is done here rather than left to chance.
     """
     spark, schema = df.sparkSession, df.schema
+    # texts can be long, so batches for Python are bounded by their size rather than their rows
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     gc.collect()
     spark.sparkContext._jvm.System.gc()
     path = f"{state_root(spark, 'corpus')}/{uuid.uuid4().hex}"

@@ -99,17 +99,13 @@ def encoded_corpus(docs: DataFrame, tokenizer_file: str | None = None, path: str
     return token_positions(saved(read)).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
-_encoders: dict[str, PieceEncoder] = {}
-
-
 def _tokenized(batches: Iterator[pa.RecordBatch], file: str, end_id: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    if file not in _encoders:
-        _encoders[file] = PieceEncoder(file)
+    encoder = PieceEncoder(file)  # of this task only, as workers are kept for other work
     for batch in batches:
         data, offsets = text_buffer(batch.column("text"))
         for low, high in row_slices(offsets):
-            ids, at = _encoders[file].encode(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
+            ids, at = encoder.encode(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
             ids = np.insert(ids, at[1:], end_id).astype("<u4")
             at = at + np.arange(len(at))
             yield pa.RecordBatch.from_arrays([
