@@ -2,7 +2,10 @@
 
 No rule decides alone.  Each votes for or against a text or abstains, and
 expectation-maximisation over all texts that they judge estimates how often each is right.  The
-posterior probability of quality weighs the votes accordingly.
+posterior probability of quality weighs the votes accordingly.  Each kind of fault is
+seen by several rules from different sides, so rules can confirm or outvote each
+other: a table's bars look like symbol noise to one rule, but not to those that look
+for symbols in a row or stuck to words.
 
 Everything runs as DataFrame expressions.  The estimation needs only how many texts
 have each combination of votes, of which there are at most 3 ** len(RULES).
@@ -20,12 +23,11 @@ from linewise.llm.storage import saved
 SPACE = " \t\n\x0b\f\r"
 WORDS = r"[\x20\x09-\x0D]+"
 
-#: Share of good texts, at most, that a rule may object to; the limits below are set far from ordinary prose.
-FALSE_ALARMS = 0.001
-
 #: For each rule the measure, and where a text is judged good and bad by it; between them the rule abstains.
 RULES = {
     "symbols": ("n_symbols / n_words", "<= 0.02", ">= 0.1"),
+    "symbol_runs": ("n_symbol_runs / n_words", "<= 0.01", ">= 0.05"),
+    "stuck_symbols": ("n_stuck_symbols / n_words", "<= 0.01", ">= 0.05"),
     "word_length": ("word_chars / n_words", "between 3.0 and 9.0", "not between 2.5 and 12.0"),
     "repetition": ("n_repeat_words / n_words", "<= 0.1", ">= 0.3"),
     "duplicate_lines": ("n_dup_lines / n_lines", "<= 0.1", ">= 0.3"),
@@ -44,6 +46,8 @@ def text_measures(text: Column) -> dict[str, Column]:
             F.split(F.btrim(text, F.lit(SPACE)), WORDS)),
         "_lines": F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != ""),
         "n_symbols": count(r"[#*$%&|<>]"),
+        "n_symbol_runs": count(r"[#*$%&|<>]{2,}"),
+        "n_stuck_symbols": count(r"(?<=[^\x00-\x40])[#*$%&|<>]"),
         "n_capitals": count("[A-Z]"),
         "n_letters": count("[A-Za-z]"),
         "n_marks": count("[!?]"),
@@ -79,7 +83,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"), "n_symbols",
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.size("_windows") > 1, repeated_words(F.col("_windows"))).otherwise(0).cast("long").alias("n_repeat_words"),
-        F.size("_lines").cast("long").alias("n_lines"), "n_capitals", "n_letters", "n_marks")
+        F.size("_lines").cast("long").alias("n_lines"), "n_symbol_runs", "n_stuck_symbols", "n_capitals", "n_letters",
+        "n_marks")
 
 
 def votes() -> dict[str, Column]:
@@ -92,12 +97,13 @@ def votes() -> dict[str, Column]:
 def rule_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> tuple[float, list[dict[int, float]]]:
     """Log-odds of a good text before any vote, and what each vote of each rule adds.
 
-    ``patterns`` are combinations of votes with their number of texts.  Faults are
-    rare and of different kinds, so the estimate starts from the texts that no rule
-    objects to.  It holds that votes are independent given the quality.
+    ``patterns`` are combinations of votes with their number of texts.  The estimate
+    starts from texts that no rule objects to as good and those that several object to
+    as bad; a single objection is left open, and how the rule behaves elsewhere decides
+    about it.  Votes are taken as independent given the quality.
     """
     rules = len(patterns[0][0]) if patterns else 0
-    good = [0.05 if -1 in votes else 0.95 for votes, _ in patterns]
+    good = [(0.95, 0.5, 0.05)[min(votes.count(-1), 2)] for votes, _ in patterns]
     prior, added = 0.0, [dict.fromkeys((-1, 0, 1), 0.0) for _ in range(rules)]
     for _ in range(rounds if patterns else 0):
         total = [1.0 + sum(n * g for (_, n), g in zip(patterns, good)),
@@ -107,8 +113,7 @@ def rule_weights(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100)
             for vote in (-1, 1):
                 yes = 1.0 + sum(n * g for (v, n), g in zip(patterns, good) if v[rule] == vote)
                 no = 1.0 + sum(n * (1 - g) for (v, n), g in zip(patterns, good) if v[rule] == vote)
-                yes, no = yes / (total[0] + 2), no / (total[1] + 2)
-                added[rule][vote] = math.log(min(yes, FALSE_ALARMS) if vote < 0 else yes) - math.log(no)
+                added[rule][vote] = math.log(yes / (total[0] + 2)) - math.log(no / (total[1] + 2))
             # a rule may turn out useless, but a vote for a text never counts against it
             added[rule][1], added[rule][-1] = max(0.0, added[rule][1]), min(0.0, added[rule][-1])
         before, good = good, [1 / (1 + math.exp(-max(-30.0, min(30.0, prior + sum(a[v] for a, v in zip(added, votes))))))
