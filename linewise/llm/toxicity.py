@@ -41,6 +41,8 @@ CALIBRATION_ROWS = 10_000
 
 IS_GAP = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _END = np.uint64(0x5DEECE66D)
+#: Stand in place of a spelling's parent in counts of pairs, and of the pairs that begin and end with a word.
+PAIR, BEGINS, ENDS = -1, -2, -3
 
 
 class Ratios:
@@ -103,9 +105,8 @@ class Words:
         return out
 
 
-def distinct_words(data: np.ndarray, offsets: np.ndarray):
-    """Hashes of the spellings of the distinct lower-cased words, and (text, word) for each word that a text has."""
-    words = Words(data, offsets)
+def distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the spellings of the distinct words, and (text, word) for each word that a text has."""
     keys, which = words.spellings()
     row, word = np.divmod(distinct(words.row * len(keys) + which), max(1, len(keys)))
     return keys, row, word
@@ -203,9 +204,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text"))
     labelled = texts.join(labels, "doc_id", "left")
     counted = labelled.select("text", F.coalesce("_toxic", F.lit(-1)).alias("toxic"))
-    counts = counted.mapInArrow(_spellings, "key long, parent long, toxic long, ordinary long, shared long").groupBy(
+    frequent = _frequent_pairs(counted.filter("toxic = 1"))
+    pairs, words = np.sort(frequent["key"].to_numpy()), distinct(frequent[["first", "second"]].to_numpy().ravel())
+    counts = counted.mapInArrow(lambda b: _counts(b, pairs, words), "key long, parent long, toxic long, ordinary long, shared long").groupBy(
         "key", "parent").agg(*[F.sum(c).alias(c) for c in ("toxic", "ordinary", "shared")])
-    counts = saved(counts.filter((F.greatest("toxic", "ordinary") > DISCOUNT) | (F.col("parent") == 0)))
+    of_pairs = F.col("parent").isin(PAIR, BEGINS, ENDS)
+    counts = saved(counts.filter((F.greatest("toxic", "ordinary") > DISCOUNT) | (F.col("parent") == 0) | of_pairs))
+    pairs = _pair_table(frequent, words, counts.filter(of_pairs).toPandas())
+    counts = counts.filter(~of_pairs)
     letters = counts.filter("parent = 0").toPandas()  # a row for each byte that a word can begin with
     fitted = counts.groupBy(F.shiftrightunsigned("key", 56)).applyInPandas(
         lambda rows: _fitted(rows, letters), "key long, ratio double, other double").toArrow()
@@ -214,7 +220,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ratios = Ratios(keys[order], fitted["ratio"].to_numpy()[order], fitted["other"].to_numpy()[order])
 
     known = labelled.filter("_toxic is not null")
-    pairs = _toxic_pairs(known.select("text", F.col("_toxic").alias("toxic")))
     parts = -(-labels.count() // CALIBRATION_ROWS) or 1
     sample = known.filter(F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(parts)) == 0).select("text", "_toxic")
     points = sample.mapInArrow(lambda b: _evidence(b, ratios, pairs, ["_toxic"]), "_toxic int, evidence double").toPandas()
@@ -228,75 +233,73 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int")).drop("evidence")
 
 
-def _spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each kind have a word with each spelling; a word counts once in a text."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray]]:
+    """The words of some texts at a time, and the texts' labels."""
     for batch in batches:
         data, offsets = text_buffer(batch.column("text"))
         label = batch.column("toxic").to_numpy()
         for low, high in row_slices(offsets):
-            keys, row, word = distinct_words(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
-            own = label[low:high][row]
-            counts = [np.bincount(chosen, minlength=len(keys)) for chosen in (word[own == 1], word[own == 0], word)]
-            parents = np.concatenate([np.zeros((len(keys), 1), np.uint64), keys[:, :-1]], axis=1)
-            used = keys != 0
-            key, first, back = np.unique(keys[used], return_index=True, return_inverse=True)
-            sums = [np.bincount(back, np.repeat(n, used.sum(axis=1))).astype(np.int64) for n in counts]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(parents[used][first].view(np.int64)), *map(pa.array, sums)],
-                names=["key", "parent", "toxic", "ordinary", "shared"])
-
-
-def _toxic_pairs(texts: DataFrame) -> dict[str, np.ndarray]:
-    """Ratios of the pairs of words in ``texts`` (text, toxic) that more toxic texts have than the discount."""
-    seen = texts.filter("toxic = 1").mapInArrow(_pairs, "key long, first long, second long, toxic long")
-    frequent = saved(seen.groupBy("key", "first", "second").agg(F.sum("toxic").alias("toxic")).filter(
-        F.col("toxic") > PAIR_DISCOUNT)).toPandas()
-    keys = np.sort(frequent["key"].to_numpy())
-    words = distinct(frequent[["first", "second"]].to_numpy().ravel())
-    counts = texts.mapInArrow(lambda b: _pair_counts(b, keys, words), "kind int, key long, toxic long, ordinary long").groupBy(
-        "kind", "key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toPandas()
-    of = {kind: counts[counts["kind"] == kind].set_index("key") for kind in range(3)}
-    frequent["ordinary"] = of[0]["ordinary"].reindex(frequent["key"]).fillna(0).to_numpy()
-    ends = (of[2]["toxic"] + of[2]["ordinary"])
-    begins = of[1].reindex(words).fillna(0)
-    table = pd.DataFrame({"word": words, "toxic": begins["toxic"].to_numpy(), "ordinary": begins["ordinary"].to_numpy(),
-                          "ends": ends.reindex(words).fillna(0).to_numpy()})
-    return pair_ratios(frequent, table)
+            yield Words(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]), label[low:high]
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts have each pair of words."""
-    for batch in batches:
-        data, offsets = text_buffer(batch.column("text"))
-        for low, high in row_slices(offsets):
-            key, first, second, _ = distinct_pairs(Words(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]))
-            _, own, n = np.unique(key, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*(pa.array(x[own].view(np.int64)) for x in (key, first, second)), pa.array(n)],
-                                             names=["key", "first", "second", "toxic"])
-
+def _counts(batches: Iterator[pa.RecordBatch], pairs: np.ndarray, words: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How many texts of each kind have a word with each spelling; a word counts once in a text.
 
-def _pair_counts(batches: Iterator[pa.RecordBatch], keys: np.ndarray, words: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Texts of both kinds with each of ``keys`` (kind 0), and pairs that begin (1) or end (2) with each of ``words``."""
-    wanted = (keys, words, words)
+    From the same reading of the texts, how many have each of ``pairs``, and a pair that begins or ends with each of
+    ``words``.  These come once for each task, so they are at most as many as the pairs of words in its texts.
+    """
+    wanted = (pairs, words, words)
     totals = [np.zeros((2, len(w)), dtype=np.int64) for w in wanted]
-    for batch in batches:
-        data, offsets = text_buffer(batch.column("text"))
-        label = batch.column("toxic").to_numpy()
-        for low, high in row_slices(offsets):
-            *columns, row = distinct_pairs(Words(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]))
-            toxic = label[low:high][row] == 1
-            for total, own, column in zip(totals, wanted, columns):
-                if len(own):
-                    column = column.view(np.int64)
-                    at = np.minimum(np.searchsorted(own, column), len(own) - 1)
-                    known = own[at] == column
-                    total[0] += np.bincount(at[known & toxic], minlength=len(own))
-                    total[1] += np.bincount(at[known & ~toxic], minlength=len(own))
-    for kind, (total, own) in enumerate(zip(totals, wanted)):
-        used = np.flatnonzero(total.any(axis=0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(used), kind, np.int32)), pa.array(own[used]), *(pa.array(n[used]) for n in total)],
-            names=["kind", "key", "toxic", "ordinary"])
+    for texts, label in _slices(batches):
+        keys, row, word = distinct_words(texts)
+        own = label[row]
+        counts = [np.bincount(chosen, minlength=len(keys)) for chosen in (word[own == 1], word[own == 0], word)]
+        parents = np.concatenate([np.zeros((len(keys), 1), np.uint64), keys[:, :-1]], axis=1)
+        used = keys != 0
+        key, first, back = np.unique(keys[used], return_index=True, return_inverse=True)
+        sums = [np.bincount(back, np.repeat(n, used.sum(axis=1))).astype(np.int64) for n in counts]
+        yield _count_rows(key.view(np.int64), parents[used][first].view(np.int64), *sums)
+        if len(pairs):
+            *columns, row = distinct_pairs(texts)
+            for total, known, column in zip(totals, wanted, columns):
+                column = column.view(np.int64)
+                at = np.minimum(np.searchsorted(known, column), len(known) - 1)
+                found = known[at] == column
+                for kind, n in zip((1, 0), total):
+                    n += np.bincount(at[found & (label[row] == kind)], minlength=len(known))
+    for kind, known, (toxic, ordinary) in zip((PAIR, BEGINS, ENDS), wanted, totals):
+        used = toxic + ordinary > 0
+        yield _count_rows(known[used], np.full(used.sum(), kind), toxic[used], ordinary[used], np.zeros(used.sum(), np.int64))
+
+
+def _count_rows(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["key", "parent", "toxic", "ordinary", "shared"])
+
+
+def _frequent_pairs(toxic: DataFrame) -> pd.DataFrame:
+    """Pairs of words that more of the ``toxic`` texts have than the discount: key, first, second, toxic."""
+    counts = toxic.mapInArrow(_pairs, "key long, first long, second long, toxic long").groupBy("key", "first", "second").agg(
+        F.sum("toxic").alias("toxic"))
+    return saved(counts.filter(F.col("toxic") > PAIR_DISCOUNT)).toPandas()
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have each pair of words."""
+    for texts, _ in _slices(batches):
+        key, first, second, _ = distinct_pairs(texts)
+        _, own, n = np.unique(key, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([*(pa.array(x[own].view(np.int64)) for x in (key, first, second)), pa.array(n)],
+                                         names=["key", "first", "second", "toxic"])
+
+
+def _pair_table(frequent: pd.DataFrame, words: np.ndarray, counts: pd.DataFrame) -> dict[str, np.ndarray]:
+    """Ratios of the ``frequent`` pairs from the ``counts`` of them and their ``words`` in all labelled texts."""
+    of = {kind: counts[counts["parent"] == kind].set_index("key")[["toxic", "ordinary"]] for kind in (PAIR, BEGINS, ENDS)}
+    begins, ends = (of[kind].reindex(words).fillna(0) for kind in (BEGINS, ENDS))
+    return pair_ratios(
+        frequent.assign(ordinary=of[PAIR]["ordinary"].reindex(frequent["key"]).fillna(0).to_numpy()),
+        pd.DataFrame({"word": words, "toxic": begins["toxic"].to_numpy(), "ordinary": begins["ordinary"].to_numpy(),
+                      "ends": ends.sum(axis=1).to_numpy()}))
 
 
 def _fitted(rows: pd.DataFrame, letters: pd.DataFrame) -> pd.DataFrame:
