@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.functions.columns import shift_code
+from linewise.functions.columns import shift_code, shift_columns
 from linewise.operators import correlation as co
 from linewise.operators import stats as st
 from linewise.sources.tables import Plant
@@ -26,7 +26,7 @@ def _readings_long(p: Plant) -> DataFrame:
 
 
 def _counts_long(p: Plant) -> DataFrame:
-    c = p.valid_counts.join(p.shifts.select("shift_id", "shift_label"), "shift_id", "left")
+    c = p.valid_counts.join(shift_columns(p.shifts, "shift_label"), "shift_id", "left")
     return st.to_long(c, COUNT_VARIABLES,
                       {"all": None, "component": F.col("component_id"), "shift_label": F.col("shift_label")})
 
@@ -102,7 +102,7 @@ def within_component_correlation(spark, tables_dir) -> DataFrame:
 def production_correlation(spark, tables_dir) -> DataFrame:
     """Correlation among unit counts, cycle time, yield and shift code per asset, with yield's best partner."""
     p = Plant(spark, tables_dir)
-    c = p.valid_counts.join(p.shifts.select("shift_id", "shift_label"), "shift_id", "left").select(
+    c = p.valid_counts.join(shift_columns(p.shifts, "shift_label"), "shift_id", "left").select(
         "component_id", F.col("total_units").alias("total"), F.col("good_units").alias("good"),
         F.col("defective_units").alias("defective"), F.col("rework_units").alias("rework"),
         F.col("ideal_cycle_time_min").alias("ict"), "yield", shift_code(F.col("shift_label")).alias("shift_code"))
@@ -120,7 +120,7 @@ def sensor_production_correlation(spark, tables_dir) -> DataFrame:
         F.avg(F.when(F.col("sensor_type") == "vibration", F.col("value"))).alias("vibration"),
         F.avg(F.when(F.col("sensor_type") == "temperature", F.col("value"))).alias("temperature"),
         F.avg("health_score").alias("health"), F.avg("is_anomaly").alias("anomaly_rate"))
-    c = p.valid_counts.join(p.shifts.select("shift_id", F.col("shift_date").alias("date")), "shift_id")
+    c = p.valid_counts.join(shift_columns(p.shifts, F.col("shift_date").alias("date")), "shift_id")
     out = c.groupBy("component_id", "date").agg(F.sum("total_units").alias("total_units"),
                                                 F.avg("yield").alias("yield"))
     variables = ["vibration", "temperature", "health", "anomaly_rate", "total_units", "yield"]
@@ -130,7 +130,7 @@ def sensor_production_correlation(spark, tables_dir) -> DataFrame:
 
 def _downtime_variables(p: Plant) -> DataFrame:
     s = p.valid_stoppages.join(p.assets.select("component_id", "position_in_chain"), "component_id", "left") \
-        .join(p.shifts.select("shift_id", "shift_label"), "shift_id", "left")
+        .join(shift_columns(p.shifts, "shift_label"), "shift_id", "left")
     cat = F.col("downtime_category")
     code = None
     for name, value in CATEGORY_CODES.items():

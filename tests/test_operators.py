@@ -17,6 +17,7 @@ from linewise.operators import graph as gr
 from linewise.operators import intervals as iv
 from linewise.operators import quality as qa
 from linewise.operators import stats as st
+from linewise.operators import trends as tr
 
 
 def test_gamma_matches_math(spark):
@@ -285,3 +286,16 @@ def test_normality_tests_agree_between_runs_and_with_numpy(spark):
     z = (x - x.mean()) / x.std()
     assert math.isclose(one["skewed"].jarque_bera, len(x) / 6 * (np.mean(z ** 3) ** 2 + (np.mean(z ** 4) - 3) ** 2 / 4), rel_tol=1e-9)
     assert one["normal"].all_n == 7000 and one["normal"].jb_p_value > 0.01 and one["short"].jarque_bera is None
+
+
+def test_weekly_grid_and_shifts_that_are_never_sent_to_every_task(spark):
+    day = lambda d: dt.date(2025, 11, d)
+    shifts = spark.createDataFrame([(1, day(3), "DAY", 480.0), (2, day(12), "DAY", 480.0)],
+                                   "shift_id long, shift_date date, shift_label string, planned_duration_min double")
+    stops = spark.createDataFrame([(1, 7, "idle", 30.0), (1, 7, "idle", 10.0), (2, 7, "idle", 5.0), (2, 7, "changeover", 15.0)],
+                                  "shift_id long, component_id long, downtime_category string, duration_min double")
+    got = tr.weekly_by_category(stops, shifts).drop("year").collect()
+    assert sorted(map(tuple, got)) == [(44, "changeover", 0.0, 0.0, 0.0), (44, "idle", 40.0, 1.0, 40.0),
+                                       (45, "changeover", 15.0, 0.75, 15.0), (45, "idle", 5.0, 0.25, 45.0)]
+    plan = tr.weekly_by_component(stops, shifts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
