@@ -98,7 +98,28 @@ def correlate(pairs: DataFrame, group, min_periods: int = MIN_PERIODS) -> DataFr
     ranks = average_ranks(sides, keys + ["_side"], "_v", "_r")
     rx = ranks.filter(F.col("_side") == "x").select(*keys, F.col("_v").alias("x"), F.col("_r").alias("_rx"))
     ry = ranks.filter(F.col("_side") == "y").select(*keys, F.col("_v").alias("y"), F.col("_r").alias("_ry"))
-    ranked = pairs.join(rx, keys + ["x"]).join(ry, keys + ["y"])
+    return _from_ranked(pairs.join(rx, keys + ["x"]).join(ry, keys + ["y"]), keys, min_periods)
+
+
+def correlate_assets(rows: DataFrame, variables, asset: str = "component_id", min_periods: int = MIN_PERIODS) -> DataFrame:
+    """As ``correlate`` over ``fixed_pairs`` of each asset, for shift or daily rows in which no variable is missing.
+
+    A variable then has the same ranks in all its pairs, and an asset has a few rows a day.  So rows
+    are dealt out by asset once, ranked there, and turned into pairs where they lie.
+    """
+    names = sorted(variables)
+    rows = rows.filter(F.col(asset).isNotNull()).select(asset, *[_snap(v) for v in names]).repartition(asset)
+    for v in names:
+        upto = Window.partitionBy(asset).orderBy(v)  # equal values count as one place
+        rows = rows.withColumn(f"_r_{v}", (F.rank().over(upto) + F.count("*").over(upto)) / 2)
+    pairs = F.array(*[F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), F.col(a).alias("x"), F.col(b).alias("y"),
+                               F.col(f"_r_{a}").alias("_rx"), F.col(f"_r_{b}").alias("_ry"))
+                      for i, a in enumerate(names) for b in names[i + 1:]])
+    return _from_ranked(rows.select(asset, F.inline(pairs)), [asset, *PAIR], min_periods)
+
+
+def _from_ranked(ranked: DataFrame, keys, min_periods: int) -> DataFrame:
+    """Both correlations of each pair from its values (x, y) and their ranks (_rx, _ry)."""
     j = ranked.groupBy(*keys).agg(*_pearson_agg("x", "y", "p"), F.covar_samp("_rx", "_ry").alias("s_cov"),
                                   F.stddev_samp("_rx").alias("s_sx"), F.stddev_samp("_ry").alias("s_sy"))
     return j.select(*keys, F.col("n").cast("bigint"), _guarded_r("p", min_periods).alias("pearson"),

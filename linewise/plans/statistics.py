@@ -108,7 +108,7 @@ def production_correlation(spark, tables_dir) -> DataFrame:
         F.col("ideal_cycle_time_min").alias("ict"), "yield", shift_code(F.col("shift_label")).alias("shift_code"))
     c = c.dropna()
     variables = ["total", "good", "defective", "rework", "ict", "yield", "shift_code"]
-    m = co.correlate(co.fixed_pairs(c, ["component_id"], variables), ["component_id"])
+    m = co.correlate_assets(c, variables)
     return co.best_partner(m, ["component_id"], "yield")
 
 
@@ -125,7 +125,7 @@ def sensor_production_correlation(spark, tables_dir) -> DataFrame:
                                                 F.avg("yield").alias("yield"))
     variables = ["vibration", "temperature", "health", "anomaly_rate", "total_units", "yield"]
     j = daily.join(out, ["component_id", "date"]).dropna(subset=variables)
-    return co.correlate(co.fixed_pairs(j, ["component_id"], variables), ["component_id"])
+    return co.correlate_assets(j, variables)
 
 
 def _downtime_variables(p: Plant) -> DataFrame:

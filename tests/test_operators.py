@@ -299,3 +299,18 @@ def test_weekly_grid_and_shifts_that_are_never_sent_to_every_task(spark):
                                        (45, "changeover", 15.0, 0.75, 15.0), (45, "idle", 5.0, 0.25, 45.0)]
     plan = tr.weekly_by_component(stops, shifts)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_assets_are_correlated_where_their_rows_lie(spark):
+    rnd = random.Random(5)
+    rows = [(k % 3, float(rnd.randrange(6)), float(rnd.randrange(40)), rnd.random(), 7.0) for k in range(200)]
+    df = spark.createDataFrame(rows, "component_id long, a double, b double, c double, d double").repartition(5)
+    result = co.correlate_assets(df, ["a", "b", "c", "d"])
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    want = co.correlate(co.fixed_pairs(df, ["component_id"], ["a", "b", "c", "d"]), ["component_id"])
+    as_rows = lambda m: {tuple(r)[:4]: tuple(r)[4:] for r in m.collect()}
+    got, want = as_rows(result), as_rows(want)
+    assert got.keys() == want.keys() and len(got) == 18
+    for key, r in got.items():
+        assert all(x is y or math.isclose(x, y, abs_tol=1e-12) for x, y in zip(r, want[key]))
+    assert plan.count("Exchange hashpartitioning(component_id") == 1 and "Join" not in plan
