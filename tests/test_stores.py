@@ -163,3 +163,8 @@ def test_dry_run_reports_the_load_and_writes_nothing(spark, plant, data_root):
     assert all(r.received == r.rejected + r.would_add + r.repeated for r in got.values())
     empty = {n: plant.table(n).limit(0) for n in ("assets", "channels", "telemetry", "ttf_records", "stoppages", "unit_counts")}
     assert all(tuple(r)[1:] == (0, 0, 0, 0) for r in load_preview(empty).collect())
+
+
+def test_readings_are_dealt_out_once(spark, plant):
+    plan = loads.readings_table(plant.telemetry, plant.channels)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning(date") == 1 and "hashpartitioning" not in plan and "REBALANCE" not in plan
