@@ -15,7 +15,6 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,12 +72,17 @@ class DatedTable:
         ``notes`` are kept with the version.  A large date is written by several tasks and
         small ones share a task, so file sizes follow the data.
         """
-        dates, parts = set(dates), self.parts()
+        dates, part = set(dates), uuid.uuid4().hex
         if dates:
-            part = uuid.uuid4().hex
-            (self._typed(rows).hint("rebalance", "date").withColumn("part", F.lit(part))
-             .write.mode("append").partitionBy("date", "part").parquet(self.path))
-            parts |= dict.fromkeys(dates, part)
+            self._write(self._typed(rows).hint("rebalance", "date"), part)
+        self._commit(dates, part, notes)
+
+    def _write(self, rows: DataFrame, part: str) -> None:
+        rows.withColumn("part", F.lit(part)).write.mode("append").partitionBy("date", "part").parquet(self.path)
+
+    def _commit(self, dates: set[dt.date], part: str, notes: Iterable[str] = ()) -> None:
+        """Take a new version in which the files of ``part`` count for ``dates``."""
+        parts = self.parts() | dict.fromkeys(dates, part)
         version = [(d, p, None) for d, p in sorted(parts.items())] + [(None, None, n) for n in notes]
         taken, _ = self._committed()
         (self.spark.createDataFrame(version, VERSION_SCHEMA).coalesce(1)
@@ -87,23 +91,37 @@ class DatedTable:
     def merge(self, rows: DataFrame, keys: list[str], order: list[Column], notes=None) -> set[dt.date]:
         """Add ``rows``, keeping for each key the first copy in ``order``, whether stored or new.
 
-        Only dates for which a new copy wins are written again.  ``notes`` is called with the
+        All copies of a key have the same date.  Rows are dealt out once, in ranges of dates and
+        keys, and written as they are ordered; ``rows`` is read several times instead of being
+        kept.  Only dates for which a new copy wins get new files.  ``notes`` is called with the
         winning new rows, which have ``replaces`` set if their key was stored, and returns
         notes for the new version.  Returns all dates that occur in ``rows``.  Merging the
         same rows again changes nothing.
         """
-        rows = self._typed(rows).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = self._typed(rows)
         touched = {r.date for r in rows.select("date").distinct().collect()}
-        both = self.read(touched).withColumn("stored", F.lit(True)).unionByName(rows.withColumn("stored", F.lit(False)))
-        copies = Window.partitionBy(*keys)
-        first = F.row_number().over(copies.orderBy(*order, F.col("stored").desc()))
-        best = both.withColumns({"nth": first, "replaces": F.max("stored").over(copies)}).filter("nth = 1").persist(
-            StorageLevel.MEMORY_AND_DISK)
-        new = best.filter("not stored")
-        changed = {r.date for r in new.select("date").distinct().collect()}
+        part, changed = uuid.uuid4().hex, set()
+        new = self.spark.createDataFrame([], self.schema).withColumn("replaces", F.lit(False))
+        if touched:
+            both = self.read(touched).withColumn("stored", F.lit(True)).unionByName(rows.withColumn("stored", F.lit(False)))
+            copies = Window.partitionBy("date", *keys)
+            first = F.row_number().over(copies.orderBy(*order, F.col("stored").desc()))
+            best = both.repartitionByRange("date", *keys).withColumns({
+                "nth": first, "replaces": F.max("stored").over(copies)}).filter("nth = 1").drop("nth")
+            self._write(best, part)
+            # the two marks stay in the files, where readers of the table do not look for them
+            marked = T.StructType([*self.schema, T.StructField("stored", T.BooleanType()), T.StructField("replaces", T.BooleanType())])
+            new = self.spark.read.schema(marked).option("basePath", self.path).parquet(
+                *[f"{self.path}/date={d}/part={part}" for d in touched]).filter("not stored").drop("stored", "part")
+            changed = {r.date for r in new.select("date").distinct().collect()}
         texts = notes(new) if notes else []
         if changed or texts:
-            self.replace(best.filter(F.col("date").isin(changed)) if changed else best.limit(0), changed, texts)
-        best.unpersist()
-        rows.unpersist()
+            self._commit(changed, part, texts)
+        for d in touched - changed:
+            self._remove(d, part)
         return touched
+
+    def _remove(self, date: dt.date, part: str) -> None:
+        """Remove files that this run wrote and that no version names."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/date={date}/part={part}")
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

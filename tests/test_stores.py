@@ -168,3 +168,16 @@ def test_dry_run_reports_the_load_and_writes_nothing(spark, plant, data_root):
 def test_readings_are_dealt_out_once(spark, plant):
     plan = loads.readings_table(plant.telemetry, plant.channels)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange rangepartitioning(date") == 1 and "hashpartitioning" not in plan and "REBALANCE" not in plan
+
+
+def test_merging_keeps_no_copy_of_the_rows_and_no_needless_files(spark, scratch_dir, monkeypatch):
+    table = DatedTable(spark, os.path.join(scratch_dir, "t"), "k bigint, v bigint, date date")
+    rows = spark.createDataFrame([(1, 5, dt.date(2025, 11, 1)), (1, 4, dt.date(2025, 11, 1))], "k long, v long, date date")
+
+    def persist(*_):
+        raise AssertionError("rows of a delivery must not be kept whole")
+    monkeypatch.setattr(type(rows), "persist", persist)
+    for _ in range(2):
+        assert table.merge(rows, ["k"], [F.col("v")]) == {dt.date(2025, 11, 1)}
+    assert [(r.k, r.v) for r in table.read().collect()] == [(1, 4)]
+    assert len([n for n in os.listdir(os.path.join(table.path, "date=2025-11-01")) if n.startswith("part=")]) == 1
