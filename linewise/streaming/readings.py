@@ -46,14 +46,17 @@ def series_table(spark: SparkSession, path: str) -> DatedTable:
 
 
 def start_telemetry_stream(spark: SparkSession, source: str, writer: Callable[[DataFrame, int], None], checkpoint: str,
-                           files_per_batch: int = 1, available_now: bool = True):
+                           files_per_batch: int | None = 1, available_now: bool = True):
     """Start a stream over ``source``, a Parquet file or a folder of them, that hands each micro-batch to ``writer``.
 
     With ``available_now`` the query processes every file present and stops,
-    which suits scheduled runs; otherwise it keeps polling for new files.
+    which suits scheduled runs; otherwise it keeps polling for new files.  Without
+    ``files_per_batch`` all files that have arrived come in one batch.
     """
     schema = spark.read.parquet(source).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(schema)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, source):  # a stream reads folders only
         source, _, name = source.rpartition("/")
         stream = stream.option("pathGlobFilter", name)
