@@ -183,7 +183,7 @@ def test_merging_keeps_no_copy_of_the_rows_and_no_needless_files(spark, scratch_
     assert len([n for n in os.listdir(os.path.join(table.path, "date=2025-11-01")) if n.startswith("part=")]) == 1
 
 
-@pytest.mark.parametrize("job", ["telemetry_stream_ingest"])
+@pytest.mark.parametrize("job", ["telemetry_stream_ingest", "alarm_episodes_stream"])
 def test_a_backlog_of_files_is_merged_in_one_batch(spark, plant, scratch_dir, monkeypatch, job):
     few = plant.telemetry.filter("received_ts < '2025-11-03'")
     in_files(few, os.path.join(scratch_dir, "telemetry.parquet"), 3, F.xxhash64("received_ts"))
