@@ -50,10 +50,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn(
         "version", F.xxhash64("text"))
-    marks = docs.filter("doc_id is not null").mapInArrow(
-        lambda b: _marks(b, partitions), "bucket int, marks binary, docs binary, sizes binary")
-    shared = marks.repartition(partitions, "bucket").mapInArrow(_shared, "doc_id long, anchors binary")
-    shared = shared.groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
+    marks = docs.filter("doc_id is not null").mapInArrow(lambda b: _marks(b, partitions), PACKED)
+    shared = marks.repartition(partitions, "bucket").mapInArrow(lambda b: _shared(b, partitions), PACKED)
+    shared = shared.repartition(partitions, "bucket").mapInArrow(_by_text, "doc_id long, anchors binary")
     opened = saved(docs.join(shared, "doc_id", "left").mapInArrow(
         _opened, "doc_id long, version long, n_bytes long, sha256 string, text binary, anchors binary, n_anchors long"))
 
@@ -79,6 +78,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return same.unionByName(changed)
 
 
+#: Many marks and their documents in one row for each bucket.
+PACKED = "bucket int, marks binary, docs binary, sizes binary"
 RESULT = ("doc_id long, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, "
           "kept_sha256 string, kept binary")
 
@@ -97,37 +98,53 @@ def _marks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
             anchor, text = anchor[new], text[new]
             bucket = ((anchor >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
-            bucket, mark, text = bucket[order], anchor[order].astype(np.uint32), text[order]
-            edges = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]]) if len(bucket) else [0]
-            rows = []
-            for a, b in zip(edges[:-1], edges[1:]):
-                first = np.flatnonzero(np.concatenate([[True], text[a + 1:b] != text[a:b - 1]]))
-                own = doc[row + text[a:b][first]]
-                # differences of ids are small, so they compress
-                rows.append((int(bucket[a]), mark[a:b].tobytes(), np.diff(own, prepend=0).tobytes(),
-                             np.diff(first, append=b - a).astype(np.uint32).tobytes()))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + 3 * [pa.binary()])],
-                    names=["bucket", "marks", "docs", "sizes"])
-
-
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of the marks in a partition, those of several texts, by text."""
-    marks, docs = [], []
+            yield from _packed(bucket[order], anchor[order].astype(np.uint32), doc[row + text[order]])
+
+
+def _packed(bucket: np.ndarray, mark: np.ndarray, doc: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Marks with their documents, given in order of buckets, as one row for each bucket."""
+    if not len(bucket):
+        return
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]])
+    rows = []
+    for a, b in zip(edges[:-1], edges[1:]):
+        first = np.flatnonzero(np.concatenate([[True], doc[a + 1:b] != doc[a:b - 1]]))
+        # differences of ids are small, so they compress
+        rows.append((int(bucket[a]), mark[a:b].tobytes(), np.diff(doc[a:b][first], prepend=0).tobytes(),
+                     np.diff(first, append=b - a).astype(np.uint32).tobytes()))
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + 3 * [pa.binary()])],
+                                     names=["bucket", "marks", "docs", "sizes"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bucket, mark and document of all marks in a partition."""
+    buckets, marks, docs = [np.zeros(0, np.int32)], [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
     for batch in batches:
         for bucket, mark, doc, size in zip(*(batch.column(c) for c in ("bucket", "marks", "docs", "sizes"))):
             mark, size = (np.frombuffer(x.as_buffer(), np.uint32) for x in (mark, size))
-            marks.append(mark.astype(np.uint64) | np.uint64(bucket.as_py()) << np.uint64(32))
+            buckets.append(np.full(len(mark), bucket.as_py(), np.int32))
+            marks.append(mark)
             docs.append(np.repeat(np.cumsum(np.frombuffer(doc.as_buffer(), np.int64)), size))
-    if not marks:
-        return
-    mark, doc = np.concatenate(marks), np.concatenate(docs)
-    order = np.argsort(mark, kind="stable")
-    near = mark[order][1:] == mark[order][:-1]
-    several = np.zeros(len(mark), dtype=bool)
+    return np.concatenate(buckets), np.concatenate(marks), np.concatenate(docs)
+
+
+def _shared(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Of the marks in a partition, those of several texts, dealt into buckets by text."""
+    bucket, mark, doc = _unpacked(batches)
+    key = mark.astype(np.uint64) | bucket.astype(np.uint64) << np.uint64(32)
+    order = np.argsort(key, kind="stable")
+    near = key[order][1:] == key[order][:-1]
+    several = np.zeros(len(key), dtype=bool)
     several[order[1:][near]] = several[order[:-1][near]] = True
-    mark, doc = mark[several].astype(np.uint32), doc[several]
+    mark, doc = mark[several], doc[several]
+    bucket = (mix(doc.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort((doc, bucket))
+    yield from _packed(bucket[order], mark[order], doc[order])
+
+
+def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All marks of each text in a partition, in one row."""
+    _, mark, doc = _unpacked(batches)
     order = np.argsort(doc, kind="stable")
     mark, doc = mark[order], doc[order]
     new = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.zeros(0, int)
@@ -142,7 +159,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts with shared anchors stay; of the others only size and digest."""
     for batch in batches:
-        anchors = [b"".join(x) if x else b"" for x in batch.column("anchors").to_pylist()]
+        anchors = [x or b"" for x in batch.column("anchors").to_pylist()]
         texts = [x.as_buffer() for x in batch.column("text").cast(pa.binary())]
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("version"), pa.array([len(t) for t in texts], pa.int64()),

@@ -4,9 +4,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from linewise.llm import anchors
+from linewise.llm import anchors, repeats
 from linewise.llm.repeats import remove_repeats
 
 
@@ -85,3 +86,14 @@ def test_odd_rows_have_defined_results(spark):
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_removed").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(1, 0), (1, 0), (None, 0), (2, len(text)), (None, 0)], key=str)
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shared_anchors_take_rows_by_bucket_and_then_one_by_text():
+    text = "a passage that is repeated and rather longer than fifty bytes, so it has more than one anchor in it " * 3
+    docs = pa.RecordBatch.from_pydict({"doc_id": list(range(500)), "text": [text] * 499 + ["x" * 60]})
+    tasks = [list(repeats._shared([row], 4)) for batch in repeats._marks([docs], 16)
+             for row in (batch.slice(k, 1) for k in range(len(batch)))]
+    assert sum(len(tables) for tables in tasks) > 1
+    assert all(len(table) <= 4 for tables in tasks for table in tables)
+    found = pa.Table.from_batches(repeats._by_text(table for tables in tasks for table in tables)).to_pydict()
+    assert found["doc_id"] == list(range(499)) and len({tuple(sorted(np.frombuffer(x, np.uint32))) for x in found["anchors"]}) == 1
