@@ -314,3 +314,13 @@ def test_assets_are_correlated_where_their_rows_lie(spark):
     for key, r in got.items():
         assert all(x is y or math.isclose(x, y, abs_tol=1e-12) for x, y in zip(r, want[key]))
     assert plan.count("Exchange hashpartitioning(component_id") == 1 and "Join" not in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_percentiles_put_a_histogram_in_order_once(spark):
+    df = spark.range(100).select((F.col("id") % 3).cast("string").alias("g"), F.col("id").cast("double").alias("x"))
+    # one reading for the totals of ranges and one for the values themselves
+    assert _plan(exact_percentiles(df, ["g"], "x", [0.5])).count("Scan ExistingRDD") == 2
