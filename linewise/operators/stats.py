@@ -14,7 +14,7 @@ import sys
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -143,14 +143,17 @@ def capped_sample(long: DataFrame, group=GROUP, cap: int = SAMPLE_CAP, seed: int
 
     Groups larger than the cap are first thinned with a hash threshold to
     about 1.2 × cap rows, so the final ordering only ever sees a bounded
-    number of rows per group.
+    number of rows per group.  This happens where the values are counted, before
+    copies are sent anywhere: only the sizes of these large groups go to every task,
+    at most one for each 1.2 × cap rows.
     """
     group = list(group)
     v = long.filter(F.col("x").isNotNull() & ~F.isnan("x")).groupBy(*group, "x").agg(F.count("*").alias("_c"))
-    counts = v.groupBy(*group).agg(F.sum("_c").alias("_n"))
-    copies = v.select(*group, "x", F.explode(F.sequence(F.lit(1), F.col("_c").cast("int"))).alias("_copy"))
+    large = v.groupBy(*group).agg(F.sum("_c").alias("_n")).filter(F.col("_n") > 1.2 * cap)
+    v = join_null_safe(v, F.broadcast(large), group, "left")
+    copies = v.select(*group, "x", "_n", F.explode(F.sequence(F.lit(1), F.col("_c").cast("int"))).alias("_copy"))
     copies = copies.withColumn("_u", F.pmod(F.xxhash64(*group, "x", "_copy", F.lit(seed)), F.lit(1_000_000_007)) / 1_000_000_007.0)
-    thinned = join_null_safe(copies, counts, group).filter(F.col("_u") < F.lit(1.2 * cap) / F.col("_n"))
+    thinned = copies.filter(F.col("_n").isNull() | (F.col("_u") < F.lit(1.2 * cap) / F.col("_n")))
     w = Window.partitionBy(*group).orderBy("_u", "x", "_copy")
     return thinned.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= cap).select(*group, "x")
 
@@ -175,12 +178,12 @@ def normality_test(long: DataFrame, group=GROUP, cap: int = SAMPLE_CAP) -> DataF
     sample = capped_sample(long, group, cap)
     schema = ", ".join(f"{g} string" for g in group) + ", n bigint, w double, p_value double, verdict string"
 
-    def test(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = len(pdf)
-        w, p = shapiro_wilk(pdf["x"].to_numpy()) if n >= 3 else (float("nan"), float("nan"))
+    def test(key: tuple[pa.Scalar, ...], values: pa.Table) -> pa.Table:
+        n = len(values)
+        w, p = shapiro_wilk(values.column("x").to_numpy()) if n >= 3 else (None, None)
         verdict = None if n < 3 else ("normal" if p > 0.05 else "borderline" if p > 0.01 else "non-normal")
-        row = {g: pdf[g].iloc[0] for g in group}
-        row.update({"n": n, "w": None if n < 3 else w, "p_value": None if n < 3 else p, "verdict": verdict})
-        return pd.DataFrame([row])
+        texts = {g: pa.array([k.as_py()], pa.string()) for g, k in zip(group, key)}
+        return pa.table(texts | {"n": pa.array([n], pa.int64()), "w": pa.array([w], pa.float64()),
+                                 "p_value": pa.array([p], pa.float64()), "verdict": pa.array([verdict], pa.string())})
 
-    return join_null_safe(sample.groupBy(*group).applyInPandas(test, schema), moment_test(long, group), group, "left")
+    return join_null_safe(sample.groupBy(*group).applyInArrow(test, schema), moment_test(long, group), group, "left")

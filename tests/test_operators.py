@@ -324,3 +324,11 @@ def test_percentiles_put_a_histogram_in_order_once(spark):
     df = spark.range(100).select((F.col("id") % 3).cast("string").alias("g"), F.col("id").cast("double").alias("x"))
     # one reading for the totals of ranges and one for the values themselves
     assert _plan(exact_percentiles(df, ["g"], "x", [0.5])).count("Scan ExistingRDD") == 2
+
+
+def test_samples_are_thinned_before_values_are_sent_to_their_group(spark):
+    rows = [("a", None, None, float(k % 900)) for k in range(9000)] + [("b", "s", "t", float(k)) for k in range(40)]
+    sample = st.capped_sample(spark.createDataFrame(rows, "variable string, stratum string, group_value string, x double"), cap=500)
+    assert dict(sample.groupBy("variable").count().collect()) == {"a": 500, "b": 40}
+    plan = _plan(sample)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
