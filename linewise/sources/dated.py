@@ -99,16 +99,22 @@ class DatedTable:
         same rows again changes nothing.
         """
         rows = self._typed(rows)
-        touched = {r.date for r in rows.select("date").distinct().collect()}
+        first_load = not self.parts()  # there are no stored copies to read, so the dates need not be known beforehand
+        touched = set() if first_load else {r.date for r in rows.select("date").distinct().collect()}
         part, changed = uuid.uuid4().hex, set()
         new = self.spark.createDataFrame([], self.schema).withColumn("replaces", F.lit(False))
-        if touched:
-            both = self.read(touched).withColumn("stored", F.lit(True)).unionByName(rows.withColumn("stored", F.lit(False)))
+        if touched or first_load:
+            both = rows.withColumn("stored", F.lit(False))
+            if touched:
+                both = both.unionByName(self.read(touched).withColumn("stored", F.lit(True)))
             copies = Window.partitionBy("date", *keys)
             first = F.row_number().over(copies.orderBy(*order, F.col("stored").desc()))
             best = both.repartitionByRange("date", *keys).withColumns({
-                "nth": first, "replaces": F.max("stored").over(copies)}).filter("nth = 1").drop("nth")
+                "nth": first, "replaces": F.max("stored").over(copies) if touched else F.lit(False)}).filter("nth = 1").drop("nth")
             self._write(best, part)
+        if first_load:
+            touched = self._written(part)
+        if touched:
             # the two marks stay in the files, where readers of the table do not look for them
             marked = T.StructType([*self.schema, T.StructField("stored", T.BooleanType()), T.StructField("replaces", T.BooleanType())])
             new = self.spark.read.schema(marked).option("basePath", self.path).parquet(
@@ -121,6 +127,14 @@ class DatedTable:
             self._remove(d, part)
         return touched
 
+    def _written(self, part: str) -> set[dt.date]:
+        """The dates for which there are files of ``part``."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path(self.path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        folders = [s.getPath().getName() for s in fs.listStatus(path(self.path))]
+        return {dt.date.fromisoformat(n.removeprefix("date=")) for n in folders
+                if n.startswith("date=") and fs.exists(path(f"{self.path}/{n}/part={part}"))}
+
     def _remove(self, date: dt.date, part: str) -> None:
         """Remove files that this run wrote and that no version names."""
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/date={date}/part={part}")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linewise.operators.episodes import alarm_episodes
-from linewise.operators.quality import clean_readings, load_preview
+from linewise.operators.quality import clean_readings, load_preview, tag_telemetry
 from linewise.plans import loading
 from linewise.sources import loads
 from linewise.sources.csv import CSV_REQUIRED, csv_fields
@@ -170,6 +170,30 @@ def test_readings_are_dealt_out_once(spark, plant):
     assert plan.count("Exchange rangepartitioning(date") == 1 and "hashpartitioning" not in plan and "REBALANCE" not in plan
 
 
+def test_telemetry_is_not_moved_to_find_its_channels(spark, plant):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a register too large for this limit
+    try:
+        tagged = tag_telemetry(plant.telemetry, plant.channels)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in tagged and "hashpartitioning" not in tagged
+
+
+def test_a_first_merge_reads_its_rows_only_to_deal_them_out(spark, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("date")
+    def day(k):
+        seen.add(1)
+        return dt.date(2025, 11, k)
+    rows = spark.createDataFrame([(k, k) for k in (1, 2, 3)], "k long, v long").withColumn("date", day("k"))
+    table = DatedTable(spark, os.path.join(scratch_dir, "t"), "k bigint, v bigint, date date")
+    assert table.merge(rows, ["k"], [F.col("v")]) == {dt.date(2025, 11, k) for k in (1, 2, 3)}
+    assert seen.value == 2 * 3  # for the bounds of the ranges and for the rows themselves
+    assert [tuple(r)[:2] for r in table.read().orderBy("k").collect()] == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_merging_keeps_no_copy_of_the_rows_and_no_needless_files(spark, scratch_dir, monkeypatch):
     table = DatedTable(spark, os.path.join(scratch_dir, "t"), "k bigint, v bigint, date date")
     rows = spark.createDataFrame([(1, 5, dt.date(2025, 11, 1)), (1, 4, dt.date(2025, 11, 1))], "k long, v long, date date")
