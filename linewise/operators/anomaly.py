@@ -98,10 +98,13 @@ def latest_readings(readings: DataFrame, channels: DataFrame, assets: DataFrame,
 
 
 def breach_rate(readings: DataFrame, channels: DataFrame) -> DataFrame:
-    """Share of each asset's readings strictly above the alarm, over channels that have one."""
+    """Share of each asset's readings strictly above the alarm, over channels that have one.
+
+    The limits, at most one per sensor, go to the readings, which stay where they are read.
+    """
     alarm = channels.filter(F.col("iso_alarm_threshold").isNotNull()).select(
         "sensor_id", F.col("iso_alarm_threshold").alias("alarm"))
-    g = readings.join(alarm, "sensor_id").groupBy("component_id").agg(
+    g = readings.join(F.broadcast(alarm), "sensor_id").groupBy("component_id").agg(
         F.count("*").alias("readings"), F.count_if(F.col("value") > F.col("alarm")).alias("breaches"))
     assets = channels.select("component_id").distinct()
     j = assets.join(g, "component_id", "left").fillna(0, subset=["readings", "breaches"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.columns import gamma_fn
 from linewise.functions.quantiles import exact_percentiles
+from linewise.operators import anomaly as an
 from linewise.operators import correlation as co
 from linewise.operators import graph as gr
 from linewise.operators import intervals as iv
@@ -332,3 +333,20 @@ def test_samples_are_thinned_before_values_are_sent_to_their_group(spark):
     assert dict(sample.groupBy("variable").count().collect()) == {"a": 500, "b": 40}
     plan = _plan(sample)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def plan_without_size_limit(df, spark):
+    """The physical plan when no table is small enough for Spark to send it to every task by itself."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return df()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_readings_stay_in_place_for_their_alarm_limits(spark):
+    readings = spark.range(3).selectExpr("id sensor_id", "id component_id", "1.0D value")
+    channels = spark.range(3).selectExpr("id sensor_id", "id component_id", "0.5D iso_alarm_threshold")
+    plan = plan_without_size_limit(lambda: an.breach_rate(readings, channels), spark)
+    assert "hashpartitioning(sensor_id" not in plan and "BroadcastHashJoin [sensor_id" in plan
