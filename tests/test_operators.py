@@ -17,6 +17,7 @@ from linewise.operators import correlation as co
 from linewise.operators import graph as gr
 from linewise.operators import intervals as iv
 from linewise.operators import quality as qa
+from linewise.operators import reliability as rel
 from linewise.operators import stats as st
 from linewise.operators import trends as tr
 
@@ -350,3 +351,15 @@ def test_readings_stay_in_place_for_their_alarm_limits(spark):
     channels = spark.range(3).selectExpr("id sensor_id", "id component_id", "0.5D iso_alarm_threshold")
     plan = plan_without_size_limit(lambda: an.breach_rate(readings, channels), spark)
     assert "hashpartitioning(sensor_id" not in plan and "BroadcastHashJoin [sensor_id" in plan
+
+
+def lives_and_readings(spark):
+    at = "timestamp'2025-11-02 00:00:00'"
+    lives = spark.range(3).selectExpr("id component_id", "id + 1 cycle_number", "100.0D ttf_hours", f"{at} restored_ts")
+    return lives, spark.range(3).selectExpr("id sensor_id", f"{at} ts", "id component_id", "id + 1 cycle_number")
+
+
+def test_readings_stay_in_place_for_their_wear(spark):
+    lives, readings = lives_and_readings(spark)
+    plan = plan_without_size_limit(lambda: rel.wear_phase(readings, lives, lives), spark)
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
