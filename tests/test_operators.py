@@ -363,3 +363,11 @@ def test_readings_stay_in_place_for_their_wear(spark):
     lives, readings = lives_and_readings(spark)
     plan = plan_without_size_limit(lambda: rel.wear_phase(readings, lives, lives), spark)
     assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+
+
+def test_readings_stay_in_place_for_their_health(spark):
+    lives, readings = lives_and_readings(spark)
+    assets = spark.range(3).selectExpr("id component_id", "2.0D weibull_beta_mid", "900.0D weibull_eta_hours",
+                                       "0.6D activation_energy_ev", "70.0D rated_temp_c", "80.0D operating_temp_c")
+    plan = plan_without_size_limit(lambda: rel.health_scoring(readings, lives, assets), spark)
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
