@@ -58,7 +58,9 @@ def describe(long: DataFrame, group=GROUP) -> DataFrame:
             .otherwise(F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2)))
     kurt = (F.when(n < 4, F.lit(None).cast("double")).when(constant, 0.0)
             .otherwise(((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3))))
-    m = m.withColumns({"skewness": skew, "kurtosis": kurt})
+    # partial results that are put together leave such noise even when all values are equal
+    equal = (n > 1) & (F.col("max") - F.col("min") == 0)
+    m = m.withColumns({"skewness": skew, "kurtosis": kurt, **{c: F.when(equal, 0.0).otherwise(F.col(c)) for c in ("variance", "sd")}})
     p = exact_percentiles(long, group, "x", [0.05, 0.25, 0.5, 0.75, 0.95],
                           ["p05", "p25", "median", "p75", "p95"]).drop("n")
     j = join_null_safe(m, p, group, "left")

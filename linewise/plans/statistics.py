@@ -26,7 +26,9 @@ def _readings_long(p: Plant) -> DataFrame:
 
 
 def _counts_long(p: Plant) -> DataFrame:
-    c = p.valid_counts.join(shift_columns(p.shifts, "shift_label"), "shift_id", "left")
+    # each row becomes a value per variable and stratum, so tasks get few rows: Spark would join small partitions into large ones
+    parts = int(p.spark.conf.get("spark.sql.shuffle.partitions"))
+    c = p.valid_counts.repartition(parts, "shift_id").join(shift_columns(p.shifts, "shift_label"), "shift_id", "left")
     return st.to_long(c, COUNT_VARIABLES,
                       {"all": None, "component": F.col("component_id"), "shift_label": F.col("shift_label")})
 

@@ -20,6 +20,8 @@ from linewise.operators import quality as qa
 from linewise.operators import reliability as rel
 from linewise.operators import stats as st
 from linewise.operators import trends as tr
+from linewise.plans import statistics
+from linewise.sources.tables import Plant
 
 
 def test_gamma_matches_math(spark):
@@ -371,3 +373,18 @@ def test_readings_stay_in_place_for_their_health(spark):
                                        "0.6D activation_energy_ev", "70.0D rated_temp_c", "80.0D operating_temp_c")
     plan = plan_without_size_limit(lambda: rel.health_scoring(readings, lives, assets), spark)
     assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+
+
+def test_counts_are_unfolded_in_as_many_tasks_as_shuffles_have(spark, scratch_dir):
+    spark.range(50).selectExpr("id shift_id", "id count_id", "1L component_id", "9L total_units", "9L good_units", "0L defective_units",
+                               "0L rework_units", "1.0D ideal_cycle_time_min").write.parquet(f"{scratch_dir}/unit_counts.parquet")
+    spark.range(50).selectExpr("id shift_id", "'DAY' shift_label").write.parquet(f"{scratch_dir}/prod_shifts.parquet")
+    long = statistics._counts_long(Plant(spark, scratch_dir))
+    assert long.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert long.count() == 50 * 6 * 3
+
+
+def test_equal_values_have_no_spread_however_they_are_dealt_out(spark):
+    long = spark.range(324).repartition(7).selectExpr("'v' variable", "'all' stratum", "cast(null as string) group_value", "0.7317D x")
+    r = st.describe(long).collect()[0]
+    assert (r.n, r.sd, r.variance, r.skewness) == (324, 0.0, 0.0, 0.0)
